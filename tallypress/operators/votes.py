@@ -122,10 +122,10 @@ def group_by_article(article: DataFrame, liker: DataFrame, *aggregates: Column)
     return article.join(grouped.agg(*aggregates), "id_article")
 
 
-def with_author(votes: DataFrame, article: DataFrame) -> DataFrame:
+def with_author(votes: DataFrame, article: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The rows whose ``id_article`` is a stored article, with that article's ``author``."""
     authors = article.select("id_article", F.col("username").alias("author"))
-    return skew_join(votes, authors, ["id_article"])
+    return skew_join(votes, authors, ["id_article"], like=like)
 
 
 def live_votes(liker: DataFrame, article: DataFrame) -> DataFrame:

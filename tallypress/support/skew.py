@@ -8,7 +8,7 @@ so they salt their hot keys themselves. Other keys are joined as usual and cost
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,7 @@ class HotKeys:
         fields, limit = [rows.schema[key] for key in keys], limit or task_rows(rows)
         fraction = min(1.0, _SAMPLES_PER_TASK / limit)
         hottest = (
-            rows.select(_key_hash(fields).alias("key_hash"))
+            rows.selectExpr(f"{_key_hash(fields)} AS key_hash")
             .sample(fraction, seed=0)
             .groupBy("key_hash")
             .agg((F.count("*") / fraction).cast("long").alias("estimate"))
@@ -70,7 +70,7 @@ class HotKeys:
         return bool(self.rows_by_hash)
 
     def is_hot(self) -> Column:
-        return _key_hash(self.fields).isin(list(self.rows_by_hash))
+        return self._is_among(self.rows_by_hash)
 
     def parts(self) -> Column:
         """The number of parts to split a row's key into: a power of two, 1 unless it is hot."""
@@ -78,8 +78,7 @@ class HotKeys:
         for key_hash, estimate in self.rows_by_hash.items():
             parts = 1 << (estimate // self.task_rows).bit_length()
             hashes_by_parts[min(parts, MAX_PARTS)].append(key_hash)
-        key_hash = _key_hash(self.fields)
-        hot = [F.when(key_hash.isin(hashes), parts) for parts, hashes in hashes_by_parts.items()]
+        hot = [F.when(self._is_among(hashes), parts) for parts, hashes in hashes_by_parts.items()]
         return F.coalesce(*hot, F.lit(1))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -110,6 +109,10 @@ class HotKeys:
             raise ValueError(f"A salted {how} join would repeat unmatched right rows.")
         return self.scatter(left).join(self.replicate(right), self.join_keys, how).drop("_part")
 
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        listed = ", ".join(f"{key_hash}L" for key_hash in hashes)
+        return F.expr(f"{_key_hash(self.fields)} IN ({listed})")
+
 
 def skew_join(
     left: DataFrame,
@@ -156,6 +159,7 @@ def _plan_bytes(plan) -> int:
     return int(plan.stats().sizeInBytes())
 
 
-def _key_hash(fields: Sequence[StructField]) -> Column:
+def _key_hash(fields: Sequence[StructField]) -> str:
     # The cast makes an int key and a bigint key hash alike, as they compare alike in a join.
-    return F.xxhash64(F.lit(0), *[F.col(field.name).cast(field.dataType) for field in fields])
+    keys = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
+    return f"xxhash64({', '.join(['0', *keys])})"

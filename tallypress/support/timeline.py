@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallypress.support.skew import MAX_PARTS, HotKeys
 
@@ -73,6 +74,7 @@ class Timeline:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
+        self._position_type = StructType([like.schema[name] for name in order])
         self.hot = HotKeys.find(like, keys)
         self._cuts = self._sample_cuts(like) if self.hot else []
 
@@ -84,7 +86,8 @@ class Timeline:
         """A number that never falls along a key's order; always 0 for keys that aren't hot."""
         if not self._cuts:
             return F.lit(0)
-        cuts, position = F.array(*self._cuts), F.struct(*self._order)
+        position = F.struct(*self._order)
+        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(self._position_type))
         halving_steps = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
@@ -129,19 +132,18 @@ class Timeline:
         before = [m.accumulate(name).over(earlier).alias(name) for name, m in measures.items()]
         return summaries.select(*self._keys, "_slice", F.struct(*before).alias("_before"))
 
-    def _sample_cuts(self, like: DataFrame) -> list[Column]:
+    def _sample_cuts(self, like: DataFrame) -> list[str]:
+        """Evenly spaced positions among the hot rows, ascending, each as JSON."""
         hot_rows = sum(self.hot.rows_by_hash.values())
         slices = min(MAX_PARTS, math.ceil(hot_rows / self.hot.task_rows))
         wanted = slices * _SAMPLES_PER_SLICE
-        positions = like.where(self.hot.is_hot()).select(*self._order)
         sample = (
-            positions.sample(min(1.0, wanted / hot_rows), seed=0)
+            like.where(self.hot.is_hot())
+            .select(*self._order)
+            .sample(min(1.0, wanted / hot_rows), seed=0)
             .orderBy(*self._order)
+            .select(F.to_json(F.struct(*self._order)))
             .take(4 * wanted)
         )
         stride = max(1, math.ceil(len(sample) / slices))
-        fields = positions.schema.fields
-        return [
-            F.struct(*[F.lit(cut[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-            for cut in dict.fromkeys(sample[stride::stride])
-        ]
+        return list(dict.fromkeys(cut for (cut,) in sample[stride::stride]))

@@ -71,7 +71,7 @@ def _articles(draw):
 
 
 def _stored_votes(draw):
-    votes = [(_id(draw), _name(draw), _status(draw)) for _ in range(450)]
+    votes = [(_id(draw), _name(draw), _status(draw)) for _ in range(900)]
     ballot = [(FIRST_ID + n, draw.choice([1, -1])) for n in range(14)]
     alike = [(id_, f"twin{n}", status) for n in range(5) for id_, status in ballot[n // 2 : 10 + n]]
     return votes + alike + [(FIRST_ID, "bo", 1)] * 60 + [(FIRST_ID, None, -1)] * 30

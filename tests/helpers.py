@@ -57,7 +57,7 @@ def request(seq, method, user=None, role="publisher", id=None, vote=0, text=None
     """A row of ``request_log``; without a user it is anonymous."""
     row = {
         "seq": seq,
-        "ts": at(seq),
+        "ts": at(seq % 10**6),
         "method": method,
         "auth": "valid" if user else "none",
         "username": user,
