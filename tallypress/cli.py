@@ -70,8 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallypress", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.add_argument("--output", required=True, help="folder to publish tables to")
         command.add_argument("--show", type=int, default=0, help="print this many result rows")
         hints = typing.get_type_hints(job)

@@ -3,6 +3,9 @@
 ``from_json`` alone ignores trailing text and turns both ``0`` and ``"0"`` into the same string,
 while ``parse_json`` rejects a repeated member. So every JSON string first gets a marker character.
 After parsing, a value was a string exactly if it starts with the marker.
+
+Strings may have any length. To keep hostile input from stalling a task, nesting beyond about 1000
+levels and numbers beyond 100,000 digits count as invalid.
 """
 
 from __future__ import annotations
@@ -13,46 +16,62 @@ from pyspark.sql import functions as F
 _MARKER = "s"
 # The closing quote is optional and the quantifiers possessive, so cut-off text takes linear time.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": _UNLIMITED,
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": "100000",
+    "columnNameOfCorruptRecord": "flawed",
 }
 
 
-def mark_strings(json: Column | str) -> Column:
-    """Prepare JSON text for the other functions of this module."""
-    return F.regexp_replace(json, _JSON_STRING, f'"{_MARKER}$1')
+def is_one_value(json: Column) -> Column:
+    """Whether the text is exactly one valid JSON value; never null."""
+    return F.get(_parse_before(json, '"end"', "string"), 1).eqNullSafe("end")
 
 
-def is_one_value(marked: Column) -> Column:
-    """Whether the text is exactly one valid JSON value; never null.
+def parse_object(json: Column, *names: str) -> Column:
+    """Parse the named top-level members. Of a repeated member, the last counts.
 
-    It is parsed as the first of two array items. The second has no marker, so the text cannot
-    imitate it and close the array early.
+    Put the result in a column and read that with the functions below.
     """
-    items = F.from_json(F.concat(F.lit("["), marked, F.lit(',"end"]')), "array<string>", _STRICT)
-    return F.get(items, 1).eqNullSafe("end")
+    fields = ", ".join(f"`{_MARKER}{name}`: string" for name in names)
+    return _parse_before(json, '{"end":true}', f"struct<{fields}, `end`: boolean>")
 
 
-def parse_members(marked: Column, *names: str) -> Column:
-    """The named top-level members. Of a repeated member, the last counts."""
-    return F.from_json(marked, ", ".join(f"`{_MARKER}{name}` string" for name in names), _STRICT)
+def is_object(parsed: Column) -> Column:
+    """Whether the text was exactly one valid JSON object; never null."""
+    return F.get(parsed, 1)["end"].isNotNull() & F.get(parsed, 0).isNotNull()
 
 
-def has_member(members: Column, name: str) -> Column:
+def has_member(parsed: Column, name: str) -> Column:
     """Whether the member is present and not JSON null."""
-    return members[_MARKER + name].isNotNull()
+    return _member(parsed, name).isNotNull()
 
 
-def text_member(members: Column, name: str) -> Column:
+def text_member(parsed: Column, name: str) -> Column:
     """The member if it is a string, else null."""
-    value = members[_MARKER + name]
+    value = _member(parsed, name)
     return F.when(value.startswith(_MARKER), F.substr(value, F.lit(2)))
 
 
-def integer_member(members: Column, name: str) -> Column:
+def integer_member(parsed: Column, name: str) -> Column:
     """The member if it is an integer that fits a bigint, else null."""
-    value = members[_MARKER + name]
-    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("long"))
+    return _member(parsed, name).try_cast("long")
+
+
+def _member(parsed: Column, name: str) -> Column:
+    return F.when(is_object(parsed), F.get(parsed, 0)[_MARKER + name])
+
+
+def _parse_before(json: Column, ending: str, item_type: str) -> Column:
+    """The marked text and ``ending`` parsed as the two items of an array; null on any flaw.
+
+    ``ending`` holds a string without the marker, so the text cannot imitate it. If it comes out as
+    the second item, the text was one value and did not close the array early.
+    """
+    marked = F.regexp_replace(json, _JSON_STRING, f'"{_MARKER}$1')
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f",{ending}]}}"))
+    parsed = F.from_json(wrapped, f"items array<{item_type}>, flawed string", _STRICT)
+    # The parser steps over some errors, which then show only in ``flawed``.
+    return F.get(F.filter(F.array(parsed), lambda whole: whole["flawed"].isNull()), 0)["items"]

@@ -33,9 +33,11 @@ def bearer_token(header: Column) -> Column:
 
 def base64url_text(segment: Column) -> Column:
     """The UTF-8 text that an unpadded base64url segment encodes; null if it encodes none."""
-    standard = F.replace(F.replace(segment, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
-    decoded = F.try_to_binary(standard, F.lit("base64")).cast("string")
-    return F.when(segment.rlike(r"\A[A-Za-z0-9_-]++\z"), F.try_validate_utf8(decoded))
+    standard = segment
+    # Characters that only plain base64 allows become one that neither does.
+    for old, new in zip("+/=-_", "!!!+/"):
+        standard = F.replace(standard, F.lit(old), F.lit(new))
+    return F.try_validate_utf8(F.try_to_binary(standard, F.lit("base64")).cast("string"))
 
 
 def signature(spark: SparkSession, message: Column, signing_key: str) -> Column:

@@ -27,8 +27,8 @@ def base_rate() -> Column:
 
 def track_records(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, its labelled rows (``seen``) and how many of them are true (``hits``)."""
-    labelled = rows.where("label IS NOT NULL")
-    return labelled.groupBy(*keys).agg(F.count("*").alias("seen"), F.count_if("label").alias("hits"))
+    by_key = rows.where("label IS NOT NULL").groupBy(*keys)
+    return by_key.agg(F.count("*").alias("seen"), F.count_if("label").alias("hits"))
 
 
 def with_track_record(

@@ -88,8 +88,8 @@ class Recommender:
     def _best_unseen(self, tastes: DataFrame, size: int) -> DataFrame:
         # Ranks are unfolded in two steps, so that a very active voter's are spread over tasks.
         depth = f"seen + {size}"
-        stretches = tastes.selectExpr("*", f"explode(sequence(1, {depth}, {_RANKS_PER_ROW})) AS top")
-        wanted = spread_by(stretches, ["username", "label", "top"]).selectExpr(
+        tops = tastes.selectExpr("*", f"explode(sequence(1, {depth}, {_RANKS_PER_ROW})) AS top")
+        wanted = spread_by(tops, ["username", "label", "top"]).selectExpr(
             "username",
             *_TOPIC,
             "weight",

@@ -20,7 +20,7 @@ def segment_users(requests: DataFrame, segments: int = 6) -> DataFrame:
     Far fewer combinations of counts occur than there are users, so k-means iterates over the
     distinct combinations, each weighted by its number of users.
     """
-    counts = [F.count_if(F.col("method") == method).alias(name) for name, method in _METHODS.items()]
+    counts = [F.count_if(F.col("method") == verb).alias(name) for name, verb in _METHODS.items()]
     signed = each_once(requests.where(signed_in()), "username", "method")
     users = materialize(signed.groupBy("username").agg(*counts), "user-activity")
     habits, habit_count = materialize_counted(users.groupBy(*_METHODS).count(), "habits")

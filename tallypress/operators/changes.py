@@ -6,9 +6,7 @@ those before it. :mod:`tallypress.operators.replay` handles such logs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions.rules import MODERATOR, PUBLISHER, content_ok, sent_by
@@ -20,14 +18,6 @@ from tallypress.support.scratch import materialize, materialize_counted
 from tallypress.support.timeline import Timeline, total
 
 
-@dataclass(frozen=True)
-class Inserted:
-    """Articles, and the last id handed out to make them."""
-
-    articles: DataFrame
-    last_id: int
-
-
 def greatest_id(article: DataFrame, liker: DataFrame, recorded: int | None = None) -> int:
     """The id from which new ones count on: the greatest in use or ``recorded``, else 0.
 
@@ -37,27 +27,27 @@ def greatest_id(article: DataFrame, liker: DataFrame, recorded: int | None = Non
     return ids.agg(F.zeroifnull(F.greatest(F.max("id_article"), F.lit(recorded)))).first()[0]
 
 
-def create_articles(requests: DataFrame, last_id: int) -> Inserted:
-    """The articles that publishers posted, with their ``seq`` and consecutive ids in its order."""
-    posts = requests.where(sent_by(PUBLISHER, "POST") & content_ok())
-    numbered = Timeline(posts, [], ["seq"]).add(
-        each_once(posts, "ts", "contenu", "username"), position=total(F.lit(1))
-    )
-    articles = numbered.select(
+def is_accepted_post() -> Column:
+    return sent_by(PUBLISHER, "POST") & content_ok()
+
+
+def number_articles(posts: DataFrame, last_id: int) -> DataFrame:
+    """Distinct accepted posts as articles, with their ``seq`` and consecutive ids in its order."""
+    numbered = Timeline(posts, [], ["seq"]).add(posts, position=total(F.lit(1)))
+    return numbered.select(
         (F.col("position") + last_id).alias("id_article"),
         floor_time("ts").alias("date_publication"),
         "contenu",
         "username",
         "seq",
     )
-    created, count = materialize_counted(articles, "created")
-    return Inserted(created, last_id + count)
 
 
-def insert_articles(article: DataFrame, requests: DataFrame, last_id: int) -> Inserted:
-    """The article table with the posted articles appended."""
-    created = create_articles(requests, last_id)
-    return Inserted(stack(article, created.articles.drop("seq")), created.last_id)
+def insert_articles(article: DataFrame, requests: DataFrame, last_id: int) -> tuple[DataFrame, int]:
+    """The article table with the posted articles appended, and the new last id."""
+    posts = each_once(requests.where(is_accepted_post()), "ts", "contenu", "username")
+    posts, count = materialize_counted(posts, "posts")
+    return stack(article, number_articles(posts, last_id).drop("seq")), last_id + count
 
 
 def update_articles(article: DataFrame, requests: DataFrame) -> DataFrame:

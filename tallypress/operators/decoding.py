@@ -40,36 +40,33 @@ def with_params(raw_log: DataFrame) -> DataFrame:
 
 def with_body(raw_log: DataFrame) -> DataFrame:
     """Add ``contenu`` if the body holds it as a JSON string, and ``body_state`` to say why not."""
-    marked, members = F.col("_marked"), F.col("_members")
-    text = json_text.text_member(members, TEXT_MEMBER)
+    body, parsed = F.expr("nullif(body, '')"), F.col("_parsed")
     state = (
-        F.when(marked.isNull(), "no_body")
-        .when(~F.col("_valid"), "malformed")
-        .when(~json_text.has_member(members, TEXT_MEMBER), "missing")
-        .when(text.isNull(), "not_text")
-        .otherwise("text")
+        F.when(body.isNull(), "no_body")
+        .when(F.isnotnull("contenu"), "text")
+        .when(json_text.has_member(parsed, TEXT_MEMBER), "not_text")
+        .when(json_text.is_object(parsed), "missing")
+        .when(json_text.is_one_value(body), "missing")
+        .otherwise("malformed")
     )
     return (
-        raw_log.withColumn("_marked", json_text.mark_strings(F.expr("nullif(body, '')")))
-        .withColumn("_valid", json_text.is_one_value(marked))
-        .withColumn(
-            "_members", F.when(F.col("_valid"), json_text.parse_members(marked, TEXT_MEMBER))
-        )
-        .withColumns({"body_state": state, "contenu": text})
-        .drop("_marked", "_valid", "_members")
+        raw_log.withColumn("_parsed", json_text.parse_object(body, TEXT_MEMBER))
+        .withColumn("contenu", json_text.text_member(parsed, TEXT_MEMBER))
+        .withColumn("body_state", state)
+        .drop("_parsed")
     )
 
 
 def with_claims(raw_log: DataFrame) -> DataFrame:
     """Add ``has_header``, ``token``, its ``segments`` and what it claims, all unverified."""
-    header, marked, claims = F.col("_header"), F.col("_marked"), F.col("_claims")
-    parsed = json_text.parse_members(marked, USER_CLAIM, ROLE_CLAIM, EXPIRY_CLAIM)
+    header, claims = F.col("_header"), F.col("_claims")
+    payload = tokens.base64url_text(F.get("segments", 1))
+    parsed = json_text.parse_object(payload, USER_CLAIM, ROLE_CLAIM, EXPIRY_CLAIM)
     return (
         raw_log.withColumn("_header", tokens.header_value("headers", "authorization"))
         .withColumns({"has_header": tokens.is_filled(header), "token": tokens.bearer_token(header)})
         .withColumn("segments", F.split("token", r"\."))
-        .withColumn("_marked", json_text.mark_strings(tokens.base64url_text(F.get("segments", 1))))
-        .withColumn("_claims", F.when(json_text.is_one_value(marked), parsed))
+        .withColumn("_claims", parsed)
         .withColumns(
             {
                 "claimed_user": json_text.text_member(claims, USER_CLAIM),
@@ -77,7 +74,7 @@ def with_claims(raw_log: DataFrame) -> DataFrame:
                 "claimed_exp": json_text.integer_member(claims, EXPIRY_CLAIM),
             }
         )
-        .drop("_header", "_marked", "_claims")
+        .drop("_header", "_claims")
     )
 
 

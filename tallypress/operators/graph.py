@@ -87,7 +87,7 @@ def vote_rings(liker: DataFrame, article: DataFrame, min_articles: int = 2) -> D
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``degree`` and ``component`` for distinct, undirected edges between ``a`` and ``b``.
+    """``node``, ``degree`` and ``component`` for distinct, undirected edges (``a``, ``b``).
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the group of the
     neighbour with the smallest hash, itself included, and the groups are the next step's nodes.

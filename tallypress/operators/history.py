@@ -10,14 +10,7 @@ from tallypress.functions.times import epoch_seconds
 from tallypress.operators.replay import Replay
 from tallypress.operators.views import article_reads, publisher_feed
 from tallypress.operators.vote_history import vote_transitions
-from tallypress.operators.votes import (
-    COUNTS,
-    count_changes,
-    latest_votes,
-    shift_counts,
-    vote_counts,
-    vote_lookup,
-)
+from tallypress.operators.votes import COUNTS, count_changes, shift_counts, vote_counts, vote_lookup
 from tallypress.support.frames import each_once, stack
 from tallypress.support.scratch import materialize
 from tallypress.support.timeline import Timeline, latest, previous, total
@@ -66,9 +59,9 @@ def _article_states(replay: Replay, reads: DataFrame | None = None) -> DataFrame
             F.expr("count_if(like_status = 1 AND username IS NULL) AS unnamed_likes"),
             F.expr("count_if(like_status = -1 AND username IS NULL) AS unnamed_dislikes"),
         ),
-        replay.accepted("PUT").select("id_article", "seq", "method", "contenu"),
-        replay.accepted("DELETE").selectExpr("id_article", "seq", "method", "false AS alive"),
-        vote_transitions(replay.accepted_votes(), replay.liker).selectExpr(
+        each_once(replay.accepted_edits()).withColumn("method", F.lit("PUT")),
+        replay.deletions().withColumn("alive", F.lit(False)),
+        vote_transitions(materialize(replay.accepted_votes(), "votes"), replay.liker).selectExpr(
             "id_article", "seq", "'PATCH' AS method", "like_delta", "dislike_delta"
         ),
     ]
@@ -94,15 +87,15 @@ def article_versions(replay: Replay) -> DataFrame:
     A version is written out by the event that ends it: the next different text, the deletion,
     or a closing event that each article gets after the whole log.
     """
-    texts = ["id_article", "seq", "contenu"]
-    first_texts = stack(replay.article.select("id_article", "contenu"), replay.created.select(texts))
     events = stack(
-        first_texts,
-        replay.accepted("PUT").select(texts),
-        replay.accepted("DELETE").select("id_article", "seq"),
-        first_texts.selectExpr("id_article", "true AS closing"),
+        replay.article.select("id_article", "contenu"),
+        replay.created.select("id_article", "seq", "contenu"),
+        each_once(replay.accepted_edits()),
+        replay.deletions(),
+        replay.lifetimes.selectExpr("id_article", "true AS closing"),
     ).fillna(False, ["closing"])
-    like = replay.accepted("PUT").withColumn("closing", F.lit(False))
+    like = replay.requests.where("method = 'PUT' AND id_article IS NOT NULL")
+    like = like.withColumn("closing", F.lit(False))
     timeline = Timeline(like, ["id_article"], ["closing", "seq"])
     changes = timeline.add(events, before=previous("contenu")).where("NOT contenu <=> before")
     return (
@@ -119,11 +112,7 @@ def article_versions(replay: Replay) -> DataFrame:
 
 
 def feed_as_of(
-    article: DataFrame,
-    liker: DataFrame,
-    requests: DataFrame,
-    restore_point: int,
-    last_id: int | None = None,
+    article: DataFrame, liker: DataFrame, requests: DataFrame, restore_point: int, last_id: int
 ) -> DataFrame:
     """The publishers' feed just after the request whose ``seq`` is ``restore_point``."""
     replay = Replay(article, liker, requests.where(F.col("seq") <= restore_point), last_id)
@@ -132,7 +121,7 @@ def feed_as_of(
 
 def feed_changes(replay: Replay) -> DataFrame:
     """The net creates, updates and deletes that turn the publishers' feed into the new one."""
-    votes = latest_votes(replay.accepted_votes())
+    votes = replay.last_votes
     change_type = """CASE
         WHEN _deleted THEN if(_created, NULL, 'deleted')
         WHEN _created THEN 'created'
@@ -155,11 +144,8 @@ def feed_changes(replay: Replay) -> DataFrame:
 def moderator_actions(replay: Replay) -> DataFrame:
     """Per moderator: deletes sent, articles removed, their authors and their median age."""
     age = epoch_seconds("deleted_at") - epoch_seconds("date_publication")
-    removed = materialize(
-        replay.lifetimes()
-        .where(F.col("deleted_as") == MODERATOR)
-        .select(F.col("deleted_by").alias("username"), "author", age.alias("age"), "id_article"),
-        "removed",
+    removed = replay.lifetimes.where(F.col("deleted_as") == MODERATOR).select(
+        F.col("deleted_by").alias("username"), "author", age.alias("age"), "id_article"
     )
     totals = removed.groupBy("username").agg(
         F.count("*").alias("deletions"), F.count_distinct("author").alias("authors")

@@ -74,10 +74,8 @@ def _candidates(ballots: DataFrame, threshold: Fraction) -> DataFrame:
         "leading-votes",
         crowded=F.count_if(F.col("voters") > _VOTERS_PER_TASK),
     )
-    x, y = (
-        leading.selectExpr(*_VOTE, f"username AS user_{s}", f"size AS size_{s}", f"rest AS rest_{s}")
-        for s in "xy"
-    )
+    leading = leading.select(*_VOTE, "username", "size", "rest")
+    x, y = (leading.toDF(*_VOTE, f"user_{s}", f"size_{s}", f"rest_{s}") for s in "xy")
     y = y.where(_reaches(threshold, "rest_y", "size_y", "size_y"))
     crowded = (
         HotKeys.find(x, _VOTE, limit=_VOTERS_PER_TASK)

@@ -65,7 +65,8 @@ def _overlaps(likes: DataFrame, busy_users: HotKeys) -> DataFrame:
     """Per pair of articles, the common likers of which at least one like is not held back."""
 
     def side(name: str) -> DataFrame:
-        return likes.select("username", F.struct(likes.drop("username", "liked").columns).alias(name))
+        details = ["id_article", "likers", "held", "any_held"]
+        return likes.select("username", F.struct(details).alias(name))
 
     left = spread_by(busy_users.scatter(side("x")), busy_users.join_keys)
     return (

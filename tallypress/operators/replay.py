@@ -13,15 +13,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions import rules
-from tallypress.operators.changes import create_articles, greatest_id
+from tallypress.operators.changes import is_accepted_post, number_articles
 from tallypress.operators.votes import latest_votes, merge_votes
 from tallypress.support.frames import each_once, stack
-from tallypress.support.scratch import materialize_measured
-from tallypress.support.skew import skew_join
+from tallypress.support.scratch import materialize, materialize_measured
+from tallypress.support.skew import HotKeys, skew_join
 from tallypress.support.timeline import Timeline, total
 
 _AFTER_BIRTH = "(born_seq IS NULL OR born_seq < seq)"
@@ -29,106 +29,113 @@ _ALIVE = f"ever_existed IS NOT NULL AND {_AFTER_BIRTH} AND (died_seq IS NULL OR
 
 
 class Replay:
-    """A request log applied, in ``seq`` order, to stored articles and votes.
+    """A request log applied in ``seq`` order to stored articles and votes.
 
-    ``last_id`` is the last article id handed out before the log; by default the greatest one in
-    use. Results that several outputs share are computed on first use and kept on scratch storage.
+    New ids count on from ``last_id``. Making a replay works out and stores these attributes:
+
+    ``created``
+        The new articles as they were posted, each with its request's ``seq``.
+    ``lifetimes``
+        Every article that ever existed, with the requests that created and deleted it.
+    ``created_count``, ``deleted_count``, ``last_id``
+        How many articles the log creates and deletes, and the last id handed out after it.
     """
 
-    def __init__(
-        self, article: DataFrame, liker: DataFrame, requests: DataFrame, last_id: int | None = None
-    ):
+    def __init__(self, article: DataFrame, liker: DataFrame, requests: DataFrame, last_id: int):
         self.article, self.liker, self.requests = article, liker, requests
-        inserted = create_articles(
-            requests, greatest_id(article, liker) if last_id is None else last_id
+        may_delete = F.expr("method = 'DELETE' AND id_article IS NOT NULL") & rules.role_ok()
+        # Creates and deletes are a small part of the log and are read several times.
+        shaping = materialize(each_once(requests.where(is_accepted_post() | may_delete)), "shaping")
+        self.created = number_articles(shaping.where("method = 'POST'"), last_id)
+        self.lifetimes, counted = materialize_measured(
+            _lifetimes(article, self.created, shaping.where("method = 'DELETE'")),
+            "lifetimes",
+            created=F.count("born_seq"),
+            deleted=F.count("died_seq"),
+            permanent=F.expr("count_if(born_seq IS NULL AND died_seq IS NULL)"),
         )
-        self.created, self.last_id = inserted.articles, inserted.last_id
-
-    def lifetimes(self) -> DataFrame:
-        """Every article that ever existed, with the requests that created and deleted it."""
-        return self._births().join(self._deaths, "id_article", "left")
+        self.created_count, self.deleted_count = counted["created"], counted["deleted"]
+        self.last_id = last_id + self.created_count
+        self._may_run_empty = counted["permanent"] == 0
 
     def outcomes(self) -> DataFrame:
-        """Each distinct request, without its text, with the ``reason`` and ``status`` it earns."""
+        """Each row of the log, without its text, with the ``reason`` and ``status`` it earns."""
         # Only the presence and emptiness of a text decide anything, so no text is shuffled.
         requests = self.requests.withColumn("contenu", F.expr("if(contenu <> '', '.', contenu)"))
-        judged = self._locate(requests)
-        if not self._some_article_is_never_targeted():
+        located = self._locate(requests)
+        if self._may_run_empty:
             refused = self.list_sizes().where("status = 404").selectExpr("seq", "true AS refused")
-            judged = judged.join(refused, "seq", "left")
-            judged = judged.withColumn("found", F.expr("found AND refused IS NULL")).drop("refused")
-        return _judge(judged).drop("contenu")
+            located = skew_join(located, refused, ["seq"], "left", like=requests)
+            located = located.withColumn("found", F.expr("found AND refused IS NULL"))
+        return _judge(located).drop("contenu", "refused")
 
     def list_sizes(self) -> DataFrame:
         """For each request for the whole list, the number of articles existing at its moment.
 
         The service answers an empty list with 404 for publishers and 200 for everyone else.
         """
-        events = stack(
-            each_once(self.requests.where(_asks_for_list()), rules.viewer().alias("viewer")),
-            self.created.selectExpr("seq", "1L AS change"),
-            self._deaths.selectExpr("died_seq AS seq", "-1L AS change"),
-        )
-        like = self.requests.where(_asks_for_list() | F.col("method").isin("POST", "DELETE"))
+        asked = self.requests.where("method = 'GET' AND id_article IS NULL")
+        asked = asked.select("seq", rules.viewer().alias("viewer")).where("viewer IS NOT NULL")
+        changes = self.lifetimes.selectExpr(
+            "stack(2, born_seq, 1, died_seq, -1) AS (seq, change)"
+        ).where("seq IS NOT NULL")
         size = F.zeroifnull("growth") + self.article.count()
         return (
-            Timeline(like, [], ["seq"])
-            .add(events, growth=total("change"))
+            Timeline(stack(asked, changes), [], ["seq"])
+            .add(stack(each_once(asked), changes), growth=total("change"))
             .where("viewer IS NOT NULL")
             .select("seq", "viewer", size.alias("articles"))
             .withColumn("status", F.expr("if(articles = 0 AND viewer = 'publisher', 404, 200)"))
         )
 
-    @property
-    def writes(self) -> DataFrame:
-        """Each distinct write request with its ``reason`` and ``status``."""
-        return self._judged_writes[0]
+    def rejected_writes(self) -> DataFrame:
+        """Each distinct write that changes nothing, with its ``reason`` and ``status``."""
+        judged = _judge(self._locate(self.requests.where(rules.is_write())))
+        return each_once(judged.where("reason <> 'ok'"))
 
-    @property
-    def accepted_counts(self) -> dict[str, int]:
-        """The number of accepted writes by method."""
-        return self._judged_writes[1]
+    def accepted_edits(self) -> DataFrame:
+        """``seq``, ``id_article`` and ``contenu`` of accepted edits, repeats included."""
+        return self._accepted("PUT").select("seq", "id_article", "contenu")
 
-    def accepted(self, *methods: str) -> DataFrame:
-        """The accepted writes with one of these methods."""
-        return self.writes.where("reason = 'ok'").where(F.col("method").isin(*methods))
+    def accepted_votes(self) -> DataFrame:
+        """``seq``, the pair and ``like_status`` of accepted votes, repeats included."""
+        status = rules.requested_vote().alias("like_status")
+        return self._accepted("PATCH").select("seq", "id_article", "username", status)
 
-    def rejected_writes(self) -> DataFrame:
-        return self.writes.where("reason <> 'ok'")
+    def deletions(self) -> DataFrame:
+        """``seq`` and ``id_article`` of the deletes that removed an article."""
+        return self.lifetimes.selectExpr("died_seq AS seq", "id_article").where("seq IS NOT NULL")
 
-    def accepted_votes(self) -> DataFrame:
-        """The accepted votes, in the shape of ``vote_log``."""
-        return self.accepted("PATCH").select(
-            "seq", "ts", "id_article", "username", rules.requested_vote().alias("like_status")
-        )
+    @cached_property
+    def last_votes(self) -> DataFrame:
+        """The last accepted vote of each (article, user) pair."""
+        return materialize(latest_votes(self.accepted_votes()).drop("last_seq"), "last-votes")
 
     def fates(self) -> DataFrame:
         """Every article that ever existed, with its last text and what the log did to it.
 
-        ``_edited`` is true only if the last text differs from the first.
+        The flags are ``_created``, ``_deleted`` and ``_edited``: the last text isn't the first.
         """
         ever = stack(
             self.article.withColumn("_created", F.lit(False)),
             self.created.drop("seq").withColumn("_created", F.lit(True)),
         )
-        changes = (
-            self.accepted("PUT", "DELETE")
+        # A deletion is an article's last change, and the only one without a text.
+        last_change = (
+            stack(self.accepted_edits(), self.deletions())
             .groupBy("id_article")
-            .agg(
-                F.expr("max_by(contenu, if(method = 'PUT', seq, NULL)) AS _text"),
-                F.expr("bool_or(method = 'DELETE') AS _deleted"),
-            )
+            .agg(F.expr("max_by(contenu, seq) AS _text"), F.lit(True).alias("_changed"))
         )
         return (
-            ever.join(changes, "id_article", "left")
+            ever.join(last_change, "id_article", "left")
             .withColumns(
                 {
                     "_edited": F.expr("(_text <> contenu) IS TRUE"),
-                    "_deleted": F.expr("_deleted IS TRUE"),
+                    "_deleted": F.expr("_changed IS NOT NULL AND _text IS NULL"),
                     "contenu": F.coalesce("_text", "contenu"),
                 }
             )
-            .drop("_text")
+            .drop("_text", "_changed")
         )
 
     def final_articles(self) -> DataFrame:
@@ -137,74 +144,63 @@ class Replay:
 
     def final_votes(self) -> DataFrame:
         """The vote table after the log. Deleting an article keeps its votes."""
-        return merge_votes(self.liker, latest_votes(self.accepted_votes()))
+        return merge_votes(self.liker, self.last_votes)
 
-    def _births(self) -> DataFrame:
-        columns = ["id_article", "username AS author", "date_publication"]
-        return stack(
-            self.article.selectExpr(*columns), self.created.selectExpr(*columns, "seq AS born_seq")
-        )
+    def _accepted(self, method: str) -> DataFrame:
+        allowed = self.requests.where(rules.sent_by(rules.PUBLISHER, method))
+        return _judge(self._locate(allowed, "inner")).where("reason = 'ok'")
 
-    @cached_property
-    def _deaths(self) -> DataFrame:
-        deletes = self._delete_requests().select("id_article", "seq", "ts", "username", "role")
-        return (
-            skew_join(deletes, self._births().drop("date_publication"), ["id_article"])
-            .where(f"{_AFTER_BIRTH} AND (role = 'moderator' OR username = author)")
-            .groupBy("id_article")
-            .agg(
-                F.expr("min(seq) AS died_seq"),
-                F.expr("min_by(ts, seq) AS deleted_at"),
-                F.expr("min_by(username, seq) AS deleted_by"),
-                F.expr("min_by(role, seq) AS deleted_as"),
-            )
-        )
+    def _locate(self, requests: DataFrame, how: str = "left") -> DataFrame:
+        """Add ``found`` and ``author`` to requests. One without an id counts as found."""
+        found = F.expr(f"id_article IS NULL OR ({_ALIVE}) AS found")
+        joined = self._hot_ids.join(requests, self._spans, how)
+        return joined.select(*requests.columns, "author", found)
 
     @cached_property
-    def _judged_writes(self) -> tuple[DataFrame, dict[str, int]]:
-        judged = _judge(self._locate(self.requests.where(rules.is_write())))
-        counts = {
-            method: F.expr(f"count_if(reason = 'ok' AND method = '{method}')")
-            for method in rules.WRITE_METHODS
-        }
-        return materialize_measured(judged, "writes", **counts)
-
-    def _delete_requests(self) -> DataFrame:
-        deletes = self.requests.where("method = 'DELETE' AND id_article IS NOT NULL")
-        return deletes.where(rules.role_ok())
-
-    def _locate(self, requests: DataFrame) -> DataFrame:
-        """Add ``found`` and ``author`` to each distinct request; without an id it is found."""
-        lifetimes = self.lifetimes().selectExpr(
-            "id_article", "author", "born_seq", "died_seq", "true AS ever_existed"
-        )
-        joined = skew_join(each_once(requests), lifetimes, ["id_article"], "left", like=requests)
-        found = F.expr(f"id_article IS NULL OR ({_ALIVE})")
-        return joined.select(*requests.columns, "author", found.alias("found"))
+    def _spans(self) -> DataFrame:
+        columns = ["id_article", "author", "born_seq", "died_seq", "true AS ever_existed"]
+        return self.lifetimes.selectExpr(*columns)
 
-    def _some_article_is_never_targeted(self) -> bool:
-        """If so, the article table is never empty, which spares counting it along the log."""
-        targeted = self._delete_requests().select("id_article").distinct()
-        spared = self.article.select("id_article").join(targeted, "id_article", "left_anti")
-        return not spared.isEmpty()
+    @cached_property
+    def _hot_ids(self) -> HotKeys:
+        return HotKeys.for_join(self.requests, self._spans, ["id_article"])
 
 
-def audit_requests(replay: Replay) -> DataFrame:
-    """The status and reason of every request, given all the requests before it."""
-    return replay.outcomes().select("seq", "method", "status", "reason")
+def audit_requests(outcomes: DataFrame) -> DataFrame:
+    """The status and reason of each distinct request."""
+    verdicts = each_once(outcomes, "method", "reason")
+    return verdicts.select("seq", "method", rules.outcome_status().alias("status"), "reason")
 
 
 def affected_rows(outcomes: DataFrame) -> DataFrame:
     """Requests per day, method and reason, and the distinct articles their writes touched."""
     touched = """CASE WHEN reason <> 'ok' OR method = 'GET' THEN NULL
-                      WHEN method = 'POST' THEN seq ELSE id_article END"""
-    return outcomes.groupBy(F.to_date("ts").alias("day"), "method", "reason", "status").agg(
-        F.count("*").alias("requests"), F.expr(f"count(DISTINCT {touched}) AS articles_touched")
+                      WHEN method = 'POST' THEN seq ELSE id_article END AS touched"""
+    groups = ["day", "method", "reason"]
+    return (
+        each_once(outcomes.withColumn("day", F.to_date("ts")), *groups, F.expr(touched))
+        .groupBy(groups)
+        .agg(F.count("*").alias("requests"), F.count_distinct("touched").alias("articles_touched"))
+        .select(*groups, rules.outcome_status().alias("status"), "requests", "articles_touched")
     )
 
 
-def _asks_for_list() -> Column:
-    return F.expr("method = 'GET' AND id_article IS NULL") & rules.viewer().isNotNull()
+def _lifetimes(article: DataFrame, created: DataFrame, deletes: DataFrame) -> DataFrame:
+    columns = ["id_article", "username AS author", "date_publication"]
+    births = stack(article.selectExpr(*columns), created.selectExpr(*columns, "seq AS born_seq"))
+    deletes = deletes.select("id_article", "seq", "ts", "username", "role")
+    deaths = (
+        skew_join(deletes, births, ["id_article"])
+        .where(f"{_AFTER_BIRTH} AND (role = 'moderator' OR username = author)")
+        .groupBy("id_article")
+        .agg(
+            F.expr("min(seq) AS died_seq"),
+            F.expr("min_by(ts, seq) AS deleted_at"),
+            F.expr("min_by(username, seq) AS deleted_by"),
+            F.expr("min_by(role, seq) AS deleted_as"),
+        )
+    )
+    return births.join(deaths, "id_article", "left")
 
 
 def _judge(located: DataFrame) -> DataFrame:

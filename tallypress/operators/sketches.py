@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small, mergeable summaries, where exact answers need a big shuffle."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from tallypress.functions.rules import signed_in
 from tallypress.functions.times import month_of
 from tallypress.operators.views import publisher_feed
 from tallypress.operators.votes import PAIR, with_author, with_voter
-from tallypress.support.frames import stack
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14

@@ -43,8 +43,8 @@ def open_live_tables(spark: SparkSession, source: Source, output: str | None) ->
 def insert_articles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append the posted articles with consecutive ids, and store the last id."""
     article, liker, requests = read_tables(spark, source, "article", "liker", "request_log")
-    inserted = changes.insert_articles(article, requests, last_id_of(source, article, liker))
-    return write_table(inserted.articles, output, "article", last_id=inserted.last_id)
+    grown, last_id = changes.insert_articles(article, requests, last_id_of(source, article, liker))
+    return write_table(grown, output, "article", last_id=last_id)
 
 
 def update_articles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -80,7 +80,9 @@ def apply_changes(spark: SparkSession, source: Source, output: str | None = None
         "liker": replay.final_votes(),
         "rejected_writes": replay.rejected_writes(),
     }
-    folder.commit(tables, last_id=replay.last_id, accepted_writes=replay.accepted_counts)
+    folder.commit(
+        tables, last_id=replay.last_id, created=replay.created_count, removed=replay.deleted_count
+    )
     return folder.read("article")
 
 
@@ -123,7 +125,7 @@ def raw_log_to_feed(
     replay = Replay(article, liker, folder.read("request_log"), last_id_of(source, article, liker))
     folder.write(
         {
-            "outcomes": audit_requests(replay),
+            "outcomes": audit_requests(replay.outcomes()),
             "article": replay.final_articles(),
             "liker": replay.final_votes(),
         }

@@ -12,7 +12,8 @@ from tallypress.sources.tables import Source, read_tables, write_table
 
 def audit_requests(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the status and reason that each request earns, given all those before it."""
-    return write_table(replay.audit_requests(open_replay(spark, source)), output, "outcomes")
+    verdicts = replay.audit_requests(open_replay(spark, source).outcomes())
+    return write_table(verdicts, output, "outcomes")
 
 
 def affected_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,7 +23,7 @@ def affected_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def article_lifetimes(spark: SparkSession, source: Source) -> DataFrame:
     """Register every article that ever existed: when it appeared, and who deleted it when."""
-    return open_replay(spark, source).lifetimes()
+    return open_replay(spark, source).lifetimes
 
 
 def list_sizes(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,8 +17,9 @@ from tallypress.support.scratch import materialize
 def load_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split each stored table into clean rows and a quarantine, and count what was written."""
     is_loaded = F.col("outcome") == quality.LOADED
+    validated = quality.validate_snapshot(*read_tables(spark, source, *STORED_TABLES))
     tables = {}
-    for name, rows in quality.validate_snapshot(*read_tables(spark, source, *STORED_TABLES)).items():
+    for name, rows in validated.items():
         tables[name] = rows.where(is_loaded).drop("outcome")
         tables[f"{name}_quarantine"] = rows.where(~is_loaded)
     folder = OutputFolder(spark, output)

@@ -8,19 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallypress.functions.rules import is_write
 from tallypress.operators.replay import Replay
-from tallypress.operators.votes import (
-    DETAIL_COUNT_NAMES,
-    attach_counts,
-    latest_votes,
-    vote_counts,
-    with_voter,
-)
-from tallypress.sources.outputs import DELETED, Append, Change, OutputFolder, Upsert
+from tallypress.operators.votes import DETAIL_COUNT_NAMES, attach_counts, vote_counts, with_voter
+from tallypress.sources.outputs import DELETED, Append, OutputFolder, Upsert
 from tallypress.sources.schemas import SCHEMAS
 from tallypress.streaming.sink import LAST_BATCH, for_each_batch
-from tallypress.streaming.votes import vote_effects, vote_upserts
+from tallypress.streaming.votes import write_votes
+from tallypress.support.frames import stack
 from tallypress.support.parallel import side_by_side
-from tallypress.support.scratch import materialize, materialize_measured
+from tallypress.support.scratch import materialize
 from tallypress.support.timeline import Timeline, total
 
 _LEDGER = {
@@ -90,10 +85,17 @@ class LiveTables:
             ).first,
             lambda: materialize(named, "named-articles"),
         )
-        changes, facts = self._effect_of(fresh, named, arrived, batch) if arrived.requests else ({}, {})
         if arrived.late:
-            changes["late_requests"] = Append(requests.where(is_late))
-        self.folder.commit(changes, **facts, **{LAST_BATCH: batch})
+            self.folder.write({"late_requests": Append(requests.where(is_late))})
+        if not arrived.requests:
+            self.folder.commit(**{LAST_BATCH: batch})
+            return
+        totals = self._write_effects(fresh, named) | {"last_seq": arrived.last_seq}
+        entry = totals | {"batch": batch, "requests": arrived.requests}
+        ledger_row = self.folder.spark.range(1, numPartitions=1).selectExpr(
+            *[f"CAST({entry[name]} AS {kind}) AS {name}" for name, kind in _LEDGER.items()]
+        )
+        self.folder.commit({"ledger": Append(ledger_row)}, **totals, **{LAST_BATCH: batch})
 
     def follow(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream whose batches cover ascending ranges of ``seq``."""
@@ -104,43 +106,32 @@ class LiveTables:
         counted = attach_counts(self.folder.read("article"), self.folder.read("counts"))
         return counted.withColumnsRenamed(DETAIL_COUNT_NAMES)
 
-    def _effect_of(
-        self, requests: DataFrame, article: DataFrame, arrived: Row, batch: int
-    ) -> tuple[dict[str, Change], dict[str, int]]:
-        """Table changes and new facts. ``article`` need only hold the articles that writes name."""
-        before = self.folder.facts
-        replay = Replay(article, self.folder.read("liker"), requests, before["last_id"])
-        votes = latest_votes(replay.accepted_votes())
-        effects, moved = materialize_measured(
-            vote_effects(self.folder, votes), "effects", growth=F.zeroifnull(F.sum("row_delta"))
-        )
-        accepted = replay.accepted_counts
-        facts = {
-            "last_seq": arrived.last_seq,
-            "last_id": replay.last_id,
-            "article_rows": before["article_rows"] + accepted["POST"] - accepted["DELETE"],
-            "vote_rows": before["vote_rows"] + moved["growth"],
-        }
-        entry = facts | {
-            "batch": batch,
-            "requests": arrived.requests,
-            "accepted_writes": sum(accepted.values()),
-        }
-        ledger_row = [F.lit(entry[name]).cast(kind).alias(name) for name, kind in _LEDGER.items()]
+    def _write_effects(self, requests: DataFrame, named: DataFrame) -> dict[str, int]:
+        """Write what the requests change, given the articles they name; return the new totals."""
+        before, liker = self.folder.facts, self.folder.read("liker")
+        replay = Replay(named, liker, requests, before["last_id"])
         touched = (
             replay.fates()
             .where("_created OR _edited OR _deleted")
-            .select(*article.columns, F.col("_deleted").alias(DELETED))
+            .select(*named.columns, F.col("_deleted").alias(DELETED))
+        )
+        edits_and_votes = stack(replay.accepted_edits(), replay.accepted_votes())
+        _, added_vote_rows, other_writes = side_by_side(
+            self.folder.spark,
+            lambda: self.folder.write({"article": Upsert(touched, ["id_article"])}),
+            lambda: write_votes(self.folder, replay.last_votes),
+            edits_and_votes.select("seq").distinct().count,
         )
         return {
-            "article": Upsert(touched, ["id_article"]),
-            "ledger": Append(self.folder.spark.range(1, numPartitions=1).select(ledger_row)),
-            **vote_upserts(self.folder, votes, effects),
-        }, facts
+            "accepted_writes": replay.created_count + replay.deleted_count + other_writes,
+            "article_rows": before["article_rows"] + replay.created_count - replay.deleted_count,
+            "vote_rows": before["vote_rows"] + added_vote_rows,
+            "last_id": replay.last_id,
+        }
 
 
 def seq_ranges(requests: DataFrame, batches: int) -> list[Row]:
-    """``batch``, ``first_seq`` and ``last_seq`` that cut the distinct requests into even batches."""
+    """``batch``, ``first_seq`` and ``last_seq`` of even batches of the distinct requests."""
     numbered = Timeline(requests, [], ["seq"]).add(
         requests.select("seq").distinct(), position=total(F.lit(1))
     )

@@ -76,6 +76,6 @@ def for_each_batch(
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for a stream, where the session leaves the choice open."""
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = _STATE_SETTINGS | one_store_per_core
+    one_store_per_core = str(spark.sparkContext.defaultParallelism)
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": one_store_per_core}
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -14,12 +14,12 @@ from tallypress.operators.votes import (
     latest_votes,
     shift_counts,
     vote_counts,
-    vote_lookup,
     with_voter,
 )
 from tallypress.sources.outputs import Change, OutputFolder, Upsert
-from tallypress.streaming.sink import keep_current
+from tallypress.streaming.sink import LAST_BATCH, for_each_batch, keep_current
 from tallypress.support.frames import stack, top_per_group
+from tallypress.support.scratch import materialize_measured
 
 
 def stream_current_votes(
@@ -38,24 +38,31 @@ def stream_vote_counts(
     if "counts" not in folder:
         folder.commit({"liker": liker, "counts": vote_counts(liker)})
 
-    def changes_for(current: DataFrame) -> dict[str, Change]:
-        return vote_upserts(folder, current, vote_effects(folder, current))
+    def commit(current: DataFrame, batch: int) -> None:
+        write_votes(folder, current)
+        folder.commit(**{LAST_BATCH: batch})
 
-    return keep_current(latest_votes(votes), folder, changes_for, every)
+    return for_each_batch(latest_votes(votes), folder, commit, every)
 
 
-def vote_effects(folder: OutputFolder, votes: DataFrame) -> DataFrame:
-    """How ``votes``, one per pair, move each article's counts in the folder's ``liker``."""
-    return count_changes(votes, vote_lookup(folder.read("liker"), votes))
+def write_votes(folder: OutputFolder, votes: DataFrame) -> int:
+    """Write ``votes``, one per pair, to ``liker`` and shift the ``counts`` of just their articles.
 
-
-def vote_upserts(folder: OutputFolder, votes: DataFrame, effects: DataFrame) -> dict[str, Change]:
-    """Store ``votes``, and shift the counts of just the articles they touch."""
+    Returns the number of rows by which ``liker`` grows.
+    """
+    replaced = folder.read_matching("liker", votes, PAIR)
+    effects, measured = materialize_measured(
+        count_changes(votes, replaced), "effects", growth=F.zeroifnull(F.sum("row_delta"))
+    )
     stored = folder.read_matching("counts", effects, ["id_article"])
-    return {
-        "liker": Upsert(votes.select(*PAIR, "like_status"), PAIR),
-        "counts": Upsert(shift_counts(effects.join(stored, "id_article", "left")), ["id_article"]),
-    }
+    counts = shift_counts(effects.join(stored, "id_article", "left"))
+    folder.write(
+        {
+            "liker": Upsert(votes.select(*PAIR, "like_status"), PAIR),
+            "counts": Upsert(counts, ["id_article"]),
+        }
+    )
+    return measured["growth"]
 
 
 def stream_trending_articles(

@@ -66,6 +66,13 @@ class HotKeys:
         )
         return cls(fields, dict(hottest), limit)
 
+    @classmethod
+    def for_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The hot keys of ``left``, unless a join with ``right`` won't shuffle it anyway."""
+        if is_small(left) or _will_broadcast(right):
+            return cls.none(left, keys)
+        return cls.find(left, keys, task_rows(left))
+
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
 
@@ -125,10 +132,7 @@ def skew_join(
 
     If ``left`` is costly to compute, pass as ``like`` a cheaper table with the same hot keys.
     """
-    profile = left if like is None else like
-    if is_small(profile) or _will_broadcast(right):
-        return left.join(right, list(keys), how)
-    return HotKeys.find(profile, keys).join(left, right, how)
+    return HotKeys.for_join(left if like is None else like, right, keys).join(left, right, how)
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ from datetime import datetime
 
 from tests.helpers import at, epoch, make_token, request
 
-NAMES = ["ana", "Ana", "ana ", "", "é", "é", "a,b", "😀", "￿", 'q"', "bo", "cy", "di"]
+NAMES = ["ana", "Ana", "ana ", "", "é", "e\u0301", "a,b", "😀", "\uffff", 'q"', "bo", "cy", "di"]
 ROLES = dict.fromkeys(NAMES[:-1], "publisher") | {"mod": "moderator", "gus": "guest", "nil": None}
-TEXTS = ["", " ", "0", "NULL", "un", "deux", 'l\'été\n"a\\b"\t😀 ', "x" * 40_000]
+TEXTS = ["", " ", "0", "NULL", "un", "deux", 'l\'été\n"a\\b"\t😀\u2028', "x" * 40_000]
 FIRST_ID, ARTICLES = 2**31 + 5, 30
 
 # Gaps in seconds on, just before and just after the limits that the jobs use.
