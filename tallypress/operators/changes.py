@@ -14,8 +14,8 @@ from tallypress.functions.times import floor_time
 from tallypress.operators.screening import decode_vote
 from tallypress.operators.votes import latest_votes, merge_votes
 from tallypress.support.frames import each_once, stack
-from tallypress.support.scratch import materialize, materialize_counted
-from tallypress.support.timeline import Timeline, total
+from tallypress.support.scratch import materialize
+from tallypress.support.timeline import with_grand_total
 
 
 def greatest_id(article: DataFrame, liker: DataFrame, recorded: int | None = None) -> int:
@@ -31,23 +31,24 @@ def is_accepted_post() -> Column:
     return sent_by(PUBLISHER, "POST") & content_ok()
 
 
-def number_articles(posts: DataFrame, last_id: int) -> DataFrame:
-    """Distinct accepted posts as articles, with their ``seq`` and consecutive ids in its order."""
-    numbered = Timeline(posts, [], ["seq"]).add(posts, position=total(F.lit(1)))
-    return numbered.select(
+def number_articles(posts: DataFrame, last_id: int) -> tuple[DataFrame, int]:
+    """Distinct accepted posts as articles with consecutive ids by ``seq``, and the new last id."""
+    numbered, count = with_grand_total(posts, "position", F.lit(1), "seq")
+    articles = numbered.select(
         (F.col("position") + last_id).alias("id_article"),
         floor_time("ts").alias("date_publication"),
         "contenu",
         "username",
         "seq",
     )
+    return articles, last_id + count
 
 
 def insert_articles(article: DataFrame, requests: DataFrame, last_id: int) -> tuple[DataFrame, int]:
     """The article table with the posted articles appended, and the new last id."""
     posts = each_once(requests.where(is_accepted_post()), "ts", "contenu", "username")
-    posts, count = materialize_counted(posts, "posts")
-    return stack(article, number_articles(posts, last_id).drop("seq")), last_id + count
+    created, last_id = number_articles(materialize(posts, "posts"), last_id)
+    return stack(article, created.drop("seq")), last_id
 
 
 def update_articles(article: DataFrame, requests: DataFrame) -> DataFrame:

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions import rules
+from tallypress.functions.messages import status_message
 from tallypress.operators.changes import is_accepted_post, number_articles
 from tallypress.operators.votes import latest_votes, merge_votes
 from tallypress.support.frames import each_once, stack
 from tallypress.support.scratch import materialize, materialize_measured
 from tallypress.support.skew import HotKeys, skew_join
-from tallypress.support.timeline import Timeline, total
+from tallypress.support.timeline import with_grand_total
 
 _AFTER_BIRTH = "(born_seq IS NULL OR born_seq < seq)"
 _ALIVE = f"ever_existed IS NOT NULL AND {_AFTER_BIRTH} AND (died_seq IS NULL OR seq <= died_seq)"
@@ -46,7 +47,7 @@ class Replay:
         may_delete = F.expr("method = 'DELETE' AND id_article IS NOT NULL") & rules.role_ok()
         # Creates and deletes are a small part of the log and are read several times.
         shaping = materialize(each_once(requests.where(is_accepted_post() | may_delete)), "shaping")
-        self.created = number_articles(shaping.where("method = 'POST'"), last_id)
+        self.created, self.last_id = number_articles(shaping.where("method = 'POST'"), last_id)
         self.lifetimes, counted = materialize_measured(
             _lifetimes(article, self.created, shaping.where("method = 'DELETE'")),
             "lifetimes",
@@ -55,7 +56,6 @@ class Replay:
             permanent=F.expr("count_if(born_seq IS NULL AND died_seq IS NULL)"),
         )
         self.created_count, self.deleted_count = counted["created"], counted["deleted"]
-        self.last_id = last_id + self.created_count
         self._may_run_empty = counted["permanent"] == 0
 
     def outcomes(self) -> DataFrame:
@@ -79,12 +79,11 @@ class Replay:
         changes = self.lifetimes.selectExpr(
             "stack(2, born_seq, 1, died_seq, -1) AS (seq, change)"
         ).where("seq IS NOT NULL")
-        size = F.zeroifnull("growth") + self.article.count()
+        events, like = stack(each_once(asked), changes), stack(asked, changes)
+        counted, _ = with_grand_total(events, "growth", F.col("change"), "seq", like)
         return (
-            Timeline(stack(asked, changes), [], ["seq"])
-            .add(stack(each_once(asked), changes), growth=total("change"))
-            .where("viewer IS NOT NULL")
-            .select("seq", "viewer", size.alias("articles"))
+            counted.where("viewer IS NOT NULL")
+            .select("seq", "viewer", (F.col("growth") + self.article.count()).alias("articles"))
             .withColumn("status", F.expr("if(articles = 0 AND viewer = 'publisher', 404, 200)"))
         )
 
@@ -172,6 +171,11 @@ def audit_requests(outcomes: DataFrame) -> DataFrame:
     return verdicts.select("seq", "method", rules.outcome_status().alias("status"), "reason")
 
 
+def response_messages(outcomes: DataFrame) -> DataFrame:
+    """The status and the message that each distinct request is answered with."""
+    return each_once(outcomes, "method", "status", status_message().alias("status_message"))
+
+
 def affected_rows(outcomes: DataFrame) -> DataFrame:
     """Requests per day, method and reason, and the distinct articles their writes touched."""
     touched = """CASE WHEN reason <> 'ok' OR method = 'GET' THEN NULL

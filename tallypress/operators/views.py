@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallypress.functions.messages import LIST_MESSAGE
 from tallypress.functions.rules import ANONYMOUS, MODERATOR, viewer
 from tallypress.functions.times import floor_time
 from tallypress.operators.votes import (
@@ -23,9 +24,6 @@ from tallypress.operators.votes import (
 from tallypress.support.frames import each_once
 from tallypress.support.skew import keep_matching
 
-# The status and message that the service wraps around a list.
-LIST_STATUS, LIST_MESSAGE = 200, "get ok"
-
 
 def article_reads(requests: DataFrame) -> DataFrame:
     """The requests for one article whose caller is entitled to a view, with that ``viewer``."""
@@ -92,9 +90,7 @@ def role_view(article: DataFrame, liker: DataFrame, requests: DataFrame) -> Data
     )
 
 
-def response_lines(
-    view: DataFrame, status: int = LIST_STATUS, message: str = LIST_MESSAGE
-) -> DataFrame:
+def response_lines(view: DataFrame, status: int = 200, message: str = LIST_MESSAGE) -> DataFrame:
     """Each row as one line of JSON in the service's envelope, with nulls written out."""
     members = [
         floor_time(name).cast("string").alias(name) if kind == "timestamp_ntz" else name

@@ -16,6 +16,11 @@ def audit_requests(spark: SparkSession, source: Source, output: str | None = Non
     return write_table(verdicts, output, "outcomes")
 
 
+def response_messages(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each request the status line that its client saw, to match against client reports."""
+    return replay.response_messages(open_replay(spark, source).outcomes())
+
+
 def affected_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up each day's accepted and rejected requests, and the articles that writes touched."""
     return replay.affected_rows(open_replay(spark, source).outcomes())

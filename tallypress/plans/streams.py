@@ -156,4 +156,4 @@ def _open_log(
 ) -> DataFrame:
     if inbox:
         return read_inbox(folder.spark, f"{inbox}/{name}", name)
-    return backfill(read_table(folder.spark, source, name), name, folder, batches)
+    return backfill(source, name, folder, batches)

@@ -89,6 +89,7 @@ class OutputFolder:
             commit = json.loads(self._folder.read_text(f"_commits/{name}"))
             self._number, self.facts = commit["number"], commit["facts"]
             self._tables = {key: _Table(**table) for key, table in commit["tables"].items()}
+        self._committed = dict(self._tables)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -116,7 +117,7 @@ class OutputFolder:
         for name, schema in schemas.items():
             if name not in self._tables:
                 schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-                self._tables[name] = _Table(schema.jsonValue())
+                self._tables[name] = self._committed[name] = _Table(schema.jsonValue())
 
     def write(self, changes: Mapping[str, Change]) -> None:
         """Write changes that only this object can read until the next commit.
@@ -133,7 +134,11 @@ class OutputFolder:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         text = json.dumps({"number": number, "facts": facts, "tables": tables})
         self._folder.create_text(f"_commits/{number:08d}.json", text)
-        self._number, self.facts = number, facts
+        self._number, self.facts, self._committed = number, facts, dict(self._tables)
+
+    def discard_uncommitted(self) -> None:
+        """Forget what was written since the last commit, so that a failed step can be retried."""
+        self._tables = dict(self._committed)
 
     def new_part(self, name: str) -> str:
         """The relative name of an unused folder for data that the next commit will refer to."""

@@ -7,6 +7,7 @@ of votes and ``utilisateur`` the table of accounts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -52,7 +53,17 @@ SCHEMAS = {
 }
 
 STORED_TABLES = ("article", "liker", "utilisateur")
-SECRET_COLUMN = "password"
+_SECRET_COLUMN = "password"
+
+# From the type found to the type declared. An instant becomes its time of day in UTC.
+_LOSSLESS = {
+    ("tinyint", "int"): "int({})",
+    ("smallint", "int"): "int({})",
+    ("int", "bigint"): "bigint({})",
+    ("timestamp", "timestamp_ntz"): (
+        "TIMESTAMP_NTZ '1970-01-01' + unix_micros({}) * INTERVAL '0.000001' SECOND"
+    ),
+}
 
 
 class SchemaMismatch(ValueError):
@@ -60,27 +71,25 @@ class SchemaMismatch(ValueError):
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Check ``rows`` against the declared schema of table ``name`` and put its columns in order.
+    """Give ``rows`` the declared columns of table ``name``, in order and with their types.
 
-    Stored tables keep any extra columns, except the password hash, which no job ever reads.
+    A column of another type is accepted only if converting it loses nothing. Stored tables keep
+    any extra columns, except the password hash, which no job ever reads.
     """
-    declared = SCHEMAS[name]
+    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
     found = dict(rows.dtypes)
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} "
-        f"but is {found.get(field.name, 'missing')}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
+    problems, converted = [], {}
+    for column, wanted in declared.items():
+        actual = found.get(column, "missing")
+        if (actual, wanted) in _LOSSLESS:
+            converted[column] = F.expr(_LOSSLESS[actual, wanted].format(column))
+        elif actual != wanted:
+            problems.append(f"{column} should be {wanted} but is {actual}")
     if problems:
         raise SchemaMismatch(f"Table {name}: {'; '.join(problems)}.")
     extra = [
         column
         for column in found
-        if name in STORED_TABLES and column not in declared.names and not is_secret(column)
+        if name in STORED_TABLES and column not in declared and column.lower() != _SECRET_COLUMN
     ]
-    return rows.select(*declared.names, *extra)
-
-
-def is_secret(column: str) -> bool:
-    return column.lower() == SECRET_COLUMN
+    return (rows.withColumns(converted) if converted else rows).select(*declared, *extra)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypress.sources.outputs import OutputFolder
 from tallypress.sources.schemas import SCHEMAS
+from tallypress.sources.tables import Source, find_table, read_table
 
 
 def read_inbox(
@@ -20,18 +21,22 @@ def read_inbox(
     return reader.parquet(inbox)
 
 
-def backfill(log: DataFrame, name: str, folder: OutputFolder, batches: int) -> DataFrame:
+def backfill(source: Source, name: str, folder: OutputFolder, batches: int) -> DataFrame:
     """A stored log as a stream of about ``batches`` batches, repeats and late rows included.
 
-    The log is copied once, without a shuffle, into an inbox that ``folder`` remembers, so a
-    backfill that was stopped resumes on the same files.
+    A log that has enough files is read where it lies. Any other is copied once, without a shuffle,
+    into smaller files. ``folder`` remembers the choice, so a stopped backfill resumes on the same
+    files.
     """
-    fact = f"{name}_inbox"
+    spark, fact = folder.spark, f"{name}_inbox"
     if fact not in folder.facts:
-        part = folder.new_part(fact)
-        rows_per_file = max(1, math.ceil(log.count() / batches))
-        log.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path(part))
-        files = folder.spark.read.schema(log.schema).parquet(folder.path(part)).inputFiles()
-        folder.commit(**{fact: [part, math.ceil(len(files) / batches)]})
-    part, files_per_batch = folder.facts[fact]
-    return read_inbox(folder.spark, folder.path(part), name, files_per_batch)
+        log, inbox = read_table(spark, source, name), find_table(spark, source, name)
+        files = log.inputFiles()
+        if isinstance(inbox, OutputFolder) or len(files) < max(2, batches):
+            inbox = folder.path(folder.new_part(fact))
+            rows_per_file = max(1, math.ceil(log.count() / batches))
+            log.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+            files = spark.read.schema(log.schema).parquet(inbox).inputFiles()
+        settings = {"inbox": inbox, "files_per_batch": math.ceil(len(files) / batches)}
+        folder.commit(**{fact: settings})
+    return read_inbox(spark, name=name, **folder.facts[fact])

@@ -16,7 +16,7 @@ from tallypress.streaming.votes import write_votes
 from tallypress.support.frames import stack
 from tallypress.support.parallel import side_by_side
 from tallypress.support.scratch import materialize
-from tallypress.support.timeline import Timeline, total
+from tallypress.support.timeline import with_grand_total
 
 _LEDGER = {
     "batch": "int",
@@ -73,6 +73,7 @@ class LiveTables:
         """
         if batch <= self.folder.facts.get(LAST_BATCH, 0):
             return
+        self.folder.discard_uncommitted()
         is_late = (F.col("seq") <= self.folder.facts["last_seq"]).eqNullSafe(True)
         fresh = requests.where(~is_late)
         named = self.folder.read_matching("article", fresh.where(is_write()), ["id_article"])
@@ -132,10 +133,8 @@ class LiveTables:
 
 def seq_ranges(requests: DataFrame, batches: int) -> list[Row]:
     """``batch``, ``first_seq`` and ``last_seq`` of even batches of the distinct requests."""
-    numbered = Timeline(requests, [], ["seq"]).add(
-        requests.select("seq").distinct(), position=total(F.lit(1))
-    )
-    count = requests.select("seq").distinct().count()
+    seqs = requests.select("seq")
+    numbered, count = with_grand_total(seqs.distinct(), "position", F.lit(1), "seq", like=seqs)
     ranges = numbered.groupBy(F.expr(f"{batches} * (position - 1) div {count} + 1 AS batch")).agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )

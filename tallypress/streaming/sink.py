@@ -59,6 +59,7 @@ def for_each_batch(
             # Stateful operators save their state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
+        folder.discard_uncommitted()
         with scratch_scope():
             # Read back in the folder's session: the stream's own has no adaptive execution.
             commit(materialize(rows, "batch", folder.spark), batch)

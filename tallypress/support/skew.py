@@ -47,7 +47,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
-        """Sample the key columns of ``rows``. With no keys, the whole table is one key.
+        """Sample the key columns of ``rows``.
 
         Joins that multiply their rows pass a lower ``limit`` on the rows of a key per task.
         """
@@ -166,4 +166,4 @@ def _plan_bytes(plan) -> int:
 def _key_hash(fields: Sequence[StructField]) -> str:
     # The cast makes an int key and a bigint key hash alike, as they compare alike in a join.
     keys = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
-    return f"xxhash64({', '.join(['0', *keys])})"
+    return f"xxhash64({', '.join(keys)})"

@@ -10,14 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from tallypress.support.skew import MAX_PARTS, HotKeys
+from tallypress.support.skew import MAX_PARTS, HotKeys, is_small, task_rows
 
 _SAMPLES_PER_SLICE = 16
+_MIN_SLICES = 16
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,38 @@ def previous(value: Column | str) -> Running:
     return replace(latest(value), include_own_row=False)
 
 
+class _Cuts:
+    """Positions, drawn from a sample, that cut an order into slices of about equal size."""
+
+    def __init__(self, positions: DataFrame, estimated_rows: int, slices: int):
+        slices = min(slices, MAX_PARTS)
+        wanted = slices * _SAMPLES_PER_SLICE
+        sample = (
+            positions.sample(min(1.0, wanted / estimated_rows), seed=0)
+            .orderBy(positions.columns)
+            .select(F.to_json(F.struct("*")))
+            .take(4 * wanted)
+        )
+        stride = max(1, math.ceil(len(sample) / slices))
+        self._as_json = list(dict.fromkeys(cut for (cut,) in sample[stride::stride]))
+        self._type = positions.schema
+
+    def __len__(self) -> int:
+        return len(self._as_json)
+
+    def passed(self) -> Column:
+        """How many cuts lie at or before a row, found by binary search."""
+        position = F.struct(self._type.names)
+        cuts = F.from_json(F.lit(f"[{','.join(self._as_json)}]"), ArrayType(self._type))
+        halving_steps = [1 << bit for bit in reversed(range(max(1, len(self).bit_length())))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.get(cuts, passed + step - 1) <= position
+            return F.when(reached, passed + step).otherwise(passed)
+
+        return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+
+
 class Timeline:
     """An ascending order within non-null keys, with cut points for the hot ones.
 
@@ -74,9 +108,12 @@ class Timeline:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._position_type = StructType([like.schema[name] for name in order])
         self.hot = HotKeys.find(like, keys)
-        self._cuts = self._sample_cuts(like) if self.hot else []
+        self._cuts = None
+        if self.hot:
+            hot_rows = sum(self.hot.rows_by_hash.values())
+            positions = like.where(self.hot.is_hot()).select(*order)
+            self._cuts = _Cuts(positions, hot_rows, math.ceil(hot_rows / self.hot.task_rows))
 
     @property
     def is_sliced(self) -> bool:
@@ -86,16 +123,7 @@ class Timeline:
         """A number that never falls along a key's order; always 0 for keys that aren't hot."""
         if not self._cuts:
             return F.lit(0)
-        position = F.struct(*self._order)
-        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(self._position_type))
-        halving_steps = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(cuts, passed + step - 1) <= position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-        return F.when(self.hot.is_hot(), cuts_passed).otherwise(0)
+        return F.when(self.hot.is_hot(), self._cuts.passed()).otherwise(0)
 
     def add(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add or replace one column per measure."""
@@ -132,18 +160,21 @@ class Timeline:
         before = [m.accumulate(name).over(earlier).alias(name) for name, m in measures.items()]
         return summaries.select(*self._keys, "_slice", F.struct(*before).alias("_before"))
 
-    def _sample_cuts(self, like: DataFrame) -> list[str]:
-        """Evenly spaced positions among the hot rows, ascending, each as JSON."""
-        hot_rows = sum(self.hot.rows_by_hash.values())
-        slices = min(MAX_PARTS, math.ceil(hot_rows / self.hot.task_rows))
-        wanted = slices * _SAMPLES_PER_SLICE
-        sample = (
-            like.where(self.hot.is_hot())
-            .select(*self._order)
-            .sample(min(1.0, wanted / hot_rows), seed=0)
-            .orderBy(*self._order)
-            .select(F.to_json(F.struct(*self._order)))
-            .take(4 * wanted)
-        )
-        stride = max(1, math.ceil(len(sample) / slices))
-        return list(dict.fromkeys(cut for (cut,) in sample[stride::stride]))
+
+def with_grand_total(
+    rows: DataFrame, name: str, value: Column, order: str, like: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """Add a running total of whole numbers along the entire table; also return where it ends.
+
+    The table is always sliced. One sum per slice, MAX_PARTS at most, is fetched to give each slice
+    its starting point. ``like`` is as for :class:`Timeline`.
+    """
+    positions, limit = (rows if like is None else like).select(order), task_rows(rows)
+    estimated_rows = limit if is_small(positions) else max(limit, positions.count())
+    cuts = _Cuts(positions, estimated_rows, max(_MIN_SLICES, math.ceil(estimated_rows / limit)))
+    sliced = rows.withColumns({"_slice": cuts.passed(), name: F.zeroifnull(value)})
+    sums = dict(sliced.where(F.col(name) != 0).groupBy("_slice").sum(name).collect())
+    starts = list(accumulate((sums.get(number, 0) for number in range(len(cuts) + 1)), initial=0))
+    start = F.from_json(F.lit(str(starts)), "array<long>")[F.col("_slice")]
+    running = total(name).within(Window.partitionBy("_slice").orderBy(order))
+    return sliced.withColumn(name, start + running).drop("_slice"), starts[-1]

@@ -1,12 +1,14 @@
 """The join-based replay agrees with handling requests one after another."""
 
+from unittest import mock
+
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tallypress.operators import history
 from tallypress.operators.changes import greatest_id
-from tallypress.operators.replay import Replay, audit_requests
+from tallypress.operators.replay import Replay, audit_requests, response_messages
 from tallypress.plans import changes, changes_sql
 from tallypress.sources.outputs import OutputFolder
 from tallypress.streaming.live_tables import LiveTables
@@ -109,6 +111,41 @@ def test_hand_worked_log(spark):
     assert replay.last_id == 6
 
 
+def test_messages_of_the_hand_worked_log(spark):
+    log = [row for row, _, _ in JUDGED_LOG] + [
+        request(28, "GET", "ana", id=1),
+        request(29, "GET", "ana"),
+        request(30, "GET", "mo", "moderator", id=1),
+        request(31, "GET", "mo", "moderator"),
+        request(32, "GET"),
+    ]
+    expected = {
+        None: [6, 7, 9, 24, 26],
+        "GET OK": [1, 30, 32],
+        "Get ok !": [28],
+        "get ok": [29, 31],
+        "article ajouté avec succès": [5],
+        "update success": [8],
+        "Ok": [12, 13, 14],
+        "OK : suppression effectuée avec succès": [19, 21],
+        "Bad request": [15],
+        "Bad request : contenu null": [10],
+        "Bad request : Saisir l'identifiant": [23],
+        "Unauthorized : insufficient permissions": [2],
+        "Unauthorized : expired or invalid token": [3, 27],
+        "Unauthorized : seul un utilisateur publisher peut modifier son article": [11],
+        "Unauthorized: Only a publisher can like a content": [17],
+        "Not found": [4, 16, 20, 22],
+        "Not found or insufficient permissions": [18],
+        "Not Implemented : Méthode non supportée": [25],
+    }
+    answered = response_messages(replay_of(spark, ARTICLES, VOTES, log + log).outcomes())
+    assert_rows(
+        answered.select("seq", "status_message"),
+        [(seq, message) for message, seqs in expected.items() for seq in seqs],
+    )
+
+
 def test_only_publishers_are_refused_an_empty_list(spark):
     log = [
         request(1, "GET", "bo"),
@@ -181,6 +218,17 @@ def test_batches_resume_from_stored_state_and_equal_one_run(spark, awkward_table
     assert_matches_sql(live.folder.read("liker"), changes_sql.FINAL_VOTES, awkward_tables)
 
 
+def test_a_batch_that_failed_can_be_retried_in_the_same_process(spark, tmp_path):
+    live = LiveTables(OutputFolder(spark, tmp_path))
+    live.start_from(table(spark, "article", ARTICLES[:1]), table(spark, "liker", []), last_id=1)
+    log = [request(1, "PATCH", "bo", id=1, vote=1), request(2, "DELETE", "ana", id=1)]
+    with mock.patch.object(OutputFolder, "commit", side_effect=OSError), pytest.raises(OSError):
+        live.apply(table(spark, "request_log", log), batch=1)
+    live.apply(table(spark, "request_log", log), batch=1)
+    assert_rows(live.folder.read("ledger"), [(1, 2, 2, 2, 0, 1, 1)])
+    assert_rows(live.folder.read("counts"), [(1, 1, 0)])
+
+
 @pytest.mark.parametrize(
     "job", [changes.update_articles, changes.upsert_votes, changes.delete_as_owner]
 )

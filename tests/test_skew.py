@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from tallypress.support.session import using_settings
 from tallypress.support.skew import TASK_ROWS_SETTING, HotKeys, skew_join
-from tallypress.support.timeline import Timeline, latest, previous, smallest, total
+from tallypress.support.timeline import (
+    Timeline,
+    latest,
+    previous,
+    smallest,
+    total,
+    with_grand_total,
+)
 from tests.helpers import assert_rows
 
 pytestmark = pytest.mark.usefixtures("split_hot_keys")
@@ -45,11 +52,17 @@ def test_salting_refuses_joins_that_keep_unmatched_right_rows(events):
         skew_join(events, events.select("key"), ["key"], "full")
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_sliced_timeline_equals_plain_window(events, keys):
-    timeline = Timeline(events, keys, ["position"])
+def test_grand_total_equals_plain_window(events):
+    totalled, end = with_grand_total(events, "so_far", F.col("value"), "position")
+    expected = events.select("*", F.sum(F.zeroifnull("value")).over(Window.orderBy("position")))
+    assert_rows(totalled, expected.collect())
+    assert end == events.agg(F.sum("value")).first()[0]
+
+
+def test_sliced_timeline_equals_plain_window(events):
+    timeline = Timeline(events, ["key"], ["position"])
     assert timeline.is_sliced
-    ordered = Window.partitionBy(*keys).orderBy("position")
+    ordered = Window.partitionBy("key").orderBy("position")
     expected = events.select(
         "*",
         F.sum("value").over(ordered),

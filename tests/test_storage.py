@@ -36,6 +36,15 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_table(spark, tmp_path, "liker")
 
 
+def test_narrower_integers_and_instants_are_converted(spark, tmp_path):
+    rows = [(1, at(1800.5), 7, "ana", -1)]
+    declared = arrow_table("vote_log", rows)
+    types = [pa.int32(), pa.timestamp("us", "UTC"), pa.int64(), pa.string(), pa.int8()]
+    stored = declared.cast(pa.schema(zip(declared.column_names, types)))
+    pq.write_table(stored, tmp_path / "vote_log.parquet")
+    assert read_table(spark, tmp_path, "vote_log").toArrow() == declared
+
+
 def test_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table article"):
         read_table(spark, tmp_path, "article")
