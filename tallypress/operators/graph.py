@@ -1,11 +1,13 @@
 """Likes as a graph of users and articles: reputation, rings of mutual likes and the dense core.
 
-Each step of an iteration is written to scratch storage, so plans stay short and a lost executor
-costs one step at most.
+Iterations are written to scratch storage every step or few, so plans stay short and a lost
+executor costs only those steps.
 """
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tallypress.support.frames import stack
 from tallypress.support.scratch import LoopState, materialize, materialize_counted
 from tallypress.support.skew import HotKeys, skew_join
 
+_HOPS_PER_JOB = 5
+
 
 def like_links(liker: DataFrame, article: DataFrame) -> DataFrame:
     """From ``username`` to another ``author``, with the number of articles liked as ``weight``."""
@@ -31,41 +35,61 @@ def author_reputation(
 ) -> DataFrame:
     """Weighted PageRank over :func:`like_links`; users who like nobody share out evenly.
 
-    A score is an even ``base`` plus ``damping`` times what links bring in. Scores sum to 1, so
-    the base follows from the total brought in, which is measured while each step is written.
+    Each step gives everyone the same base and passes the damped scores along the links. A score is
+    thus a sum over k of the base of k steps ago times a *ripple*: what arrives after k hops if
+    everyone starts with 1. Ripples don't depend on the bases, so several hops run in one Spark job
+    with no stop for a global sum. The bases follow afterwards, from scores summing to 1.
     """
     links = materialize(like_links(liker, article), "links")
     users, user_count = materialize_counted(
         stack(links.select("username", "weight"), links.selectExpr("author AS username"))
         .groupBy("username")
-        .agg(F.expr("sum(weight) AS given"), F.expr("count_if(weight IS NULL) AS supporters")),
+        .agg(F.expr("sum(weight) AS given"), F.expr("count_if(weight IS NULL) AS supporters"))
+        .withColumn("node", F.monotonically_increasing_id()),
         "users",
     )
     if user_count == 0:
         return users.selectExpr("username", "0D AS reputation", "supporters")
 
-    hot = HotKeys.find(links, ["username"])
-    shares = hot.join(links, users).selectExpr("username", "author", "weight / given AS share")
-    # Cached in join order, so that each step shuffles scores but not links.
-    shares = hot.scatter(shares).repartition(*hot.join_keys).sortWithinPartitions(hot.join_keys)
-    shares.persist()
-    state = LoopState("reputation")
-    received = users.selectExpr("username", "0D AS received")
-    score = F.lit(1 / user_count)
-    try:
-        for _ in range(steps):
-            received, measured = state.advance(
-                shares.join(hot.replicate(received), hot.join_keys, "left")
-                .groupBy(F.col("author").alias("username"))
-                .agg(F.sum(F.col("share") * score).alias("received")),
-                total=F.sum("received"),
+    targets = users.selectExpr("username AS author", "node AS target")
+    shares = skew_join(skew_join(links, users, ["username"]), targets, ["author"], like=links)
+    shares = shares.selectExpr("node", "target", f"weight / given * {damping}D AS share")
+    ripples = _ripples(users.select("node"), materialize(shares, "shares"), steps)
+
+    arrived = dict(ripples.groupBy("hops").sum("ripple").collect())
+    bases: list[float] = []
+    for _ in range(steps + 1):
+        carried = sum(base * arrived.get(hops, 0) for hops, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - carried) / user_count)
+    reputation = F.sum(F.lit(bases)[F.col("hops")] * F.col("ripple")).alias("reputation")
+    scores = ripples.groupBy("node").agg(reputation)
+    return users.join(scores, "node").select("username", "reputation", "supporters")
+
+
+def _ripples(nodes: DataFrame, shares: DataFrame, steps: int) -> DataFrame:
+    """What reaches each ``node`` after 0 to ``steps`` ``hops`` when all nodes start with 1.
+
+    Within a job Spark reuses shuffles: the links' for every hop, and each hop's for the next.
+    """
+    hot = HotKeys.find(shares, ["node"])
+    if hot:
+        shares = materialize(hot.scatter(shares), "shares")
+    # Stated here, or Spark would infer it for inner hops only and their shuffles would differ.
+    shares = shares.where("target IS NOT NULL")
+    ripple = nodes.selectExpr("node", "1D AS ripple")
+    stored = [ripple.withColumn("hops", F.lit(0))]
+    for stretch in batched(range(1, steps + 1), _HOPS_PER_JOB):
+        found = []
+        for hops in stretch:
+            ripple = (
+                shares.join(hot.replicate(ripple).hint("shuffle_hash"), hot.join_keys)
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.expr("sum(share * ripple) AS ripple"))
             )
-            base = (1 - damping * measured["total"]) / user_count
-            score = base + damping * F.zeroifnull("received")
-    finally:
-        shares.unpersist()
-    scored = users.join(received, "username", "left")
-    return scored.select("username", score.alias("reputation"), "supporters")
+            found.append(ripple.withColumn("hops", F.lit(hops)))
+        stored.append(materialize(stack(*found), "ripples"))
+        ripple = stored[-1].where(F.col("hops") == stretch[-1]).drop("hops")
+    return stack(*stored)
 
 
 def vote_rings(liker: DataFrame, article: DataFrame, min_articles: int = 2) -> DataFrame:

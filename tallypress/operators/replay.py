@@ -23,10 +23,10 @@ from tallypress.operators.votes import latest_votes, merge_votes
 from tallypress.support.frames import each_once, stack
 from tallypress.support.scratch import materialize, materialize_measured
 from tallypress.support.skew import HotKeys, skew_join
-from tallypress.support.timeline import with_grand_total
+from tallypress.support.timeline import Timeline, latest, with_grand_total
 
-_AFTER_BIRTH = "(born_seq IS NULL OR born_seq < seq)"
-_ALIVE = f"ever_existed IS NOT NULL AND {_AFTER_BIRTH} AND (died_seq IS NULL OR seq <= died_seq)"
+_ALIVE = """ever_existed IS NOT NULL
+    AND (born_seq IS NULL OR born_seq < seq) AND (died_seq IS NULL OR seq <= died_seq)"""
 
 
 class Replay:
@@ -190,21 +190,21 @@ def affected_rows(outcomes: DataFrame) -> DataFrame:
 
 
 def _lifetimes(article: DataFrame, created: DataFrame, deletes: DataFrame) -> DataFrame:
-    columns = ["id_article", "username AS author", "date_publication"]
-    births = stack(article.selectExpr(*columns), created.selectExpr(*columns, "seq AS born_seq"))
-    deletes = deletes.select("id_article", "seq", "ts", "username", "role")
-    deaths = (
-        skew_join(deletes, births, ["id_article"])
-        .where(f"{_AFTER_BIRTH} AND (role = 'moderator' OR username = author)")
+    """Line up each id's birth and deletes. Stored articles have a null ``seq`` and come first."""
+    births = stack(article, created).selectExpr(
+        "id_article", "seq", "(username AS author, date_publication, seq AS born_seq) AS birth"
+    )
+    events = stack(births, deletes.select("id_article", "seq", "ts", "username", "role"))
+    allowed = "role = 'moderator' OR username = birth.author"
+    death = "(seq AS died_seq, ts AS deleted_at, username AS deleted_by, role AS deleted_as)"
+    return (
+        Timeline(deletes, ["id_article"], ["seq"])
+        .add(events, birth=latest("birth"))
+        .where("birth IS NOT NULL")
         .groupBy("id_article")
-        .agg(
-            F.expr("min(seq) AS died_seq"),
-            F.expr("min_by(ts, seq) AS deleted_at"),
-            F.expr("min_by(username, seq) AS deleted_by"),
-            F.expr("min_by(role, seq) AS deleted_as"),
-        )
+        .agg(F.expr("first(birth) AS birth"), F.expr(f"min(if({allowed}, {death}, NULL)) AS death"))
+        .select("id_article", "birth.*", "death.*")
     )
-    return births.join(deaths, "id_article", "left")
 
 
 def _judge(located: DataFrame) -> DataFrame:

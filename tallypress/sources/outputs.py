@@ -110,7 +110,9 @@ class OutputFolder:
 
     def read_matching(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of a table whose ``keys`` occur in ``wanted``."""
-        return keep_matching(self.read(name), wanted, keys)
+        table = self._tables[name]
+        unmerged = self._current_rows(replace(table, keys=()))
+        return keep_matching(self.read(name), wanted, keys, like=unmerged)
 
     def declare(self, **schemas: StructType | str) -> None:
         """Let tables that have no rows yet be read as empty. The next commit records them."""
@@ -140,10 +142,6 @@ class OutputFolder:
         """Forget what was written since the last commit, so that a failed step can be retried."""
         self._tables = dict(self._committed)
 
-    def new_part(self, name: str) -> str:
-        """The relative name of an unused folder for data that the next commit will refer to."""
-        return f"{name}/{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
-
     def _apply(self, name: str, change: Change) -> _Table:
         if isinstance(change, Append):
             return self._append(name, change.rows)
@@ -181,7 +179,7 @@ class OutputFolder:
         return replace(table, recent=[*table.recent, self._write(name, rows)], keys=keys)
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        part = self.new_part(name)
+        part = f"{name}/{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.format(file_format).save(self._folder.path(part))
         return part
 
@@ -191,11 +189,10 @@ class OutputFolder:
             return self._scan([*table.settled, *table.recent], schema, table.format)
         stamped = StructType(list(schema)).add(DELETED, "boolean").add("_change", "integer")
         upserts = self._scan(table.recent, stamped, table.format)
-        values = [column for column in schema.names if column not in table.keys]
+        values = [column for column in [*schema.names, DELETED] if column not in table.keys]
         newest = (
             upserts.groupBy(*table.keys)
-            .agg(F.max_by(F.struct(*values, DELETED), "_change").alias("_row"))
-            .select(*table.keys, "_row.*")
+            .agg(*[F.max_by(column, "_change").alias(column) for column in values])
             .where(f"{DELETED} IS NOT TRUE")
             .select(schema.names)
         )

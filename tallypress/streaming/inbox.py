@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallypress.sources.outputs import OutputFolder
 from tallypress.sources.schemas import SCHEMAS
 from tallypress.sources.tables import Source, find_table, read_table
+from tallypress.support.scratch import scratch_folder
 
 
 def read_inbox(
@@ -25,15 +26,15 @@ def backfill(source: Source, name: str, folder: OutputFolder, batches: int) -> D
     """A stored log as a stream of about ``batches`` batches, repeats and late rows included.
 
     A log that has enough files is read where it lies. Any other is copied once, without a shuffle,
-    into smaller files. ``folder`` remembers the choice, so a stopped backfill resumes on the same
-    files.
+    into smaller files on scratch storage; a raw log holds tokens and has no place among outputs.
+    ``folder`` remembers the choice, so a stopped backfill resumes on the same files.
     """
     spark, fact = folder.spark, f"{name}_inbox"
     if fact not in folder.facts:
         log, inbox = read_table(spark, source, name), find_table(spark, source, name)
         files = log.inputFiles()
         if isinstance(inbox, OutputFolder) or len(files) < max(2, batches):
-            inbox = folder.path(folder.new_part(fact))
+            inbox = scratch_folder(spark, "inbox", lasting=True).location
             rows_per_file = max(1, math.ceil(log.count() / batches))
             log.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
             files = spark.read.schema(log.schema).parquet(inbox).inputFiles()

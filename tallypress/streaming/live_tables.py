@@ -133,8 +133,8 @@ class LiveTables:
 
 def seq_ranges(requests: DataFrame, batches: int) -> list[Row]:
     """``batch``, ``first_seq`` and ``last_seq`` of even batches of the distinct requests."""
-    seqs = requests.select("seq")
-    numbered, count = with_grand_total(seqs.distinct(), "position", F.lit(1), "seq", like=seqs)
+    seqs = materialize(requests.select("seq").distinct(), "seqs")
+    numbered, count = with_grand_total(seqs, "position", F.lit(1), "seq")
     ranges = numbered.groupBy(F.expr(f"{batches} * (position - 1) div {count} + 1 AS batch")).agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )

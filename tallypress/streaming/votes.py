@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,6 @@ from tallypress.operators.votes import (
 from tallypress.sources.outputs import Change, OutputFolder, Upsert
 from tallypress.streaming.sink import LAST_BATCH, for_each_batch, keep_current
 from tallypress.support.frames import stack, top_per_group
-from tallypress.support.scratch import materialize_measured
 
 
 def stream_current_votes(
@@ -50,19 +49,17 @@ def write_votes(folder: OutputFolder, votes: DataFrame) -> int:
 
     Returns the number of rows by which ``liker`` grows.
     """
-    replaced = folder.read_matching("liker", votes, PAIR)
-    effects, measured = materialize_measured(
-        count_changes(votes, replaced), "effects", growth=F.zeroifnull(F.sum("row_delta"))
-    )
-    stored = folder.read_matching("counts", effects, ["id_article"])
-    counts = shift_counts(effects.join(stored, "id_article", "left"))
+    stored = folder.read_matching("counts", votes, ["id_article"])
+    moved = count_changes(votes, removed=folder.read_matching("liker", votes, PAIR))
+    growth = Observation()
+    counts = moved.join(stored, "id_article", "left").observe(growth, F.expr("sum(row_delta) AS n"))
     folder.write(
         {
             "liker": Upsert(votes.select(*PAIR, "like_status"), PAIR),
-            "counts": Upsert(counts, ["id_article"]),
+            "counts": Upsert(shift_counts(counts), ["id_article"]),
         }
     )
-    return measured["growth"]
+    return growth.get["n"] or 0
 
 
 def stream_trending_articles(

@@ -19,12 +19,16 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows.
 
     Adaptive execution would judge by the step's small input and merge it into a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def top_per_group(

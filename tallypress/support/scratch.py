@@ -22,11 +22,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    """A new folder on shared storage."""
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> TemporaryFolder:
+    """A new folder on shared storage. A ``lasting`` one is not removed with its scope."""
     folder = TemporaryFolder(spark, _shared_root(spark), f"tallypress-{label}")
     made = _made_in_scope.get()
-    if made is not None:
+    if made is not None and not lasting:
         made.append(folder)
     return folder
 

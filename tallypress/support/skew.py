@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tallypress.support.frames import shuffle_partitions
+
+# If a session sets this, every key with more rows is split.
 TASK_ROWS_SETTING = "spark.tallypress.skew.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
@@ -23,12 +26,13 @@ DEFAULT_TASK_ROWS = 100_000
 MAX_HOT_KEYS = 4096
 MAX_PARTS = 16_384
 
+_ALWAYS_HOT_ROWS = 2_000_000
 _SAMPLES_PER_TASK = 32
 _STORED_BYTES_PER_ROW = 64
 
 
 def task_rows(rows: DataFrame) -> int:
-    """How many rows of one key a single task should take."""
+    """How many rows of a hot key a single task should take."""
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
@@ -47,31 +51,33 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys:
-        """Sample the key columns of ``rows``.
+        """Sample the key columns of ``rows``, unless the whole table is small.
 
         Joins that multiply their rows pass a lower ``limit`` on the rows of a key per task.
         """
         if limit is None and is_small(rows):
             return cls.none(rows, keys)
-        fields, limit = [rows.schema[key] for key in keys], limit or task_rows(rows)
-        fraction = min(1.0, _SAMPLES_PER_TASK / limit)
-        hottest = (
+        fields, per_task = [rows.schema[key] for key in keys], limit or task_rows(rows)
+        fraction = min(1.0, _SAMPLES_PER_TASK / per_task)
+        estimates = dict(
             rows.selectExpr(f"{_key_hash(fields)} AS key_hash")
             .sample(fraction, seed=0)
-            .groupBy("key_hash")
+            .rollup("key_hash")
             .agg((F.count("*") / fraction).cast("long").alias("estimate"))
-            .where(F.col("estimate") > limit)
+            .where(F.col("estimate") > per_task)
             .orderBy(F.desc("estimate"))
-            .take(MAX_HOT_KEYS)
+            .take(MAX_HOT_KEYS + 1)
         )
-        return cls(fields, dict(hottest), limit)
+        all_rows = estimates.pop(None, 0)
+        harmless = 0 if limit else _harmless_rows(rows, all_rows)
+        return cls(fields, {key: n for key, n in estimates.items() if n > harmless}, per_task)
 
     @classmethod
     def for_join(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
         """The hot keys of ``left``, unless a join with ``right`` won't shuffle it anyway."""
         if is_small(left) or _will_broadcast(right):
             return cls.none(left, keys)
-        return cls.find(left, keys, task_rows(left))
+        return cls.find(left, keys)
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
@@ -135,9 +141,12 @@ def skew_join(
     return HotKeys.for_join(left if like is None else like, right, keys).join(left, right, how)
 
 
-def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Both sides may have hot keys."""
-    return skew_join(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+    distinct = wanted.select(*keys).distinct()
+    return skew_join(rows, distinct, keys, "left_semi", like).select(rows.columns)
 
 
 def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -153,6 +162,13 @@ def is_small(rows: DataFrame) -> bool:
     return size <= task_rows(rows) * _STORED_BYTES_PER_ROW
 
 
+def _harmless_rows(rows: DataFrame, all_rows: int) -> float:
+    """Up to half an average shuffle partition, splitting a key costs more than it evens out."""
+    if rows.sparkSession.conf.get(TASK_ROWS_SETTING, None):
+        return 0
+    return min(all_rows / (2 * shuffle_partitions(rows)), _ALWAYS_HOT_ROWS)
+
+
 def _will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check lets it broadcast ``rows``, which makes skew harmless."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
