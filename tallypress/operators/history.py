@@ -11,7 +11,7 @@ from tallypress.operators.replay import Replay
 from tallypress.operators.views import article_reads, publisher_feed
 from tallypress.operators.vote_history import vote_transitions
 from tallypress.operators.votes import COUNTS, count_changes, shift_counts, vote_counts, vote_lookup
-from tallypress.support.frames import each_once, stack
+from tallypress.support.frames import count_requests, each_once, stack
 from tallypress.support.scratch import materialize
 from tallypress.support.timeline import Timeline, latest, previous, total
 
@@ -159,9 +159,8 @@ def moderator_actions(replay: Replay) -> DataFrame:
         .agg(F.avg("age").alias("median_age_seconds"))
     )
     return (
-        each_once(replay.requests.where(sent_by(MODERATOR, "DELETE")), "username")
-        .groupBy("username")
-        .agg(F.count("*").alias("attempts"))
+        count_requests(replay.requests.where(sent_by(MODERATOR, "DELETE")), ["username"])
+        .withColumnRenamed("requests", "attempts")
         .join(effects, "username", "left")
         .fillna(0, ["deletions", "authors"])
     )

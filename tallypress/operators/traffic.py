@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallypress.functions.rules import PUBLISHER, requested_vote, sent_by, signed_in, viewer
 from tallypress.functions.times import MICROS_PER_SECOND, MINUTE, epoch_micros, floor_div
 from tallypress.operators.votes import PAIR
-from tallypress.support.frames import each_once, stack, top_per_group
+from tallypress.support.frames import count_requests, each_once, stack, top_per_group
+from tallypress.support.scratch import materialize_counted, materialize_measured
+from tallypress.support.skew import skew_join
 from tallypress.support.timeline import Timeline, smallest
 
 
@@ -26,11 +28,11 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
         values = labelled.where(F.isnotnull(column)).select(*levels, column).distinct()
         return values.rollup(levels).agg(F.count_distinct(column).alias(name))
 
-    cells = each_once(labelled, *levels).groupBy(levels).count()
+    cells = count_requests(labelled, levels)
     grand_total_of_nothing = requests.sparkSession.sql("SELECT 0L AS requests")
     return (
         stack(
-            cells.rollup(levels).agg(F.sum("count").alias("requests")),
+            cells.rollup(levels).agg(F.sum("requests").alias("requests")),
             distinct_count("username", "users"),
             distinct_count("id_article", "articles"),
             grand_total_of_nothing,
@@ -40,19 +42,31 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
     )
 
 
-def audit_sample(requests: DataFrame, size: int = 20) -> DataFrame:
-    """Up to ``size`` requests per day and method, drawn by hash so that anyone can repeat it.
+def audit_sample(requests: DataFrame, size: int = 20, margin: float = 8) -> DataFrame:
+    """Per day and method, the ``size`` requests whose ``seq`` has the lowest SHA-256.
 
-    ``weight`` is the number of requests that each drawn one stands for.
+    Anyone can repeat the draw. ``weight`` is the number of requests that a drawn one stands for.
+
+    Hashes are spread evenly, so the first try sorts only the low range of hashes that should hold
+    ``margin`` times ``size`` requests. If that leaves a group short, all requests are sorted.
     """
-    stratum = ["day", "method"]
-    distinct = each_once(requests, F.to_date("ts").alias("day"), "method", "username", "id_article")
-    ticketed = distinct.withColumn("ticket", F.expr("sha2(string(seq), 256)"))
-    weights = distinct.groupBy(stratum).agg(
-        F.expr(f"count(*) / least(count(*), {size}) AS weight")
+    stratum, shown = ["day", "method"], ["seq", "day", "method", "username", "id_article"]
+    dated = requests.withColumn("day", F.to_date("ts")).select(shown)
+    to_draw = F.least("requests", F.lit(size))
+    strata, expected = materialize_measured(
+        count_requests(dated, stratum), "strata", drawn=F.zeroifnull(F.sum(to_draw))
     )
-    drawn = top_per_group(ticketed, stratum, ["ticket"], size)
-    return drawn.join(weights, stratum).select(*distinct.columns, "weight")
+    ticketed = dated.withColumn("ticket", F.expr("sha2(string(seq), 256)"))
+
+    def draw(candidates: DataFrame) -> DataFrame:
+        drawn = top_per_group(each_once(candidates), stratum, ["ticket"], size)
+        weight = (F.col("requests") / to_draw).alias("weight")
+        return drawn.join(strata, stratum).select(*shown, weight)
+
+    expected_below = F.expr("conv(left(ticket, 13), 16, 10) / pow(16, 13) * requests")
+    low = skew_join(ticketed, strata, stratum).where(expected_below <= margin * size)
+    first_try, drawn = materialize_counted(draw(low.drop("requests")), "sample")
+    return first_try if drawn == expected["drawn"] else draw(ticketed)
 
 
 def read_to_vote_funnel(requests: DataFrame, seconds: int = 30 * MINUTE) -> DataFrame:

@@ -21,8 +21,7 @@ from tallypress.operators.votes import (
     vote_summary,
     with_voter,
 )
-from tallypress.support.frames import each_once
-from tallypress.support.skew import keep_matching
+from tallypress.support.frames import count_requests
 
 
 def article_reads(requests: DataFrame) -> DataFrame:
@@ -64,22 +63,18 @@ def moderator_feed(article: DataFrame, liker: DataFrame) -> DataFrame:
 
 def moderator_detail(article: DataFrame, liker: DataFrame, ids: DataFrame) -> DataFrame:
     """The wanted articles with their counts and the names of their voters."""
-    found = moderator_feed(public_detail(article, ids), keep_matching(liker, ids, ["id_article"]))
+    found = attach_counts(public_detail(article, ids), vote_summary(liker, ids))
     return found.withColumnsRenamed(DETAIL_COUNT_NAMES)
 
 
 def role_view(article: DataFrame, liker: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per kind of viewer and article they asked for, with hidden columns set to null."""
-    demand = (
-        each_once(article_reads(requests), "viewer", "id_article")
-        .groupBy("id_article", "viewer")
-        .agg(F.count("*").alias("requests"))
-    )
-    moderated = keep_matching(liker, requested_ids(requests, MODERATOR), ["id_article"])
     who = F.col("viewer")
+    demand = count_requests(article_reads(requests), ["id_article", "viewer"])
+    names = vote_summary(liker, requested_ids(requests, MODERATOR)).drop(*COUNTS)
     return (
         demand.join(publisher_feed(article, liker), "id_article")
-        .join(vote_summary(moderated).drop(*COUNTS), "id_article", "left")
+        .join(names, "id_article", "left")
         .select(
             "viewer",
             *article.columns,

@@ -36,14 +36,16 @@ def vote_counts(liker: DataFrame) -> DataFrame:
     return liker.groupBy("id_article").agg(*status_counts())
 
 
-def vote_summary(liker: DataFrame) -> DataFrame:
-    """Counts and complete, sorted, comma-joined voter lists per article id, in one scan.
+def vote_summary(liker: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Counts and complete, sorted, comma-joined voter lists per article id, or per wanted id.
 
     A hot article's voters are split into ranges of names. Each range is deduplicated, sorted and
     joined in its own task, and only the finished pieces of text meet. Spark holds at most 2 GB in
     one value; for longer lists use :func:`voter_pages`.
     """
     names = Timeline(liker, ["id_article"], ["username"])
+    if ids is not None:
+        liker = names.hot.join(liker, ids.select("id_article").distinct(), "left_semi")
     lists = [
         _comma_joined(
             F.sort_array(F.expr(f"collect_set(if(like_status = {status}, username, NULL))"))

@@ -127,6 +127,7 @@ def stream_session_writes(
         matched = with_latest_login(
             stack(new_writes, stored_near("writes", new.where("login"), [0, 1])),
             stack(new_logins, stored_near("logins", new, [-1, 0, 1])),
+            like=new,
         )
         covered = matched.where("covered").drop("ts", "period", "covered")
         return {

@@ -65,19 +65,19 @@ def _changed_visits(fragments: DataFrame, gap_seconds: int) -> DataFrame:
     in_order = Window.partitionBy("username").orderBy("first_ts", "stored")
     busy_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("first_ts") <= busy_until + F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    placed = fragments.withColumn(
-        "start", F.when(continues, None).otherwise(F.col("first_ts"))
-    ).withColumn("start", F.max("start").over(in_order))
-    grown = (
-        placed.groupBy("username", F.col("start").alias("first_ts"))
-        .agg(
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("sum(requests) AS requests"),
-            F.expr("sum(write_requests) AS write_requests"),
-            F.expr("bool_and(stored) AS unchanged"),
+    visit = Window.partitionBy("username", "start")
+    return (
+        fragments.withColumn("absorbed", continues.eqNullSafe(True))
+        .withColumn("start", F.max(F.expr("if(absorbed, NULL, first_ts)")).over(in_order))
+        .withColumns(
+            {
+                "last_ts": F.max("last_ts").over(visit),
+                "requests": F.sum("requests").over(visit),
+                "write_requests": F.sum("write_requests").over(visit),
+                "grown": ~F.bool_and("stored").over(visit),
+            }
         )
-        .where("NOT unchanged")
-        .drop("unchanged")
+        .where("if(absorbed, stored AND first_ts > start, grown)")
+        .drop("stored", "start", "grown")
+        .withColumnRenamed("absorbed", DELETED)
     )
-    absorbed = placed.where("stored AND first_ts > start").select(_VISIT)
-    return stack(grown, absorbed.withColumn(DELETED, F.lit(True)))

@@ -14,6 +14,20 @@ def each_once(log: DataFrame, *columns: Column | str) -> DataFrame:
     return (log.select("seq", *columns) if columns else log).distinct()
 
 
+def count_requests(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of distinct ``requests`` per group, exactly.
+
+    Sixty-four neighbouring values of ``seq`` share one word of bits, so far fewer rows are shuffled
+    than if each request were deduplicated by itself.
+    """
+    return (
+        log.groupBy(*keys, F.shiftright("seq", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(seq & 63))) AS seen"))
+        .groupBy(*keys)
+        .agg(F.expr("sum(bit_count(seen)) AS requests"))
+    )
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

@@ -4,9 +4,8 @@ import pytest
 
 from tallypress.support.scratch import SHARED_FOLDER_SETTING, scratch_scope
 from tallypress.support.session import build_session, using_settings
-from tallypress.support.skew import TASK_ROWS_SETTING
 from tests.awkward_tables import awkward_rows
-from tests.helpers import write_tables
+from tests.helpers import SPLIT_HOT_KEYS, write_tables
 
 # Tests run many tiny queries, which the JVM's optimising compiler only slows down.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -40,9 +39,7 @@ def tidy_scratch():
 
 @pytest.fixture
 def split_hot_keys(spark):
-    """Treat small tables as huge: broadcast nothing, and split keys with more than a few rows."""
-    settings = {TASK_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with using_settings(spark, settings):
+    with using_settings(spark, SPLIT_HOT_KEYS):
         yield
 
 

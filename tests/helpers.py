@@ -17,6 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallypress.plans.sample_logs import SAMPLE_KEY
 from tallypress.sources.schemas import SCHEMAS
+from tallypress.support.skew import TASK_ROWS_SETTING
+
+# Settings that treat small tables as huge: broadcast nothing, and split keys of more than six rows.
+SPLIT_HOT_KEYS = {TASK_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Clocks in the test session's time zone skip from 02:00 to 03:00 on this night.
 START = datetime(2024, 3, 10, 1, 30)

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallypress.plans import (
@@ -29,7 +31,9 @@ from tallypress.plans import (
     votes,
     votes_sql,
 )
-from tests.helpers import assert_matches_sql
+from tallypress.support.scratch import scratch_scope
+from tallypress.support.session import using_settings
+from tests.helpers import SPLIT_HOT_KEYS, assert_matches_sql
 
 JOBS_WITH_SQL = [
     (feeds.moderator_feed, feeds_sql.MODERATOR_FEED),
@@ -116,22 +120,32 @@ JOBS_WITH_SQL = [
     (streams.stream_apply_changes, streams_sql.LIVE_ARTICLES),
 ]
 
-each_job = pytest.mark.parametrize(
-    ("job", "sql"), JOBS_WITH_SQL, ids=[job.__name__ for job, _ in JOBS_WITH_SQL]
-)
+TABLES = ["sample_tables", "awkward_tables", "empty_tables"]
+
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because each leaves most cores idle.
 
-@each_job
-def test_on_sample_tables(spark, sample_tables, job, sql):
-    assert_matches_sql(job(spark, sample_tables), sql, sample_tables)
+    On the awkward tables hot keys are split, and every job must have something to report.
+    """
 
+    def compare(job, sql, source, awkward):
+        session = spark.newSession()
+        with scratch_scope(), using_settings(session, SPLIT_HOT_KEYS if awkward else {}):
+            assert_matches_sql(job(session, source), sql, source, at_least=int(awkward))
 
-@each_job
-@pytest.mark.usefixtures("split_hot_keys")
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_tables, job, sql):
-    assert_matches_sql(job(spark, awkward_tables), sql, awkward_tables, at_least=1)
+    pool, started = ThreadPoolExecutor(6), {}
+    for test in request.session.items:
+        if test.function is test_job_matches_sql:
+            job, sql, tables = (test.callspec.params[name] for name in ("job", "sql", "tables"))
+            source = request.getfixturevalue(tables)
+            started[job, tables] = pool.submit(compare, job, sql, source, tables == TABLES[1])
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_empty_tables(spark, empty_tables, job, sql):
-    assert_matches_sql(job(spark, empty_tables), sql, empty_tables)
+@pytest.mark.parametrize("tables", TABLES)
+@pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL, ids=[j.__name__ for j, _ in JOBS_WITH_SQL])
+def test_job_matches_sql(comparisons, job, sql, tables):
+    comparisons[job, tables].result()

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallypress.operators import views
+from tallypress.operators.traffic import audit_sample
 from tallypress.plans import engagement, history, logins, sample_logs, traffic, votes
 from tallypress.sources.tables import read_tables
 from tallypress.support.session import using_settings
@@ -50,7 +51,11 @@ def test_log_filters_reach_the_scan(spark, sample_tables, plan_of):
     assert "EqualTo(method,GET)" in pushed and "EqualTo(auth,valid)" in pushed
 
 
-@pytest.mark.parametrize("job", [engagement.top_articles_by_month, traffic.audit_sample])
+def sample_by_sorting_all_requests(spark, source):
+    return audit_sample(*read_tables(spark, source, "request_log"), margin=0)
+
+
+@pytest.mark.parametrize("job", [engagement.top_articles_by_month, sample_by_sorting_all_requests])
 def test_rankings_are_trimmed_before_the_shuffle(spark, sample_tables, plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_tables)))
 
