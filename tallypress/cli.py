@@ -91,16 +91,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "database" in arguments:
         arguments["database"] = Database(spark, **arguments["database"])
 
+    parameters = inspect.signature(job).parameters
     with scratch_scope():
-        result = job(**{key: arguments[key] for key in inspect.signature(job).parameters})
+        result = job(**{key: arguments[key] for key in parameters})
         folder = OutputFolder(spark, output)
-        if not any(result.sameSemantics(folder.read(table)) for table in folder):
+        # A job that takes an output folder has published its own tables.
+        if "output" not in parameters:
             folder.commit({name: result})
             result = folder.read(name)
         if arguments["show"]:
             result.show(arguments["show"])
-    tables = {table: folder.table_paths(table) for table in folder}
-    print(json.dumps({"tables": tables, "facts": folder.facts}, indent=2))
+    report = {
+        "tables": {table: folder.table_paths(table) for table in folder},
+        "facts": folder.facts,
+        "superseded": folder.superseded_paths(),
+    }
+    print(json.dumps(report, indent=2))
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint) -> None:

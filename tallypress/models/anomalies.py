@@ -17,8 +17,8 @@ _SIGNALS = {
     "votes": "method = 'PATCH'",
     "deletes": "method = 'DELETE'",
     "foreign_role_requests": "foreign_role",
-    "night_actions": "hour(ts) < 6",
     "logins": "succeeded",
+    "night_logins": "succeeded AND hour(ts) < 6",
     "failed_logins": "NOT succeeded",
 }
 # Accounts with the same role lend each other this many days of history.

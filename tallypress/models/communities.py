@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallypress.operators.quality import repair_votes
 from tallypress.operators.votes import PAIR, live_votes
+from tallypress.support.frames import spread_by
 from tallypress.support.scratch import LoopState, materialize, materialize_counted
 from tallypress.support.skew import HotKeys, skew_join
 
@@ -42,7 +43,7 @@ class Camps:
     def __init__(self, votes: DataFrame, item_keys: Sequence[str], passes: int):
         if passes < 1:
             raise ValueError("At least one pass is needed.")
-        votes, self._vote_count = materialize_counted(votes.select("username", *item_keys), "votes")
+        votes, self.vote_count = materialize_counted(votes.select("username", *item_keys), "votes")
         self._voter_side = _Side(["username"], HotKeys.find(votes, ["username"]), "voter_votes")
         self._item_side = _Side(list(item_keys), HotKeys.find(votes, item_keys), "item_votes")
         edges = votes
@@ -68,11 +69,11 @@ class Camps:
         """New labels for one side, from the labels of its neighbours on the other."""
         volumes = other_labels.groupBy("label").agg(F.sum("votes").alias("volume"))
         offers = skew_join(other_labels.drop("votes"), volumes, ["label"])
-        all_votes = max(self._vote_count, 2)
+        all_votes = max(self.vote_count, 2)
         by_chance = F.col("votes") * (F.col("volume") / all_votes)
         appeal = F.col("count") - by_chance + F.log("volume") * _SPREAD_BONUS / math.log(all_votes)
         return (
-            other.hot.join(self._edges, offers)
+            other.hot.join(self._edges, spread_by(offers, other.keys))
             .groupBy(*side.keys, F.col(side.degree).alias("votes"), "label", "volume")
             .count()
             .groupBy(*side.keys, "votes")

@@ -18,6 +18,7 @@ from tallypress.models.communities import Camps
 from tallypress.operators.views import publisher_feed
 from tallypress.operators.votes import PAIR
 from tallypress.support.frames import spread_by, stack, top_per_group
+from tallypress.support.parallel import side_by_side
 from tallypress.support.scratch import materialize
 from tallypress.support.skew import skew_join
 from tallypress.support.timeline import Timeline, total
@@ -26,8 +27,9 @@ _TOPIC = ["site_wide", "label"]
 _WHOLE_SITE = ["true AS site_wide", "0L AS label"]
 # The whole site weighs like this many of a voter's own votes.
 _CURIOSITY = 5
-# Added to a topic's likes, so that the only article of a tiny topic doesn't look certain.
-_TOPIC_CAUTION = 20
+# This share of all votes is added to each topic's likes. A tiny topic is often just the votes of
+# a few users, and must not look like a sure thing to them.
+_TOPIC_CAUTION = 0.003
 _RANKS_PER_ROW = 1024
 
 
@@ -37,44 +39,10 @@ class Recommender:
     def __init__(self, votes: DataFrame, article: DataFrame, passes: int = 2):
         self._votes = votes
         topics = Camps(votes, ["id_article"], passes)
-
-        liked = publisher_feed(article.select("id_article"), votes).select("id_article", "nblikes")
-        listed = stack(
-            liked.selectExpr("*", *_WHOLE_SITE),
-            liked.join(topics.items, "id_article").selectExpr("*", "false AS site_wide"),
-        ).selectExpr(*_TOPIC, "id_article", "nblikes", "-nblikes AS fewer_likes")
-        by_likes = Timeline(listed, _TOPIC, ["fewer_likes", "id_article"])
-        totals = listed.groupBy(_TOPIC).agg(F.sum("nblikes").alias("topic_likes"))
-        self._rankings = materialize(
-            by_likes.hot.join(by_likes.add(listed, rank=total(F.lit(1))), totals).selectExpr(
-                *_TOPIC,
-                "rank",
-                "id_article",
-                f"nblikes / (topic_likes + {_TOPIC_CAUTION}) AS chance",
-            ),
-            "rankings",
-        )
-
-        voters = (
-            votes.groupBy("username")
-            .agg(F.count("*").alias("all_votes"), F.max("like_status").alias("best"))
-            .where(F.col("best") == LIKE)
-        )
-        per_topic = topics.labelled_votes().groupBy("username", "label").count()
-        tastes = stack(
-            voters.selectExpr("*", *_WHOLE_SITE, "all_votes AS count"),
-            skew_join(per_topic, voters, ["username"], like=votes).selectExpr(
-                "*", "false AS site_wide"
-            ),
-        )
-        self._tastes = materialize(
-            tastes.selectExpr(
-                "username",
-                *_TOPIC,
-                "count AS seen",
-                f"if(site_wide, {_CURIOSITY}, count) / (all_votes + {_CURIOSITY}) AS weight",
-            ),
-            "tastes",
+        self._rankings, self._tastes = side_by_side(
+            votes.sparkSession,
+            lambda: materialize(_rankings(votes, article, topics), "rankings"),
+            lambda: materialize(_tastes(votes, topics), "tastes"),
         )
 
     def recommend(self, size: int = 10) -> DataFrame:
@@ -90,16 +58,14 @@ class Recommender:
         depth = f"seen + {size}"
         tops = tastes.selectExpr("*", f"explode(sequence(1, {depth}, {_RANKS_PER_ROW})) AS top")
         wanted = spread_by(tops, ["username", "label", "top"]).selectExpr(
-            "username",
-            *_TOPIC,
-            "weight",
-            f"explode(sequence(top, least(top + {_RANKS_PER_ROW - 1}, {depth}))) AS rank",
+            "*", f"explode(sequence(top, least(top + {_RANKS_PER_ROW - 1}, {depth}))) AS rank"
         )
-        offers = skew_join(wanted, self._rankings, [*_TOPIC, "rank"])
+        offers = skew_join(wanted.drop("top", "seen"), self._rankings, [*_TOPIC, "rank"])
+        score = "topic_weight * topic_chance + site_weight * site_chance AS score"
         unseen = (
-            stack(offers.selectExpr(*PAIR, "weight * chance AS score"), self._votes.select(PAIR))
+            stack(offers.selectExpr(*PAIR, score), self._votes.select(PAIR))
             .groupBy(PAIR)
-            .agg(F.sum("score").alias("score"), F.expr("bool_or(score IS NULL) AS voted"))
+            .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS voted"))
             .where("NOT voted")
         )
         best = top_per_group(unseen, ["username"], [F.desc("score"), "id_article"], size)
@@ -116,3 +82,43 @@ def list_quality(lists: DataFrame, held_out: DataFrame) -> dict[str, float | Non
         "count(DISTINCT id_article) AS distinct_articles",
     )
     return quality.first().asDict()
+
+
+def _rankings(votes: DataFrame, article: DataFrame, topics: Camps) -> DataFrame:
+    """Each article's ``rank`` by likes, and its chance to be picked, in its topic and overall."""
+    liked = publisher_feed(article.select("id_article"), votes).select("id_article", "nblikes")
+    listed = stack(
+        liked.selectExpr("*", *_WHOLE_SITE),
+        liked.join(topics.items, "id_article").selectExpr("*", "false AS site_wide"),
+    ).selectExpr(*_TOPIC, "id_article", "nblikes", "-nblikes AS fewer_likes")
+    by_likes = Timeline(listed, _TOPIC, ["fewer_likes", "id_article"])
+    totals = listed.groupBy(_TOPIC).agg(F.sum("nblikes").alias("topic_likes"))
+    likes, all_votes = F.col("nblikes"), max(topics.vote_count, 1)
+    return by_likes.hot.join(by_likes.add(listed, rank=total(F.lit(1))), totals).select(
+        *_TOPIC,
+        "rank",
+        "id_article",
+        (likes / (F.col("topic_likes") + _TOPIC_CAUTION * all_votes)).alias("topic_chance"),
+        (likes / all_votes).alias("site_chance"),
+    )
+
+
+def _tastes(votes: DataFrame, topics: Camps) -> DataFrame:
+    """For each voter with a like: the articles ``seen`` per topic and overall, and the weights."""
+    voters = (
+        votes.groupBy("username")
+        .agg(F.count("*").alias("all_votes"), F.max("like_status").alias("best"))
+        .where(F.col("best") == LIKE)
+    )
+    per_topic = topics.labelled_votes().groupBy("username", "label").agg(F.count("*").alias("seen"))
+    per_topic = skew_join(per_topic, voters, ["username"], like=votes)
+    return stack(
+        voters.selectExpr("*", *_WHOLE_SITE, "all_votes AS seen"),
+        per_topic.selectExpr("*", "false AS site_wide"),
+    ).selectExpr(
+        "username",
+        *_TOPIC,
+        "seen",
+        f"if(site_wide, 0, seen) / (all_votes + {_CURIOSITY}) AS topic_weight",
+        f"{_CURIOSITY} / (all_votes + {_CURIOSITY}) AS site_weight",
+    )

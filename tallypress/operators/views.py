@@ -23,6 +23,9 @@ from tallypress.operators.votes import (
 )
 from tallypress.support.frames import count_requests
 
+# Characters that JSON may hold unescaped, but that some readers take for the end of a line.
+_UNICODE_LINE_BREAKS = (0x85, 0x2028, 0x2029)
+
 
 def article_reads(requests: DataFrame) -> DataFrame:
     """The requests for one article whose caller is entitled to a view, with that ``viewer``."""
@@ -96,4 +99,7 @@ def response_lines(view: DataFrame, status: int = 200, message: str = LIST_MESSA
         F.lit(message).alias("status_message"),
         F.struct(*members).alias("data"),
     )
-    return view.select(F.to_json(envelope, {"ignoreNullFields": "false"}).alias("response"))
+    line = F.to_json(envelope, {"ignoreNullFields": "false"})
+    for code in _UNICODE_LINE_BREAKS:
+        line = F.replace(line, F.lit(chr(code)), F.lit(rf"\u{code:04x}"))
+    return view.select(line.alias("response"))

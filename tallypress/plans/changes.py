@@ -102,13 +102,17 @@ def apply_changes_in_batches(
 ) -> DataFrame:
     """Apply a mixed log in even batches that commit one by one, and show the ledger.
 
-    A run with the same ``output`` carries on after the last committed batch.
+    A run with the same ``output`` carries on after the last committed request, in this log or in
+    the one that follows it.
     """
     live = open_live_tables(spark, source, output)
     requests = read_table(spark, source, "request_log")
     for batch, first_seq, last_seq in seq_ranges(requests, batches):
-        if stop_after is None or batch <= stop_after:
-            live.apply(requests.where(F.col("seq").between(first_seq, last_seq)), batch)
+        if stop_after is not None and batch > stop_after:
+            break
+        if not live.has_applied(last_seq):
+            in_batch = F.col("seq").between(first_seq, last_seq)
+            live.apply(requests.where(in_batch), max(batch, live.next_batch))
     return live.folder.read("ledger")
 
 
@@ -121,8 +125,10 @@ def raw_log_to_feed(
     """
     raw_log, article, liker = read_tables(spark, source, "raw_log", "article", "liker")
     folder = OutputFolder(spark, output)
-    folder.write({"request_log": decoding.decode_raw_log(raw_log, signing_key)})
-    replay = Replay(article, liker, folder.read("request_log"), last_id_of(source, article, liker))
+    # Not named request_log, or a run that continues from this folder would apply it again.
+    folder.write({"applied_requests": decoding.decode_raw_log(raw_log, signing_key)})
+    requests = folder.read("applied_requests")
+    replay = Replay(article, liker, requests, last_id_of(source, article, liker))
     folder.write(
         {
             "outcomes": audit_requests(replay.outcomes()),

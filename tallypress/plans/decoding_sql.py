@@ -50,7 +50,7 @@ SELECT seq, ts, method, has_header, token, part, username, role, exp, genuine,
          WHEN token IS NULL THEN 'no_token'
          WHEN len(part) <> 3 THEN 'malformed'
          WHEN NOT genuine THEN 'bad_signature'
-         WHEN exp IS NULL OR exp < floor(epoch(ts)) THEN 'expired'
+         WHEN exp IS NULL OR exp < epoch(date_trunc('second', ts)) THEN 'expired'
          ELSE 'ok' END AS reason,
     CASE reason WHEN 'no_header' THEN 'none' WHEN 'ok' THEN 'valid' ELSE 'invalid' END AS auth
 FROM claimed
@@ -105,7 +105,7 @@ JOIN ({DECODED_BODIES}) USING (seq)
 
 TOKEN_USAGE = f"""
 SELECT sha256(token) AS token_hash, username, role, exp, count(*) AS requests,
-       count(*) FILTER (exp IS NULL OR floor(epoch(ts)) > exp) AS expired_requests,
+       count(*) FILTER (exp IS NULL OR epoch(date_trunc('second', ts)) > exp) AS expired_requests,
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM {INSPECTED_TOKENS} WHERE genuine GROUP BY ALL
 """

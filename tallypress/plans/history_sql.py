@@ -143,7 +143,8 @@ WHERE (a.contenu = b.contenu AND a.nblikes = b.nblikes AND a.nbdislikes = b.nbdi
 MODERATOR_ACTIONS = f"""{replay_of()}
 SELECT r.username, count(*) AS attempts, count(died_seq) AS deletions,
        count(DISTINCT l.username) AS authors,
-       median(floor(epoch(ts)) - floor(epoch(date_publication))) AS median_age_seconds
+       median(epoch(date_trunc('second', ts)) - epoch(date_trunc('second', date_publication)))
+       AS median_age_seconds
 FROM signed r LEFT JOIN life l ON died_seq = seq
 WHERE method = 'DELETE' AND role = 'moderator' GROUP BY ALL
 """

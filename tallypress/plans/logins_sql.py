@@ -20,7 +20,7 @@ SELECT DISTINCT seq, ts,
          ELSE 400 END AS status,
     if(status = 200, u.username, NULL) AS utilisateur,
     if(status = 200, u.role, NULL) AS role,
-    if(status = 200, floor(epoch(ts))::BIGINT + 3600, NULL) AS exp
+    if(status = 200, epoch(date_trunc('second', ts))::BIGINT + 3600, NULL) AS exp
 FROM login_log l LEFT JOIN utilisateur u ON u.username = l.username
 """
 

@@ -7,13 +7,14 @@ Every write goes to a new Parquet folder, and a small JSON file then names the c
 
 A job that stops halfway therefore leaves the earlier result in force, a rerun replaces a result
 without doubling it, and a job may publish to the folder it reads from. Nothing is overwritten or
-removed; expiring superseded folders is left to the storage's retention rules. One job at a time
+removed; superseded folders are only listed, for whoever looks after the storage. One job at a time
 may write to a location.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -30,6 +31,7 @@ from tallypress.support.scratch import scratch_folder
 from tallypress.support.skew import drop_matching, keep_matching
 
 DELETED = "_deleted"
+_PART = re.compile(r".+/(\d{8})-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -105,6 +107,13 @@ class OutputFolder:
         table = self._tables[name]
         return [self._folder.path(part) for part in (*table.settled, *table.recent)]
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of earlier versions and failed attempts, which can be expired."""
+        current = {path for name in self for path in self.table_paths(name)}
+        parts = [_PART.fullmatch(part) for name in self for part in self._folder.subfolders(name)]
+        older = [self.path(part[0]) for part in parts if part and int(part[1]) <= self._number]
+        return sorted(set(older) - current)
+
     def read(self, name: str) -> DataFrame:
         return self._current_rows(self._tables[name])
 

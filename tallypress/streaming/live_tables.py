@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,11 +13,11 @@ from tallypress.operators.replay import Replay
 from tallypress.operators.votes import DETAIL_COUNT_NAMES, attach_counts, vote_counts, with_voter
 from tallypress.sources.outputs import DELETED, Append, OutputFolder, Upsert
 from tallypress.sources.schemas import SCHEMAS
-from tallypress.streaming.sink import LAST_BATCH, for_each_batch
+from tallypress.streaming.sink import commit_each_batch
 from tallypress.streaming.votes import write_votes
 from tallypress.support.frames import stack
 from tallypress.support.parallel import side_by_side
-from tallypress.support.scratch import materialize
+from tallypress.support.scratch import materialize, scratch_scope
 from tallypress.support.timeline import with_grand_total
 
 _LEDGER = {
@@ -57,10 +59,15 @@ class LiveTables:
             {"article": article, "liker": liker, "counts": vote_counts(with_voter(liker))},
             last_id=last_id,
             last_seq=None,
+            batch=0,
             article_rows=article_rows,
             vote_rows=vote_rows,
         )
 
+    @property
+    def next_batch(self) -> int:
+        return self.folder.facts["batch"] + 1
+
     def has_applied(self, seq: int) -> bool:
         last_seq = self.folder.facts["last_seq"]
         return last_seq is not None and seq <= last_seq
@@ -71,9 +78,24 @@ class LiveTables:
         Requests at or below the last applied ``seq`` have lost their place in the order, or are
         repeats; they go to ``late_requests`` and change nothing.
         """
-        if batch <= self.folder.facts.get(LAST_BATCH, 0):
-            return
-        self.folder.discard_uncommitted()
+        if batch >= self.next_batch:
+            self.folder.discard_uncommitted()
+            with scratch_scope():
+                self.folder.commit(**self._write_batch(requests, batch))
+
+    def follow(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Apply a stream whose batches cover ascending ranges of ``seq``."""
+        return commit_each_batch(
+            requests, self.folder, lambda rows: self._write_batch(rows, self.next_batch), every
+        )
+
+    def articles_with_counts(self) -> DataFrame:
+        """Every existing article, counted as in a publisher's view of a single article."""
+        counted = attach_counts(self.folder.read("article"), self.folder.read("counts"))
+        return counted.withColumnsRenamed(DETAIL_COUNT_NAMES)
+
+    def _write_batch(self, requests: DataFrame, batch: int) -> dict[str, int]:
+        """Write all that a batch changes, and return its ledger entry if it has new requests."""
         is_late = (F.col("seq") <= self.folder.facts["last_seq"]).eqNullSafe(True)
         fresh = requests.where(~is_late)
         named = self.folder.read_matching("article", fresh.where(is_write()), ["id_article"])
@@ -84,28 +106,19 @@ class LiveTables:
                 F.max("seq").alias("last_seq"),
                 F.count_if(is_late).alias("late"),
             ).first,
-            lambda: materialize(named, "named-articles"),
+            partial(materialize, named, "named-articles"),
         )
         if arrived.late:
             self.folder.write({"late_requests": Append(requests.where(is_late))})
         if not arrived.requests:
-            self.folder.commit(**{LAST_BATCH: batch})
-            return
-        totals = self._write_effects(fresh, named) | {"last_seq": arrived.last_seq}
-        entry = totals | {"batch": batch, "requests": arrived.requests}
+            return {}
+        entry = {"batch": batch, "requests": arrived.requests, "last_seq": arrived.last_seq}
+        entry |= self._write_effects(fresh, named)
         ledger_row = self.folder.spark.range(1, numPartitions=1).selectExpr(
             *[f"CAST({entry[name]} AS {kind}) AS {name}" for name, kind in _LEDGER.items()]
         )
-        self.folder.commit({"ledger": Append(ledger_row)}, **totals, **{LAST_BATCH: batch})
-
-    def follow(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Apply a stream whose batches cover ascending ranges of ``seq``."""
-        return for_each_batch(requests, self.folder, self.apply, every)
-
-    def articles_with_counts(self) -> DataFrame:
-        """Every existing article, counted as in a publisher's view of a single article."""
-        counted = attach_counts(self.folder.read("article"), self.folder.read("counts"))
-        return counted.withColumnsRenamed(DETAIL_COUNT_NAMES)
+        self.folder.write({"ledger": Append(ledger_row)})
+        return entry
 
     def _write_effects(self, requests: DataFrame, named: DataFrame) -> dict[str, int]:
         """Write what the requests change, given the articles they name; return the new totals."""

@@ -1,12 +1,14 @@
 """Run a stream into an output folder so that every batch takes effect exactly once.
 
 Logs arrive late by any amount and a vote can change at any time, so no stream here has a
-watermark that would drop rows. Their state is kept in RocksDB, off the executors' heaps.
+watermark that would drop rows. Their state is kept in RocksDB, off the executors' heaps. Each
+stream needs a folder of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from tallypress.sources.outputs import Change, OutputFolder
 from tallypress.support.scratch import materialize, scratch_scope
 from tallypress.support.session import using_settings
 
-LAST_BATCH = "last_batch"
+STREAM_BATCHES = "stream_batches"
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,42 +35,43 @@ def keep_current(
     every: str | None = None,
 ) -> StreamingQuery:
     """After each batch, commit the table changes that ``changes_for`` derives from its rows."""
+    return commit_each_batch(stream, folder, lambda rows: folder.write(changes_for(rows)), every)
 
-    def commit(rows: DataFrame, batch: int) -> None:
-        folder.commit(changes_for(rows), **{LAST_BATCH: batch})
 
-    return for_each_batch(stream, folder, commit, every)
-
-
-def for_each_batch(
+def commit_each_batch(
     stream: DataFrame,
     folder: OutputFolder,
-    commit: Callable[[DataFrame, int], object],
+    write: Callable[[DataFrame], Mapping[str, Any] | None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that hands each batch's new or updated rows, and its number, to ``commit``.
+    """Start a query that hands each batch's new or updated rows to ``write``.
 
-    ``commit`` must record the number as the fact ``LAST_BATCH`` together with its changes; a batch
-    that Spark delivers again after a stop is then skipped. The query runs ``every`` so often
-    (say ``"1 minute"``), or by default until it has processed what has arrived.
+    What that writes to ``folder``, and any facts it returns, are committed together with the
+    batch's number, so a batch that Spark delivers again after a stop is skipped. The query runs
+    ``every`` so often (say ``"1 minute"``), or by default until it has caught up.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        batch = batch_id + 1
-        if batch <= folder.facts.get(LAST_BATCH, 0):
+        stream_id = folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if folder.facts.get("stream_id", stream_id) != stream_id:
+            # Batch numbers would start over, and new batches would be skipped as repeats.
+            raise RuntimeError(f"{checkpoint} is not the checkpoint that this folder was fed from.")
+        if batch_id < folder.facts.get(STREAM_BATCHES, 0):
             # Stateful operators save their state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
         folder.discard_uncommitted()
         with scratch_scope():
-            # Read back in the folder's session: the stream's own has no adaptive execution.
-            commit(materialize(rows, "batch", folder.spark), batch)
+            # Read back in the folder's session: a stateful stream's has no adaptive execution.
+            facts = write(materialize(rows, "batch", folder.spark)) or {}
+        folder.commit(**facts, **{STREAM_BATCHES: batch_id + 1}, stream_id=stream_id)
 
+    checkpoint = folder.path("_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with using_settings(folder.spark, _unset_defaults(folder.spark)):
         return (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", folder.path("_checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(handle)
             .start()

@@ -17,7 +17,7 @@ from tallypress.operators.votes import (
     with_voter,
 )
 from tallypress.sources.outputs import Change, OutputFolder, Upsert
-from tallypress.streaming.sink import LAST_BATCH, for_each_batch, keep_current
+from tallypress.streaming.sink import commit_each_batch, keep_current
 from tallypress.support.frames import stack, top_per_group
 
 
@@ -37,11 +37,10 @@ def stream_vote_counts(
     if "counts" not in folder:
         folder.commit({"liker": liker, "counts": vote_counts(liker)})
 
-    def commit(current: DataFrame, batch: int) -> None:
+    def write(current: DataFrame) -> None:
         write_votes(folder, current)
-        folder.commit(**{LAST_BATCH: batch})
 
-    return for_each_batch(latest_votes(votes), folder, commit, every)
+    return commit_each_batch(latest_votes(votes), folder, write, every)
 
 
 def write_votes(folder: OutputFolder, votes: DataFrame) -> int:

@@ -23,6 +23,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 
+    def subfolders(self, name: str) -> list[str]:
+        found = self._system.listStatus(self._resolve(name)) if self.holds(name) else []
+        return [f"{name}/{entry.getPath().getName()}" for entry in found if entry.isDirectory()]
+
     def last_name(self, pattern: str) -> str | None:
         """The file name that sorts last among those matching a glob pattern."""
         matches = self._system.globStatus(self._resolve(pattern))

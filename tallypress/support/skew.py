@@ -28,7 +28,8 @@ MAX_PARTS = 16_384
 
 _ALWAYS_HOT_ROWS = 2_000_000
 _SAMPLES_PER_TASK = 32
-_STORED_BYTES_PER_ROW = 64
+_STORED_BYTES_PER_VALUE = 2
+_SMALL_TASKS = 3
 
 
 def task_rows(rows: DataFrame) -> int:
@@ -156,10 +157,11 @@ def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are together about one task's worth of work."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(_plan_bytes(sources.apply(index)) for index in range(sources.size()))
-    return size <= task_rows(rows) * _STORED_BYTES_PER_ROW
+    """Whether the files behind ``rows`` hold, by their size, only a few tasks' worth of rows."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    bytes_per_column = sum(_plan_bytes(scan) / max(1, scan.output().size()) for scan in sources)
+    return bytes_per_column / _STORED_BYTES_PER_VALUE <= _SMALL_TASKS * task_rows(rows)
 
 
 def _harmless_rows(rows: DataFrame, all_rows: int) -> float:

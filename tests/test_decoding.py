@@ -203,7 +203,7 @@ def test_the_key_stays_out_of_query_plans(spark, capsys):
 def test_no_published_table_holds_a_token_or_the_key(spark, awkward_tables, tmp_path):
     changes.raw_log_to_feed(spark, awkward_tables, SAMPLE_KEY, tmp_path)
     folder = OutputFolder(spark, tmp_path)
-    assert set(folder) == {"request_log", "outcomes", "article", "liker", "moderator_feed"}
+    assert set(folder) == {"applied_requests", "outcomes", "article", "liker", "moderator_feed"}
     assert folder.facts["last_id"] >= max(folder.read("article").collect()).id_article
     published = str([folder.facts, *[folder.read(name).collect() for name in folder]])
     assert SAMPLE_KEY not in published and TOKEN.split(".")[0] not in published

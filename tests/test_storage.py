@@ -80,6 +80,8 @@ def test_publishing_again_replaces_rows_and_spares_other_files(spark, tmp_path):
     write_table(first.where("k = 2"), tmp_path, "t")
     assert_rows(OutputFolder(spark, tmp_path).read("t"), [(2, "b")])
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+    (tmp_path / "t" / "not-ours").mkdir()
+    assert OutputFolder(spark, tmp_path).superseded_paths() == [str(local_folder(first))]
 
 
 def test_a_failed_write_publishes_nothing(spark, tmp_path):

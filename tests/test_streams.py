@@ -6,14 +6,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallypress.plans import decoding_sql, streams, streams_sql
+from tallypress.plans import changes, decoding_sql, streams, streams_sql
 from tallypress.plans.sample_logs import SAMPLE_KEY
 from tallypress.sources.outputs import OutputFolder
 from tallypress.streaming import visits
 from tallypress.streaming.inbox import read_inbox
-from tallypress.streaming.sink import LAST_BATCH
+from tallypress.streaming.sink import STREAM_BATCHES
 from tests.awkward_tables import awkward_rows
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, at, request, sql_rows
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    request,
+    sql_rows,
+    write_tables,
+)
 
 LOGS = ["request_log", "raw_log", "vote_log", "login_log"]
 
@@ -30,7 +38,7 @@ def fail_at_batch_commit(patch, after_it: bool) -> None:
     commit = OutputFolder.commit
 
     def failing(folder, changes=None, **facts):
-        if LAST_BATCH not in facts:
+        if STREAM_BATCHES not in facts:
             return commit(folder, changes, **facts)
         folder.write(changes or {})
         if after_it:
@@ -101,4 +109,34 @@ def test_a_late_request_joins_two_visits_of_a_running_stream(spark, tmp_path):
 def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward_tables, tmp_path):
     for _ in range(2):
         streams.stream_current_votes(spark, awkward_tables, tmp_path, batches=3)
-        assert OutputFolder(spark, tmp_path).facts[LAST_BATCH] == 3
+        assert OutputFolder(spark, tmp_path).facts[STREAM_BATCHES] == 3
+
+
+def test_a_later_log_and_then_a_stream_continue_from_batch_runs(spark, tmp_path):
+    posts = [request(seq, "POST", "ana", text=str(seq)) for seq in (1, 2, 3)]
+    state = tmp_path / "state"
+    for day, post in enumerate(posts[:2]):
+        source = write_tables(tmp_path / f"day{day}", request_log=[post])
+        changes.apply_changes_in_batches(spark, source, state)
+    deliver(tmp_path / "inbox", "request_log", posts[1:])
+    articles = streams.stream_apply_changes(spark, source, state, tmp_path / "inbox")
+    assert_rows(articles.select("id_article", "contenu"), [(1, "1"), (2, "2"), (3, "3")])
+    folder = OutputFolder(spark, state)
+    assert_rows(folder.read("ledger").select("batch", "last_seq"), [(1, 1), (2, 2), (3, 3)])
+    assert_rows(folder.read("late_requests"), [posts[1]])
+
+
+def test_a_folder_refuses_a_stream_from_another_checkpoint(spark, awkward_tables, tmp_path):
+    OutputFolder(spark, tmp_path).commit(stream_id="an earlier stream", **{STREAM_BATCHES: 9})
+    with pytest.raises(StreamingQueryException, match="not the checkpoint"):
+        streams.stream_current_votes(spark, awkward_tables, tmp_path)
+
+
+def test_a_log_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    for seq, status in [(2, -1), (1, 1)]:
+        deliver(tmp_path, "vote_log", [(seq, at(0), 1, "ana", status)])
+    stored = (tmp_path / "vote_log").rename(tmp_path / "vote_log.parquet")
+    current = streams.stream_current_votes(spark, tmp_path, tmp_path / "output", batches=2)
+    assert_rows(current, [(1, "ana", -1, 2)])
+    facts = OutputFolder(spark, tmp_path / "output").facts
+    assert facts["vote_log_inbox"]["inbox"] == str(stored) and facts[STREAM_BATCHES] == 2

@@ -47,8 +47,8 @@ def test_json_export_parses_back_to_the_feed(spark, request, tables, tmp_path):
     assert {id_: json.loads(line, object_pairs_hook=list) for id_, line in exported} == expected
 
     [folder] = OutputFolder(spark, tmp_path).table_paths("responses")
-    lines = b"".join(file.read_bytes() for file in Path(folder).glob("part-*")).splitlines()
-    assert sorted(lines) == sorted(row.response.encode() for row in exported)
+    text = b"".join(file.read_bytes() for file in Path(folder).glob("part-*")).decode()
+    assert sorted(text.splitlines()) == sorted(row.response for row in exported)
 
 
 def expected_collisions(source):
