@@ -77,7 +77,11 @@ def _article_states(replay: Replay, reads: DataFrame | None = None) -> DataFrame
         "unnamed_dislikes": total("unnamed_dislikes"),
     }
     current = {name: latest(name) for name in ("origin", "contenu", "alive")}
-    states = Timeline(like, ["id_article"], ["seq"]).add(stack(*events), **current, **counts)
+    timeline, ordered = Timeline(like, ["id_article"], ["seq"]), stack(*events)
+    if timeline.is_sliced:
+        # Slices are summed up in a pass of their own, and these events are costly to derive.
+        ordered = materialize(ordered, "events")
+    states = timeline.add(ordered, **current, **counts)
     return states.fillna(0, list(counts)).select("*", "origin.*")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
@@ -118,10 +118,13 @@ class OutputFolder:
         return self._current_rows(self._tables[name])
 
     def read_matching(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of a table whose ``keys`` occur in ``wanted``."""
-        table = self._tables[name]
-        unmerged = self._current_rows(replace(table, keys=()))
-        return keep_matching(self.read(name), wanted, keys, like=unmerged)
+        """The rows of a table whose ``keys``, which must be among its upsert keys, are wanted.
+
+        Rows are picked before upserts are resolved, so a few wanted keys cost a scan of the table
+        but no shuffle of it.
+        """
+        pick = partial(keep_matching, wanted=wanted, keys=keys)
+        return self._current_rows(self._tables[name], pick)
 
     def declare(self, **schemas: StructType | str) -> None:
         """Let tables that have no rows yet be read as empty. The next commit records them."""
@@ -192,12 +195,14 @@ class OutputFolder:
         rows.write.format(file_format).save(self._folder.path(part))
         return part
 
-    def _current_rows(self, table: _Table) -> DataFrame:
+    def _current_rows(
+        self, table: _Table, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.keys:
-            return self._scan([*table.settled, *table.recent], schema, table.format)
+            return pick(self._scan([*table.settled, *table.recent], schema, table.format))
         stamped = StructType(list(schema)).add(DELETED, "boolean").add("_change", "integer")
-        upserts = self._scan(table.recent, stamped, table.format)
+        upserts = pick(self._scan(table.recent, stamped, table.format))
         values = [column for column in [*schema.names, DELETED] if column not in table.keys]
         newest = (
             upserts.groupBy(*table.keys)
@@ -207,7 +212,7 @@ class OutputFolder:
         )
         if not table.settled:
             return newest
-        settled = self._scan(table.settled, schema, table.format)
+        settled = pick(self._scan(table.settled, schema, table.format))
         return drop_matching(settled, upserts, table.keys).unionByName(newest)
 
     def _scan(self, parts: Sequence[str], schema: StructType, file_format: str) -> DataFrame:

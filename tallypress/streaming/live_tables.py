@@ -97,15 +97,16 @@ class LiveTables:
     def _write_batch(self, requests: DataFrame, batch: int) -> dict[str, int]:
         """Write all that a batch changes, and return its ledger entry if it has new requests."""
         is_late = (F.col("seq") <= self.folder.facts["last_seq"]).eqNullSafe(True)
-        fresh = requests.where(~is_late)
-        named = self.folder.read_matching("article", fresh.where(is_write()), ["id_article"])
-        arrived, named = side_by_side(
+        writes = requests.where(~is_late & is_write())
+        named = self.folder.read_matching("article", writes, ["id_article"])
+        arrived, writes, named = side_by_side(
             self.folder.spark,
             requests.agg(
                 F.count_distinct(F.when(~is_late, F.col("seq"))).alias("requests"),
                 F.max("seq").alias("last_seq"),
                 F.count_if(is_late).alias("late"),
             ).first,
+            partial(materialize, writes, "writes"),
             partial(materialize, named, "named-articles"),
         )
         if arrived.late:
@@ -113,17 +114,17 @@ class LiveTables:
         if not arrived.requests:
             return {}
         entry = {"batch": batch, "requests": arrived.requests, "last_seq": arrived.last_seq}
-        entry |= self._write_effects(fresh, named)
+        entry |= self._write_effects(writes, named)
         ledger_row = self.folder.spark.range(1, numPartitions=1).selectExpr(
             *[f"CAST({entry[name]} AS {kind}) AS {name}" for name, kind in _LEDGER.items()]
         )
         self.folder.write({"ledger": Append(ledger_row)})
         return entry
 
-    def _write_effects(self, requests: DataFrame, named: DataFrame) -> dict[str, int]:
-        """Write what the requests change, given the articles they name; return the new totals."""
+    def _write_effects(self, writes: DataFrame, named: DataFrame) -> dict[str, int]:
+        """Store what the writes change, given the articles they name; return the new totals."""
         before, liker = self.folder.facts, self.folder.read("liker")
-        replay = Replay(named, liker, requests, before["last_id"])
+        replay = Replay(named, liker, writes, before["last_id"])
         touched = (
             replay.fates()
             .where("_created OR _edited OR _deleted")

@@ -7,6 +7,7 @@ so they salt their hot keys themselves. Other keys are joined as usual and cost
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ DEFAULT_TASK_ROWS = 100_000
 # A key outside the hottest MAX_HOT_KEYS holds less than 1 / MAX_HOT_KEYS of the table. It is
 # processed whole like any other key; these limits decide where rows go, never which rows count.
 MAX_HOT_KEYS = 4096
-MAX_PARTS = 16_384
+MIN_PARTS, MAX_PARTS = 32, 16_384
 
 _ALWAYS_HOT_ROWS = 2_000_000
 _SAMPLES_PER_TASK = 32
@@ -37,6 +38,11 @@ def task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def parts_for(row_count: int, rows_per_task: int) -> int:
+    """How many parts to split rows into. Just a few would often be hashed to the same task."""
+    return min(MAX_PARTS, max(MIN_PARTS, math.ceil(row_count / rows_per_task)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Estimated row counts of a table's hot keys, which are identified by their hash."""
@@ -90,8 +96,8 @@ class HotKeys:
         """The number of parts to split a row's key into: a power of two, 1 unless it is hot."""
         hashes_by_parts = defaultdict(list)
         for key_hash, estimate in self.rows_by_hash.items():
-            parts = 1 << (estimate // self.task_rows).bit_length()
-            hashes_by_parts[min(parts, MAX_PARTS)].append(key_hash)
+            parts = 1 << (parts_for(estimate, self.task_rows) - 1).bit_length()
+            hashes_by_parts[parts].append(key_hash)
         hot = [F.when(self._is_among(hashes), parts) for parts, hashes in hashes_by_parts.items()]
         return F.coalesce(*hot, F.lit(1))
 
@@ -142,12 +148,10 @@ def skew_join(
     return HotKeys.for_join(left if like is None else like, right, keys).join(left, right, how)
 
 
-def keep_matching(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
+def keep_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Both sides may have hot keys."""
     distinct = wanted.select(*keys).distinct()
-    return skew_join(rows, distinct, keys, "left_semi", like).select(rows.columns)
+    return skew_join(rows, distinct, keys, "left_semi").select(rows.columns)
 
 
 def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallypress.support.skew import MAX_PARTS, HotKeys, is_small, task_rows
+from tallypress.support.skew import HotKeys, is_small, parts_for, task_rows
 
 _SAMPLES_PER_SLICE = 16
-_MIN_SLICES = 16
 
 
 @dataclass(frozen=True)
@@ -70,8 +69,8 @@ def previous(value: Column | str) -> Running:
 class _Cuts:
     """Positions, drawn from a sample, that cut an order into slices of about equal size."""
 
-    def __init__(self, positions: DataFrame, estimated_rows: int, slices: int):
-        slices = min(slices, MAX_PARTS)
+    def __init__(self, positions: DataFrame, estimated_rows: int):
+        slices = parts_for(estimated_rows, task_rows(positions))
         wanted = slices * _SAMPLES_PER_SLICE
         sample = (
             positions.sample(min(1.0, wanted / estimated_rows), seed=0)
@@ -111,9 +110,8 @@ class Timeline:
         self.hot = HotKeys.find(like, keys)
         self._cuts = None
         if self.hot:
-            hot_rows = sum(self.hot.rows_by_hash.values())
             positions = like.where(self.hot.is_hot()).select(*order)
-            self._cuts = _Cuts(positions, hot_rows, math.ceil(hot_rows / self.hot.task_rows))
+            self._cuts = _Cuts(positions, sum(self.hot.rows_by_hash.values()))
 
     @property
     def is_sliced(self) -> bool:
@@ -170,8 +168,7 @@ def with_grand_total(
     its starting point. ``like`` is as for :class:`Timeline`.
     """
     positions, limit = (rows if like is None else like).select(order), task_rows(rows)
-    estimated_rows = limit if is_small(positions) else max(limit, positions.count())
-    cuts = _Cuts(positions, estimated_rows, max(_MIN_SLICES, math.ceil(estimated_rows / limit)))
+    cuts = _Cuts(positions, limit if is_small(positions) else max(limit, positions.count()))
     sliced = rows.withColumns({"_slice": cuts.passed(), name: F.zeroifnull(value)})
     sums = dict(sliced.where(F.col(name) != 0).groupBy("_slice").sum(name).collect())
     starts = list(accumulate((sums.get(number, 0) for number in range(len(cuts) + 1)), initial=0))

@@ -7,6 +7,7 @@ import pytest
 from tallypress.operators import views
 from tallypress.operators.traffic import audit_sample
 from tallypress.plans import engagement, history, logins, sample_logs, traffic, votes
+from tallypress.sources.outputs import OutputFolder, Upsert
 from tallypress.sources.tables import read_tables
 from tallypress.support.session import using_settings
 
@@ -79,3 +80,16 @@ def test_tokens_are_decoded_once_and_not_shuffled(spark, sample_tables, plan_of)
 )
 def test_no_python_workers_and_no_nested_loops(spark, sample_tables, plan_of, job):
     assert not re.search("Python|NestedLoop|Cartesian", plan_of(job(spark, sample_tables)))
+
+
+def test_looking_up_a_few_keys_does_not_shuffle_the_stored_table(spark, tmp_path, capsys):
+    folder = OutputFolder(spark, tmp_path)
+    rows = spark.range(100_000).selectExpr("id AS k", "id AS v")
+    folder.commit({"t": rows})
+    folder.commit({"t": Upsert(rows, ["k"])})
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        folder.read_matching("t", spark.range(3).toDF("k"), ["k"]).explain()
+    lines = capsys.readouterr().out.splitlines()
+    above_scans = [above for above, line in zip(lines, lines[1:]) if "FileScan" in line]
+    assert above_scans and not any("Exchange" in line for line in above_scans)
+    assert sum("BroadcastHashJoin" in line for line in lines) >= len(above_scans)
