@@ -159,20 +159,26 @@ def dense_vote_core(
 ) -> tuple[DataFrame, DataFrame]:
     """The articles and the voters of the largest set of likes that gives each ``min_likes``.
 
-    Voters and articles with too few likes are peeled off in turn until none is left.
+    Voters and articles with too few likes are peeled off in turn until none is left. The likes stay
+    as they are; a step only subtracts those of the newly peeled from the other side's counts.
     """
-    likes, size = materialize_counted(distinct_likes(liker, article), "likes")
-    sides = {key: HotKeys.find(likes, [key]) for key in ("username", "id_article")}
-    state, core, size_before = LoopState("core"), likes, None
-    while size and size != size_before:
-        for key, hot in sides.items():
-            weak = core.groupBy(key).count().where(F.col("count") < min_likes)
-            core = hot.join(core, weak.select(key), "left_anti")
-        core, measured = state.advance(core, size=F.count("*"))
-        size_before, size = size, measured["size"]
-
-    def members(key: str) -> DataFrame:
-        inside = core.groupBy(key).agg(F.count("*").alias("core_likes"))
-        return inside.join(likes.groupBy(key).agg(F.count("*").alias("all_likes")), key)
-
-    return members("id_article"), members("username")
+    likes = materialize(distinct_likes(liker, article), "likes")
+    counts = [F.count("*").alias("core_likes"), F.count("*").alias("all_likes")]
+    members = {key: likes.groupBy(key).agg(*counts) for key in PAIR}
+    hot = {key: HotKeys.find(likes, [key]) for key in PAIR}
+    states = {key: LoopState("core") for key in PAIR}
+    is_weak = F.col("core_likes") < min_likes
+    side, other = "username", "id_article"
+    while True:
+        peeled = members[side].where(is_weak).select(side)
+        lost = hot[side].join(likes, peeled, "left_semi").groupBy(other).count()
+        members[side] = members[side].where(~is_weak)
+        members[other], measured = states[other].advance(
+            members[other]
+            .join(lost, other, "left")
+            .selectExpr(other, "core_likes - coalesce(count, 0) AS core_likes", "all_likes"),
+            weak=F.count_if(is_weak),
+        )
+        if not measured["weak"]:
+            return members["id_article"], members["username"]
+        side, other = other, side

@@ -115,12 +115,16 @@ def stream_session_writes(
         "login_ts timestamp_ntz",
     )
 
-    def stored_near(table: str, rows: DataFrame, offsets: list[int]) -> DataFrame:
-        periods = rows.withColumn("offset", F.explode(F.lit(offsets)))
-        wanted = periods.selectExpr("username", "period + offset AS period")
-        return folder.read_matching(table, wanted, ["username", "period"])
-
     def changes_for(new: DataFrame) -> dict[str, Change]:
+        first, last = new.agg(F.min("period"), F.max("period")).fillna(0).first()
+
+        def stored_near(table: str, rows: DataFrame, offsets: list[int]) -> DataFrame:
+            periods = rows.withColumn("offset", F.explode(F.lit(offsets)))
+            wanted = periods.selectExpr("username", "period + offset AS period")
+            stored = folder.read_matching(table, wanted, ["username", "period"])
+            # The range lets the scan skip the files of earlier days.
+            return stored.where(F.col("period").between(first - 1, last + 1))
+
         new_writes = new.where("NOT login").select(writes.columns)
         new_logins = with_account(new.where("login"), users).where("known_account")
         new_logins = new_logins.select(logins.columns)
