@@ -9,13 +9,27 @@ from tallypress.functions.names import folded_name
 from tallypress.functions.rules import is_vote
 from tallypress.operators.screening import check_exists
 from tallypress.operators.votes import PAIR, pair_counts
-from tallypress.support.frames import stack
+from tallypress.support.frames import each_once, stack
 from tallypress.support.scratch import materialize
 from tallypress.support.skew import skew_join
 
 LOADED = "loaded"
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """For each column, the table's number of rows and how many of them are null in it."""
+    filled = [F.struct(F.lit(name), F.count(name)) for name in rows.columns]
+    counted = rows.agg(F.count("*").alias("n_rows"), F.array(filled).alias("columns"))
+    return counted.selectExpr("n_rows", "inline(columns) AS (column_name, filled)").selectExpr(
+        "column_name", "n_rows", "n_rows - filled AS null_rows"
+    )
+
+
+def compact_log(log: DataFrame) -> DataFrame:
+    """A log without repeats and clustered by ``seq``, so that readers of a range skip the rest."""
+    return each_once(log).repartitionByRange("seq").sortWithinPartitions("seq")
+
+
 def validate_snapshot(
     article: DataFrame, liker: DataFrame, users: DataFrame
 ) -> dict[str, DataFrame]:

@@ -23,6 +23,11 @@ def daily_user_sketches(requests: DataFrame) -> DataFrame:
     return days.agg(_name_sketch().alias("sketch"))
 
 
+def merge_user_sketches(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Combine two tables of daily summaries. Merging the same requests again changes nothing."""
+    return stored.union(added).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
     """From the daily summaries alone: users of each day, and of the ``days`` that end with it."""
     return (

@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypress.operators import sketches
 from tallypress.sources.outputs import OutputFolder
-from tallypress.sources.tables import Source, read_table, read_tables, write_table
+from tallypress.sources.tables import Source, read_table, read_tables
 
 
 def approx_active_users(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store a summary of each day's users, and estimate daily and weekly users from those."""
+    """Store a summary of each day's users, and estimate daily and weekly users from those.
+
+    Summaries already in ``output`` are kept and merged, so each run needs only the newest log.
+    """
     daily = sketches.daily_user_sketches(read_table(spark, source, "request_log"))
-    estimates = sketches.active_users(write_table(daily, output, "user_sketches"), days=7)
+    folder = OutputFolder(spark, output)
+    if "user_sketches" in folder:
+        daily = sketches.merge_user_sketches(folder.read("user_sketches"), daily)
+    folder.commit({"user_sketches": daily})
+    estimates = sketches.active_users(folder.read("user_sketches"), days=7)
     return estimates.withColumnRenamed("span_users", "weekly_users")
 
 
@@ -39,9 +46,14 @@ def approx_vote_exists(spark: SparkSession, source: Source, output: str | None =
     built = sketches.VoteFilter.build(liker)
     folder = OutputFolder(spark, output)
     folder.commit({"vote_filter": built.blocks}, vote_filter_blocks=built.block_count)
-    return stored_vote_filter(folder).screen(vote_log)
+    return _stored_filter(folder).screen(vote_log)
+
+
+def screen_votes(spark: SparkSession, source: Source, vote_filter: str) -> DataFrame:
+    """Screen a later vote log with the filter that ``approx_vote_exists`` left in a folder."""
+    stored = _stored_filter(OutputFolder(spark, vote_filter))
+    return stored.screen(read_table(spark, source, "vote_log"))
 
 
-def stored_vote_filter(folder: OutputFolder) -> sketches.VoteFilter:
-    """The filter that :func:`approx_vote_exists` left in a folder, for use on later batches."""
+def _stored_filter(folder: OutputFolder) -> sketches.VoteFilter:
     return sketches.VoteFilter(folder.read("vote_filter"), folder.facts["vote_filter_blocks"])

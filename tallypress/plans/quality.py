@@ -9,11 +9,27 @@ from tallypress.functions.rules import is_vote
 from tallypress.operators import quality, votes
 from tallypress.sources.outputs import OutputFolder
 from tallypress.sources.schemas import SCHEMAS, STORED_TABLES
-from tallypress.sources.tables import Source, read_table, read_tables
+from tallypress.sources.tables import Source, read_table, read_tables, write_table
 from tallypress.support.frames import stack
 from tallypress.support.scratch import materialize
 
 
+def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """Check all seven tables against their schemas, and count their rows and nulls by column."""
+    profiles = [
+        quality.column_profile(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in zip(SCHEMAS, read_tables(spark, source, *SCHEMAS))
+    ]
+    return stack(*profiles)
+
+
+def compact_log(
+    spark: SparkSession, source: Source, output: str | None = None, log: str = "request_log"
+) -> DataFrame:
+    """Publish a log in ``seq`` order and without repeats, as a faster source for other jobs."""
+    return write_table(quality.compact_log(read_table(spark, source, log)), output, log)
+
+
 def load_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split each stored table into clean rows and a quarantine, and count what was written."""
     is_loaded = F.col("outcome") == quality.LOADED

@@ -1,5 +1,16 @@
 """The results of :mod:`tallypress.plans.quality`, stated in DuckDB SQL."""
 
+from tallypress.sources.schemas import SCHEMAS
+
+COLUMN_PROFILES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
+               count(*) FILTER ({column} IS NULL) AS null_rows FROM {table}"""
+    for table, schema in SCHEMAS.items()
+    for column in schema.names
+)
+
+DISTINCT_REQUESTS = "SELECT DISTINCT * FROM request_log"
+
 LOAD_OUTCOMES = """
 SELECT table_name, outcome, count(*) AS n_rows FROM (
     SELECT 'article' AS table_name, if(username IS NULL, 'no_author', 'loaded') AS outcome

@@ -68,7 +68,7 @@ def commit_each_batch(
 
     checkpoint = folder.path("_checkpoint")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with using_settings(folder.spark, _unset_defaults(folder.spark)):
+    with using_settings(folder.spark, _stream_settings(folder.spark)):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -78,8 +78,11 @@ def commit_each_batch(
         )
 
 
-def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for a stream, where the session leaves the choice open."""
-    one_store_per_core = str(spark.sparkContext.defaultParallelism)
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": one_store_per_core}
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """RocksDB unless the session chooses otherwise, and on one machine a store per core at most."""
+    conf, context = spark.conf, spark.sparkContext
+    settings = {name: value for name, value in _STATE_SETTINGS.items() if not conf.get(name, None)}
+    if context.master.startswith("local"):
+        partitions = "spark.sql.shuffle.partitions"
+        settings[partitions] = str(min(int(conf.get(partitions)), context.defaultParallelism))
+    return settings

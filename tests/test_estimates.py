@@ -8,8 +8,7 @@ import pytest
 from tallypress.operators import sketches
 from tallypress.plans import estimates
 from tallypress.sources.outputs import OutputFolder
-from tallypress.sources.tables import read_table
-from tests.helpers import read_rows
+from tests.helpers import assert_rows, at, read_rows, request, write_tables
 
 
 @pytest.fixture(params=["larger_tables", "awkward_tables", "empty_tables"])
@@ -95,5 +94,18 @@ def test_vote_filter_misses_nothing_and_rarely_errs(spark, source, tmp_path):
     assert incoming & stored <= maybe
     assert len(maybe - stored) <= 0.02 * len(incoming - stored) + 10
 
-    reloaded = estimates.stored_vote_filter(OutputFolder(spark, tmp_path))
-    assert reloaded.screen(read_table(spark, source, "liker")).where("NOT maybe_stored").isEmpty()
+    again = [(seq, at(0), *pair, 1) for seq, pair in enumerate(stored) if pair[1] is not None]
+    later = write_tables(tmp_path / "later", vote_log=again)
+    screened = estimates.screen_votes(spark, later, vote_filter=tmp_path)
+    assert screened.where("maybe_stored").count() == len(again)
+
+
+def test_daily_runs_add_up_without_the_earlier_logs(spark, tmp_path):
+    def run(day, *names):
+        log = [request(n, "GET", name, ts=at(day * 86_400)) for n, name in enumerate(names)]
+        source = write_tables(tmp_path / "-".join(names), request_log=log)
+        return estimates.approx_active_users(spark, source, tmp_path / "summaries")
+
+    run(0, "ana", "bo")
+    run(1, "bo", "cy")
+    assert_rows(run(1, "cy", "di").drop("day"), [(2, 2), (3, 4)])

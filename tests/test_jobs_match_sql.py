@@ -91,6 +91,8 @@ JOBS_WITH_SQL = [
     (logins.suspicious_logins, logins_sql.SUSPICIOUS_LOGINS),
     (logins.requests_without_login, logins_sql.REQUESTS_WITHOUT_LOGIN),
     (logins.stale_role_requests, logins_sql.STALE_ROLE_REQUESTS),
+    (quality.profile_tables, quality_sql.COLUMN_PROFILES),
+    (quality.compact_log, quality_sql.DISTINCT_REQUESTS),
     (quality.load_snapshot, quality_sql.LOAD_OUTCOMES),
     (quality.live_votes, quality_sql.LIVE_VOTES),
     (quality.repair_votes, quality_sql.REPAIRED_VOTES),
