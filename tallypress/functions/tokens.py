@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 
-import pyarrow
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,4 +55,4 @@ def signature(spark: SparkSession, message: Column, signing_key: str) -> Column:
 
 def _secret(spark: SparkSession, value: bytes) -> Column:
     """A constant that, unlike a literal, is not printed in query plans and event logs."""
-    return spark.createDataFrame(pyarrow.table({"secret": [value]})).scalar()
+    return spark.sql(f"VALUES (X'{value.hex()}')").scalar()

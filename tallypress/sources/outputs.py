@@ -31,6 +31,8 @@ from tallypress.support.scratch import scratch_folder
 from tallypress.support.skew import drop_matching, keep_matching
 
 DELETED = "_deleted"
+# Upserts are folded into their table once they are this large compared with it.
+_REWRITE_SHARE = 0.1
 _PART = re.compile(r".+/(\d{8})-[0-9a-f]{8}")
 
 
@@ -180,7 +182,10 @@ class OutputFolder:
         table = self._with_recent(name, rows.drop(DELETED).schema, stamped, keys)
         if len(table.recent) < self._merge_every:
             return table
-        return self._replace(name, self._current_rows(table), "parquet")
+        if self._size(table.recent) >= _REWRITE_SHARE * self._size(table.settled):
+            return self._replace(name, self._current_rows(table), "parquet")
+        merged = _newest(self._upserts(table), keys).withColumn("_change", F.lit(0))
+        return replace(table, recent=[self._write(name, merged)])
 
     def _with_recent(
         self, name: str, schema: StructType, rows: DataFrame, keys: list[str]
@@ -201,23 +206,29 @@ class OutputFolder:
         schema = StructType.fromJson(table.schema)
         if not table.keys:
             return pick(self._scan([*table.settled, *table.recent], schema, table.format))
-        stamped = StructType(list(schema)).add(DELETED, "boolean").add("_change", "integer")
-        upserts = pick(self._scan(table.recent, stamped, table.format))
-        values = [column for column in [*schema.names, DELETED] if column not in table.keys]
-        newest = (
-            upserts.groupBy(*table.keys)
-            .agg(*[F.max_by(column, "_change").alias(column) for column in values])
-            .where(f"{DELETED} IS NOT TRUE")
-            .select(schema.names)
-        )
+        upserts = pick(self._upserts(table))
+        newest = _newest(upserts, table.keys).where(f"{DELETED} IS NOT TRUE").select(schema.names)
         if not table.settled:
             return newest
         settled = pick(self._scan(table.settled, schema, table.format))
         return drop_matching(settled, upserts, table.keys).unionByName(newest)
 
+    def _upserts(self, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema).add(DELETED, "boolean").add("_change", "integer")
+        return self._scan(table.recent, schema, table.format)
+
+    def _size(self, parts: Sequence[str]) -> int:
+        return sum(map(self._folder.size, parts))
+
     def _scan(self, parts: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls)
         paths = [self._folder.path(part) for part in parts]
         return self.spark.read.load(paths, format=file_format, schema=schema)
+
+
+def _newest(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest change that has one."""
+    values = upserts.drop(*keys, "_change").columns
+    return upserts.groupBy(*keys).agg(*[F.max_by(name, "_change").alias(name) for name in values])

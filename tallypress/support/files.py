@@ -23,6 +23,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._resolve(name)).getLength()
+
     def subfolders(self, name: str) -> list[str]:
         found = self._system.listStatus(self._resolve(name)) if self.holds(name) else []
         return [f"{name}/{entry.getPath().getName()}" for entry in found if entry.isDirectory()]

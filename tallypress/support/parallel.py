@@ -15,15 +15,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at the same time, in the caller's job group; return results in order."""
     if len(actions) < 2:
         return [action() for action in actions]
-
-    def run(action: Callable[[], Any]) -> Any:
-        spark._jsparkSession.setActiveSession(spark._jsparkSession)
-        return action()
-
     with ThreadPoolExecutor(len(actions)) as pool:
         # Wrapping once per action gives each thread its own copy of the job properties.
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
         return [future.result() for future in running]

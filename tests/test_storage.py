@@ -117,6 +117,17 @@ def test_upserts_and_appends_read_the_same_whenever_they_are_merged(spark, tmp_p
     assert len(folder.table_paths("t")) == (2 if merge_every == 2 else 4)
 
 
+def test_a_few_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    folder = OutputFolder(spark, tmp_path, merge_every=2)
+    folder.commit({"t": spark.range(50_000).selectExpr("int(id) AS k", "string(id) AS v")})
+    [settled] = folder.table_paths("t")
+    for batch in [[(1, "x"), (2, "x")], [(2, "gone"), (3, "gone")], [(1, "y"), (3, "back")]]:
+        marked = pairs(spark, *batch).selectExpr("*", f"v = 'gone' AS {DELETED}")
+        folder.commit({"t": Upsert(marked, ["k"])})
+    assert folder.table_paths("t")[:-1] == [settled]
+    assert_rows(folder.read("t").where("k < 5"), [(0, "0"), (1, "y"), (3, "back"), (4, "4")])
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     outer = local_folder(materialize(spark.range(3), "outer"))
     with scratch_scope():

@@ -110,6 +110,7 @@ def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward_tab
     for _ in range(2):
         streams.stream_current_votes(spark, awkward_tables, tmp_path, batches=3)
         assert OutputFolder(spark, tmp_path).facts[STREAM_BATCHES] == 3
+    assert "RocksDBStateStoreProvider" in (tmp_path / "_checkpoint/offsets/0").read_text()
 
 
 def test_a_later_log_and_then_a_stream_continue_from_batch_runs(spark, tmp_path):
