@@ -74,3 +74,16 @@ def test_peeling_follows_a_cascade_to_its_end(spark):
     core_articles, core_voters = graph.dense_vote_core(liker, article, min_likes=2)
     assert_rows(core_articles, [(0, 2, 2), (1, 2, 3)])
     assert_rows(core_voters, [("core0", 2, 2), ("core1", 2, 2)])
+
+
+def test_each_step_of_reputation_is_computed_once(spark, awkward_tables):
+    liker, article = read_tables(spark, awkward_tables, "liker", "article")
+    context = spark.sparkContext
+
+    def jobs_for(steps):
+        context.setLocalProperty("spark.jobGroup.id", f"reputation-{steps}")
+        graph.author_reputation(liker, article, steps)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"reputation-{steps}"))
+
+    assert jobs_for(10) - jobs_for(5) <= 2 * 5
