@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallypress.functions import rules
 from tallypress.functions.messages import status_message
 from tallypress.operators.changes import is_accepted_post, number_articles
-from tallypress.operators.votes import latest_votes, merge_votes
+from tallypress.operators.screening import decode_vote
+from tallypress.operators.votes import PAIR, latest_votes, merge_votes
 from tallypress.support.frames import each_once, stack
 from tallypress.support.scratch import materialize, materialize_measured
 from tallypress.support.skew import HotKeys, skew_join
@@ -94,12 +95,15 @@ class Replay:
 
     def accepted_edits(self) -> DataFrame:
         """``seq``, ``id_article`` and ``contenu`` of accepted edits, repeats included."""
-        return self._accepted("PUT").select("seq", "id_article", "contenu")
+        edits = self.requests.where(rules.sent_by(rules.PUBLISHER, "PUT") & rules.content_ok())
+        located = self._locate(edits.select("seq", *PAIR, "contenu"), "inner")
+        return located.where("found AND author = username").select("seq", "id_article", "contenu")
 
     def accepted_votes(self) -> DataFrame:
         """``seq``, the pair and ``like_status`` of accepted votes, repeats included."""
-        status = rules.requested_vote().alias("like_status")
-        return self._accepted("PATCH").select("seq", "id_article", "username", status)
+        votes = decode_vote(self.requests.where(rules.sent_by(rules.PUBLISHER, "PATCH")))
+        votes = votes.where(rules.is_vote()).select("seq", *PAIR, "like_status")
+        return self._locate(votes, "inner").where("found").select(votes.columns)
 
     def deletions(self) -> DataFrame:
         """``seq`` and ``id_article`` of the deletes that removed an article."""
@@ -145,10 +149,6 @@ class Replay:
         """The vote table after the log. Deleting an article keeps its votes."""
         return merge_votes(self.liker, self.last_votes)
 
-    def _accepted(self, method: str) -> DataFrame:
-        allowed = self.requests.where(rules.sent_by(rules.PUBLISHER, method))
-        return _judge(self._locate(allowed, "inner")).where("reason = 'ok'")
-
     def _locate(self, requests: DataFrame, how: str = "left") -> DataFrame:
         """Add ``found`` and ``author`` to requests. One without an id counts as found."""
         found = F.expr(f"id_article IS NULL OR ({_ALIVE}) AS found")

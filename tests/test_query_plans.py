@@ -6,7 +6,7 @@ import pytest
 
 from tallypress.operators import views
 from tallypress.operators.traffic import audit_sample
-from tallypress.plans import engagement, history, logins, sample_logs, traffic, votes
+from tallypress.plans import changes, engagement, history, logins, sample_logs, traffic, votes
 from tallypress.sources.outputs import OutputFolder, Upsert
 from tallypress.sources.tables import read_tables
 from tallypress.support.session import using_settings
@@ -47,6 +47,10 @@ def test_unneeded_columns_are_not_read(spark, sample_tables, plan_of, job, colum
     assert schemas and not any(column in schema for schema in schemas)
 
 
+def test_judging_votes_reads_no_text(spark, sample_tables, plan_of):
+    assert "contenu" not in plan_of(changes.open_replay(spark, sample_tables).accepted_votes())
+
+
 def test_log_filters_reach_the_scan(spark, sample_tables, plan_of):
     [pushed] = re.findall(r"PushedFilters: .*", plan_of(traffic.id_scan_runs(spark, sample_tables)))
     assert "EqualTo(method,GET)" in pushed and "EqualTo(auth,valid)" in pushed
