@@ -1,8 +1,12 @@
 """Score toxicity with a factorization machine over hashed terms (Rendle, 2010).
 
-Besides a weight, each term has a short vector, and every two terms of a text add the dot product of
-their vectors to its score. So the model can learn that an insult and the name of a group are toxic
-together though each is harmless alone, which no sum of weights can always express.
+Besides a weight, each term has a short vector, and every two terms of a text add the dot product
+of their vectors to its score. So the model can learn that an insult and the name of a group are
+toxic together though each is harmless alone, which a sum of weights cannot always express.
+
+The terms of a text are its words and their stems. A term counts once for each distinct word that
+has it, and its strength is that count measured against what a harmless text of the same length
+would have. A long text is thus not blamed for the odd innocent word with a suspect stem.
 """
 
 from __future__ import annotations
@@ -17,58 +21,58 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.llm.batches import SMALL_BLOCK, TextReader, text_blocks, text_function, utf8
+from tallypress.llm.batches import SMALL_BLOCK, text_blocks, text_function, utf8
 from tallypress.llm.joins import with_texts
-from tallypress.llm.words import ALPHANUMERIC, Words
+from tallypress.llm.words import ALPHANUMERIC, Words, extend
 from tallypress.support.scratch import materialize, materialize_counted, materialize_measured
 
 DEFAULT_THRESHOLD = 0.3
 
-# A word's first bytes are terms too, so that what is learned carries over to its other endings.
-_STEM_SIZES = (4, 5, 6)
+# A stem is this many of a word's first bytes. What is learned about it holds for other endings.
+_STEM_SIZES = range(4, 9)
 # The G statistic that a term unrelated to the label reaches once in a thousand times.
 _MIN_EVIDENCE = 10.83
-_BATCH_ROWS, _STEP_SIZE = 512, 0.05
+# Strengths are held in one byte each, in steps of this size.
+_STRENGTH_STEP = np.float32(1 / 32)
+_BATCH_ROWS, _STEP_SIZE, _PENALTY = 512, 0.05, 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the model's ``terms``, their ``weights`` and ``factors``, and a ``bias``."""
+    """``rates`` gives, by the hash of each term, its count per distinct word of harmless text.
+
+    ``weights`` and ``factors`` have a row for each of those terms.
+    """
 
-    terms: np.ndarray
+    rates: pd.Series
     weights: np.ndarray
     factors: np.ndarray
     bias: float
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic."""
-        return text_function("double", self._reader, text)
-
-    def _reader(self) -> TextReader:
-        terms = pd.Index(self.terms)
-
-        def read(texts: list[bytes]) -> pa.Array:
-            present = _presence(texts, terms).astype(float)
-            return pa.array(_probabilities(present, self.bias, self.weights, self.factors)[0])
+        return text_function("double", lambda: self._score_block, text)
 
-        return read
+    def _score_block(self, texts: list[bytes]) -> pa.Array:
+        strengths = _strengths(texts, self.rates) * float(_STRENGTH_STEP)
+        return pa.array(_probabilities(strengths, self.bias, self.weights, self.factors)[0])
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    telling_terms: int = 1536,
+    telling_terms: int = 1024,
     common_terms: int = 256,
     rank: int = 8,
-    steps: int = 1500,
+    steps: int = 1000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     The examples are the distinct pairs of text and label; of more than ``max_examples``, that many
-    are drawn by the hash of the text. Terms are words and their stems, present or not. The model
-    takes the ``telling_terms`` that say most about the label and, since some terms only matter in
-    company, the ``common_terms`` most frequent ones. A penalty then zeroes those it does not need.
+    are drawn by the hash of the text. The model takes the ``telling_terms`` that say most about
+    the label and, since some terms only matter in company, the ``common_terms`` most frequent
+    ones. Fitting needs a byte per example and term, and zeroes the terms it has no use for.
 
     Other labels, null ids and labels without a document are ignored. Without examples every text
     scores one half; with only one class, that class's smoothed share.
@@ -81,13 +85,12 @@ def fit_toxicity(
     )
     bias = math.log((counted["toxic"] + 1) / (counted["n"] - counted["toxic"] + 1))
     if not 0 < counted["toxic"] < counted["n"]:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros((0, rank)), bias)
+        return ToxicityModel(pd.Series(dtype=float), np.zeros(0), np.zeros((0, rank)), bias)
 
-    terms = _choose_terms(examples, counted["n"], counted["toxic"], telling_terms, common_terms)
-    bits, toxic = _collect_examples(examples, terms)
-    bias, weights, factors = _train(bits, toxic, len(terms), bias, rank, steps)
+    rates = _choose_terms(examples, counted["n"], counted["toxic"], telling_terms, common_terms)
+    bias, weights, factors = _train(*_collect_examples(examples, rates), bias, rank, steps)
     used = (weights != 0) | factors.any(1)
-    return ToxicityModel(terms[used], weights[used], factors[used], bias)
+    return ToxicityModel(rates[used], weights[used], factors[used], bias)
 
 
 def score_toxicity(
@@ -108,31 +111,40 @@ def drop_toxic(
     return docs.where(model.score(docs["text"]) < threshold)
 
 
-def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a term: the number of its text, and its hash."""
+def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the hash of each term of each distinct word, and each text's distinct words."""
     words = Words(texts, ALPHANUMERIC)
-    owner = np.repeat(np.arange(len(texts)), words.counts)
-    stemmed, stems = zip(*(words.stems(size) for size in _STEM_SIZES))
-    owners = [owner, *(owner[numbers] for numbers in stemmed)]
-    return np.concatenate(owners), np.concatenate([words.hashes(), *stems])
-
-
-def _presence(texts: Sequence[bytes], terms: pd.Index) -> np.ndarray:
-    owners, hashes = _terms(texts)
-    columns = terms.get_indexer(hashes)
-    present = np.zeros((len(texts), len(terms)), bool)
-    present[owners[columns >= 0], columns[columns >= 0]] = True
-    return present
+    owner, whole = np.repeat(np.arange(len(texts)), words.counts), words.hashes()
+    distinct = np.flatnonzero(~pd.Index(extend(whole, owner)).duplicated())
+    owners, hashes = [owner[distinct]], [whole[distinct]]
+    for size in _STEM_SIZES:
+        distinct = distinct[words.lengths[distinct] >= size]
+        owners.append(owner[distinct])
+        hashes.append(words.stems(distinct, size))
+    sizes = np.bincount(owners[0], minlength=len(texts))
+    return np.concatenate(owners), np.concatenate(hashes), sizes
+
+
+def _strengths(texts: Sequence[bytes], rates: pd.Series) -> np.ndarray:
+    """A row for each text and a column for each term, in steps."""
+    owners, hashes, sizes = _terms(texts)
+    columns = rates.index.get_indexer(hashes)
+    pairs, counts = np.unique((columns * len(texts) + owners)[columns >= 0], return_counts=True)
+    column, text = np.divmod(pairs, len(texts))
+    strength = np.log2(1 + counts / (1 + rates.to_numpy()[column] * sizes[text]))
+    steps = np.zeros((len(texts), len(rates)), np.uint8)
+    steps[text, column] = np.minimum(np.rint(strength / _STRENGTH_STEP), 255)
+    return steps
 
 
 def _probabilities(
-    present: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray
+    strengths: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each row's probability, and the sum of its terms' factors."""
-    summed = present @ factors
+    summed = strengths @ factors
     # The square of that sum holds every pair twice, and every term once with itself.
-    odds = bias + present @ (weights - (factors**2).sum(1) / 2) + (summed**2).sum(1) / 2
-    return (1 + np.tanh(odds / 2)) / 2, summed
+    pairs = ((summed**2).sum(1) - strengths**2 @ (factors**2).sum(1)) / 2
+    return (1 + np.tanh((bias + strengths @ weights + pairs) / 2)) / 2, summed
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -154,76 +166,98 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 def _choose_terms(
     examples: DataFrame, rows: int, toxic_rows: int, telling: int, common: int
-) -> np.ndarray:
-    def count_terms(batches):
-        for block, texts in text_blocks(batches, 4 * SMALL_BLOCK):
-            owners, hashes = _terms(texts)
-            codes, terms = pd.factorize(hashes)
-            term, text = np.divmod(pd.unique(codes * len(texts) + owners), len(texts))
-            is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[text]
-            yield pa.record_batch(
-                {
-                    "term": terms,
-                    "seen": np.bincount(term, minlength=len(terms)),
-                    "toxic": np.bincount(term[is_toxic], minlength=len(terms)),
-                }
-            )
+) -> pd.Series:
+    """The rate in harmless text of each chosen term, by its hash."""
 
     def fit(hits: Column, total: Column) -> Column:
         """The log likelihood of labels under their own share."""
         return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (hits, total - hits))
 
-    seen, toxic = F.col("seen"), F.col("toxic")
-    apart = fit(toxic, seen) + fit(toxic_rows - toxic, rows - seen)
-    counts = (
+    def evidence(times: str) -> Column:
+        seen, toxic = F.col(times), F.col(f"toxic_{times}")
+        apart = fit(toxic, seen) + fit(toxic_rows - toxic, rows - seen)
+        return 2 * (apart - fit(F.lit(toxic_rows), F.lit(rows)))
+
+    counts = materialize(
+        _count_terms(examples)
+        .where("once > 1 OR term IS NULL")
+        .withColumn("evidence", F.greatest(evidence("once"), evidence("twice"))),
+        "terms",
+    )
+    best = counts.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
+    usual = counts.dropna().orderBy(F.desc("once"), "term")
+    chosen = best.limit(telling).union(usual.limit(common)).union(counts.where("term IS NULL"))
+    harmless = dict(chosen.select("term", "harmless").collect())
+    words = max(1, harmless.pop(None))
+    return pd.Series(harmless, dtype=float).sort_index() / words
+
+
+def _count_terms(examples: DataFrame) -> DataFrame:
+    """By ``term``: the texts with it at least ``once`` and ``twice``, and its ``harmless`` count.
+
+    The null term counts the distinct words of harmless texts.
+    """
+    sums = ["once", "toxic_once", "twice", "toxic_twice", "harmless"]
+
+    def count_block(batches):
+        for block, texts in text_blocks(batches, 4 * SMALL_BLOCK):
+            owners, hashes, sizes = _terms(texts)
+            codes, terms = pd.factorize(hashes)
+            pairs, counts = np.unique(codes * len(texts) + owners, return_counts=True)
+            term, text = np.divmod(pairs, len(texts))
+            labels = block["toxic"].to_numpy(zero_copy_only=False)
+            toxic, twice = labels[text], counts > 1
+            shares = [None, toxic, twice, toxic & twice, counts * ~toxic]
+            totals = [np.bincount(term, share, len(terms)).astype(np.int64) for share in shares]
+            yield pa.record_batch([terms, *totals], ["term", *sums])
+            all_words = [pa.nulls(1, pa.int64()), [0], [0], [0], [0], [sizes[~labels].sum()]]
+            yield pa.record_batch(all_words, ["term", *sums])
+
+    return (
         examples.select("toxic", "text")
-        .mapInArrow(count_terms, "term long, seen long, toxic long")
+        .mapInArrow(count_block, ", ".join(f"{name} long" for name in ["term", *sums]))
         .groupBy("term")
-        .agg(F.sum(seen).alias("seen"), F.sum(toxic).alias("toxic"))
-        .where(seen > 1)
-        .withColumn("evidence", 2 * (apart - fit(F.lit(toxic_rows), F.lit(rows))))
+        .agg(*[F.sum(name).alias(name) for name in sums])
     )
-    counts = materialize(counts, "terms")
-    best = counts.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    chosen = best.limit(telling).union(counts.orderBy(F.desc("seen"), "term").limit(common))
-    return np.unique(chosen.select("term").toArrow()["term"].to_numpy())
 
 
-def _collect_examples(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One bit per example and term, and the labels, in an order that the texts alone decide."""
+def _collect_examples(examples: DataFrame, rates: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The strengths and labels of the examples, in an order that their texts alone decide."""
 
-    def pack(batches):
-        index = pd.Index(terms)
+    def measure(batches):
         for block, texts in text_blocks(batches):
-            bits = [row.tobytes() for row in np.packbits(_presence(texts, index), axis=1)]
-            yield block.drop_columns("text").append_column("bits", pa.array(bits, pa.binary()))
+            steps = [row.tobytes() for row in _strengths(texts, rates)]
+            yield block.drop_columns("text").append_column("steps", pa.array(steps, pa.binary()))
 
-    packed = examples.mapInArrow(pack, "text_hash long, toxic boolean, bits binary").toArrow()
-    packed = packed.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
-    bits = np.frombuffer(b"".join(packed["bits"].to_pylist()), np.uint8)
-    return bits.reshape(len(packed), -(-len(terms) // 8)), packed["toxic"].to_numpy()
+    table = examples.mapInArrow(measure, "text_hash long, toxic boolean, steps binary").toArrow()
+    toxic = table["toxic"].to_numpy()
+    order = np.lexsort([toxic, table["text_hash"].to_numpy()])
+    steps = np.empty((len(table), len(rates)), np.uint8)
+    for place, row in zip(order.argsort(), table["steps"]):
+        steps[place] = np.frombuffer(row.as_py(), np.uint8)
+    return steps, toxic[order]
 
 
 def _train(
-    bits: np.ndarray, toxic: np.ndarray, n_terms: int, bias: float, rank: int, steps: int
+    examples: np.ndarray, toxic: np.ndarray, bias: float, rank: int, steps: int
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimise log loss plus the lengths of all weights and factor vectors, by proximal Adam.
 
     Column 0 of ``values`` holds the weights and the others the factors. Its last row is the bias.
     """
-    random = np.random.default_rng(0)
-    values = random.normal(0, 0.01, (n_terms + 1, 1 + rank)).astype(np.float32)
+    random, (rows, terms) = np.random.default_rng(0), examples.shape
+    values = random.normal(0, 0.01, (terms + 1, 1 + rank)).astype(np.float32)
     values[:, 0], values[-1] = 0, [bias] + [0] * rank
     weights, factors = values[:-1, 0], values[:-1, 1:]
-    slope, drift, spread = np.zeros_like(values), np.zeros_like(values), np.zeros((n_terms + 1, 2))
-    full_penalty = 0.02 / math.sqrt(len(bits))
+    slope, drift, spread = np.zeros_like(values), np.zeros_like(values), np.zeros((terms + 1, 2))
+    full_penalty = _PENALTY / rows**0.75
     for step in range(1, steps + 1):
-        batch = random.choice(len(bits), min(len(bits), _BATCH_ROWS), replace=False)
-        present = np.unpackbits(bits[batch], axis=1, count=n_terms).astype(np.float32)
-        chances, summed = _probabilities(present, values[-1, 0], weights, factors)
+        batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
+        strengths = examples[batch] * _STRENGTH_STEP
+        chances, summed = _probabilities(strengths, values[-1, 0], weights, factors)
         errors = (chances - toxic[batch]) / len(batch)
-        slope[:-1] = present.T @ np.column_stack([errors, errors[:, None] * summed])
-        slope[:-1, 1:] -= slope[:-1, :1] * factors
+        slope[:-1] = strengths.T @ np.column_stack([errors, errors[:, None] * summed])
+        slope[:-1, 1:] -= (errors @ strengths**2)[:, None] * factors
         slope[-1, 0] = errors.sum()
 
         drift += 0.1 * (slope - drift)

@@ -76,10 +76,9 @@ class Words:
         np.add.at(total, word, extend(mix(chunks), -skipped))
         return total
 
-    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The words with at least ``size`` bytes (eight at most), and hashes of those bytes."""
-        words = np.flatnonzero(self.lengths >= size)
-        return words, mix(self._chunks(self._starts[words], size))
+    def stems(self, words: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes, eight at most, of numbered words that are so long."""
+        return mix(self._chunks(self._starts[words], size))
 
     def _chunks(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         at_each_byte = np.ndarray(len(self._data) - _CHUNK + 1, "<i8", self._data, strides=(1,))
