@@ -33,10 +33,13 @@ class CharacterMap:
         self._strings = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._string_ends = np.flatnonzero(self._strings == 0)
 
-    def rewrite(self, text: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace, from left to right, the longest prefix that has a rule. Other bytes stay."""
+    def rewrite(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Replace, from left to right, the longest prefix that has a rule. Other bytes stay.
+
+        Returns the result, how many of its bytes each input byte gave, and where a rule deleted.
+        """
         matched, targets = self._longest_rules(text, np.flatnonzero(text & 0xC0 != 0x80))
-        # Each input byte yields a slice of the rules' strings followed by the text itself.
+        # Positions count through the rules' strings, and from there on through the text itself.
         sources, sizes = len(self._strings) + np.arange(len(text)), np.ones(len(text), np.int64)
         applied, consumed = [], 0
         for start in np.flatnonzero(matched).tolist():
@@ -51,7 +54,7 @@ class CharacterMap:
         from_rule = picks < len(self._strings)
         rewritten = text[np.maximum(picks - len(self._strings), 0)]
         rewritten[from_rule] = self._strings[picks[from_rule]]
-        return rewritten, np.repeat(origins, sizes)
+        return rewritten, sizes, np.compress(sizes[applied] == 0, applied)
 
     def _longest_rules(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By position, the length of the longest rule and where its replacement lies.
@@ -105,19 +108,22 @@ class Normaliser:
         """The normalised form of valid UTF-8, and a source offset for each byte and for its end."""
         text, end = np.frombuffer(source, np.uint8), len(source)
         origins = np.maximum.accumulate(np.arange(end, dtype=np.int32) * (text & 0xC0 != 0x80))
+        start, deletions = 0, []
         if self.rules:
-            text, origins = self.rules.rewrite(text, origins)
+            text, sizes, deletions = self.rules.rewrite(text)
+            origins = np.repeat(origins, sizes)
         if self.squeezes_spaces:
             stays = text != _SPACE
             stays[1:] |= stays[:-1]
             text, origins = text[stays], origins[stays]
-        if not source or (self.squeezes_spaces and not len(text)):
+            # Leading spaces belong to no piece, but a deleted character belongs to the first.
+            start = min([*origins[:1], *deletions[:1], end])
+        if start == end:
             return b"", np.array([end], np.int32)
 
         normalised = text.tobytes().replace(b" ", self.space)
         origins = np.repeat(origins, np.where(text == _SPACE, len(self.space), 1))
         if self.adds_space and not self.space_is_suffix:
-            start = origins[0] if self.squeezes_spaces else 0
             normalised = self.space + normalised
             origins = np.concatenate([np.full(len(self.space), start, np.int32), origins])
         if self.squeezes_spaces:
@@ -140,7 +146,7 @@ def _check_user_pieces(rules: CharacterMap, pieces: list[bytes]) -> None:
     for piece in (dict(_fields(piece)) for piece in pieces):
         if piece.get(_PIECE_KIND) == _USER_DEFINED:
             text = np.frombuffer(piece[_PIECE_TEXT], np.uint8)
-            if not np.array_equal(rules.rewrite(text, np.arange(len(text)))[0], text):
+            if not np.array_equal(rules.rewrite(text)[0], text):
                 raise ValueError(f"The character map alters the piece {piece[_PIECE_TEXT]!r}.")
 
 
