@@ -4,8 +4,7 @@
 while ``parse_json`` rejects a repeated member. So every JSON string first gets a marker character.
 After parsing, a value was a string exactly if it starts with the marker.
 
-Strings may have any length. To keep hostile input from stalling a task, nesting beyond about 1000
-levels and numbers beyond 100,000 digits count as invalid.
+Strings, names and numbers may have any length and values any depth, and reading takes linear time.
 """
 
 from __future__ import annotations
@@ -20,14 +19,35 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
-    "maxNumLen": "100000",
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# The parser has limits that no option lifts, though a text of up to this many bytes reaches none.
+_WITHIN_ALL_LIMITS = 900
+# Rewrites that bring any text within them, and change neither its validity nor what is read from
+# it. They see each string between U+0001 and U+0002, which valid JSON never holds.
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
+_SHORTENINGS = {
+    # No wanted member has a very long name.
+    rf'\x01(?=[^\x02]{{{_WITHIN_ALL_LIMITS}}})"{_CHARACTERS}"(?=\x02{_COLON})': '""',
+    # An array or object moves to a nameless member, where it is checked without being copied.
+    rf"\x02{_COLON}(?=[\[{{])": '\x02:false,"":',
+    # Twenty digits are already too many for a bigint.
+    r"(\x01[^\x02]*+)|([0-9]{20})[0-9]*+": "$1$2",
+    r"[\x01\x02]": "",
+}
+
+# The characters that JSON has a two-character escape for, and those escapes' second characters.
+_SHORT_ESCAPES = dict(zip('"\\/\b\f\n\r\t', '"\\/bfnrt'))
+
 
 def is_one_value(json: Column) -> Column:
     """Whether the text is exactly one valid JSON value; never null."""
-    return F.get(_parse_before(json, '"end"', "string"), 1).eqNullSafe("end")
+    # Only a single value is valid both as a member and as the content of an array.
+    twice = F.format_string('{"member":%1$s,"items":[%1$s],"end":true}', _marked(json))
+    return json.isNotNull() & _parse(twice, "`end` boolean")["end"].isNotNull()
 
 
 def parse_object(json: Column, *names: str) -> Column:
@@ -36,7 +56,10 @@ def parse_object(json: Column, *names: str) -> Column:
     Put the result in a column and read that with the functions below.
     """
     fields = ", ".join(f"`{_MARKER}{name}`: string" for name in names)
-    return _parse_before(json, '{"end":true}', f"struct<{fields}, `end`: boolean>")
+    # The name "end" lacks the marker, so the text cannot imitate it. If it comes out in the second
+    # item, the text was one value and did not close the array early.
+    wrapped = F.concat(F.lit('{"items":['), _marked(json), F.lit(',{"end":true}]}'))
+    return _parse(wrapped, f"items array<struct<{fields}, `end`: boolean>>")["items"]
 
 
 def is_object(parsed: Column) -> Column:
@@ -60,18 +83,38 @@ def integer_member(parsed: Column, name: str) -> Column:
     return _member(parsed, name).try_cast("long")
 
 
+def ascii_string(text: Column) -> Column:
+    """The text as the service writes it in JSON: in ASCII and with slashes escaped, or ``null``."""
+
+    def written(unit: Column) -> Column:
+        result = F.when(F.lit(False), None)
+        for character, letter in _SHORT_ESCAPES.items():
+            result = result.when(unit == f"{ord(character):04x}", f"\\{letter}")
+        result = result.when(unit.between("0020", "007f"), F.char(F.conv(unit, 16, 10)))
+        return result.otherwise(F.concat(F.lit("\\u"), unit))
+
+    in_hex = F.lower(F.hex(F.encode(F.make_valid_utf8(text), "UTF-16BE")))
+    escaped = F.array_join(F.transform(F.regexp_extract_all(in_hex, F.lit("...."), 0), written), "")
+    content = F.when(text.rlike(r'[^ -~]|["\\/]'), escaped).otherwise(text)
+    return F.coalesce(F.concat(F.lit('"'), content, F.lit('"')), F.lit("null"))
+
+
 def _member(parsed: Column, name: str) -> Column:
     return F.when(is_object(parsed), F.get(parsed, 0)[_MARKER + name])
 
 
-def _parse_before(json: Column, ending: str, item_type: str) -> Column:
-    """The marked text and ``ending`` parsed as the two items of an array; null on any flaw.
+def _marked(json: Column) -> Column:
+    """The text with the marker in each string, and within the parser's limits."""
+    fenced = F.regexp_replace(json, r"[\x01\x02]", "\x03")
+    fenced = F.regexp_replace(fenced, _JSON_STRING, f'\x01"{_MARKER}$1\x02')
+    for pattern, replacement in _SHORTENINGS.items():
+        fenced = F.regexp_replace(fenced, pattern, replacement)
+    plain = F.regexp_replace(json, _JSON_STRING, f'"{_MARKER}$1')
+    return F.when(F.octet_length(json) > _WITHIN_ALL_LIMITS, fenced).otherwise(plain)
 
-    ``ending`` holds a string without the marker, so the text cannot imitate it. If it comes out as
-    the second item, the text was one value and did not close the array early.
-    """
-    marked = F.regexp_replace(json, _JSON_STRING, f'"{_MARKER}$1')
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(f",{ending}]}}"))
-    parsed = F.from_json(wrapped, f"items array<{item_type}>, flawed string", _STRICT)
+
+def _parse(document: Column, fields: str) -> Column:
+    """The given fields of a JSON object; null on any flaw."""
+    parsed = F.from_json(document, f"{fields}, flawed string", _STRICT)
     # The parser steps over some errors, which then show only in ``flawed``.
-    return F.get(F.filter(F.array(parsed), lambda whole: whole["flawed"].isNull()), 0)["items"]
+    return F.get(F.filter(F.array(parsed), lambda whole: whole["flawed"].isNull()), 0)
