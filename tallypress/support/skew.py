@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import wraps
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -160,6 +162,20 @@ def drop_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) ->
     return skew_join(rows, distinct, keys, "left_anti").select(rows.columns)
 
 
+def _false_if_unknown(estimate: Callable[[DataFrame], bool]) -> Callable[[DataFrame], bool]:
+    """Spark has no public access to its size estimates. Without them, a table counts as large."""
+
+    @wraps(estimate)
+    def guarded(rows: DataFrame) -> bool:
+        try:
+            return estimate(rows)
+        except (AttributeError, Py4JError):
+            return False
+
+    return guarded
+
+
+@_false_if_unknown
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` hold, by their size, only a few tasks' worth of rows."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -175,6 +191,7 @@ def _harmless_rows(rows: DataFrame, all_rows: int) -> float:
     return min(all_rows / (2 * shuffle_partitions(rows)), _ALWAYS_HOT_ROWS)
 
 
+@_false_if_unknown
 def _will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check lets it broadcast ``rows``, which makes skew harmless."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
