@@ -23,6 +23,10 @@ from tallypress.support.skew import HotKeys, skew_join
 # A bonus, worth this many votes at most, for labels that are already widespread. Without it the
 # first passes are all ties, and camps take several times as many passes to form.
 _SPREAD_BONUS = 2.0
+# While camps merge, modularity can stand still or dip for a pass.
+_PATIENCE = 2
+
+DEFAULT_TOLERANCE = 0.001
 
 
 @dataclass(frozen=True)
@@ -37,12 +41,15 @@ class _Side:
 class Camps:
     """Voters and items sorted into camps, from distinct rows of ``username`` and ``item_keys``.
 
-    ``voters`` and ``items`` have the keys, a ``label`` and the number of ``votes``.
+    ``voters`` and ``items`` have the keys, a ``label`` and the number of ``votes``. Passes go on
+    until modularity has twice in a row failed to rise by ``tolerance``; ``passes`` counts them.
     """
 
-    def __init__(self, votes: DataFrame, item_keys: Sequence[str], passes: int):
-        if passes < 1:
-            raise ValueError("At least one pass is needed.")
+    def __init__(
+        self, votes: DataFrame, item_keys: Sequence[str], tolerance: float = DEFAULT_TOLERANCE
+    ):
+        if tolerance <= 0:
+            raise ValueError("The tolerance must be positive.")
         votes, self.vote_count = materialize_counted(votes.select("username", *item_keys), "votes")
         self._voter_side = _Side(["username"], HotKeys.find(votes, ["username"]), "voter_votes")
         self._item_side = _Side(list(item_keys), HotKeys.find(votes, item_keys), "item_votes")
@@ -55,34 +62,46 @@ class Camps:
         items = votes.groupBy(*item_keys).agg(F.count("*").alias("votes"))
         self.items = items.withColumn("label", F.xxhash64(*item_keys))
         voter_state, item_state = LoopState("voter-labels"), LoopState("item-labels")
-        for _ in range(passes):
+        self.passes, reached, stalled = 0, -math.inf, 0
+        while stalled < _PATIENCE:
             adopted = self._adopt(self._voter_side, self._item_side, self.items)
-            self.voters, _ = voter_state.advance(adopted)
+            self.voters, _ = voter_state.advance(adopted.drop("excess"))
             adopted = self._adopt(self._item_side, self._voter_side, self.voters)
-            self.items, _ = item_state.advance(adopted)
+            items, measured = item_state.advance(adopted, excess=F.sum("excess"))
+            self.items, self.passes = items.drop("excess"), self.passes + 1
+            modularity = (measured["excess"] or 0) / max(self.vote_count, 1)
+            if modularity >= reached + tolerance:
+                reached, stalled = modularity, 0
+            else:
+                stalled += 1
 
     def labelled_votes(self) -> DataFrame:
         """Each vote with the ``label`` of its item."""
         return self._item_side.hot.join(self._edges, self.items.drop("votes"))
 
     def _adopt(self, side: _Side, other: _Side, other_labels: DataFrame) -> DataFrame:
-        """New labels for one side, from the labels of its neighbours on the other."""
+        """New labels for one side, from the labels of its neighbours on the other.
+
+        ``excess`` is how many more of a member's votes stay within its camp than chance would have.
+        """
         volumes = other_labels.groupBy("label").agg(F.sum("votes").alias("volume"))
         offers = skew_join(other_labels.drop("votes"), volumes, ["label"])
         all_votes = max(self.vote_count, 2)
         by_chance = F.col("votes") * (F.col("volume") / all_votes)
-        appeal = F.col("count") - by_chance + F.log("volume") * _SPREAD_BONUS / math.log(all_votes)
+        excess = (F.col("count") - by_chance).alias("excess")
+        appeal = excess + F.log("volume") * _SPREAD_BONUS / math.log(all_votes)
         return (
             other.hot.join(self._edges, spread_by(offers, other.keys))
             .groupBy(*side.keys, F.col(side.degree).alias("votes"), "label", "volume")
             .count()
             .groupBy(*side.keys, "votes")
-            .agg(F.max_by("label", F.struct(appeal, "label")).alias("label"))
+            .agg(F.max(F.struct(appeal, "label", excess)).alias("best"))
+            .select(*side.keys, "votes", "best.label", "best.excess")
         )
 
 
 def voter_communities(
-    liker: DataFrame, article: DataFrame, passes: int = 3
+    liker: DataFrame, article: DataFrame, tolerance: float = DEFAULT_TOLERANCE
 ) -> tuple[DataFrame, DataFrame]:
     """Voters with their camp, and a summary of the camps.
 
@@ -92,7 +111,7 @@ def voter_communities(
     to about 0 for an arbitrary split and approach 1 for camps that share no stance.
     """
     votes = repair_votes(live_votes(liker, article)).where("NOT conflicting")
-    found = Camps(votes.select(*PAIR, "like_status"), ["id_article", "like_status"], passes)
+    found = Camps(votes.select(*PAIR, "like_status"), ["id_article", "like_status"], tolerance)
     support = found.labelled_votes().groupBy("username", "label").agg(F.count("*").alias("inside"))
     members = materialize(
         found.voters.join(support, ["username", "label"], "left").fillna(0, ["inside"]), "members"

@@ -36,9 +36,9 @@ _RANKS_PER_ROW = 1024
 class Recommender:
     """Learns from ``votes``: one row per (``id_article``, ``username``) with its status."""
 
-    def __init__(self, votes: DataFrame, article: DataFrame, passes: int = 2):
+    def __init__(self, votes: DataFrame, article: DataFrame):
         self._votes = votes
-        topics = Camps(votes, ["id_article"], passes)
+        topics = Camps(votes, ["id_article"])
         self._rankings, self._tastes = side_by_side(
             votes.sparkSession,
             lambda: materialize(_rankings(votes, article, topics), "rankings"),

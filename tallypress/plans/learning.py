@@ -76,11 +76,14 @@ def recommend_articles(
 
 
 def voter_communities(
-    spark: SparkSession, source: Source, output: str | None = None, passes: int = 3
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    tolerance: float = communities.DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Split voters into camps that like and dislike the same articles."""
     liker, article = read_tables(spark, source, "liker", "article")
-    voters, camps = communities.voter_communities(liker, article, passes)
+    voters, camps = communities.voter_communities(liker, article, tolerance)
     folder = OutputFolder(spark, output)
     folder.write({"camp_members": voters, "camps": camps})
     quality = folder.read("camps").selectExpr("count(*) AS camps", "sum(modularity) AS modularity")

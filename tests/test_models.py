@@ -8,10 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallypress.models.communities import Camps
 from tallypress.plans import learning
 from tallypress.sources.outputs import OutputFolder
 from tests.awkward_tables import awkward_rows
-from tests.helpers import at, read_rows, request, write_tables
+from tests.helpers import at, read_rows, request, table, write_tables
 
 DAY = 86_400
 
@@ -151,6 +152,19 @@ def test_opponents_on_the_same_articles_land_in_different_camps(spark, tmp_path)
     assert OutputFolder(spark, tmp_path / "out").facts["camp_quality"]["modularity"] > 0.4
 
 
+def test_sparse_camps_get_as_many_passes_as_they_need(spark):
+    draw = random.Random(0)
+    votes = [
+        (1000 * side + id_, f"{side}-{n}", 1)
+        for side in range(6)
+        for n in range(150)
+        for id_ in draw.sample(range(60), 5)
+    ]
+    camps = Camps(table(spark, "liker", votes), ["id_article"])
+    found = Counter((row.username[0], row.label) for row in camps.voters.collect())
+    assert list(found.values()) == [150] * 6 and camps.passes > 5
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 def test_segments_are_tight(spark, request, tables):
     source = request.getfixturevalue(tables)
