@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LIST_MESSAGE = "get ok"
+# The service's exact wording for a signed-in reader's list, a publisher's single article, and
+# every other successful read.
+LIST_MESSAGE, PUBLISHER_DETAIL_MESSAGE, READ_MESSAGE = "get ok", "Get ok !", "GET OK"
+
+# The exact wording of the login endpoint, by status.
+LOGIN_MESSAGES = {
+    200: "connexion établie",
+    400: "username ou mot de passe invalide",
+    501: "requete http reçue non traitée par le serveur",
+}
 
 # The service's exact wording, in French and English, under the condition on a judged request that
 # calls for it. The first condition that holds applies.
@@ -17,10 +26,10 @@ _MESSAGES = {
         "Not found or insufficient permissions"
     ),
     "status = 404": "Not found",
-    "method = 'GET' AND auth = 'none'": "GET OK",
+    "method = 'GET' AND auth = 'none'": READ_MESSAGE,
     "method = 'GET' AND id_article IS NULL": LIST_MESSAGE,
-    "method = 'GET' AND role = 'moderator'": "GET OK",
-    "method = 'GET' AND role = 'publisher'": "Get ok !",
+    "method = 'GET' AND role = 'moderator'": READ_MESSAGE,
+    "method = 'GET' AND role = 'publisher'": PUBLISHER_DETAIL_MESSAGE,
     "method = 'POST' AND status = 201": "article ajouté avec succès",
     "method = 'PUT' AND status = 200": "update success",
     "method = 'PUT' AND status = 400": "Bad request : contenu null",

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # The service's token syntax: the scheme is case-sensitive and may stand anywhere in the header.
 BEARER_PATTERN = r"Bearer\s(\S+)"
 
+# The header of every token that the service issues.
+TOKEN_HEADER = '{"alg":"HS256","typ":"JWT"}'
+
 # HMAC's block size for SHA-256 and its inner and outer pad bytes (RFC 2104).
 _BLOCK_BYTES, _INNER_PAD, _OUTER_PAD = 64, 0x36, 0x5C
 
@@ -39,6 +42,11 @@ def base64url_text(segment: Column) -> Column:
     return F.try_validate_utf8(F.try_to_binary(standard, F.lit("base64")).cast("string"))
 
 
+def base64url(content: Column) -> Column:
+    """Text or bytes as an unpadded base64url segment."""
+    return F.translate(F.base64(content), "+/=\r\n", "-_")
+
+
 def signature(spark: SparkSession, message: Column, signing_key: str) -> Column:
     """The unpadded base64url HMAC-SHA256 of ``message``."""
     if not signing_key:
@@ -50,7 +58,7 @@ def signature(spark: SparkSession, message: Column, signing_key: str) -> Column:
     for pad in (_INNER_PAD, _OUTER_PAD):
         padded_key = bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0"))
         digest = F.unhex(F.sha2(F.concat(_secret(spark, padded_key), digest), 256))
-    return F.translate(F.base64(digest), "+/=", "-_")
+    return base64url(digest)
 
 
 def _secret(spark: SparkSession, value: bytes) -> Column:

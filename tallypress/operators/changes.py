@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.functions.rules import MODERATOR, PUBLISHER, content_ok, sent_by
+from tallypress.functions.rules import MODERATOR, PUBLISHER, content_ok, is_vote, sent_by
 from tallypress.functions.times import floor_time
 from tallypress.operators.screening import decode_vote
-from tallypress.operators.votes import latest_votes, merge_votes
+from tallypress.operators.votes import PAIR, cast_votes, live_votes
 from tallypress.support.frames import each_once, stack
 from tallypress.support.scratch import materialize
 from tallypress.support.timeline import with_grand_total
@@ -66,10 +66,9 @@ def update_articles(article: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def upsert_votes(liker: DataFrame, article: DataFrame, requests: DataFrame) -> DataFrame:
-    """The vote table with each publisher's last vote on each stored article merged in."""
-    votes = decode_vote(requests.where(sent_by(PUBLISHER, "PATCH")))
-    latest = latest_votes(votes).join(article.select("id_article"), "id_article")
-    return merge_votes(liker, materialize(latest, "latest-votes"))
+    """The vote table once the publishers' votes on stored articles have been cast."""
+    votes = decode_vote(requests.where(sent_by(PUBLISHER, "PATCH"))).where(is_vote())
+    return cast_votes(liker, live_votes(votes.select("seq", *PAIR, "like_status"), article))
 
 
 def delete_as_moderator(article: DataFrame, requests: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ from tallypress.functions import rules
 from tallypress.functions.messages import status_message
 from tallypress.operators.changes import is_accepted_post, number_articles
 from tallypress.operators.screening import decode_vote
-from tallypress.operators.votes import PAIR, latest_votes, merge_votes
+from tallypress.operators.votes import PAIR, NameKey, latest_votes, merge_votes
 from tallypress.support.frames import each_once, stack
 from tallypress.support.scratch import materialize, materialize_measured
 from tallypress.support.skew import HotKeys, skew_join
-from tallypress.support.timeline import Timeline, latest, with_grand_total
+from tallypress.support.timeline import with_grand_total
 
 _ALIVE = """ever_existed IS NOT NULL
     AND (born_seq IS NULL OR born_seq < seq) AND (died_seq IS NULL OR seq <= died_seq)"""
@@ -33,7 +33,11 @@ _ALIVE = """ever_existed IS NOT NULL
 class Replay:
     """A request log applied in ``seq`` order to stored articles and votes.
 
-    New ids count on from ``last_id``. Making a replay works out and stores these attributes:
+    New ids count on from ``last_id``. A create whose ``seq`` is in ``voided`` uses up its id, but
+    its article never exists. With a ``name_key``, a publisher may delete the articles of every
+    author whose name has the same key as their own.
+
+    Making a replay works out and stores these attributes:
 
     ``created``
         The new articles as they were posted, each with its request's ``seq``.
@@ -43,14 +47,25 @@ class Replay:
         How many articles the log creates and deletes, and the last id handed out after it.
     """
 
-    def __init__(self, article: DataFrame, liker: DataFrame, requests: DataFrame, last_id: int):
+    def __init__(
+        self,
+        article: DataFrame,
+        liker: DataFrame,
+        requests: DataFrame,
+        last_id: int,
+        voided: DataFrame | None = None,
+        name_key: NameKey | None = None,
+    ):
         self.article, self.liker, self.requests = article, liker, requests
         may_delete = F.expr("method = 'DELETE' AND id_article IS NOT NULL") & rules.role_ok()
         # Creates and deletes are a small part of the log and are read several times.
         shaping = materialize(each_once(requests.where(is_accepted_post() | may_delete)), "shaping")
         self.created, self.last_id = number_articles(shaping.where("method = 'POST'"), last_id)
+        if voided is not None:
+            kept = self.created.join(voided.select("seq"), "seq", "left_anti")
+            self.created = kept.select(self.created.columns)
         self.lifetimes, counted = materialize_measured(
-            _lifetimes(article, self.created, shaping.where("method = 'DELETE'")),
+            _lifetimes(article, self.created, shaping.where("method = 'DELETE'"), name_key),
             "lifetimes",
             created=F.count("born_seq"),
             deleted=F.count("died_seq"),
@@ -109,15 +124,26 @@ class Replay:
         """``seq`` and ``id_article`` of the deletes that removed an article."""
         return self.lifetimes.selectExpr("died_seq AS seq", "id_article").where("seq IS NOT NULL")
 
-    @cached_property
+    @property
     def last_votes(self) -> DataFrame:
-        """The last accepted vote of each (article, user) pair."""
-        return materialize(latest_votes(self.accepted_votes()).drop("last_seq"), "last-votes")
+        """The last accepted vote of each (article, user) pair, and its ``last_seq``."""
+        return self._tallied_votes[0]
+
+    @property
+    def vote_count(self) -> int:
+        """The number of accepted votes, repeats included."""
+        return self._tallied_votes[1]["votes"] or 0
+
+    @cached_property
+    def _tallied_votes(self) -> tuple[DataFrame, dict[str, int | None]]:
+        tallied = latest_votes(self.accepted_votes(), F.count("*").alias("votes"))
+        return materialize_measured(tallied, "last-votes", votes=F.sum("votes"))
 
     def fates(self) -> DataFrame:
         """Every article that ever existed, with its last text and what the log did to it.
 
         The flags are ``_created``, ``_deleted`` and ``_edited``: the last text isn't the first.
+        ``_edits`` counts the accepted edits, repeats included, and is null if nothing changed.
         """
         ever = stack(
             self.article.withColumn("_created", F.lit(False)),
@@ -127,18 +153,18 @@ class Replay:
         last_change = (
             stack(self.accepted_edits(), self.deletions())
             .groupBy("id_article")
-            .agg(F.expr("max_by(contenu, seq) AS _text"), F.lit(True).alias("_changed"))
+            .agg(F.expr("max_by(contenu, seq) AS _text"), F.count("contenu").alias("_edits"))
         )
         return (
             ever.join(last_change, "id_article", "left")
             .withColumns(
                 {
                     "_edited": F.expr("(_text <> contenu) IS TRUE"),
-                    "_deleted": F.expr("_changed IS NOT NULL AND _text IS NULL"),
+                    "_deleted": F.expr("_edits IS NOT NULL AND _text IS NULL"),
                     "contenu": F.coalesce("_text", "contenu"),
                 }
             )
-            .drop("_text", "_changed")
+            .drop("_text")
         )
 
     def final_articles(self) -> DataFrame:
@@ -189,22 +215,23 @@ def affected_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _lifetimes(article: DataFrame, created: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Line up each id's birth and deletes. Stored articles have a null ``seq`` and come first."""
+def _lifetimes(
+    article: DataFrame, created: DataFrame, deletes: DataFrame, name_key: NameKey | None
+) -> DataFrame:
+    """Each id's birth, and the first delete after it that its sender was allowed to make."""
     births = stack(article, created).selectExpr(
-        "id_article", "seq", "(username AS author, date_publication, seq AS born_seq) AS birth"
+        "id_article", "username AS author", "date_publication", "seq AS born_seq"
     )
-    events = stack(births, deletes.select("id_article", "seq", "ts", "username", "role"))
-    allowed = "role = 'moderator' OR username = birth.author"
+    sender, author = map(name_key or (lambda name: name), [F.col("username"), F.col("author")])
     death = "(seq AS died_seq, ts AS deleted_at, username AS deleted_by, role AS deleted_as)"
-    return (
-        Timeline(deletes, ["id_article"], ["seq"])
-        .add(events, birth=latest("birth"))
-        .where("birth IS NOT NULL")
+    deaths = (
+        skew_join(deletes, births, ["id_article"])
+        .where("born_seq IS NULL OR born_seq < seq")
+        .where((F.col("role") == rules.MODERATOR) | (sender == author))
         .groupBy("id_article")
-        .agg(F.expr("first(birth) AS birth"), F.expr(f"min(if({allowed}, {death}, NULL)) AS death"))
-        .select("id_article", "birth.*", "death.*")
+        .agg(F.expr(f"min({death}) AS death"))
     )
+    return births.join(deaths, "id_article", "left").select(*births.columns, "death.*")
 
 
 def _judge(located: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.functions.messages import LIST_MESSAGE
+from tallypress.functions.messages import LIST_MESSAGE, PUBLISHER_DETAIL_MESSAGE, READ_MESSAGE
 from tallypress.functions.rules import ANONYMOUS, MODERATOR, viewer
 from tallypress.functions.times import floor_time
 from tallypress.operators.votes import (
@@ -22,6 +22,7 @@ from tallypress.operators.votes import (
     with_voter,
 )
 from tallypress.support.frames import count_requests
+from tallypress.support.scratch import materialize
 
 # Characters that JSON may hold unescaped, but that some readers take for the end of a line.
 _UNICODE_LINE_BREAKS = (0x85, 0x2028, 0x2029)
@@ -88,7 +89,36 @@ def role_view(article: DataFrame, liker: DataFrame, requests: DataFrame) -> Data
     )
 
 
-def response_lines(view: DataFrame, status: int = 200, message: str = LIST_MESSAGE) -> DataFrame:
+def role_responses(article: DataFrame, liker: DataFrame) -> dict[str, DataFrame]:
+    """By name, the :func:`response_lines` of every view but the moderators' list.
+
+    Votes are summed up and joined to the articles once, for all the views that show them.
+    """
+    unnamed = vote_counts(liker.where("username IS NULL")).select(
+        "id_article", F.struct(*COUNTS).alias("_unnamed")
+    )
+    public = public_feed(article)
+    full = materialize(moderator_feed(public, liker).join(unnamed, "id_article", "left"), "views")
+    named_counts = [
+        (F.col(count) - F.zeroifnull(F.col("_unnamed")[count])).alias(name)
+        for count, name in DETAIL_COUNT_NAMES.items()
+    ]
+    return {
+        "public_list": response_lines(public, message=READ_MESSAGE),
+        "public_detail": response_lines(public, message=READ_MESSAGE, in_array=True),
+        "publisher_list": response_lines(full.drop("_unnamed", *VOTER_LISTS)),
+        "publisher_detail": response_lines(
+            full.select(*public.columns, *named_counts), message=PUBLISHER_DETAIL_MESSAGE
+        ),
+        "moderator_detail": response_lines(
+            full.drop("_unnamed").withColumnsRenamed(DETAIL_COUNT_NAMES), message=READ_MESSAGE
+        ),
+    }
+
+
+def response_lines(
+    view: DataFrame, status: int = 200, message: str = LIST_MESSAGE, in_array: bool = False
+) -> DataFrame:
     """Each row as one line of JSON in the service's envelope, with nulls written out."""
     members = [
         floor_time(name).cast("string").alias(name) if kind == "timestamp_ntz" else name
@@ -97,7 +127,7 @@ def response_lines(view: DataFrame, status: int = 200, message: str = LIST_MESSA
     envelope = F.struct(
         F.lit(status).alias("status"),
         F.lit(message).alias("status_message"),
-        F.struct(*members).alias("data"),
+        (F.array(F.struct(*members)) if in_array else F.struct(*members)).alias("data"),
     )
     line = F.to_json(envelope, {"ignoreNullFields": "false"})
     for code in _UNICODE_LINE_BREAKS:

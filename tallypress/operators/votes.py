@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions.rules import DISLIKE, LIKE, is_vote
 from tallypress.support.frames import stack
+from tallypress.support.scratch import materialize
 from tallypress.support.skew import drop_matching, keep_matching, skew_join
 from tallypress.support.timeline import Timeline, total
 
@@ -17,6 +20,9 @@ VOTER_LISTS = {"users_disliked": DISLIKE, "users_liked": LIKE}
 # The service spells its counts one way in lists and another way for a single article.
 DETAIL_COUNT_NAMES = {"nblikes": "nb_likes", "nbdislikes": "nb_dislikes"}
 
+# What a database compares in place of a name. Without one, names compare exactly.
+NameKey = Callable[[Column], Column]
+
 
 def status_counts() -> list[Column]:
     """Aggregates that count rows, not voters: repeats count and other statuses don't."""
@@ -156,13 +162,10 @@ def pair_counts(liker: DataFrame) -> DataFrame:
     return with_voter(liker).groupBy(PAIR).agg(*status_counts(), F.count("*").alias("stored_rows"))
 
 
-def latest_votes(votes: DataFrame) -> DataFrame:
+def latest_votes(votes: DataFrame, *aggregates: Column) -> DataFrame:
     """Each (article, user) pair's vote with the greatest ``seq``. Also works on a stream."""
-    return (
-        votes.where(is_vote())
-        .groupBy(PAIR)
-        .agg(F.max_by("like_status", "seq").alias("like_status"), F.max("seq").alias("last_seq"))
-    )
+    last = [F.max_by("like_status", "seq").alias("like_status"), F.max("seq").alias("last_seq")]
+    return votes.where(is_vote()).groupBy(PAIR).agg(*last, *aggregates)
 
 
 def merge_votes(liker: DataFrame, latest: DataFrame) -> DataFrame:
@@ -170,6 +173,39 @@ def merge_votes(liker: DataFrame, latest: DataFrame) -> DataFrame:
     return stack(drop_matching(liker, latest, PAIR), latest.select(*PAIR, "like_status"))
 
 
+def cast_votes(liker: DataFrame, votes: DataFrame, name_key: NameKey | None = None) -> DataFrame:
+    """The vote table after accepted ``votes``, stored one by one as the service does it.
+
+    A vote sets the status of its voter's row if there is exactly one, and otherwise adds a row. So
+    where :func:`merge_votes` heals a pair that is stored twice, this adds to it with every vote.
+    """
+    name = name_key(F.col("username")) if name_key else F.col("username")
+    keys, columns = ["id_article", "_name"], [*PAIR, "like_status"]
+    stored = liker.withColumn("_name", name)
+    votes = votes.select("seq", *columns, name.alias("_name"))
+    if name_key:
+        stored, votes = materialize(stored, "stored-votes"), materialize(votes, "votes")
+    outcomes = materialize(
+        stack(votes, stored.select(keys))
+        .groupBy(keys)
+        .agg(
+            F.count_if(F.isnull("seq")).alias("stored_rows"),
+            F.max_by("like_status", "seq").alias("_status"),
+            (F.min_by("username", "seq") if name_key else F.col("_name")).alias("username"),
+        )
+        .where("_status IS NOT NULL"),
+        "voted-pairs",
+    )
+    updates = outcomes.where("stored_rows = 1").select(*keys, "_status")
+    return stack(
+        skew_join(stored, updates, keys, "left")
+        .withColumn("like_status", F.coalesce("_status", "like_status"))
+        .select(liker.columns),
+        outcomes.where("stored_rows = 0").selectExpr(*PAIR, "_status AS like_status"),
+        keep_matching(votes, outcomes.where("stored_rows > 1"), keys).distinct().select(columns),
+    )
+
+
 def count_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
     """Per article id, how adding and removing vote rows moves its counts and its row count."""
     signed = stack(

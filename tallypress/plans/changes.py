@@ -1,6 +1,7 @@
 """Jobs that apply logged writes and publish new tables. Their inputs stay as they are.
 
-An output folder can be the source of the next run, which then continues from its last id.
+An output folder can be the source of the next run, which then continues from its last id. Jobs whose
+writes would double if applied again also record the last ``seq``, and set older requests aside.
 """
 
 from __future__ import annotations
@@ -13,8 +14,16 @@ from pyspark.sql import functions as F
 
 from tallypress.operators import changes, decoding, views
 from tallypress.operators.replay import Replay, audit_requests
-from tallypress.sources.outputs import OutputFolder
-from tallypress.sources.tables import Source, read_table, read_tables, stored_last_id, write_table
+from tallypress.sources.outputs import OutputFolder, Published
+from tallypress.sources.progress import Progress
+from tallypress.sources.tables import (
+    Source,
+    read_table,
+    read_tables,
+    stored_last_id,
+    stored_marks,
+    write_table,
+)
 from tallypress.streaming.live_tables import LiveTables, seq_ranges
 
 log = logging.getLogger(__name__)
@@ -26,9 +35,10 @@ def last_id_of(source: Source, article: DataFrame, liker: DataFrame) -> int:
 
 
 def open_replay(spark: SparkSession, source: Source) -> Replay:
-    """The source's request log over the source's stored tables."""
+    """The source's stored tables, and the part of its request log that they have yet to take."""
     article, liker, requests = read_tables(spark, source, "article", "liker", "request_log")
-    return Replay(article, liker, requests, last_id_of(source, article, liker))
+    pending = Progress(source, requests).pending
+    return Replay(article, liker, pending, last_id_of(source, article, liker))
 
 
 def open_live_tables(spark: SparkSession, source: Source, output: str | None) -> LiveTables:
@@ -36,27 +46,34 @@ def open_live_tables(spark: SparkSession, source: Source, output: str | None) ->
     live = LiveTables(OutputFolder(spark, output))
     if not live.is_started:
         article, liker = read_tables(spark, source, "article", "liker")
-        live.start_from(article, liker, last_id_of(source, article, liker))
+        last_seq = stored_marks(spark, source).get("last_seq")
+        live.start_from(article, liker, last_id_of(source, article, liker), last_seq)
     return live
 
 
 def insert_articles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append the posted articles with consecutive ids, and store the last id."""
     article, liker, requests = read_tables(spark, source, "article", "liker", "request_log")
-    grown, last_id = changes.insert_articles(article, requests, last_id_of(source, article, liker))
-    return write_table(grown, output, "article", last_id=last_id)
+    progress, folder = Progress(source, requests), OutputFolder(spark, output)
+    last_id = last_id_of(source, article, liker)
+    grown, last_id = changes.insert_articles(article, progress.pending, last_id)
+    progress.commit(folder, {"article": grown}, last_id=last_id)
+    return folder.read("article")
 
 
 def update_articles(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Give each stored article the text of its author's last edit."""
     updated = changes.update_articles(*read_tables(spark, source, "article", "request_log"))
-    return write_table(updated, output, "article", last_id=stored_last_id(spark, source))
+    return write_table(updated, output, "article", **stored_marks(spark, source))
 
 
 def upsert_votes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Merge the votes on stored articles into the vote table, one per user and article."""
-    merged = changes.upsert_votes(*read_tables(spark, source, "liker", "article", "request_log"))
-    return write_table(merged, output, "liker")
+    """Cast the votes on stored articles: update a user's single stored vote, or else add one."""
+    liker, article, requests = read_tables(spark, source, "liker", "article", "request_log")
+    progress = Progress(source, requests.where("method = 'PATCH'"), "last_vote_seq", "liker")
+    folder = OutputFolder(spark, output)
+    progress.commit(folder, {"liker": changes.upsert_votes(liker, article, progress.pending)})
+    return folder.read("liker")
 
 
 def delete_as_moderator(
@@ -73,16 +90,16 @@ def delete_as_owner(spark: SparkSession, source: Source, output: str | None = No
 
 def apply_changes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Apply a mixed log in order; publish both tables and the rejected writes; show articles."""
-    replay = open_replay(spark, source)
-    folder = OutputFolder(spark, output)
+    article, liker, requests = read_tables(spark, source, "article", "liker", "request_log")
+    progress, folder = Progress(source, requests), OutputFolder(spark, output)
+    replay = Replay(article, liker, progress.pending, last_id_of(source, article, liker))
     tables = {
         "article": replay.final_articles(),
         "liker": replay.final_votes(),
         "rejected_writes": replay.rejected_writes(),
     }
-    folder.commit(
-        tables, last_id=replay.last_id, created=replay.created_count, removed=replay.deleted_count
-    )
+    counts = {"created": replay.created_count, "removed": replay.deleted_count}
+    progress.commit(folder, tables, last_id=replay.last_id, **counts)
     return folder.read("article")
 
 
@@ -102,17 +119,17 @@ def apply_changes_in_batches(
 ) -> DataFrame:
     """Apply a mixed log in even batches that commit one by one, and show the ledger.
 
-    A run with the same ``output`` carries on after the last committed request, in this log or in
-    the one that follows it.
+    A run with the same ``output`` skips the very batches that an earlier one committed. Of any
+    other batch, the requests up to the last applied ``seq`` go to ``late_requests``.
     """
     live = open_live_tables(spark, source, output)
     requests = read_table(spark, source, "request_log")
-    for batch, first_seq, last_seq in seq_ranges(requests, batches):
+    for batch, first_seq, last_seq, digest in seq_ranges(requests, batches):
         if stop_after is not None and batch > stop_after:
             break
-        if not live.has_applied(last_seq):
+        if not live.has_taken(digest):
             in_batch = F.col("seq").between(first_seq, last_seq)
-            live.apply(requests.where(in_batch), max(batch, live.next_batch))
+            live.apply(requests.where(in_batch), max(batch, live.next_batch), digest)
     return live.folder.read("ledger")
 
 
@@ -127,8 +144,8 @@ def raw_log_to_feed(
     folder = OutputFolder(spark, output)
     # Not named request_log, or a run that continues from this folder would apply it again.
     folder.write({"applied_requests": decoding.decode_raw_log(raw_log, signing_key)})
-    requests = folder.read("applied_requests")
-    replay = Replay(article, liker, requests, last_id_of(source, article, liker))
+    progress = Progress(source, folder.read("applied_requests"), "last_raw_seq")
+    replay = Replay(article, liker, progress.pending, last_id_of(source, article, liker))
     folder.write(
         {
             "outcomes": audit_requests(replay.outcomes()),
@@ -137,7 +154,7 @@ def raw_log_to_feed(
         }
     )
     feed = views.moderator_feed(folder.read("article"), folder.read("liker"))
-    folder.commit({"moderator_feed": feed}, last_id=replay.last_id)
+    progress.commit(folder, {"moderator_feed": Published(feed)}, last_id=replay.last_id)
     return folder.read("moderator_feed")
 
 
@@ -152,6 +169,6 @@ def _delete(
     folder.write({"article": without_deleted(article, requests)})
     stored, greatest = article.agg(F.count("*"), F.max("id_article")).first()
     removed = stored - folder.read("article").count()
-    folder.commit(removed=removed, last_id=stored_last_id(spark, source) or greatest)
+    folder.commit(removed=removed, **{"last_id": greatest, **stored_marks(spark, source)})
     log.info("Removed %d of %d articles.", removed, stored)
     return folder.read("article")

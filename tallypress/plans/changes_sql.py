@@ -4,8 +4,11 @@ from tallypress.plans.decoding_sql import DECODED_REQUESTS
 from tallypress.plans.feeds_sql import feed_of
 
 
-def replay_of(log: str = "request_log") -> str:
-    """A WITH clause that applies ``log``, ending in ``final_article`` and ``final_liker``."""
+def replay_of(log: str = "request_log", is_void: str = "false") -> str:
+    """A WITH clause that applies ``log``, ending in ``final_article`` and ``final_liker``.
+
+    New articles for which ``is_void`` holds take their id and vanish.
+    """
     return f"""
 WITH request AS (SELECT DISTINCT * FROM {log}),
 signed AS (SELECT * FROM request WHERE auth = 'valid' AND username IS NOT NULL),
@@ -23,7 +26,7 @@ life AS (
         SELECT min(seq) FROM signed d
         WHERE d.method = 'DELETE' AND d.id_article = b.id_article AND (seq <= born_seq) IS NOT TRUE
           AND (role = 'moderator' OR role = 'publisher' AND d.username = b.username)) AS died_seq
-    FROM born b),
+    FROM born b WHERE ({is_void}) IS NOT TRUE),
 found AS (
     SELECT r.*, l.username AS author FROM request r JOIN life l USING (id_article)
     WHERE (seq <= born_seq OR seq > died_seq) IS NOT TRUE),
@@ -61,10 +64,16 @@ FROM article a
 
 VOTES_AFTER_UPSERTS = f"""
 WITH vote AS (
-    SELECT id_article, username, arg_max(if(has_like, 1, -1), seq) AS like_status
+    SELECT DISTINCT seq, id_article, username, if(has_like, 1, -1) AS like_status
     FROM {_sent("publisher", "PATCH")} SEMI JOIN article USING (id_article)
-    WHERE has_like <> has_dislike GROUP BY ALL)
-SELECT * FROM liker ANTI JOIN vote USING (id_article, username) UNION ALL SELECT * FROM vote
+    WHERE has_like <> has_dislike),
+repeated AS (SELECT id_article, username FROM liker GROUP BY 1, 2 HAVING count(*) > 1),
+last_vote AS (
+    SELECT id_article, username, arg_max(like_status, seq)
+    FROM vote ANTI JOIN repeated USING (id_article, username) GROUP BY ALL)
+SELECT * FROM liker ANTI JOIN last_vote USING (id_article, username)
+UNION ALL SELECT * FROM last_vote
+UNION ALL SELECT * EXCLUDE (seq) FROM vote SEMI JOIN repeated USING (id_article, username)
 """
 
 ARTICLES_AFTER_MODERATOR_DELETES = f"""

@@ -1,31 +1,36 @@
-"""Jobs that serve readers: the three feeds, bulk lookups and the JSON export."""
+"""Jobs that serve readers: the three feeds, bulk lookups and the JSON exports.
+
+Each feed and export is the folder of its name in ``output``, which holds the latest rows only.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallypress.functions.rules import ANONYMOUS, MODERATOR, PUBLISHER
 from tallypress.operators import views
-from tallypress.sources.outputs import OutputFolder, TextLines
-from tallypress.sources.tables import Source, read_table, read_tables, write_table
+from tallypress.sources.outputs import OutputFolder, Published
+from tallypress.sources.tables import Source, publish_table, read_table, read_tables
+from tallypress.support.frames import stack
 
 
 def public_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the anonymous readers' list: every article, without vote data."""
     feed = views.public_feed(read_table(spark, source, "article"))
-    return write_table(feed, output, "public_feed")
+    return publish_table(feed, output, "public_feed")
 
 
 def publisher_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the publishers' list: every article with its like and dislike counts."""
     feed = views.publisher_feed(*read_tables(spark, source, "article", "liker"))
-    return write_table(feed, output, "publisher_feed")
+    return publish_table(feed, output, "publisher_feed")
 
 
 def moderator_feed(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the moderators' list: every article with its counts and its voters' names."""
     feed = views.moderator_feed(*read_tables(spark, source, "article", "liker"))
-    return write_table(feed, output, "moderator_feed")
+    return publish_table(feed, output, "moderator_feed")
 
 
 def public_detail(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,8 +60,20 @@ def export_json(spark: SparkSession, source: Source, output: str | None = None)
     """Export the moderators' list as JSON lines in the service's response envelope."""
     feed = views.moderator_feed(*read_tables(spark, source, "article", "liker"))
     folder = OutputFolder(spark, output)
-    folder.commit({"responses": TextLines(views.response_lines(feed))})
-    return folder.read("responses").selectExpr(
-        "from_json(response, 'data struct<id_article: long>').data.id_article AS id_article",
-        "response",
-    )
+    folder.commit({"responses": Published(views.response_lines(feed), "text")})
+    return _with_ids(folder.read("responses"))
+
+
+def export_role_views(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Export the five other views of every article as JSON lines, each to a folder of its own."""
+    exports = views.role_responses(*read_tables(spark, source, "article", "liker"))
+    folder = OutputFolder(spark, output)
+    folder.commit({name: Published(lines, "text") for name, lines in exports.items()})
+    written = [folder.read(name).withColumn("view_name", F.lit(name)) for name in exports]
+    return _with_ids(stack(*written), "view_name")
+
+
+def _with_ids(lines: DataFrame, *leading: str) -> DataFrame:
+    """Add each line's article id, which precedes all text in it."""
+    found = F.regexp_extract("response", r'"id_article":(-?\d+)', 1).try_cast("long")
+    return lines.select(*leading, found.alias("id_article"), "response")

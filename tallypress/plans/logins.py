@@ -19,6 +19,15 @@ def login_sessions(spark: SparkSession, source: Source, output: str | None = Non
     return write_table(sessions, output, "sessions")
 
 
+def login_responses(
+    spark: SparkSession, source: Source, signing_key: str, output: str | None = None
+) -> DataFrame:
+    """Publish what each login attempt was answered, with a fingerprint of the token it got."""
+    login_log, users = read_tables(spark, source, "login_log", "utilisateur")
+    answers = logins.login_responses(login_log, users, signing_key)
+    return write_table(answers, output, "login_responses")
+
+
 def concurrent_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Find each hour's peak number of sessions that were valid at the same time."""
     return logins.concurrent_sessions(*read_tables(spark, source, "login_log", "utilisateur"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tallypress.functions.rules import is_vote
 from tallypress.operators import quality, votes
+from tallypress.operators.changes import greatest_id
+from tallypress.plans.changes import last_id_of
 from tallypress.sources.outputs import OutputFolder
 from tallypress.sources.schemas import SCHEMAS, STORED_TABLES
-from tallypress.sources.tables import Source, read_table, read_tables, write_table
+from tallypress.sources.tables import Source, read_table, read_tables, stored_marks, write_table
 from tallypress.support.frames import stack
 from tallypress.support.scratch import materialize
 
@@ -33,13 +35,16 @@ def compact_log(
 def load_snapshot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Split each stored table into clean rows and a quarantine, and count what was written."""
     is_loaded = F.col("outcome") == quality.LOADED
-    validated = quality.validate_snapshot(*read_tables(spark, source, *STORED_TABLES))
+    article, liker, users = read_tables(spark, source, *STORED_TABLES)
+    validated = quality.validate_snapshot(article, liker, users)
     tables = {}
     for name, rows in validated.items():
         tables[name] = rows.where(is_loaded).drop("outcome")
         tables[f"{name}_quarantine"] = rows.where(~is_loaded)
     folder = OutputFolder(spark, output)
-    folder.commit(tables)
+    # Quarantined rows may hold the greatest id, which must not be handed out again.
+    marks = stored_marks(spark, source, "liker") | stored_marks(spark, source, "article")
+    folder.commit(tables, **{**marks, "last_id": last_id_of(source, article, liker)})
 
     def outcomes(name: str) -> DataFrame:
         clean = folder.read(name).select(F.lit(quality.LOADED).alias("outcome"))
@@ -58,7 +63,8 @@ def live_votes(spark: SparkSession, source: Source, output: str | None = None) -
         {
             "liker": votes.live_votes(liker, article),
             "orphan_votes": votes.orphan_votes(liker, article),
-        }
+        },
+        **{**stored_marks(spark, source, "liker"), "last_id": last_id_of(source, article, liker)},
     )
     return folder.read("liker")
 
@@ -67,12 +73,16 @@ def repair_votes(spark: SparkSession, source: Source, output: str | None = None)
     """Publish one vote per user and article; set contradictory pairs and unusable rows aside."""
     liker = read_table(spark, source, "liker")
     pairs = materialize(quality.repair_votes(liker), "pairs")
-    OutputFolder(spark, output).commit(
+    marks = stored_marks(spark, source, "liker")
+    folder = OutputFolder(spark, output)
+    recorded = max(marks.get("last_id", 0), folder.facts.get("last_id") or 0)
+    folder.commit(
         {
             "liker": pairs.where("NOT conflicting").select(SCHEMAS["liker"].names),
             "conflicting_votes": pairs.where("conflicting").drop("like_status", "conflicting"),
             "unusable_votes": liker.where(~is_vote()),
-        }
+        },
+        **{**marks, "last_id": greatest_id(liker.limit(0), liker, recorded)},
     )
     return pairs
 

@@ -1,4 +1,4 @@
-"""The jobs that verify tokens, ready to run on sample logs.
+"""The jobs that need the signing key, ready to run on sample logs.
 
 Sample logs are signed with a key that is made up and protects nothing. Real logs go through the
 jobs called here, none of which has a default key.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallypress.plans import changes, decoding, streams
+from tallypress.plans import changes, decoding, logins, streams
 from tallypress.sources.tables import Source
 
 SAMPLE_KEY = "test-only-signing-key"
@@ -34,6 +34,11 @@ def tampered_tokens(spark: SparkSession, source: Source) -> DataFrame:
     return decoding.tampered_tokens(spark, source, SAMPLE_KEY)
 
 
+def login_responses(spark: SparkSession, source: Source) -> DataFrame:
+    """Answer the attempts of a sample login log."""
+    return logins.login_responses(spark, source, SAMPLE_KEY)
+
+
 def raw_log_to_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Take a sample raw log all the way to the moderators' list."""
     return changes.raw_log_to_feed(spark, source, SAMPLE_KEY)

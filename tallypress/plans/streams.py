@@ -1,8 +1,9 @@
 """Jobs that run a stream until it has caught up, and show the table it keeps.
 
 With an ``inbox`` a job processes the files that have arrived in ``<inbox>/<log name>`` since its
-last run with the same ``output``. Without one it backfills from the source's stored log, in
-``batches`` batches. For a stream that never stops, call :mod:`tallypress.streaming` directly.
+last run with the same ``output``. Without one it does the same with the files of the source's
+stored log, in ``batches`` batches or more. For a stream that never stops, call
+:mod:`tallypress.streaming` directly.
 """
 
 from __future__ import annotations
@@ -133,7 +134,7 @@ def stream_apply_changes(
 ) -> DataFrame:
     """Keep articles, votes and counts current from requests that arrive in ``seq`` order."""
     live = open_live_tables(spark, source, output)
-    arrivals = f"{inbox}/request_log" if inbox else live.folder.path("request_log_inbox")
+    arrivals = f"{inbox}/request_log" if inbox else live.folder.path("request_log_inbox/*")
 
     def catch_up() -> None:
         live.follow(read_inbox(spark, arrivals, "request_log")).awaitTermination()
@@ -141,13 +142,15 @@ def stream_apply_changes(
     if inbox:
         catch_up()
     else:
-        # Order matters here, so the stored log is delivered one range of seq at a time.
+        # Order matters here, so the stored log is delivered one range of seq at a time. Each
+        # lies in a folder named after its content, and only those that are there are skipped.
         requests = read_table(spark, source, "request_log")
-        for _, first_seq, last_seq in seq_ranges(requests, batches):
-            if not live.has_applied(last_seq):
-                delivery = requests.where(F.col("seq").between(first_seq, last_seq))
-                delivery.write.parquet(arrivals, mode="append")
-                catch_up()
+        for _, first_seq, last_seq, digest in seq_ranges(requests, batches):
+            delivery = f"request_log_inbox/{digest}"
+            if not live.folder.holds(f"{delivery}/_SUCCESS"):
+                in_range = requests.where(F.col("seq").between(first_seq, last_seq))
+                in_range.write.parquet(live.folder.path(delivery), mode="append")
+            catch_up()
     return live.articles_with_counts()
 
 

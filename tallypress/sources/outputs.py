@@ -9,6 +9,9 @@ A job that stops halfway therefore leaves the earlier result in force, a rerun r
 without doubling it, and a job may publish to the folder it reads from. Nothing is overwritten or
 removed; superseded folders are only listed, for whoever looks after the storage. One job at a time
 may write to a location.
+
+A :class:`Published` table is for readers that know nothing of commits. It always lies directly in
+``<location>/<name>``; its drafts and earlier versions lie under ``<location>/_versions``.
 """
 
 from __future__ import annotations
@@ -21,11 +24,12 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallypress.support.files import Folder
+from tallypress.support.frames import stack
 from tallypress.support.parallel import side_by_side
 from tallypress.support.scratch import scratch_folder
 from tallypress.support.skew import drop_matching, keep_matching
@@ -33,6 +37,10 @@ from tallypress.support.skew import drop_matching, keep_matching
 DELETED = "_deleted"
 # Upserts are folded into their table once they are this large compared with it.
 _REWRITE_SHARE = 0.1
+_VERSIONS = "_versions"
+_RANGE = "key_range"
+# A lookup that touches more ranges than this reads all those between its first and its last.
+_LISTED_RANGES = 4096
 _PART = re.compile(r".+/(\d{8})-[0-9a-f]{8}")
 
 
@@ -56,24 +64,30 @@ class Upsert:
 
 
 @dataclass(frozen=True)
-class TextLines:
-    """A single string column that replaces a table as UTF-8 lines, for readers outside Spark."""
+class Published:
+    """Rows that replace a table at its fixed path. As ``text``, they are one column of lines."""
 
     rows: DataFrame
+    format: str = "parquet"
 
 
-Change = DataFrame | Append | Upsert | TextLines
+Change = DataFrame | Append | Upsert | Published
 
 
 @dataclass(frozen=True)
 class _Table:
-    """``settled`` folders hold plain rows; ``recent`` ones hold later appends or upserts."""
+    """``settled`` folders hold plain rows; ``recent`` ones hold later appends or upserts.
+
+    The folders in ``laid_out`` have a subfolder for each value of the expression ``layout``.
+    """
 
     schema: dict[str, Any]
     settled: Sequence[str] = ()
     recent: Sequence[str] = ()
     keys: Sequence[str] = ()
     format: str = "parquet"
+    layout: str | None = None
+    laid_out: Sequence[str] = ()
 
 
 class OutputFolder:
@@ -104,6 +118,10 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return self._folder.path(name)
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder exists at ``path(name)``."""
+        return self._folder.holds(name)
+
     def table_paths(self, name: str) -> list[str]:
         """The folders that make up a table now. A table that was replaced whole has one."""
         table = self._tables[name]
@@ -112,28 +130,37 @@ class OutputFolder:
     def superseded_paths(self) -> list[str]:
         """The folders of earlier versions and failed attempts, which can be expired."""
         current = {path for name in self for path in self.table_paths(name)}
-        parts = [_PART.fullmatch(part) for name in self for part in self._folder.subfolders(name)]
+        homes = [home for name in self for home in (name, f"{_VERSIONS}/{name}")]
+        parts = [_PART.fullmatch(part) for home in homes for part in self._folder.subfolders(home)]
         older = [self.path(part[0]) for part in parts if part and int(part[1]) <= self._number]
         return sorted(set(older) - current)
 
     def read(self, name: str) -> DataFrame:
         return self._current_rows(self._tables[name])
 
-    def read_matching(self, name: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def read_matching(
+        self, name: str, wanted: DataFrame, keys: Sequence[str], onward: bool = False
+    ) -> DataFrame:
         """The rows of a table whose ``keys``, which must be among its upsert keys, are wanted.
 
-        Rows are picked before upserts are resolved, so a few wanted keys cost a scan of the table
-        but no shuffle of it.
+        Rows are picked before upserts are resolved, so a few wanted keys never shuffle the table.
+        If it has a layout, only the ranges that ``wanted`` falls in are read, or with ``onward``
+        all from the first of them.
         """
-        pick = partial(keep_matching, wanted=wanted, keys=keys)
-        return self._current_rows(self._tables[name], pick)
+        table, pick = self._tables[name], partial(keep_matching, wanted=wanted, keys=keys)
+        ranges = _ranges_of(wanted, table.layout, onward) if table.laid_out else None
+        return self._current_rows(table, pick, ranges)
 
-    def declare(self, **schemas: StructType | str) -> None:
-        """Let tables that have no rows yet be read as empty. The next commit records them."""
+    def declare(self, layout: str | None = None, **schemas: StructType | str) -> None:
+        """Let tables that have no rows yet be read as empty. The next commit records them.
+
+        ``layout`` is an SQL expression that numbers ranges of a key, such as days. Whenever these
+        tables are written whole or merged, they are partitioned by it and sorted.
+        """
         for name, schema in schemas.items():
-            if name not in self._tables:
-                schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-                self._tables[name] = self._committed[name] = _Table(schema.jsonValue())
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            table = self._tables.get(name) or _Table(schema.jsonValue())
+            self._tables[name] = self._committed[name] = replace(table, layout=layout)
 
     def write(self, changes: Mapping[str, Change]) -> None:
         """Write changes that only this object can read until the next commit.
@@ -146,6 +173,9 @@ class OutputFolder:
     def commit(self, changes: Mapping[str, Change] | None = None, **facts: Any) -> None:
         """Write any further changes, then make all written ones and the facts current at once."""
         self.write(changes or {})
+        for name, table in self._tables.items():
+            if any(part.startswith(f"{_VERSIONS}/") for part in table.settled):
+                self._tables[name] = self._move_into_place(name, table)
         number, facts = self._number + 1, self.facts | facts
         tables = {name: asdict(table) for name, table in self._tables.items()}
         text = json.dumps({"number": number, "facts": facts, "tables": tables})
@@ -161,19 +191,27 @@ class OutputFolder:
             return self._append(name, change.rows)
         if isinstance(change, Upsert):
             return self._upsert(name, change.rows, list(change.keys))
-        if isinstance(change, TextLines):
-            return self._replace(name, change.rows, "text")
-        return self._replace(name, change, "parquet")
-
-    def _replace(self, name: str, rows: DataFrame, file_format: str) -> _Table:
-        part = self._write(name, rows, file_format)
-        return _Table(rows.schema.jsonValue(), [part], format=file_format)
+        if isinstance(change, Published):
+            draft = self._write(f"{_VERSIONS}/{name}", change.rows, change.format)
+            return _Table(change.rows.schema.jsonValue(), [draft], format=change.format)
+        return self._replace(name, change)
+
+    def _move_into_place(self, name: str, table: _Table) -> _Table:
+        if self._folder.holds(name):
+            self._folder.move(name, self._new_part(f"{_VERSIONS}/{name}"))
+        self._folder.move(table.settled[0], name)
+        return replace(table, settled=[name])
+
+    def _replace(self, name: str, rows: DataFrame) -> _Table:
+        layout = self._tables[name].layout if name in self._tables else None
+        table, part = self._lay_out(name, _Table(rows.schema.jsonValue(), layout=layout), rows)
+        return replace(table, settled=[part])
 
     def _append(self, name: str, rows: DataFrame) -> _Table:
         table = self._with_recent(name, rows.schema, rows, keys=[])
         if len(table.recent) < self._merge_every:
             return table
-        merged = self._write(name, self._current_rows(replace(table, settled=())))
+        table, merged = self._lay_out(name, table, self._current_rows(replace(table, settled=())))
         return replace(table, settled=[*table.settled, merged], recent=())
 
     def _upsert(self, name: str, rows: DataFrame, keys: list[str]) -> _Table:
@@ -183,9 +221,10 @@ class OutputFolder:
         if len(table.recent) < self._merge_every:
             return table
         if self._size(table.recent) >= _REWRITE_SHARE * self._size(table.settled):
-            return self._replace(name, self._current_rows(table), "parquet")
-        merged = _newest(self._upserts(table), keys).withColumn("_change", F.lit(0))
-        return replace(table, recent=[self._write(name, merged)])
+            return self._replace(name, self._current_rows(table))
+        newest = _newest(self._upserts(table), keys).withColumn("_change", F.lit(0))
+        table, merged = self._lay_out(name, table, newest)
+        return replace(table, recent=[merged])
 
     def _with_recent(
         self, name: str, schema: StructType, rows: DataFrame, keys: list[str]
@@ -195,37 +234,71 @@ class OutputFolder:
             raise ValueError(f"Table {name} is keyed by {list(table.keys)}, not by {keys}.")
         return replace(table, recent=[*table.recent, self._write(name, rows)], keys=keys)
 
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        part = f"{name}/{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
+    def _new_part(self, home: str) -> str:
+        return f"{home}/{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, home: str, rows: DataFrame, file_format: str = "parquet") -> str:
+        part = self._new_part(home)
         rows.write.format(file_format).save(self._folder.path(part))
         return part
 
+    def _lay_out(self, name: str, table: _Table, rows: DataFrame) -> tuple[_Table, str]:
+        """Write a folder by the table's layout, if any, sorted by its first column."""
+        if not table.layout:
+            return table, self._write(name, rows)
+        part = self._new_part(name)
+        ranged = rows.withColumn(_RANGE, F.expr(table.layout)).hint("rebalance", _RANGE)
+        in_order = ranged.sortWithinPartitions(_RANGE, rows.columns[0])
+        in_order.write.parquet(self._folder.path(part), partitionBy=_RANGE)
+        earlier = [other for other in table.laid_out if other in table.settled]
+        return replace(table, laid_out=[*earlier, part]), part
+
     def _current_rows(
-        self, table: _Table, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        table: _Table,
+        pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        ranges: Column | None = None,
     ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.keys:
-            return pick(self._scan([*table.settled, *table.recent], schema, table.format))
-        upserts = pick(self._upserts(table))
+            return pick(self._scan(table, [*table.settled, *table.recent], schema, ranges))
+        upserts = pick(self._upserts(table, ranges))
         newest = _newest(upserts, table.keys).where(f"{DELETED} IS NOT TRUE").select(schema.names)
         if not table.settled:
             return newest
-        settled = pick(self._scan(table.settled, schema, table.format))
+        settled = pick(self._scan(table, table.settled, schema, ranges))
         return drop_matching(settled, upserts, table.keys).unionByName(newest)
 
-    def _upserts(self, table: _Table) -> DataFrame:
+    def _upserts(self, table: _Table, ranges: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(DELETED, "boolean").add("_change", "integer")
-        return self._scan(table.recent, schema, table.format)
+        return self._scan(table, table.recent, schema, ranges)
 
     def _size(self, parts: Sequence[str]) -> int:
         return sum(map(self._folder.size, parts))
 
-    def _scan(self, parts: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
+    def _scan(
+        self, table: _Table, parts: Sequence[str], schema: StructType, ranges: Column | None
+    ) -> DataFrame:
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls)
-        paths = [self._folder.path(part) for part in parts]
-        return self.spark.read.load(paths, format=file_format, schema=schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add(_RANGE, "long"))
+        scans = [reader.parquet(self.path(part)) for part in parts if part in table.laid_out]
+        if plain := [self.path(part) for part in parts if part not in table.laid_out]:
+            rows = self.spark.read.load(plain, format=table.format, schema=schema)
+            if not table.laid_out:
+                return rows
+            scans.append(rows.withColumn(_RANGE, F.expr(table.layout)))
+        return stack(*scans).where(F.lit(True) if ranges is None else ranges).drop(_RANGE)
+
+
+def _ranges_of(wanted: DataFrame, layout: str, onward: bool) -> Column:
+    """A condition that holds for every range in which a wanted row falls."""
+    numbers = wanted.select(F.expr(layout).alias(_RANGE))
+    if not onward and len(listed := numbers.distinct().take(_LISTED_RANGES)) < _LISTED_RANGES:
+        return F.col(_RANGE).isin([number for (number,) in listed])
+    first, last = numbers.agg(F.min(_RANGE), F.max(_RANGE)).first()
+    return F.col(_RANGE) >= first if onward else F.col(_RANGE).between(first, last)
 
 
 def _newest(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:

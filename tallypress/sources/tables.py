@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallypress.sources.outputs import OutputFolder
+from tallypress.sources.outputs import OutputFolder, Published
 from tallypress.sources.schemas import conform
 from tallypress.support.files import Folder
 from tallypress.support.parallel import side_by_side
@@ -17,6 +17,10 @@ from tallypress.support.parallel import side_by_side
 # One folder, or several that are searched in turn: say yesterday's tables, then today's logs.
 Source = str | os.PathLike | Sequence[str | os.PathLike]
 
+# The facts that a job hands on with the tables it rewrites: the last article id, and the last seq
+# applied of the request log, of the raw log, and of the request log's votes alone.
+MARKS = ("last_id", "last_seq", "last_raw_seq", "last_vote_seq")
+
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read a table and check it against its declared schema.
@@ -34,13 +38,20 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return side_by_side(spark, *[partial(read_table, spark, source, name) for name in names])
 
 
+def stored_marks(spark: SparkSession, source: Source, name: str = "article") -> dict[str, int]:
+    """Those of the :data:`MARKS` that the job which wrote a table recorded with it."""
+    holder = find_table(spark, source, name)
+    facts = holder.facts if isinstance(holder, OutputFolder) else {}
+    return {mark: facts[mark] for mark in MARKS if facts.get(mark) is not None}
+
+
 def stored_last_id(spark: SparkSession, source: Source) -> int | None:
-    """The last article id handed out, if the job that wrote the article table recorded it.
+    """The last article id handed out, if a job that wrote the articles or votes recorded it.
 
     It can exceed every stored id, because the newest article may have been deleted.
     """
-    holder = find_table(spark, source, "article")
-    return holder.facts.get("last_id") if isinstance(holder, OutputFolder) else None
+    recorded = (stored_marks(spark, source, name).get("last_id") for name in ("article", "liker"))
+    return max((last_id for last_id in recorded if last_id is not None), default=None)
 
 
 def write_table(rows: DataFrame, output: str | None, name: str, **facts: Any) -> DataFrame:
@@ -50,6 +61,13 @@ def write_table(rows: DataFrame, output: str | None, name: str, **facts: Any) ->
     return folder.read(name)
 
 
+def publish_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Like :func:`write_table`, but any Parquet reader finds just these rows in ``output/name``."""
+    folder = OutputFolder(rows.sparkSession, output)
+    folder.commit({name: Published(rows)})
+    return folder.read(name)
+
+
 def find_table(spark: SparkSession, source: Source, name: str) -> str | OutputFolder:
     """The Parquet path or the output folder that holds a table."""
     locations = [source] if isinstance(source, (str, os.PathLike)) else source

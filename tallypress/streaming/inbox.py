@@ -1,43 +1,75 @@
-"""Logs as streams: files that arrive in a folder, or a stored log fed in for a backfill."""
+"""Logs as streams: files that arrive in a folder, or a stored log read where it lies."""
 
 from __future__ import annotations
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tallypress.sources.outputs import OutputFolder
-from tallypress.sources.schemas import SCHEMAS
-from tallypress.sources.tables import Source, find_table, read_table
-from tallypress.support.scratch import scratch_folder
+from tallypress.sources.outputs import Append, OutputFolder
+from tallypress.sources.schemas import SCHEMAS, conform
+from tallypress.sources.tables import Source, find_table
+from tallypress.support.parallel import side_by_side
 
+# A batch takes whole files up to this many bytes, and at least one.
+BATCH_BYTES_SETTING = "spark.tallypress.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
 
-def read_inbox(
-    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+
+class ChangedLog(RuntimeError):
+    """A file that a stream has been given no longer holds what it held then."""
+
+
+def read_inbox(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the schema of log ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return _file_stream(spark, SCHEMAS[name]).parquet(inbox)
 
 
 def backfill(source: Source, name: str, folder: OutputFolder, batches: int) -> DataFrame:
-    """A stored log as a stream of about ``batches`` batches, repeats and late rows included.
+    """A stored log as a stream, repeats and late rows included. Nothing is copied.
 
-    A log that has enough files is read where it lies. Any other is copied once, without a shuffle,
-    into smaller files on scratch storage; a raw log holds tokens and has no place among outputs.
-    ``folder`` remembers the choice, so a stopped backfill resumes on the same files.
+    There are at least ``batches`` batches if the log has as many files. A later run into the same
+    ``folder`` reads the files that it has not seen, from this source or another. Spark would pass
+    over a file that was rewritten under its old name, so that raises :class:`ChangedLog`.
     """
-    spark, fact = folder.spark, f"{name}_inbox"
-    if fact not in folder.facts:
-        log, inbox = read_table(spark, source, name), find_table(spark, source, name)
-        files = log.inputFiles()
-        if isinstance(inbox, OutputFolder) or len(files) < max(2, batches):
-            inbox = scratch_folder(spark, "inbox", lasting=True).location
-            rows_per_file = max(1, math.ceil(log.count() / batches))
-            log.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-            files = spark.read.schema(log.schema).parquet(inbox).inputFiles()
-        settings = {"inbox": inbox, "files_per_batch": math.ceil(len(files) / batches)}
-        folder.commit(**{fact: settings})
-    return read_inbox(spark, name=name, **folder.facts[fact])
+    spark, holder = folder.spark, find_table(folder.spark, source, name)
+    paths = holder.table_paths(name) if isinstance(holder, OutputFolder) else [holder]
+    stored, new_bytes = side_by_side(
+        spark, lambda: spark.read.parquet(*paths), lambda: _register(paths, f"{name}_files", folder)
+    )
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    reader = _file_stream(spark, stored.schema).option(
+        "maxBytesPerTrigger", min(limit, math.ceil(new_bytes / batches) or limit)
+    )
+    if len(paths) == 1 and any("=" in file for file in stored.inputFiles()):
+        reader = reader.option("basePath", paths[0])
+    # A stream takes one folder or one pattern, and only a pattern can name a file or several parts.
+    names = ",".join(map(posixpath.basename, paths))
+    return conform(reader.parquet(f"{posixpath.dirname(paths[0])}/{{{names}}}"), name)
+
+
+def _file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    # By default Spark ignores a new file that is a week older than the newest it has seen.
+    return spark.readStream.schema(schema).option("maxFileAge", "365000d")
+
+
+def _register(paths: list[str], register: str, folder: OutputFolder) -> int:
+    """Add the files under ``paths`` to a table of those seen, and return the new ones' bytes."""
+    files = folder.spark.read.load(paths, format="binaryFile").select(
+        "path", F.struct("length", "modificationTime").alias("version")
+    )
+    folder.declare(**{register: files.schema})
+    compared = files.join(folder.read(register).toDF("path", "seen"), "path", "left")
+    changed, new_bytes = compared.agg(
+        F.expr("min(if(seen <> version, path, NULL))"),
+        F.expr("sum(if(seen IS NULL, version.length, 0))"),
+    ).first()
+    if changed:
+        raise ChangedLog(f"{changed} has been rewritten. Add new rows as new files.")
+    if new_bytes:
+        folder.commit({register: Append(compared.where("seen IS NULL").drop("seen"))})
+    return new_bytes or 0

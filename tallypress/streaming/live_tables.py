@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,7 @@ from tallypress.operators.votes import DETAIL_COUNT_NAMES, attach_counts, vote_c
 from tallypress.sources.outputs import DELETED, Append, OutputFolder, Upsert
 from tallypress.sources.schemas import SCHEMAS
 from tallypress.streaming.sink import commit_each_batch
-from tallypress.streaming.votes import write_votes
-from tallypress.support.frames import stack
+from tallypress.streaming.votes import BY_ID_RANGE, write_votes
 from tallypress.support.parallel import side_by_side
 from tallypress.support.scratch import materialize, scratch_scope
 from tallypress.support.timeline import with_grand_total
@@ -29,6 +28,8 @@ _LEDGER = {
     "vote_rows": "long",
     "last_id": "long",
 }
+# A batch that is submitted again after more than this many others is set aside as late.
+_REMEMBERED_BATCHES = 1024
 
 
 class LiveTables:
@@ -44,10 +45,12 @@ class LiveTables:
 
     @property
     def is_started(self) -> bool:
-        return "last_seq" in self.folder.facts
+        return "batch" in self.folder.facts
 
-    def start_from(self, article: DataFrame, liker: DataFrame, last_id: int) -> None:
-        """Store the snapshot that the first batch starts from."""
+    def start_from(
+        self, article: DataFrame, liker: DataFrame, last_id: int, last_seq: int | None = None
+    ) -> None:
+        """Store the snapshot that the first batch starts from, taken after ``last_seq``."""
         if self.is_started:
             raise ValueError("This folder already holds a state; open it without a snapshot.")
         article_rows, vote_rows = side_by_side(self.folder.spark, article.count, liker.count)
@@ -55,10 +58,12 @@ class LiveTables:
             ledger=", ".join(f"{name} {kind}" for name, kind in _LEDGER.items()),
             late_requests=SCHEMAS["request_log"],
         )
+        tables = {"article": article, "liker": liker, "counts": vote_counts(with_voter(liker))}
+        self.folder.declare(BY_ID_RANGE, **{name: rows.schema for name, rows in tables.items()})
         self.folder.commit(
-            {"article": article, "liker": liker, "counts": vote_counts(with_voter(liker))},
+            tables,
             last_id=last_id,
-            last_seq=None,
+            last_seq=last_seq,
             batch=0,
             article_rows=article_rows,
             vote_rows=vote_rows,
@@ -68,11 +73,11 @@ class LiveTables:
     def next_batch(self) -> int:
         return self.folder.facts["batch"] + 1
 
-    def has_applied(self, seq: int) -> bool:
-        last_seq = self.folder.facts["last_seq"]
-        return last_seq is not None and seq <= last_seq
+    def has_taken(self, digest: str) -> bool:
+        """Whether :meth:`apply` has committed a batch with this digest."""
+        return digest in self.folder.facts.get("taken", [])
 
-    def apply(self, requests: DataFrame, batch: int) -> None:
+    def apply(self, requests: DataFrame, batch: int, digest: str | None = None) -> None:
         """Apply the batch with this number, unless it or a later one has been applied.
 
         Requests at or below the last applied ``seq`` have lost their place in the order, or are
@@ -80,8 +85,9 @@ class LiveTables:
         """
         if batch >= self.next_batch:
             self.folder.discard_uncommitted()
+            taken = [*self.folder.facts.get("taken", []), digest][-_REMEMBERED_BATCHES:]
             with scratch_scope():
-                self.folder.commit(**self._write_batch(requests, batch))
+                self.folder.commit(**self._write_batch(requests, batch), taken=taken)
 
     def follow(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream whose batches cover ascending ranges of ``seq``."""
@@ -98,7 +104,7 @@ class LiveTables:
         """Write all that a batch changes, and return its ledger entry if it has new requests."""
         is_late = (F.col("seq") <= self.folder.facts["last_seq"]).eqNullSafe(True)
         writes = requests.where(~is_late & is_write())
-        named = self.folder.read_matching("article", writes, ["id_article"])
+        look_up = partial(self.folder.read_matching, "article", writes, ["id_article"])
         arrived, writes, named = side_by_side(
             self.folder.spark,
             requests.agg(
@@ -106,8 +112,8 @@ class LiveTables:
                 F.max("seq").alias("last_seq"),
                 F.count_if(is_late).alias("late"),
             ).first,
-            partial(materialize, writes, "writes"),
-            partial(materialize, named, "named-articles"),
+            partial(materialize, writes.distinct(), "writes"),
+            lambda: materialize(look_up(), "named-articles"),
         )
         if arrived.late:
             self.folder.write({"late_requests": Append(requests.where(is_late))})
@@ -122,21 +128,22 @@ class LiveTables:
         return entry
 
     def _write_effects(self, writes: DataFrame, named: DataFrame) -> dict[str, int]:
-        """Store what the writes change, given the articles they name; return the new totals."""
+        """Store what distinct writes change, given the articles they name; return new totals."""
         before, liker = self.folder.facts, self.folder.read("liker")
         replay = Replay(named, liker, writes, before["last_id"])
+        edits = Observation()
         touched = (
             replay.fates()
+            .observe(edits, F.sum("_edits").alias("n"))
             .where("_created OR _edited OR _deleted")
             .select(*named.columns, F.col("_deleted").alias(DELETED))
         )
-        edits_and_votes = stack(replay.accepted_edits(), replay.accepted_votes())
-        _, added_vote_rows, other_writes = side_by_side(
+        _, added_vote_rows = side_by_side(
             self.folder.spark,
             lambda: self.folder.write({"article": Upsert(touched, ["id_article"])}),
             lambda: write_votes(self.folder, replay.last_votes),
-            edits_and_votes.select("seq").distinct().count,
         )
+        other_writes = (edits.get["n"] or 0) + replay.vote_count
         return {
             "accepted_writes": replay.created_count + replay.deleted_count + other_writes,
             "article_rows": before["article_rows"] + replay.created_count - replay.deleted_count,
@@ -146,10 +153,15 @@ class LiveTables:
 
 
 def seq_ranges(requests: DataFrame, batches: int) -> list[Row]:
-    """``batch``, ``first_seq`` and ``last_seq`` of even batches of the distinct requests."""
+    """``batch``, ``first_seq``, ``last_seq`` and ``digest`` of even batches of distinct requests.
+
+    The digest stands for the batch's set of ``seq`` values, wherever the log is read from.
+    """
     seqs = materialize(requests.select("seq").distinct(), "seqs")
     numbered, count = with_grand_total(seqs, "position", F.lit(1), "seq")
     ranges = numbered.groupBy(F.expr(f"{batches} * (position - 1) div {count} + 1 AS batch")).agg(
-        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.expr("concat(max(seq), '-', hex(bit_xor(xxhash64(seq)))) AS digest"),
     )
     return sorted(ranges.collect()) if count else []

@@ -11,6 +11,7 @@ from tallypress.functions.times import HOUR, MINUTE, epoch_seconds, floor_div, f
 from tallypress.operators.decoding import with_identity
 from tallypress.operators.logins import with_account, with_latest_login
 from tallypress.sources.outputs import Append, Change, OutputFolder, Upsert
+from tallypress.streaming.repeats import first_deliveries
 from tallypress.streaming.sink import keep_current
 from tallypress.support.frames import stack
 
@@ -25,11 +26,8 @@ def stream_token_audit(
     raw_log: DataFrame, signing_key: str, folder: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_requests`` by state of token, and list ``invalid_requests`` with the reason."""
-    verdicts = (
-        with_identity(raw_log, signing_key)
-        .select("seq", "ts", "method", "auth", "reason")
-        .dropDuplicates(["seq"])
-    )
+    verified = with_identity(raw_log, signing_key)
+    verdicts = first_deliveries(verified.select("seq", "ts", "method", "auth", "reason"))
 
     def per_hour(requests: DataFrame) -> DataFrame:
         counts = [F.count_if(F.col("auth") == a).alias(name) for name, a in _HOURLY_COUNTS.items()]
@@ -68,9 +66,9 @@ def stream_login_alerts(
 
     Accounts are looked up only for names with enough attempts; without one, every attempt fails.
     """
+    named = login_log.where("method = 'POST' AND username IS NOT NULL").drop("method")
     attempts = (
-        login_log.where("method = 'POST' AND username IS NOT NULL")
-        .dropDuplicates(["seq"])
+        first_deliveries(named, before_aggregate=True)
         .groupBy("username", floor_time("ts", seconds).alias("window_start"))
         .agg(F.expr("count(*) AS attempts"), F.expr("count_if(password_ok IS NOT TRUE) AS wrong"))
     )
@@ -108,22 +106,18 @@ def stream_session_writes(
     writes = requests.where(signed_in() & is_write()).select(columns)
     logins = login_log.where("method = 'POST' AND password_ok").select(columns)
     both = stack(writes.withColumn("login", F.lit(False)), logins.withColumn("login", F.lit(True)))
+    by_day = f"period div {24 * HOUR // SESSION_SECONDS}"
+    folder.declare(by_day, writes=writes.schema, logins=logins.schema)
     folder.declare(
-        writes=writes.schema,
-        logins=logins.schema,
         session_writes="seq long, username string, method string, login_seq long, "
         "login_ts timestamp_ntz",
     )
 
     def changes_for(new: DataFrame) -> dict[str, Change]:
-        first, last = new.agg(F.min("period"), F.max("period")).fillna(0).first()
-
         def stored_near(table: str, rows: DataFrame, offsets: list[int]) -> DataFrame:
             periods = rows.withColumn("offset", F.explode(F.lit(offsets)))
             wanted = periods.selectExpr("username", "period + offset AS period")
-            stored = folder.read_matching(table, wanted, ["username", "period"])
-            # The range lets the scan skip the files of earlier days.
-            return stored.where(F.col("period").between(first - 1, last + 1))
+            return folder.read_matching(table, wanted, ["username", "period"])
 
         new_writes = new.where("NOT login").select(writes.columns)
         new_logins = with_account(new.where("login"), users).where("known_account")

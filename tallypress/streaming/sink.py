@@ -43,12 +43,15 @@ def commit_each_batch(
     folder: OutputFolder,
     write: Callable[[DataFrame], Mapping[str, Any] | None],
     every: str | None = None,
+    reads_once: bool = False,
 ) -> StreamingQuery:
     """Start a query that hands each batch's new or updated rows to ``write``.
 
     What that writes to ``folder``, and any facts it returns, are committed together with the
     batch's number, so a batch that Spark delivers again after a stop is skipped. The query runs
     ``every`` so often (say ``"1 minute"``), or by default until it has caught up.
+
+    The rows are first stored in a scratch table, unless ``write`` promises that it ``reads_once``.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
@@ -63,7 +66,7 @@ def commit_each_batch(
         folder.discard_uncommitted()
         with scratch_scope():
             # Read back in the folder's session: a stateful stream's has no adaptive execution.
-            facts = write(materialize(rows, "batch", folder.spark)) or {}
+            facts = write(rows if reads_once else materialize(rows, "batch", folder.spark)) or {}
         folder.commit(**facts, **{STREAM_BATCHES: batch_id + 1}, stream_id=stream_id)
 
     checkpoint = folder.path("_checkpoint")

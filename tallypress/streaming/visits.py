@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallypress.functions.rules import is_write, signed_in
 from tallypress.functions.times import MINUTE, floor_time
 from tallypress.sources.outputs import DELETED, Change, OutputFolder, Upsert
+from tallypress.streaming.repeats import first_deliveries
 from tallypress.streaming.sink import keep_current
 from tallypress.support.frames import stack
 
 _VISIT = ["username", "first_ts"]
+# A visit's end only ever moves on, so whoever reads from some day onward sees its latest version.
+_BY_LAST_DAY = "unix_date(date(last_ts))"
 
 
 def stream_user_visits(
@@ -26,17 +29,17 @@ def stream_user_visits(
     ``session_window`` can only emit a visit once a watermark has closed it, or else all visits
     after every batch. Here a batch changes just the visits it touches, however late it is.
     """
-    distinct = (
-        requests.where(signed_in())
-        .select("seq", "ts", "username", is_write().alias("is_write"))
-        .dropDuplicates(["seq"])
+    distinct = first_deliveries(
+        requests.where(signed_in()).select("seq", "ts", "username", is_write().alias("is_write"))
     )
-    folder.declare(visits=_fragments(distinct, gap_seconds).schema)
+    folder.declare(_BY_LAST_DAY, visits=_fragments(distinct, gap_seconds).schema)
 
     def changes_for(new: DataFrame) -> dict[str, Change]:
+        reached = new.selectExpr("username", f"ts - INTERVAL {gap_seconds} SECONDS AS last_ts")
+        stored = folder.read_matching("visits", reached, ["username"], onward=True)
         fragments = stack(
             _fragments(new, gap_seconds).withColumn("stored", F.lit(False)),
-            folder.read_matching("visits", new, ["username"]).withColumn("stored", F.lit(True)),
+            stored.withColumn("stored", F.lit(True)),
         )
         return {"visits": Upsert(_changed_visits(fragments, gap_seconds), _VISIT)}
 

@@ -17,9 +17,13 @@ from tallypress.operators.votes import (
     with_voter,
 )
 from tallypress.sources.outputs import Change, OutputFolder, Upsert
+from tallypress.streaming.repeats import first_deliveries
 from tallypress.streaming.sink import commit_each_batch, keep_current
 from tallypress.support.frames import stack, top_per_group
 
+# The layout of tables that batches look up by article: a partition for each million ids or so.
+BY_ID_RANGE = "shiftright(id_article, 20)"
+
 
 def stream_current_votes(
     votes: DataFrame, folder: OutputFolder, every: str | None = None
@@ -27,7 +31,11 @@ def stream_current_votes(
     """Keep table ``current_votes``: each user's vote with the greatest ``seq`` on each article."""
     current = latest_votes(votes)
     folder.declare(current_votes=current.schema)
-    return keep_current(current, folder, lambda rows: {"current_votes": Upsert(rows, PAIR)}, every)
+
+    def write(changed: DataFrame) -> None:
+        folder.write({"current_votes": Upsert(changed, PAIR)})
+
+    return commit_each_batch(current, folder, write, every, reads_once=True)
 
 
 def stream_vote_counts(
@@ -35,7 +43,9 @@ def stream_vote_counts(
 ) -> StreamingQuery:
     """Keep tables ``liker`` and ``counts`` current; on its first start they come from ``liker``."""
     if "counts" not in folder:
-        folder.commit({"liker": liker, "counts": vote_counts(liker)})
+        counts = vote_counts(liker)
+        folder.declare(BY_ID_RANGE, liker=liker.schema, counts=counts.schema)
+        folder.commit({"liker": liker, "counts": counts})
 
     def write(current: DataFrame) -> None:
         write_votes(folder, current)
@@ -71,11 +81,13 @@ def stream_trending_articles(
     """
     starts = f"sequence(hour - INTERVAL {hours - 1} HOURS, hour, INTERVAL 1 HOUR)"
     counted = ["window_start", "id_article"]
-    counts = (
+    likes = (
         with_voter(votes)
         .where(F.col("like_status") == LIKE)
         .select("seq", "id_article", floor_time("ts", HOUR).alias("hour"))
-        .dropDuplicates(["seq"])
+    )
+    counts = (
+        first_deliveries(likes, before_aggregate=True)
         .withColumn("window_start", F.explode(F.expr(starts)))
         .groupBy(counted)
         .agg(F.count("*").alias("likes"))

@@ -45,14 +45,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._resolve(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.holds(name) or not self._system.rename(draft, self._resolve(name)):
-            raise FileExistsError(self.path(name))
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. An existing ``new_name`` is an error."""
+        source, target = self._resolve(name), self._resolve(new_name)
+        if self.holds(new_name) or not self._system.rename(source, target):
+            raise FileExistsError(self.path(new_name))
 
     def _resolve(self, name: str):
         return self._path_class(self.path(name))

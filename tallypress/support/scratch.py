@@ -22,11 +22,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
-def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> TemporaryFolder:
-    """A new folder on shared storage. A ``lasting`` one is not removed with its scope."""
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder on shared storage."""
     folder = TemporaryFolder(spark, _shared_root(spark), f"tallypress-{label}")
     made = _made_in_scope.get()
-    if made is not None and not lasting:
+    if made is not None:
         made.append(folder)
     return folder
 
@@ -66,6 +66,13 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return table, measured["n"]
 
 
+def materialize_partitioned(rows: DataFrame, label: str, column: str) -> DataFrame:
+    """Like :func:`materialize`, so that a filter on ``column`` reads only the matching files."""
+    location = scratch_folder(rows.sparkSession, label).location
+    rows.hint("rebalance", column).write.parquet(location, partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 class LoopState:
     """The state of an iterative job. Each step's table takes the place of the one before it."""
 

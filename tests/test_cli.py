@@ -26,7 +26,7 @@ def run(spark, awkward_tables, tmp_path, capsys, monkeypatch):
 def test_a_job_that_publishes_its_result_is_not_written_twice(run, awkward_tables, tmp_path):
     tables = run("moderator_feed")
     assert_matches_sql(tables["moderator_feed"], feeds_sql.MODERATOR_FEED, awkward_tables)
-    assert len(list((tmp_path / "out" / "moderator_feed").iterdir())) == 1
+    assert len(list((tmp_path / "out").rglob("_SUCCESS"))) == 1
 
 
 def test_the_signing_key_comes_from_a_file(run, awkward_tables, tmp_path):

@@ -1,5 +1,7 @@
 """URLs, bodies and tokens. Every token, key and corrupted text here is made up for the tests."""
 
+import hashlib
+import hmac
 import json
 
 import pytest
@@ -7,10 +9,10 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tallypress.operators import decoding
-from tallypress.plans import changes
+from tallypress.plans import changes, logins
 from tallypress.plans.sample_logs import SAMPLE_KEY
 from tallypress.sources.outputs import OutputFolder
-from tests.helpers import assert_rows, at, base64url, epoch, make_token, table
+from tests.helpers import assert_rows, at, base64url, epoch, make_token, table, write_tables
 
 NOW = at(1800.75)
 CLAIMS = {"utilisateur": "zoé~?~?>", "role": "publisher", "exp": epoch(NOW)}
@@ -98,6 +100,20 @@ def test_awkward_bodies(spark):
     )
 
 
+def test_no_size_or_depth_makes_valid_json_malformed(spark):
+    deep, digits, name = "[" * 50_000 + "]" * 50_000, "7" * 2_000_000, "n\\t" * 60_000
+    values = [deep, '{"a":' * 1100 + "0" + "}" * 1100, digits, f"-0.{digits}e{digits}"]
+    values += [f'{{"{name}" : 1}}']
+    flawed = [deep[1:], f"0{digits}", f'{{"{name}\\x":1}}', f"[{digits}\x01]", f'["{name}":1]']
+    cases = [(f'{{"other":{value},"contenu":"a"}}', "text", "a") for value in values]
+    cases += [(f'{{"contenu":{value}}}', "not_text", None) for value in values]
+    cases += [(value, "missing", None) for value in values]
+    cases += [(f'{{"other":{value},"contenu":"a"}}', "malformed", None) for value in flawed]
+    text = f'"{digits}": [{{'
+    cases += [(f'{{"{name}":0,"contenu":{json.dumps(text)}}}', "text", text)]
+    assert_cases(spark, decoding.ingest_bodies, "body", cases)
+
+
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=5),
     lambda inner: st.lists(inner, max_size=2)
@@ -124,7 +140,7 @@ def damaged_json(draw):
 )
 @given(st.lists(damaged_json(), min_size=80, max_size=80))
 def test_any_body_decodes_as_with_a_strict_parser(spark, bodies):
-    assert_bodies(spark, bodies)
+    assert_bodies(spark, bodies + [" " * 1000 + body for body in bodies])
 
 
 def test_token_verdicts(spark):
@@ -187,6 +203,29 @@ def test_keys_of_any_length_verify(spark, key):
     assert decoding.audit_tokens(log, key).first().auth == "valid"
 
 
+def test_logins_are_answered_with_the_hash_of_their_token(spark, tmp_path):
+    accounts = [("ana", "publisher"), ('é/"\\😀\b\f\n\r\t\x1f\x7f%s' * 9, None), ("", "rôle")]
+    attempts = [("POST", name, True) for name, _ in accounts]
+    attempts += [("POST", "ana", False), ("POST", "ana", None), ("POST", "Ana", True)]
+    attempts += [("POST", None, True), ("post", "ana", True)]
+    log = [(seq, NOW, *attempt) for seq, attempt in enumerate(attempts)]
+    source = write_tables(tmp_path, utilisateur=accounts, login_log=log + log)
+
+    def token_hash(name, role):
+        claims = {"utilisateur": name, "role": role, "exp": epoch(NOW) + 3600}
+        payload = json.dumps(claims, separators=",:").replace("/", r"\/").replace(r"\u007f", "\x7f")
+        parts = b'{"alg":"HS256","typ":"JWT"}', payload.encode()
+        content = ".".join(map(base64url, parts))
+        signature = base64url(hmac.digest(SAMPLE_KEY.encode(), content.encode(), "sha256"))
+        return hashlib.sha256(f"{content}.{signature}".encode()).hexdigest()
+
+    answers = [(200, "connexion établie", token_hash(*account)) for account in accounts]
+    answers += [(400, "username ou mot de passe invalide", None)] * 4
+    answers += [(501, "requete http reçue non traitée par le serveur", None)]
+    expected = [(seq, *answer) for seq, answer in enumerate(answers)]
+    assert_rows(logins.login_responses(spark, source, SAMPLE_KEY), expected)
+
+
 def test_a_key_is_required(spark):
     with pytest.raises(ValueError, match="key"):
         decoding.audit_tokens(raw_log(spark, "headers", [None]), "")

@@ -9,6 +9,7 @@ from tallypress.operators.traffic import audit_sample
 from tallypress.plans import changes, engagement, history, logins, sample_logs, traffic, votes
 from tallypress.sources.outputs import OutputFolder, Upsert
 from tallypress.sources.tables import read_tables
+from tallypress.streaming.live_tables import LiveTables
 from tallypress.support.session import using_settings
 
 
@@ -97,3 +98,16 @@ def test_looking_up_a_few_keys_does_not_shuffle_the_stored_table(spark, tmp_path
     above_scans = [above for above, line in zip(lines, lines[1:]) if "FileScan" in line]
     assert above_scans and not any("Exchange" in line for line in above_scans)
     assert sum("BroadcastHashJoin" in line for line in lines) >= len(above_scans)
+
+
+def test_a_batch_reads_only_the_id_ranges_that_it_touches(spark, tmp_path, plan_of):
+    article = spark.range(0, 5 << 20, 1 << 18).selectExpr("id AS id_article", "'ana' AS username")
+    live = LiveTables(OutputFolder(spark, tmp_path, merge_every=1))
+    live.start_from(article, article.selectExpr("*", "1 AS like_status"), last_id=0)
+    wanted = spark.range(1 << 20, 4 << 20, 2 << 20).toDF("id_article")
+    live.folder.commit({"article": Upsert(article.limit(1), ["id_article"])})
+    for name in ("article", "liker", "counts"):
+        found = live.folder.read_matching(name, wanted, ["id_article"])
+        filters = re.findall(r"PartitionFilters: .*", plan_of(found))
+        assert filters and all(re.search(r"key_range#\w+ IN \((1,3|3,1)\)", f) for f in filters)
+        assert found.count() == 2 and live.folder.read(name).count() == 20

@@ -9,11 +9,13 @@ from hypothesis import strategies as st
 from tallypress.operators import history
 from tallypress.operators.changes import greatest_id
 from tallypress.operators.replay import Replay, audit_requests, response_messages
-from tallypress.plans import changes, changes_sql
+from tallypress.plans import changes, changes_sql, quality, streams
+from tallypress.plans.sample_logs import SAMPLE_KEY
 from tallypress.sources.outputs import OutputFolder
 from tallypress.streaming.live_tables import LiveTables
 from tests.awkward_tables import awkward_rows
 from tests.helpers import assert_matches_sql, assert_rows, at, request, table, write_tables
+from tests.one_by_one import OneByOne
 
 ARTICLES = [
     (1, at(-400), "Bonjour", "ana"),
@@ -59,43 +61,14 @@ def replay_of(spark, articles, votes, log):
     return Replay(article, liker, table(spark, "request_log", log), greatest_id(article, liker))
 
 
-def one_by_one(articles, votes, log):
-    """Final articles, final votes, the seq of every accepted request, and each write's answer."""
-    stored = {row[0]: row for row in articles}
-    last_id = max((row[0] for row in articles + votes), default=0)
-    accepted, answers = [], []
-    for seq, ts, method, auth, user, role, id_, like, dislike, text in sorted(set(log)):
-        role = role if auth == "valid" and user is not None else None
-        own = role == "publisher" and id_ in stored and stored[id_][3] == user
-        if method == "GET" and (auth == "none" or role in ("publisher", "moderator")):
-            if id_ in stored or id_ is None and (stored or role != "publisher"):
-                accepted.append((seq,))
-            continue
-        if method == "DELETE" and (own or role == "moderator" and id_ in stored):
-            del stored[id_]
-        elif method == "POST" and role == "publisher" and text is not None:
-            id_ = last_id = last_id + 1
-            stored[id_] = (id_, ts.replace(microsecond=0), text, user)
-        elif method == "PUT" and own and text:
-            stored[id_] = (id_, stored[id_][1], text, user)
-        elif method == "PATCH" and role == "publisher" and id_ in stored and like != dislike:
-            votes = [v for v in votes if v[:2] != (id_, user)] + [(id_, user, like - dislike)]
-        else:
-            continue
-        accepted.append((seq,))
-        if method != "DELETE":
-            named = [v[2] for v in votes if v[0] == id_ and v[1] is not None]
-            answers.append((seq, method, *stored[id_], named.count(1), named.count(-1)))
-    return list(stored.values()), votes, accepted, answers
-
-
 def assert_agrees_one_by_one(spark, articles, votes, log):
-    replay = replay_of(spark, articles, votes, log)
-    final_articles, final_votes, accepted, answers = one_by_one(articles, votes, log)
-    assert_rows(replay.final_articles(), final_articles)
-    assert_rows(replay.final_votes(), final_votes)
-    assert_rows(audit_requests(replay.outcomes()).where("reason = 'ok'").select("seq"), accepted)
-    assert_rows(history.state_after_write(replay), answers)
+    replay, expected = replay_of(spark, articles, votes, log), OneByOne(articles, votes, log)
+    accepted = audit_requests(replay.outcomes()).where("reason = 'ok'").select("seq")
+    assert_rows(replay.final_articles(), expected.articles.values())
+    assert_rows(replay.final_votes(), expected.votes)
+    assert_rows(accepted, expected.accepted)
+    assert_rows(history.state_after_write(replay), expected.answers)
+    return replay, expected
 
 
 def test_hand_worked_log(spark):
@@ -162,7 +135,18 @@ def test_only_publishers_are_refused_an_empty_list(spark):
 
 def test_awkward_log_agrees_one_by_one(spark):
     rows = awkward_rows(seed=1)
-    assert_agrees_one_by_one(spark, rows["article"], rows["liker"], rows["request_log"])
+    articles, votes, log = rows["article"], rows["liker"], rows["request_log"]
+    replay, expected = assert_agrees_one_by_one(spark, articles, votes, log)
+    assert_rows(history.read_responses(replay), expected.reads)
+    assert_rows(history.article_versions(replay), expected.versions())
+    assert_rows(history.feed_changes(replay), expected.feed_changes())
+    assert_rows(history.moderator_actions(replay), expected.moderator_actions())
+    assert_rows(replay.list_sizes(), expected.list_sizes)
+
+    stored = replay.article, replay.liker
+    restored = history.feed_as_of(*stored, replay.requests, 1000, greatest_id(*stored))
+    earlier = OneByOne(articles, votes, [row for row in log if row[0] <= 1000])
+    assert_rows(restored, earlier.feed().values())
 
 
 requests = st.fixed_dictionaries(
@@ -199,6 +183,51 @@ def test_a_later_run_never_reuses_the_id_of_a_deleted_article(spark, tmp_path):
     assert_rows(changes.apply_changes(spark, sources, state), [(2, at(3), "b", "bo")])
 
 
+@pytest.mark.parametrize("clean_up", [quality.load_snapshot, quality.live_votes, quality.repair_votes])
+def test_cleaning_the_tables_frees_no_id(spark, tmp_path, clean_up):
+    # Nothing but an unusable vote remains of article 9.
+    stored = write_tables(tmp_path / "stored", article=ARTICLES, liker=[(9, None, 1)])
+    clean_up(spark, stored, tmp_path / "once")
+    clean_up(spark, [tmp_path / "once", stored], tmp_path / "twice")
+    log = write_tables(tmp_path / "log", request_log=[request(1, "POST", "bo", text="new")])
+    grown = changes.insert_articles(spark, [tmp_path / "twice", log], tmp_path / "out")
+    assert_rows(grown.where("contenu = 'new'").select("id_article"), [(10,)])
+    assert OutputFolder(spark, tmp_path / "out").facts["last_id"] == 10
+
+
+def raw_log_to_feed(spark, source, output):
+    return changes.raw_log_to_feed(spark, source, SAMPLE_KEY, output)
+
+
+@pytest.mark.parametrize("job", [changes.insert_articles, changes.apply_changes, raw_log_to_feed])
+def test_a_log_that_is_applied_again_is_set_aside(spark, awkward_tables, tmp_path, job):
+    once = job(spark, awkward_tables, tmp_path).collect()
+    assert_rows(job(spark, [tmp_path, awkward_tables], tmp_path), once)
+    late = OutputFolder(spark, tmp_path).read("late_requests").select("seq").distinct()
+    assert_rows(late, {row[:1] for row in awkward_rows()["request_log"]})
+
+
+def test_rejected_writes_are_published_with_their_reason(spark, tmp_path):
+    log = [row for row, _, _ in JUDGED_LOG]
+    source = write_tables(tmp_path / "in", article=ARTICLES, liker=VOTES, request_log=log)
+    changes.apply_changes(spark, source, tmp_path / "out")
+    rejected = OutputFolder(spark, tmp_path / "out").read("rejected_writes")
+    writes = [judged for judged in JUDGED_LOG if judged[0][2] not in ("GET", "OPTIONS")]
+    assert_rows(rejected, [(*row, why, status) for row, status, why in writes if why != "ok"])
+
+
+@pytest.mark.parametrize("job", [changes.apply_changes_in_batches, streams.stream_apply_changes])
+def test_a_late_request_is_set_aside_once(spark, tmp_path, job):
+    ten, five, eleven = (request(seq, "POST", "ana", text=str(seq)) for seq in (10, 5, 11))
+    job(spark, write_tables(tmp_path / "first", request_log=[ten]), tmp_path / "state")
+    second = write_tables(tmp_path / "second", request_log=[five, eleven])
+    for _ in range(2):
+        job(spark, second, tmp_path / "state")
+        folder = OutputFolder(spark, tmp_path / "state")
+        assert_rows(folder.read("late_requests"), [five])
+        assert_rows(folder.read("article").select("id_article", "contenu"), [(1, "10"), (2, "11")])
+
+
 def test_batches_resume_from_stored_state_and_equal_one_run(spark, awkward_tables, tmp_path):
     state = tmp_path / "state"
     stopped = changes.apply_changes_in_batches(spark, awkward_tables, state, 2, stop_after=1)

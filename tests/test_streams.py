@@ -1,17 +1,24 @@
 """Streams reach the batch result across restarts and failures at the worst moments."""
 
+import os
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallypress.plans import changes, decoding_sql, streams, streams_sql
 from tallypress.plans.sample_logs import SAMPLE_KEY
-from tallypress.sources.outputs import OutputFolder
+from tallypress.sources.outputs import Append, OutputFolder
+from tallypress.sources.tables import write_table
 from tallypress.streaming import visits
-from tallypress.streaming.inbox import read_inbox
-from tallypress.streaming.sink import STREAM_BATCHES
+from tallypress.streaming.inbox import ChangedLog, backfill, read_inbox
+from tallypress.streaming.repeats import first_deliveries
+from tallypress.streaming.sink import STREAM_BATCHES, keep_current
+from tallypress.support.scratch import scratch_folder
 from tests.awkward_tables import awkward_rows
 from tests.helpers import (
     arrow_table,
@@ -20,6 +27,7 @@ from tests.helpers import (
     at,
     request,
     sql_rows,
+    table,
     write_tables,
 )
 
@@ -30,7 +38,7 @@ def deliver(inbox: Path, name: str, rows) -> None:
     folder = inbox / name
     folder.mkdir(parents=True, exist_ok=True)
     draft = folder / "_draft"
-    pq.write_table(arrow_table(name, rows), draft)
+    pq.write_table(arrow_table(folder.stem, rows), draft)
     draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
@@ -106,9 +114,11 @@ def test_a_late_request_joins_two_visits_of_a_running_stream(spark, tmp_path):
         query.stop()
 
 
-def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, awkward_tables, tmp_path):
+def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, tmp_path):
+    for third in range(3):
+        deliver(tmp_path / "in", "vote_log.parquet", awkward_rows()["vote_log"][third::3])
     for _ in range(2):
-        streams.stream_current_votes(spark, awkward_tables, tmp_path, batches=3)
+        streams.stream_current_votes(spark, tmp_path / "in", tmp_path, batches=3)
         assert OutputFolder(spark, tmp_path).facts[STREAM_BATCHES] == 3
     assert "RocksDBStateStoreProvider" in (tmp_path / "_checkpoint/offsets/0").read_text()
 
@@ -133,11 +143,63 @@ def test_a_folder_refuses_a_stream_from_another_checkpoint(spark, awkward_tables
         streams.stream_current_votes(spark, awkward_tables, tmp_path)
 
 
-def test_a_log_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
-    for seq, status in [(2, -1), (1, 1)]:
-        deliver(tmp_path, "vote_log", [(seq, at(0), 1, "ana", status)])
-    stored = (tmp_path / "vote_log").rename(tmp_path / "vote_log.parquet")
+@pytest.mark.parametrize("files", [1, 2, 5])
+def test_a_rerun_picks_up_files_added_to_the_log(spark, tmp_path, files):
+    for seq in range(files):
+        deliver(tmp_path, "vote_log.parquet", [(seq, at(0), seq, "ana", 1)])
+    assert streams.stream_current_votes(spark, tmp_path, tmp_path / "output").count() == files
+    deliver(tmp_path, "vote_log.parquet", [(99, at(0), 99, "bo", 1)])
+    # The new file claims to be decades old.
+    os.utime(tmp_path / "vote_log.parquet" / f"{files + 1}.parquet", (10**6, 10**6))
+    assert streams.stream_current_votes(spark, tmp_path, tmp_path / "output").count() == files + 1
+
+
+def test_a_rerun_follows_an_output_folder_and_a_new_source(spark, tmp_path):
+    def current(source):
+        return streams.stream_current_votes(spark, source, tmp_path / "output").count()
+
+    votes = [(seq, at(0), seq, "ana", 1) for seq in range(3)]
+    for count in (1, 2):
+        write_table(table(spark, "vote_log", votes[:count]), tmp_path / "log", "vote_log")
+        assert current(tmp_path / "log") == count
+    assert current(write_tables(tmp_path / "other", vote_log=votes[2:])) == 3
+    with pytest.raises(ChangedLog, match="rewritten"):
+        current(write_tables(tmp_path / "other", vote_log=votes))
+
+
+def test_a_partitioned_log_of_narrower_types_is_streamed_where_it_lies(spark, tmp_path):
+    votes = table(spark, "vote_log", [(2, at(0), 1, "ana", -1), (1, at(0), 1, "ana", 1)])
+    narrower = votes.withColumn("seq", votes.seq.cast("int"))
+    narrower.write.parquet(str(tmp_path / "vote_log.parquet"), partitionBy="like_status")
+    scratch = Path(scratch_folder(spark, "any").location.removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
     current = streams.stream_current_votes(spark, tmp_path, tmp_path / "output", batches=2)
     assert_rows(current, [(1, "ana", -1, 2)])
-    facts = OutputFolder(spark, tmp_path / "output").facts
-    assert facts["vote_log_inbox"]["inbox"] == str(stored) and facts[STREAM_BATCHES] == 2
+    assert dict(current.dtypes)["last_seq"] == "bigint" and set(scratch.glob("*")) == before
+
+
+def test_repeats_are_dropped_with_far_less_state_than_a_row_per_request(spark, tmp_path):
+    for first in (-70_000, 0):
+        times = [at(0), datetime(1, 1, 1)]
+        votes = [(seq, times[seq % 2], 1, None, 1) for seq in range(first, first + 100_000)]
+        deliver(tmp_path, "vote_log.parquet", votes + votes[:10])
+    folder = OutputFolder(spark, tmp_path / "output")
+    distinct = first_deliveries(backfill(tmp_path, "vote_log", folder, batches=2))
+    query = keep_current(distinct, folder, lambda rows: {"votes": Append(rows)})
+    query.awaitTermination()
+    kept = folder.read("votes").groupBy(F.col("ts").cast("string"), "username").count()
+    assert_rows(kept, [(str(time), None, 85_000) for time in times])
+    state_rows = [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress]
+    assert sorted(state_rows) == [2, 3]
+
+
+@pytest.mark.parametrize(("job", "sql"), STREAMS[5:7], ids=["session_writes", "user_visits"])
+def test_tables_that_are_laid_out_by_day_give_the_same_result(
+    spark, awkward_tables, tmp_path, monkeypatch, job, sql
+):
+    monkeypatch.setattr(streams, "OutputFolder", partial(OutputFolder, merge_every=1))
+    for name in ("request_log", "login_log"):
+        rows = sorted(awkward_rows()[name], key=lambda row: row[1])
+        for part in (rows[::2], rows[-41::2], rows[1::2]):
+            deliver(tmp_path, f"{name}.parquet", part)
+    assert_matches_sql(job(spark, [tmp_path, awkward_tables], batches=9), sql, awkward_tables)

@@ -1,8 +1,7 @@
 """Feeds, the JSON export and the jobs that clean stored tables."""
 
 import json
-import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -11,6 +10,7 @@ from tallypress.operators import views, votes
 from tallypress.plans import feeds, feeds_sql, quality
 from tallypress.sources.outputs import OutputFolder
 from tests.helpers import assert_rows, at, read_rows, run_sql, table, write_tables
+from tests.one_by_one import folded
 
 
 def test_moderators_see_rows_counted_and_names_listed_once(spark):
@@ -51,14 +51,54 @@ def test_json_export_parses_back_to_the_feed(spark, request, tables, tmp_path):
     assert sorted(text.splitlines()) == sorted(row.response for row in exported)
 
 
+@pytest.mark.parametrize("tables", ["awkward_tables", "empty_tables"])
+def test_each_role_s_export_parses_back_to_its_view(spark, request, tables):
+    source, expected = request.getfixturevalue(tables), []
+    unnamed = Counter(row[::2] for row in read_rows(source, "liker") if row[1] is None)
+    for row in run_sql(feeds_sql.MODERATOR_FEED, source).to_pylist():
+        row["date_publication"] = f"{row['date_publication']:%Y-%m-%d %H:%M:%S}"
+        id_, likes, dislikes = row["id_article"], row.pop("nblikes"), row.pop("nbdislikes")
+        lists = {name: row.pop(name) for name in ("users_disliked", "users_liked")}
+        named = {"nb_likes": likes - unnamed[id_, 1], "nb_dislikes": dislikes - unnamed[id_, -1]}
+        counts = {"nb_likes": likes, "nb_dislikes": dislikes}
+        for view, message, data in [
+            ("public_list", "GET OK", row),
+            ("public_detail", "GET OK", [row]),
+            ("publisher_list", "get ok", row | {"nblikes": likes, "nbdislikes": dislikes}),
+            ("publisher_detail", "Get ok !", row | named),
+            ("moderator_detail", "GET OK", row | counts | lists),
+        ]:
+            envelope = {"status": 200, "status_message": message, "data": data}
+            expected.append((view, id_, json.dumps(envelope)))
+    exported = feeds.export_role_views(spark, source).collect()
+    assert_rows([(*row[:2], json.dumps(json.loads(row.response))) for row in exported], expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "file_format"),
+    [
+        (feeds.public_feed, "public_feed", "parquet"),
+        (feeds.export_json, "responses", "text"),
+        (feeds.export_role_views, "public_detail", "text"),
+    ],
+)
+def test_a_plain_reader_sees_only_the_latest_rows(spark, tmp_path, job, name, file_format):
+    articles, output = [(1, at(0), "stays", "ana"), (2, at(0), "removed", "bo")], tmp_path / "out"
+    job(spark, write_tables(tmp_path / "before", article=articles), output)
+    (output / "notes.txt").write_text("keep me")
+    job(spark, write_tables(tmp_path / "after", article=articles[:1]), output)
+    [row] = spark.read.load(str(output / name), format=file_format).collect()
+    assert "stays" in str(row) and (output / "notes.txt").read_text() == "keep me"
+    assert any(f"/_versions/{name}/" in path for path in OutputFolder(spark, output).superseded_paths())
+
+
 def expected_collisions(source):
     accounts = {row[0] for row in read_rows(source, "utilisateur")}
     names = accounts | {row[3] for row in read_rows(source, "article")}
     names |= {row[1] for row in read_rows(source, "liker")}
     groups = defaultdict(list)
     for name in names - {None}:
-        bare = [c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn"]
-        groups["".join(bare).lower().rstrip(" ")].append(name)
+        groups[folded(name)].append(name)
     colliding = [group for group in groups.values() if len(group) > 1]
     return [(name, min(g), len(g), name in accounts) for g in colliding for name in g]
 
