@@ -6,16 +6,23 @@ executor costs only those steps.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions.rules import LIKE
 from tallypress.operators.votes import PAIR, distinct_likes, with_author
 from tallypress.support.frames import stack
-from tallypress.support.scratch import LoopState, materialize, materialize_counted
-from tallypress.support.skew import HotKeys, skew_join
+from tallypress.support.parallel import side_by_side
+from tallypress.support.scratch import (
+    LoopState,
+    materialize,
+    materialize_counted,
+    materialize_partitioned,
+)
+from tallypress.support.skew import MAX_PARTS, HotKeys, skew_join, task_rows
 
 _HOPS_PER_JOB = 5
 
@@ -159,26 +166,63 @@ def dense_vote_core(
 ) -> tuple[DataFrame, DataFrame]:
     """The articles and the voters of the largest set of likes that gives each ``min_likes``.
 
-    Voters and articles with too few likes are peeled off in turn until none is left. The likes stay
-    as they are; a step only subtracts those of the newly peeled from the other side's counts.
+    Voters and articles with too few likes are peeled off in turn until none is left. A step reads
+    only the partitions that hold the likes of the newly peeled, and stores only counts that have
+    changed. Now and then the peeled likes are dropped for good, and the counts start afresh.
     """
-    likes = materialize(distinct_likes(liker, article), "likes")
-    counts = [F.count("*").alias("core_likes"), F.count("*").alias("all_likes")]
-    members = {key: likes.groupBy(key).agg(*counts) for key in PAIR}
+    all_likes, count = materialize_counted(distinct_likes(liker, article), "likes")
+    likes, is_done = _peel(all_likes, count, min_likes)
+    while not is_done:
+        likes, is_done = _peel(*materialize_counted(likes, "likes"), min_likes)
+    return tuple(
+        likes.groupBy(key)
+        .agg(F.count("*").alias("core_likes"))
+        .join(all_likes.groupBy(key).agg(F.count("*").alias("all_likes")), key)
+        for key in PAIR
+    )
+
+
+def _peel(likes: DataFrame, count: int, min_likes: int) -> tuple[DataFrame, bool]:
+    """The likes that are left after some steps, and whether there is nothing more to peel.
+
+    Steps end early once they have stored as many counts as there are likes, since starting afresh
+    then costs no more than they did.
+    """
+    buckets = min(MAX_PARTS, count // task_rows(likes) + 1)
     hot = {key: HotKeys.find(likes, [key]) for key in PAIR}
+    degrees = {key: likes.groupBy(key).agg(F.count("*").alias("degree")) for key in PAIR}
+    is_weak = F.col("degree") - F.col("lost") < min_likes
+
+    def bucket(key: str) -> Column:
+        return F.pmod(F.hash(key), F.lit(buckets))
+
+    def filed_by(key: str, other: str) -> DataFrame:
+        """The likes, partitioned by one end and carrying the degree of the other."""
+        filed = hot[other].join(likes, degrees[other]).withColumn("bucket", bucket(key))
+        return materialize_partitioned(filed, "likes", "bucket")
+
+    filings = [partial(filed_by, *keys) for keys in (PAIR, PAIR[::-1])]
+    filed = dict(zip(PAIR, side_by_side(likes.sparkSession, *filings)))
+    start = {"lost": F.lit(0).cast("long"), "peeled": F.lit(False)}
+    changed = {key: degrees[key].withColumns(start).where(is_weak) for key in PAIR}
     states = {key: LoopState("core") for key in PAIR}
-    is_weak = F.col("core_likes") < min_likes
-    side, other = "username", "id_article"
+    is_due = is_weak & ~F.col("peeled")
+    (other, side), in_reach, stored = PAIR, F.lit(True), 0
     while True:
-        peeled = members[side].where(is_weak).select(side)
-        lost = hot[side].join(likes, peeled, "left_semi").groupBy(other).count()
-        members[side] = members[side].where(~is_weak)
-        members[other], measured = states[other].advance(
-            members[other]
-            .join(lost, other, "left")
-            .selectExpr(other, "core_likes - coalesce(count, 0) AS core_likes", "all_likes"),
-            weak=F.count_if(is_weak),
+        due = changed[side].where(is_due).select(side)
+        losses = hot[side].join(filed[side].where(in_reach), due, "left_semi")
+        changed[side] = changed[side].withColumn("peeled", is_weak)
+        changed[other], measured = states[other].advance(
+            stack(changed[other], losses.selectExpr(other, "degree", "1L AS lost"))
+            .groupBy(other, "degree")
+            .agg(F.sum("lost").alias("lost"), F.expr("bool_or(peeled IS TRUE) AS peeled")),
+            n=F.count("*"),
+            buckets=F.collect_set(F.when(is_due, bucket(other))),
         )
-        if not measured["weak"]:
-            return members["id_article"], members["username"]
-        side, other = other, side
+        stored += measured["n"]
+        if not measured["buckets"] or stored > max(count, task_rows(likes)):
+            break
+        side, other, in_reach = other, side, F.col("bucket").isin(measured["buckets"])
+    for key in PAIR:
+        likes = hot[key].join(likes, changed[key].where(is_weak).select(key), "left_anti")
+    return likes, not measured["buckets"]

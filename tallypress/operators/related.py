@@ -1,11 +1,12 @@
 """Each article's closest neighbours by the overlap of their likers, exactly.
 
-Counting common likers user by user costs the square of each user's number of likes. That is
-cheap for nearly everyone, and ruinous for an account that likes half the site. Such a *busy*
-user's likes are therefore thinned out before pairing, in a way that provably loses no neighbour,
-and the likes that were held back are counted afterwards for the pairs that were found.
+Counting common likers user by user costs the square of each user's number of likes. That is cheap
+for nearly everyone, and ruinous for an account that likes half the site. The likes of such *busy*
+users are therefore never paired as rows. Each article holds its busy likers as words of bits, tasks
+compare blocks of one busy user's articles, and only each article's best few leave a task. Those and
+the pairs with an ordinary common liker include all true neighbours.
 
-Why thinning is safe: rank users by their number of likes, and let ``u`` be the lowest-ranked
+Fewer still need comparing. Rank users by their number of likes, and let ``u`` be the lowest-ranked
 common liker of articles A and B. Their other common likers all rank above ``u``. Any other
 article that ``u`` likes, and that has the same higher-ranked likers as B, shares at least as many
 with A; if it also comes before B by (number of likers, id), it is the better neighbour. So among
@@ -14,42 +15,55 @@ such look-alikes only the first few can be anybody's neighbour by way of ``u``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallypress.operators.votes import PAIR, distinct_likes
 from tallypress.support.frames import spread_by, stack, top_per_group
 from tallypress.support.scratch import materialize, materialize_measured
-from tallypress.support.skew import HotKeys, skew_join
-from tallypress.support.timeline import Timeline, total
+from tallypress.support.skew import skew_join
+from tallypress.support.timeline import Timeline, total, with_grand_total
 
 MIN_SHARED = 2
-_ARTICLE_PAIR = ["id_a", "id_b", "likers_of_both"]
+_SIMILARITY = "shared / (likers_of_both - shared)"
+_NEIGHBOUR = ["id_article", "related_id", "shared", "likers_of_both"]
+_TILE_ROWS = 128
 
 
 def related_articles(
-    liker: DataFrame, article: DataFrame, size: int = 5, busy_above: int = 512
+    liker: DataFrame,
+    article: DataFrame,
+    size: int = 5,
+    busy_above: int = 512,
+    block_size: int = 8192,
 ) -> DataFrame:
     """The ``size`` articles with the greatest Jaccard similarity of likers, for each article.
 
-    ``busy_above`` is the number of likes beyond which a user is busy. It affects speed only.
+    ``busy_above`` is the number of likes beyond which a user is busy, and a task compares about
+    ``block_size`` of their articles with as many others. Both affect speed only.
     """
     likes, measured = materialize_measured(
         _with_degrees(materialize(distinct_likes(liker, article), "likes")),
         "likes",
         busy=F.count_if(F.col("liked") > busy_above),
     )
+    overlaps, by_busy_users = _overlaps(likes.where(F.col("liked") <= busy_above)), []
     if measured["busy"]:
-        overlaps = _overlaps_with_busy_users(likes, size, busy_above)
-    else:
-        nothing_held = {"held": F.lit(False), "any_held": F.lit(False)}
-        overlaps = _overlaps(likes.withColumns(nothing_held), HotKeys.none(likes, ["username"]))
-    both_ways = overlaps.where(F.col("shared") >= MIN_SHARED).selectExpr(
-        "stack(2, id_a, id_b, id_b, id_a) AS (id_article, related_id)",
-        "shared",
-        "shared / (likers_of_both - shared) AS similarity",
+        busy = likes.where(F.col("liked") > busy_above)
+        bits = materialize(_liker_bits(busy), "busy-likers")
+        overlaps = _add_busy_likers(overlaps, bits, likes)
+        by_busy_users = [_best_by_busy_likers(busy, bits, size, block_size)]
+    found = overlaps.where(F.col("shared") >= MIN_SHARED).selectExpr(
+        "stack(2, id_a, id_b, id_b, id_a) AS (id_article, related_id)", "shared", "likers_of_both"
     )
-    best = top_per_group(both_ways, ["id_article"], [F.desc("similarity"), "related_id"], size)
+    if by_busy_users:
+        pairs = stack(found, *by_busy_users).groupBy("id_article", "related_id", "likers_of_both")
+        found = pairs.agg(F.max("shared").alias("shared"))
+    scored = found.withColumn("similarity", F.expr(_SIMILARITY))
+    best = top_per_group(scored, ["id_article"], [F.desc("similarity"), "related_id"], size)
     return best.select("id_article", "place", "related_id", "shared", "similarity")
 
 
@@ -61,53 +75,73 @@ def _with_degrees(likes: DataFrame) -> DataFrame:
     return skew_join(sized, users.where("liked > 1"), ["username"], like=likes)
 
 
-def _overlaps(likes: DataFrame, busy_users: HotKeys) -> DataFrame:
-    """Per pair of articles, the common likers of which at least one like is not held back."""
+def _overlaps(likes: DataFrame) -> DataFrame:
+    """Per pair of articles, how many of these likers they share."""
 
     def side(name: str) -> DataFrame:
-        details = ["id_article", "likers", "held", "any_held"]
-        return likes.select("username", F.struct(details).alias(name))
+        return likes.selectExpr("username", f"id_article AS id_{name}", f"likers AS likers_{name}")
 
-    left = spread_by(busy_users.scatter(side("x")), busy_users.join_keys)
     return (
-        left.join(busy_users.replicate(side("y").where("NOT y.held")), busy_users.join_keys)
-        .where("x.held OR x.id_article < y.id_article")
-        .groupBy(
-            F.expr("least(x.id_article, y.id_article) AS id_a"),
-            F.expr("greatest(x.id_article, y.id_article) AS id_b"),
-            F.expr("x.likers + y.likers AS likers_of_both"),
-            F.expr("x.any_held AND y.any_held AS incomplete"),
-        )
+        spread_by(side("a"), ["username"])
+        .join(side("b"), "username")
+        .where("id_a < id_b")
+        .groupBy("id_a", "id_b", F.expr("likers_a + likers_b AS likers_of_both"))
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _overlaps_with_busy_users(likes: DataFrame, size: int, busy_above: int) -> DataFrame:
-    busy = likes.where(F.col("liked") > busy_above)
-    held = materialize(_dispensable(busy, size), "held-likes")
-    holders = held.selectExpr("id_article", "true AS any_held").distinct()
-    marked = (
-        skew_join(likes, holders, ["id_article"], "left")
-        .join(held.withColumn("held", F.lit(True)), PAIR, "left")
-        .fillna(False, ["held", "any_held"])
-    )
-    busy_users = HotKeys.find(busy, ["username"], limit=busy_above)
-    found = _overlaps(materialize(marked, "marked-likes"), busy_users)
-    found = materialize(found.where(f"shared >= {MIN_SHARED} OR incomplete"), "overlaps")
-
-    incomplete = found.where("incomplete").select(_ARTICLE_PAIR)
-    held_a, held_b = (held.withColumnRenamed("id_article", name) for name in ("id_a", "id_b"))
-    held_on_a = skew_join(incomplete, held_a, ["id_a"])
-    held_on_both = skew_join(held_on_a, held_b, ["id_b", "username"], "left_semi")
+def _liker_bits(busy: DataFrame) -> DataFrame:
+    """Per article, its busy likers as ``bits``: a map from word numbers to words that aren't 0."""
+    users = materialize(busy.select("username").distinct(), "busy-users")
+    numbered, _ = with_grand_total(users, "number", F.lit(1), "username")
     return (
-        stack(found, held_on_both.withColumn("shared", F.lit(1)))
-        .groupBy(_ARTICLE_PAIR)
-        .agg(F.sum("shared").alias("shared"))
+        skew_join(busy, numbered, ["username"])
+        .groupBy("id_article", "likers", F.shiftright("number", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits"))
+        .groupBy("id_article", "likers")
+        .agg(F.expr("map_from_entries(collect_list((word, bits))) AS bits"))
     )
 
 
-def _dispensable(busy: DataFrame, size: int) -> DataFrame:
-    """The busy users' likes through which no article needs to be found as a neighbour.
+def _add_busy_likers(overlaps: DataFrame, bits: DataFrame, likes: DataFrame) -> DataFrame:
+    for end in "ab":
+        own = bits.selectExpr(f"id_article AS id_{end}", f"bits AS bits_{end}")
+        like = likes.selectExpr(f"id_article AS id_{end}")
+        overlaps = skew_join(overlaps, own, [f"id_{end}"], "left", like)
+    common = """aggregate(
+        map_values(map_zip_with(bits_a, bits_b, (word, a, b) -> bit_count(a & b))),
+        0, (so_far, n) -> so_far + coalesce(n, 0))"""
+    return overlaps.withColumn("shared", F.expr(f"shared + coalesce({common}, 0)"))
+
+
+def _best_by_busy_likers(busy: DataFrame, bits: DataFrame, size: int, block_size: int) -> DataFrame:
+    """Each article's best neighbours if only busy users counted as shared."""
+    seekers, offers = _comparable(busy, size)
+
+    def count_blocks(likes: DataFrame, name: str) -> DataFrame:
+        return likes.groupBy("username").agg(F.ceil(F.count("*") / block_size).alias(name))
+
+    grid = count_blocks(seekers, "row").join(count_blocks(offers, "column"), "username")
+
+    def deal(likes: DataFrame, one_of: str, each_of: str) -> GroupedData:
+        placed = (
+            skew_join(skew_join(likes, bits, ["id_article"]), grid, ["username"], like=likes)
+            .withColumn(one_of, F.pmod(F.xxhash64("id_article"), F.col(one_of)) + 1)
+            .withColumn(each_of, F.explode(F.sequence(F.lit(1), F.col(each_of))))
+        )
+        # Renaming gives each side columns of its own, which cogroup insists on.
+        return spread_by(placed.toDF(*placed.columns), grid.columns).groupBy(grid.columns)
+
+    cells = deal(seekers, "row", "column").cogroup(deal(offers, "column", "row"))
+    found = cells.applyInArrow(_block_search(size), ", ".join(f"{c} long" for c in _NEIGHBOUR))
+    # A pair may be found by way of several users. Its copies share a rank.
+    by_merit = Window.partitionBy("id_article").orderBy(F.expr(_SIMILARITY).desc(), "related_id")
+    ranked = found.withColumn("rank", F.dense_rank().over(by_merit))
+    return ranked.where(F.col("rank") <= size).select(_NEIGHBOUR).distinct()
+
+
+def _comparable(busy: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The busy users' likes through which an article may find a neighbour, and may be found.
 
     Sets of higher-ranked likers are compared by a 128-bit sum of hashes. One look-alike more than
     ``size`` is kept, since one of them may be the article whose neighbours are sought. A like with
@@ -121,10 +155,43 @@ def _dispensable(busy: DataFrame, size: int) -> DataFrame:
     summed = Timeline(ranked, ["id_article"], ["rank", "username"]).add(
         ranked, position=total(F.lit(1)), **hashes
     )
-    needed = top_per_group(
-        summed.where(F.col("position") >= MIN_SHARED),
-        ["username", *hashes],
-        ["likers", "id_article"],
-        size + 1,
-    )
-    return busy.join(needed, PAIR, "left_anti").select(PAIR)
+    seekers = materialize(summed.where(F.col("position") >= MIN_SHARED), "seekers")
+    offers = top_per_group(seekers, ["username", *hashes], ["likers", "id_article"], size + 1)
+    return seekers.select(PAIR), materialize(offers.select(PAIR), "offers")
+
+
+def _block_search(size: int):
+    """A function from a block of seekers and one of offers to each seeker's best offers."""
+
+    # Defined here so that they are sent by value and executors need not have this package.
+    def by_word(block: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        entries = block["bits"].cast(pa.list_(pa.struct({"key": pa.int64(), "value": pa.int64()})))
+        rows = pc.list_parent_indices(entries).to_numpy()
+        words, bits = (field.to_numpy() for field in pc.list_flatten(entries).flatten())
+        order = words.argsort(kind="stable")
+        groups = np.split(order, np.flatnonzero(np.diff(words[order])) + 1)
+        return {words[group[0]]: (rows[group], bits[group].view(np.uint64)) for group in groups}
+
+    def search(seekers: pa.Table, offers: pa.Table) -> pa.Table:
+        found = [np.zeros((len(_NEIGHBOUR), 0), np.int64)]
+        offers = offers.sort_by("id_article")
+        offered = by_word(offers) if len(offers) else {}
+        for start in range(0, len(seekers) if offered else 0, _TILE_ROWS):
+            tile = seekers.take(np.arange(start, min(start + _TILE_ROWS, len(seekers))))
+            shared = np.zeros((len(tile), len(offers)), np.int32)
+            for word, (rows, bits) in by_word(tile).items():
+                if word in offered:
+                    columns, others = offered[word]
+                    shared[np.ix_(rows, columns)] += np.bitwise_count(bits[:, None] & others)
+            own, related = tile["id_article"].to_numpy(), offers["id_article"].to_numpy()
+            both = tile["likers"].to_numpy()[:, None] + offers["likers"].to_numpy()
+            allowed = (shared >= MIN_SHARED) & (own[:, None] != related)
+            similarity, rows = allowed * shared / (both - shared), np.arange(len(tile))
+            for _ in range(size):
+                best = similarity.argmax(1)
+                picked = np.stack([own, related[best], shared[rows, best], both[rows, best]])
+                found.append(picked[:, similarity[rows, best] > 0])
+                similarity[rows, best] = 0
+        return pa.table(list(np.hstack(found)), _NEIGHBOUR)
+
+    return search

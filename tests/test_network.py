@@ -1,13 +1,18 @@
 """Similarity joins and graph jobs on shapes that defeat the simple ways of computing them."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 
 from tallypress.operators import graph, lockstep, related
-from tallypress.plans import network_sql
+from tallypress.plans import network, network_sql
+from tallypress.sources.outputs import OutputFolder
 from tallypress.sources.tables import read_tables
+from tallypress.support import scratch
+from tallypress.support.session import using_settings
+from tallypress.support.skew import TASK_ROWS_SETTING
 from tests.helpers import assert_matches_sql, assert_rows, at, table, write_tables
 
 
@@ -16,13 +21,13 @@ def articles(count):
 
 
 @pytest.mark.parametrize("busy_above", [1, 30])
-def test_holding_back_likes_of_busy_users_loses_no_neighbour(spark, tmp_path, busy_above):
+def test_comparing_the_likes_of_busy_users_in_blocks_loses_no_neighbour(spark, tmp_path, busy_above):
     draw = random.Random(busy_above)
     shares = [1, 1, 0.9, 0.5, 0.3] + [0.02] * 60
     likes = [(n, f"u{u}", 1) for u, p in enumerate(shares) for n in range(200) if draw.random() < p]
     source = write_tables(tmp_path, article=articles(200), liker=likes)
     liker, article = read_tables(spark, source, "liker", "article")
-    found = related.related_articles(liker, article, busy_above=busy_above)
+    found = related.related_articles(liker, article, busy_above=busy_above, block_size=70)
     assert_matches_sql(found, network_sql.RELATED_ARTICLES, source, at_least=1000)
 
 
@@ -37,6 +42,25 @@ def test_accounts_that_like_everything_do_not_pair_everything(spark):
     )
 
 
+def test_busy_users_of_different_tastes_store_no_pairs(spark, tmp_path, monkeypatch):
+    stored, store = [], scratch._store
+
+    def counting(*arguments):
+        table, measured = store(*arguments)
+        stored[-1] += table.count()
+        return table, measured
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    draw = random.Random(0)
+    for count in (1200, 2400):
+        stored.append(0)
+        likes = [(n, f"u{u}", 1) for u in range(20) for n in range(count) if draw.random() < 0.5]
+        source = write_tables(tmp_path / str(count), article=articles(count), liker=likes)
+        found = related.related_articles(*read_tables(spark, source, "liker", "article"))
+        assert_matches_sql(found, network_sql.RELATED_ARTICLES, source, at_least=4 * count)
+    assert stored[1] < 2.2 * stored[0] and stored[1] < 5 * len(likes)
+
+
 @pytest.mark.parametrize(("threshold", "sheet_votes"), [(0.7, 3), (0.35, 4096), (1.0, 8)])
 def test_lockstep_voters_match_all_pairs(spark, threshold, sheet_votes):
     draw = random.Random(0)
@@ -67,15 +91,36 @@ def test_a_long_chain_and_a_wide_star_are_one_component_each(spark):
     assert_rows(sizes, [("c", 800), ("s", 600)])
 
 
-def test_peeling_follows_a_cascade_to_its_end(spark):
+@pytest.mark.usefixtures("split_hot_keys")
+def test_peeling_follows_a_cascade_to_its_end(spark, tmp_path):
     solid = [(n, f"core{u}", 1) for n in (0, 1) for u in (0, 1)]
     tail = [(n + step, f"tail{n}", 1) for n in range(1, 9) for step in (0, 1)]
-    liker, article = table(spark, "liker", solid + tail), table(spark, "article", articles(10))
-    core_articles, core_voters = graph.dense_vote_core(liker, article, min_likes=2)
+    source = write_tables(tmp_path / "in", liker=solid + tail, article=articles(10))
+    core_articles = network.dense_vote_core(spark, source, tmp_path / "out", min_likes=2)
+    core_voters = OutputFolder(spark, tmp_path / "out").read("core_voters")
     assert_rows(core_articles, [(0, 2, 2), (1, 2, 3)])
     assert_rows(core_voters, [("core0", 2, 2), ("core1", 2, 2)])
 
 
+def test_a_late_step_of_peeling_reads_and_stores_little(spark, monkeypatch, capsys):
+    solid = [(100 + n, f"core{(n + step) % 500}", 1) for n in range(500) for step in (0, 1)]
+    tail = [(n + step, f"tail{n}", 1) for n in range(97, 100) for step in (0, 1)]
+    steps, advance = [], scratch.LoopState.advance
+
+    def watching(state, rows, **measures):
+        rows.explain("formatted")
+        table, measured = advance(state, rows, **measures)
+        steps.append((capsys.readouterr().out, measured["n"]))
+        return table, measured
+
+    monkeypatch.setattr(scratch.LoopState, "advance", watching)
+    liker, article = table(spark, "liker", solid + tail), table(spark, "article", articles(600))
+    with using_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        assert graph.dense_vote_core(liker, article, min_likes=2)[0].count() == 500
+    assert len(steps) > 5 and all(stored <= 4 for _, stored in steps)
+    assert all(re.search(r"PartitionFilters: .*bucket#\d+ = \d", plan) for plan, _ in steps[1:])
+
+
 def test_each_step_of_reputation_is_computed_once(spark, awkward_tables):
     liker, article = read_tables(spark, awkward_tables, "liker", "article")
     context = spark.sparkContext
