@@ -24,6 +24,7 @@ from tallypress.plans import (
     logins,
     network,
     quality,
+    recovery,
     screening,
     streams,
     traffic,
@@ -40,6 +41,7 @@ _JOB_MODULES = (
     screening,
     changes,
     history,
+    recovery,
     decoding,
     logins,
     quality,

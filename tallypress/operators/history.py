@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.functions.rules import MODERATOR, PUBLISHER, is_write, sent_by
+from tallypress.functions.rules import DISLIKE, LIKE, MODERATOR, PUBLISHER, is_write, sent_by
 from tallypress.functions.times import epoch_seconds
 from tallypress.operators.replay import Replay
 from tallypress.operators.views import article_reads, publisher_feed
 from tallypress.operators.vote_history import vote_transitions
-from tallypress.operators.votes import COUNTS, count_changes, shift_counts, vote_counts, vote_lookup
+from tallypress.operators.votes import (
+    COUNTS,
+    PAIR,
+    count_changes,
+    shift_counts,
+    vote_counts,
+    vote_lookup,
+)
 from tallypress.support.frames import count_requests, each_once, stack
 from tallypress.support.scratch import materialize
+from tallypress.support.skew import drop_matching, keep_matching, skew_join
 from tallypress.support.timeline import Timeline, latest, previous, total
 
 
@@ -115,6 +123,45 @@ def article_versions(replay: Replay) -> DataFrame:
     )
 
 
+def outdated_votes(replay: Replay) -> DataFrame:
+    """For each surviving article whose text was changed: its votes from before and after that.
+
+    A rewrite is an accepted edit that changes the text. A vote is current if it was cast, or cast
+    again, after the last rewrite; all others were given to a text that readers no longer see.
+    """
+    edits = materialize(
+        each_once(replay.accepted_edits(), "id_article", F.sha2("contenu", 256).alias("text")),
+        "edits",
+    )
+    originals = keep_matching(stack(replay.article, replay.created), edits, ["id_article"])
+    texts = stack(edits, originals.select("id_article", F.sha2("contenu", 256).alias("text")))
+    surviving = replay.lifetimes.where("died_seq IS NULL")
+    rewritten = materialize(
+        Timeline(edits, ["id_article"], ["seq"])
+        .add(texts, before=previous("text"))
+        .where("text <> before")
+        .groupBy("id_article")
+        .agg(F.count("*").alias("rewrites"), F.max("seq").alias("last_rewrite_seq"))
+        .join(surviving.selectExpr("id_article", "author AS username"), "id_article")
+        .select("id_article", "username", "rewrites", "last_rewrite_seq"),
+        "rewritten",
+    )
+    stored = keep_matching(replay.liker.select(*PAIR, "like_status"), rewritten, ["id_article"])
+    standing = stack(drop_matching(stored, replay.last_votes, PAIR), replay.last_votes)
+    is_current = F.expr("(last_seq > last_rewrite_seq) IS TRUE")
+    tallies = {
+        f"{age}_{kind}": F.count_if(in_age & (F.col("like_status") == status))
+        for age, in_age in (("outdated", ~is_current), ("current", is_current))
+        for kind, status in (("likes", LIKE), ("dislikes", DISLIKE))
+    }
+    counts = (
+        skew_join(standing, rewritten, ["id_article"], like=stack(replay.liker, replay.last_votes))
+        .groupBy("id_article")
+        .agg(*[tally.alias(name) for name, tally in tallies.items()])
+    )
+    return rewritten.join(counts, "id_article", "left").fillna(0, list(tallies))
+
+
 def feed_as_of(
     article: DataFrame, liker: DataFrame, requests: DataFrame, restore_point: int, last_id: int
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallypress.operators import history, replay
 from tallypress.plans.changes import last_id_of, open_replay
+from tallypress.sources.progress import Progress
 from tallypress.sources.tables import Source, read_tables, write_table
 
 
@@ -53,9 +54,15 @@ def article_versions(spark: SparkSession, source: Source, output: str | None = N
     return write_table(versions, output, "article_versions")
 
 
+def outdated_votes(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how many of each rewritten article's standing votes were cast on an earlier text."""
+    return history.outdated_votes(open_replay(spark, source))
+
+
 def feed_as_of(spark: SparkSession, source: Source, restore_point: int | None = None) -> DataFrame:
     """Restore the publishers' list at a ``seq``, by default the middle of the log's range."""
     article, liker, requests = read_tables(spark, source, "article", "liker", "request_log")
+    requests = Progress(source, requests).pending
     if restore_point is None:
         first, last = requests.agg(F.min("seq"), F.max("seq")).fillna(0).first()
         restore_point = (first + last) // 2

@@ -3,7 +3,7 @@
 from tallypress.plans.changes_sql import replay_of
 from tallypress.plans.feeds_sql import PUBLISHER_FEED, VIEWER, feed_of
 
-_FINAL_FEED = f"""
+FINAL_FEED = f"""
 SELECT * EXCLUDE (users_disliked, users_liked) FROM ({feed_of("final_article", "final_liker")})
 """
 
@@ -130,13 +130,32 @@ FROM changed c JOIN life USING (id_article)
 WINDOW versions AS (PARTITION BY id_article ORDER BY seq NULLS FIRST)
 """
 
-FEED_AT_MIDPOINT = replay_of(_FIRST_HALF) + _FINAL_FEED
+OUTDATED_VOTES = f"""{replay_of()},
+rewritten AS (
+    SELECT id_article, count(*) AS rewrites, max(from_seq) AS last_rewrite_seq
+    FROM ({ARTICLE_VERSIONS}) WHERE version > 1 GROUP BY ALL),
+standing AS (
+    SELECT l.id_article, like_status, EXISTS (
+        SELECT 1 FROM vote v
+        WHERE v.id_article = l.id_article AND v.username = l.username AND seq > last_rewrite_seq
+        ) AS is_current
+    FROM final_liker l JOIN rewritten USING (id_article))
+SELECT id_article, username, rewrites, last_rewrite_seq,
+       count(*) FILTER (like_status = 1 AND NOT is_current) AS outdated_likes,
+       count(*) FILTER (like_status = -1 AND NOT is_current) AS outdated_dislikes,
+       count(*) FILTER (like_status = 1 AND is_current) AS current_likes,
+       count(*) FILTER (like_status = -1 AND is_current) AS current_dislikes
+FROM rewritten JOIN final_article USING (id_article) LEFT JOIN standing USING (id_article)
+GROUP BY ALL
+"""
+
+FEED_AT_MIDPOINT = replay_of(_FIRST_HALF) + FINAL_FEED
 
 FEED_CHANGES = f"""{replay_of()}
 SELECT CASE WHEN b.id_article IS NULL THEN 'created' WHEN a.id_article IS NULL THEN 'deleted'
             ELSE 'updated' END AS change_type,
        coalesce(a.id_article, b.id_article) AS id_article, a.* EXCLUDE (id_article)
-FROM ({PUBLISHER_FEED}) b FULL JOIN ({_FINAL_FEED}) a ON a.id_article = b.id_article
+FROM ({PUBLISHER_FEED}) b FULL JOIN ({FINAL_FEED}) a ON a.id_article = b.id_article
 WHERE (a.contenu = b.contenu AND a.nblikes = b.nblikes AND a.nbdislikes = b.nbdislikes) IS NOT TRUE
 """
 

@@ -21,6 +21,8 @@ from tallypress.plans import (
     network_sql,
     quality,
     quality_sql,
+    recovery,
+    recovery_sql,
     sample_logs,
     screening,
     screening_sql,
@@ -78,6 +80,9 @@ JOBS_WITH_SQL = [
     (history.feed_as_of, history_sql.FEED_AT_MIDPOINT),
     (history.feed_changes, history_sql.FEED_CHANGES),
     (history.moderator_actions, history_sql.MODERATOR_ACTIONS),
+    (history.outdated_votes, history_sql.OUTDATED_VOTES),
+    (recovery.compact_request_log, recovery_sql.RECOVERY_LOG),
+    (recovery.rollback_forged_writes, recovery_sql.REPAIRED_ARTICLES),
     (decoding.ingest_params, decoding_sql.URL_PARAMETERS),
     (decoding.ingest_bodies, decoding_sql.DECODED_BODIES),
     (decoding.extract_claims, decoding_sql.CLAIMS),
