@@ -43,10 +43,17 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(items,
 FROM docs LEFT JOIN hits USING (doc_id)
 """
 
+# DuckDB has no CRC-32, so this takes the id's digits bit by bit, lowest first.
+_ID_CRC = """xor(4294967295, list_reduce(
+    flatten(list_transform(
+        string_split(doc_id::VARCHAR, ''),
+        lambda digit: list_transform(range(8), lambda place: (ascii(digit)::BIGINT >> place) & 1))),
+    lambda crc, next: xor(crc >> 1, 3988292384 * xor(crc & 1, next)), 4294967295))"""
+
 # All columns of text_probabilities but the suffix tree's own score.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+    SELECT doc_id, {_ID_CRC} % 7 = 2 AS held_out,
            unnest(list_append({_SPACED_WORDS}, ' ')) AS token
     FROM documents
 ),
