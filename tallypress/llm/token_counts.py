@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from importlib import metadata
@@ -21,13 +22,15 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallypress.llm.batches import LARGE_BLOCK, text_blocks, utf8
+from tallypress.llm.batches import SMALL_BLOCK, text_blocks, utf8
 from tallypress.llm.joins import document_key, keep_documents
 from tallypress.support.files import Folder
 from tallypress.support.scratch import materialize, materialize_measured, scratch_folder
 from tallypress.support.skew import skew_join
 
 _ENTRY = "digest binary, n_tokens long"
+# How many words a task remembers the counts of, and the longest that it does so for, in bytes.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1 << 19, 64
 
 Counter = Callable[[Sequence[bytes]], Sequence[int]]
 
@@ -59,6 +62,8 @@ class Vocabulary:
             pieces = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             return lambda texts: [len(pieces.encode(text)) for text in texts]
 
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -71,7 +76,8 @@ class Vocabulary:
             ]
 
         if _splits_before_spaces(json.loads(self.content)):
-            return lambda texts: _count_by_word(texts, count)
+            count_words = _remembering(count)
+            return lambda texts: _count_by_word(texts, count_words)
         return count
 
 
@@ -130,7 +136,7 @@ def _stored_counts(spark: SparkSession, folder: Folder, shelf: str) -> DataFrame
 def _encode(misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count_misses(batches):
         count = vocabulary.counter()
-        for block, texts in text_blocks(batches, 2 * LARGE_BLOCK):
+        for block, texts in text_blocks(batches, 2 * SMALL_BLOCK):
             counts = pa.array(count(texts), pa.int64())
             yield pa.record_batch({"digest": block["digest"], "n_tokens": counts})
 
@@ -152,6 +158,22 @@ def _splits_before_spaces(config: dict) -> bool:
     )
 
 
+def _remembering(count: Counter) -> Counter:
+    """Like ``count``, but the first words met, which include all frequent ones, are encoded once."""
+    known: dict[bytes, int] = {}
+
+    def count_new(words: Sequence[bytes]) -> list[int]:
+        counts = list(map(known.get, words))
+        new = [place for place, found in enumerate(counts) if found is None]
+        for place, counted in zip(new, count([words[place] for place in new])):
+            counts[place] = counted
+            if len(known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LENGTH:
+                known[words[place]] = counted
+        return counts
+
+    return count_new
+
+
 def _count_by_word(texts: Sequence[bytes], count: Counter) -> np.ndarray:
     """The same as ``count(texts)`` for such a tokenizer, encoding each distinct word only once."""
     data = b"".join(texts)
