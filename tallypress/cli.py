@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,8 @@ from tallypress.sources.outputs import OutputFolder
 from tallypress.support.scratch import scratch_scope
 from tallypress.support.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (
     feeds,
     votes,
@@ -55,7 +57,7 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job by name: the public functions of the job modules that return a DataFrame."""
     return {
         name: function
@@ -68,10 +70,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallypress", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         command.add_argument("--output", required=True, help="folder to publish tables to")
@@ -83,12 +85,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default those of :func:`jobs`."""
+    offered = offered or jobs()
+    arguments = vars(build_parser(offered).parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallypress").setLevel(logging.INFO)
     name, output = arguments["job"], arguments["output"]
-    job = jobs()[name]
+    job = offered[name]
     spark = arguments["spark"] = build_session(f"tallypress {name}")
     if "database" in arguments:
         arguments["database"] = Database(spark, **arguments["database"])
