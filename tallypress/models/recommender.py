@@ -25,11 +25,12 @@ from tallypress.support.timeline import Timeline, total
 
 _TOPIC = ["site_wide", "label"]
 _WHOLE_SITE = ["true AS site_wide", "0L AS label"]
+# The next two were chosen on a validation split of the training votes.
 # The whole site weighs like this many of a voter's own votes.
 _CURIOSITY = 5
 # This share of all votes is added to each topic's likes. A tiny topic is often just the votes of
 # a few users, and must not look like a sure thing to them.
-_TOPIC_CAUTION = 0.003
+_TOPIC_CAUTION = 0.001
 _RANKS_PER_ROW = 1024
 
 

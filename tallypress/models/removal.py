@@ -15,7 +15,8 @@ from tallypress.support.scratch import materialize, materialize_measured
 
 _FEATURES = ["mean_word", "worst_word", "author_record", "log_likes", "log_dislikes"]
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_WORD_CAUTION, _AUTHOR_CAUTION = 30, 8
+# Chosen on a validation split of the training articles.
+_WORD_CAUTION, _AUTHOR_CAUTION = 10, 32
 
 
 def with_targeted(article: DataFrame, requests: DataFrame) -> DataFrame:

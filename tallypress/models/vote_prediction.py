@@ -17,6 +17,7 @@ _TRACK_RECORDS = {
     "author_record": ["author"],
     "voter_on_author_record": ["username", "author"],
 }
+# Chosen on a validation split of the training votes.
 _CAUTION = 4
 
 
