@@ -1,7 +1,8 @@
 """Jobs that apply logged writes and publish new tables. Their inputs stay as they are.
 
-An output folder can be the source of the next run, which then continues from its last id. Jobs whose
-writes would double if applied again also record the last ``seq``, and set older requests aside.
+An output folder can be the source of the next run, which then continues from its last id. Jobs
+whose writes would double if applied again also record the last ``seq``, and set older requests
+aside.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ from tallypress.support.parallel import side_by_side
 def compact_request_log(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Publish a request log without reads, rejections and overwritten writes, for quick recovery."""
+    """Publish a recovery log: the request log without reads, rejections and overwritten writes."""
     return write_table(recovery.recovery_log(open_replay(spark, source)), output, "request_log")
 
 

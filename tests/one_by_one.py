@@ -62,7 +62,8 @@ class OneByOne:
         role = role if auth == "valid" and user is not None else None
         stored = self.articles.get(id_)
         own = role == "publisher" and stored and stored[3] == user
-        alike = self._collated and role == "publisher" and stored and folded(stored[3]) == folded(user)
+        alike = role == "publisher" and stored and folded(stored[3]) == folded(user)
+        may_delete = own or self._collated and alike or role == "moderator" and stored
         creates = method == "POST" and role == "publisher" and text is not None
         if method == "GET":
             return self._read(seq, "anonymous" if auth == "none" else role, id_)
@@ -75,7 +76,7 @@ class OneByOne:
             id_ = self.last_id
             self.articles[id_] = (id_, ts.replace(microsecond=0), text, user)
             self._versions[id_] = [[text, seq, None]]
-        elif method == "DELETE" and (own or alike or role == "moderator" and stored):
+        elif method == "DELETE" and may_delete:
             del self.articles[id_]
             self._versions[id_][-1][2] = seq
             if role == "moderator":
@@ -100,15 +101,17 @@ class OneByOne:
             found = bool(self.articles) or viewer != "publisher"
             self.list_sizes.append((seq, viewer, len(self.articles), 200 if found else 404))
         elif found := id_ in self.articles:
-            shown = (None, None) if viewer == "anonymous" else self.counts(id_, viewer == "publisher")
+            counts = self.counts(id_, named_only=viewer == "publisher")
+            shown = (None, None) if viewer == "anonymous" else counts
             self.reads.append((seq, viewer, *self.articles[id_], *shown))
         if found:
             self.accepted.append((seq,))
 
     def _vote(self, id_, user, status):
+        rows = [vote for vote in self.votes if vote[0] == id_ and folded(vote[1]) == folded(user)]
         if not self._collated:
             self.votes = [vote for vote in self.votes if vote[:2] != (id_, user)]
-        elif len(rows := [v for v in self.votes if v[0] == id_ and folded(v[1]) == folded(user)]) == 1:
+        elif len(rows) == 1:
             self.votes.remove(rows[0])
             user = rows[0][1]
         self.votes.append((id_, user, status))

@@ -21,7 +21,7 @@ def articles(count):
 
 
 @pytest.mark.parametrize("busy_above", [1, 30])
-def test_comparing_the_likes_of_busy_users_in_blocks_loses_no_neighbour(spark, tmp_path, busy_above):
+def test_comparing_busy_users_in_blocks_loses_no_neighbour(spark, tmp_path, busy_above):
     draw = random.Random(busy_above)
     shares = [1, 1, 0.9, 0.5, 0.3] + [0.02] * 60
     likes = [(n, f"u{u}", 1) for u, p in enumerate(shares) for n in range(200) if draw.random() < p]

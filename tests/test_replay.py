@@ -183,7 +183,9 @@ def test_a_later_run_never_reuses_the_id_of_a_deleted_article(spark, tmp_path):
     assert_rows(changes.apply_changes(spark, sources, state), [(2, at(3), "b", "bo")])
 
 
-@pytest.mark.parametrize("clean_up", [quality.load_snapshot, quality.live_votes, quality.repair_votes])
+@pytest.mark.parametrize(
+    "clean_up", [quality.load_snapshot, quality.live_votes, quality.repair_votes]
+)
 def test_cleaning_the_tables_frees_no_id(spark, tmp_path, clean_up):
     # Nothing but an unusable vote remains of article 9.
     stored = write_tables(tmp_path / "stored", article=ARTICLES, liker=[(9, None, 1)])

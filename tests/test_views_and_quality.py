@@ -89,7 +89,8 @@ def test_a_plain_reader_sees_only_the_latest_rows(spark, tmp_path, job, name, fi
     job(spark, write_tables(tmp_path / "after", article=articles[:1]), output)
     [row] = spark.read.load(str(output / name), format=file_format).collect()
     assert "stays" in str(row) and (output / "notes.txt").read_text() == "keep me"
-    assert any(f"/_versions/{name}/" in path for path in OutputFolder(spark, output).superseded_paths())
+    expirable = OutputFolder(spark, output).superseded_paths()
+    assert any(f"/_versions/{name}/" in path for path in expirable)
 
 
 def expected_collisions(source):
