@@ -17,7 +17,7 @@ from tallypress.llm.chat import format_conversations, read_back
 from tallypress.llm.decontamination import find_contamination
 from tallypress.llm.language import fit_languages, identify_languages
 from tallypress.llm.neighbours import build_index, nearest_neighbours
-from tallypress.llm.pieces import decode_pieces, encode_pieces, ids_digest
+from tallypress.llm.pieces import encode_pieces
 from tallypress.llm.reply_trees import chains_of
 from tallypress.llm.simhash import near_copy_groups
 from tallypress.llm.suffix_tree import fit_suffix_tree, score_texts
@@ -123,11 +123,11 @@ def document_lengths(
 def encode_and_decode(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Each document's pieces and their offsets, with digests of the ids and of the decoded text."""
     model = tokenizer_file(PIECE_MODEL, tokenizers).read_bytes()
-    return encode_pieces(docs, model).select(
+    return encode_pieces(docs, model, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
         "offsets",
     )

@@ -7,7 +7,7 @@ Labels on the original, such as personal data or a loss mask, can thus be carrie
 
 from __future__ import annotations
 
-import hashlib
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,18 @@ from tallypress.llm.batches import as_lists, list_rows, text_blocks, utf8
 from tallypress.llm.piece_normaliser import Normaliser, without_normalisation
 
 
-def encode_pieces(docs: DataFrame, model: bytes, begin_and_end: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: bytes, begin_and_end: bool = True, decode: bool = False
+) -> DataFrame:
     """``doc_id``, ``ids`` and ``offsets`` for each row, given the content of a model file.
 
     Piece ``i`` stands for the UTF-8 bytes from ``offsets[i]`` up to ``offsets[i + 1]``. The begin
     and end ids, which are added if asked for and the model has them, span nothing. Where several
     pieces come from one character, the last spans it.
 
+    With ``decode``, the same pass adds the text ``decoded`` from the ids, and ``ids_sha256``, the
+    digest of the ids as a training shard holds them: little-endian, 32 bits each.
+
     A null text is encoded as an empty one, and broken UTF-8 is repaired first. A text of any length
     is encoded whole. Ids of documents may be null or repeated.
     """
@@ -33,16 +38,19 @@ def encode_pieces(docs: DataFrame, model: bytes, begin_and_end: bool = True) ->
 
     def encode(batches):
         encoder = _Encoder(model, normaliser, begin_and_end)
+        decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         for block, texts in text_blocks(batches):
             ids, offsets = zip(*map(encoder.encode, texts))
-            yield pa.record_batch(
-                {"doc_id": block["doc_id"], "ids": as_lists(ids), "offsets": as_lists(offsets)}
-            )
+            columns = {"ids": as_lists(ids), "offsets": as_lists(offsets)}
+            if decode:
+                columns["decoded"] = [decoder.decode(row.tolist()) for row in ids]
+                columns["ids_sha256"] = [sha256(row.astype("<u4")).hexdigest() for row in ids]
+            yield pa.record_batch({"doc_id": block["doc_id"], **columns})
 
     return docs.select("doc_id", utf8(F.make_valid_utf8("text"))).mapInArrow(
         encode,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-        "ids array<int>, offsets array<int>",
+        "ids array<int>, offsets array<int>" + ", decoded string, ids_sha256 string" * decode,
     )
 
 
@@ -57,17 +65,6 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     return decode(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """The SHA-256, in hex, of ids as a training shard holds them: little-endian, 32 bits each."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (row.astype("<u4").tobytes() for row in list_rows(lists))
-        return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
-
-    return digest(ids)
-
-
 class _Encoder:
     def __init__(self, model: bytes, normaliser: Normaliser, begin_and_end: bool):
         self._normaliser = normaliser
