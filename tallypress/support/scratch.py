@@ -10,6 +10,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -107,5 +109,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallypress-"))
-    return context.getCheckpointDir()
+    return Path(_local_root().name).as_uri()
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """For one machine without a shared folder: a folder that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallypress-", ignore_cleanup_errors=True)
