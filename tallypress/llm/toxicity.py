@@ -4,9 +4,9 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 of their vectors to its score. So the model can learn that an insult and the name of a group are
 toxic together though each is harmless alone, which a sum of weights cannot always express.
 
-The terms of a text are its words and their stems. A term counts once for each distinct word that
-has it, and its strength is that count measured against what a harmless text of the same length
-would have. A long text is thus not blamed for the odd innocent word with a suspect stem.
+The terms of a text are its words and their stems. No word counts more than twice, and a term's
+strength is its count measured against what a harmless text of the same length would have. A long
+text is thus not blamed for the odd innocent word with a suspect stem.
 """
 
 from __future__ import annotations
@@ -34,12 +34,14 @@ _STEM_SIZES = range(4, 9)
 _MIN_EVIDENCE = 10.83
 # Strengths are held in one byte each, in steps of this size.
 _STRENGTH_STEP = np.float32(1 / 32)
-_BATCH_ROWS, _STEP_SIZE, _PENALTY = 512, 0.05, 0.2
+# A strong penalty picks the terms. A weak one then fits them, without shrinking what was picked.
+_PENALTIES = (0.25, 0.06)
+_BATCH_ROWS, _STEP_SIZE = 512, 0.05
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``rates`` gives, by the hash of each term, its count per distinct word of harmless text.
+    """``rates`` gives, by the hash of each term, its count per counted word of harmless text.
 
     ``weights`` and ``factors`` have a row for each of those terms.
     """
@@ -65,7 +67,7 @@ def fit_toxicity(
     telling_terms: int = 1024,
     common_terms: int = 256,
     rank: int = 8,
-    steps: int = 1000,
+    steps: int = 700,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
@@ -88,9 +90,12 @@ def fit_toxicity(
         return ToxicityModel(pd.Series(dtype=float), np.zeros(0), np.zeros((0, rank)), bias)
 
     rates = _choose_terms(examples, counted["n"], counted["toxic"], telling_terms, common_terms)
-    bias, weights, factors = _train(*_collect_examples(examples, rates), bias, rank, steps)
-    used = (weights != 0) | factors.any(1)
-    return ToxicityModel(rates[used], weights[used], factors[used], bias)
+    strengths, toxic = _collect_examples(examples, rates)
+    for penalty in _PENALTIES:
+        bias, weights, factors = _train(strengths, toxic, bias, rank, steps, penalty)
+        used = (weights != 0) | factors.any(1)
+        strengths, rates = strengths.compress(used, axis=1), rates[used]
+    return ToxicityModel(rates, weights[used], factors[used], bias)
 
 
 def score_toxicity(
@@ -112,15 +117,16 @@ def drop_toxic(
 
 
 def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of each term of each distinct word, and each text's distinct words."""
+    """The text and the hash of each term of each counted word, and each text's counted words."""
     words = Words(texts, ALPHANUMERIC)
     owner, whole = np.repeat(np.arange(len(texts)), words.counts), words.hashes()
-    distinct = np.flatnonzero(~pd.Index(extend(whole, owner)).duplicated())
-    owners, hashes = [owner[distinct]], [whole[distinct]]
+    uses = pd.Series(extend(whole, owner))
+    counted = np.flatnonzero(~(uses.duplicated("first") & uses.duplicated("last")))
+    owners, hashes = [owner[counted]], [whole[counted]]
     for size in _STEM_SIZES:
-        distinct = distinct[words.lengths[distinct] >= size]
-        owners.append(owner[distinct])
-        hashes.append(words.stems(distinct, size))
+        counted = counted[words.lengths[counted] >= size]
+        owners.append(owner[counted])
+        hashes.append(words.stems(counted, size))
     sizes = np.bincount(owners[0], minlength=len(texts))
     return np.concatenate(owners), np.concatenate(hashes), sizes
 
@@ -195,7 +201,7 @@ def _choose_terms(
 def _count_terms(examples: DataFrame) -> DataFrame:
     """By ``term``: the texts with it at least ``once`` and ``twice``, and its ``harmless`` count.
 
-    The null term counts the distinct words of harmless texts.
+    The null term stands for all counted words of harmless texts.
     """
     sums = ["once", "toxic_once", "twice", "toxic_twice", "harmless"]
 
@@ -239,7 +245,7 @@ def _collect_examples(examples: DataFrame, rates: pd.Series) -> tuple[np.ndarray
 
 
 def _train(
-    examples: np.ndarray, toxic: np.ndarray, bias: float, rank: int, steps: int
+    examples: np.ndarray, toxic: np.ndarray, bias: float, rank: int, steps: int, penalty: float
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimise log loss plus the lengths of all weights and factor vectors, by proximal Adam.
 
@@ -250,7 +256,7 @@ def _train(
     values[:, 0], values[-1] = 0, [bias] + [0] * rank
     weights, factors = values[:-1, 0], values[:-1, 1:]
     slope, drift, spread = np.zeros_like(values), np.zeros_like(values), np.zeros((terms + 1, 2))
-    full_penalty = _PENALTY / rows**0.75
+    full_penalty = penalty / rows**0.75
     for step in range(1, steps + 1):
         batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
         strengths = examples[batch] * _STRENGTH_STEP
@@ -262,7 +268,7 @@ def _train(
 
         drift += 0.1 * (slope - drift)
         # Factors start near zero, where they have no slope, so the penalty sets in gradually.
-        penalty = full_penalty * min(1, 5 * step / steps)
+        pull = full_penalty * min(1, 5 * step / steps)
         pace = _STEP_SIZE * min(step / 50, 1, 2 * (1 - step / (steps + 1)))
         for side, (columns, share) in enumerate([(slice(0, 1), 1), (slice(1, None), 0.2)]):
             spread[:, side] += 0.01 * ((slope[:, columns] ** 2).sum(1) - spread[:, side])
@@ -270,5 +276,5 @@ def _train(
             rate = share * pace / scale
             values[:, columns] -= rate * drift[:, columns]
             lengths = np.linalg.norm(values[:-1, columns], axis=1, keepdims=True)
-            values[:-1, columns] *= np.maximum(0, 1 - rate[:-1] * penalty / (lengths + 1e-12))
+            values[:-1, columns] *= np.maximum(0, 1 - rate[:-1] * pull / (lengths + 1e-12))
     return float(values[-1, 0]), weights.astype(float), factors.astype(float)
