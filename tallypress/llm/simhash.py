@@ -96,7 +96,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, cell_size: in
     rows = materialize(docs.select(document_key(docs).alias("key"), prints), "fingerprints")
     # Exact copies become one row here, however many there are. Null ids sort last.
     first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key"))
-    distinct = materialize(rows.groupBy("fingerprint").agg(first.alias("first")), "distinct")
+    copies = rows.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("copies"))
+    distinct = materialize(copies, "distinct")
 
     links = _links(_cells(distinct, max_distance, cell_size), max_distance)
     linked, count = materialize_counted(
@@ -108,11 +109,15 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, cell_size: in
     size = 2 * count * NARROW_ROW_BYTES
     firsts = linked.groupBy("component").agg(F.min("first").alias("overall"))
     merged = look_up(linked, firsts, size, ["component"]).select("fingerprint", "overall")
-    leaders = look_up(distinct, merged, size, ["fingerprint"], "left").selectExpr(
-        "fingerprint", "coalesce(overall, first).key AS leader"
+    # Most documents are alone in their group, and need no entry to be their own leader.
+    leaders, count = materialize_counted(
+        look_up(distinct, merged, size, ["fingerprint"], "left")
+        .where("copies > 1 OR overall IS NOT NULL")
+        .selectExpr("fingerprint", "coalesce(overall, first).key AS leader"),
+        "leaders",
     )
-    leaders, count = materialize_counted(leaders, "leaders")
-    return look_up(rows, leaders, count * NARROW_ROW_BYTES, ["fingerprint"])
+    led = look_up(rows, leaders, count * NARROW_ROW_BYTES, ["fingerprint"], "left")
+    return led.withColumn("leader", F.coalesce("leader", "key"))
 
 
 def _cells(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
