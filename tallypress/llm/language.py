@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tallypress.llm.batches import TextReader, as_lists, as_matrix, text_blocks, text_function, utf8
 from tallypress.llm.clustering import k_means
-from tallypress.llm.joins import with_texts
+from tallypress.llm.joins import NARROW_ROW_BYTES, look_up, with_texts
 from tallypress.support.frames import top_per_group
+from tallypress.support.scratch import materialize, materialize_counted
 
 UNDETERMINED = "und"
 
@@ -83,9 +84,7 @@ def fit_languages(
     """
     labelled = docs.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     idf = _inverse_frequencies(labelled, 1 << hash_bits)
-    distinct = labelled.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
-    chosen = top_per_group(distinct, ["lang"], ["text_hash"], examples_per_language)
-    profiles = _cluster(with_texts(chosen, labelled), idf, centroids_per_language)
+    profiles = _cluster(_examples(labelled, examples_per_language), idf, centroids_per_language)
 
     languages = profiles["lang"].to_pylist()
     if not languages:
@@ -185,6 +184,19 @@ def _inverse_frequencies(labelled: DataFrame, buckets: int) -> np.ndarray:
     return (1 + np.log((1 + seen[-1]) / (1 + seen[:-1]))).astype(np.float32)
 
 
+def _examples(labelled: DataFrame, size: int) -> DataFrame:
+    """Each language's ``size`` distinct texts with the smallest hashes, numbered in ``place``."""
+    distinct = materialize(
+        labelled.select("lang", F.xxhash64("text").alias("text_hash")).distinct(), "texts"
+    )
+    totals, count = materialize_counted(distinct.groupBy("lang").count(), "languages")
+    # Thinning first leaves each language's task a few thousand rows, however common it is.
+    thinned = look_up(distinct, totals, count * NARROW_ROW_BYTES, ["lang"]).where(
+        F.col("text_hash") / 2.0**64 + 0.5 < (2 * size + 100) / F.col("count")
+    )
+    return with_texts(top_per_group(thinned, ["lang"], ["text_hash"], size), labelled)
+
+
 def _cluster(examples: DataFrame, idf: np.ndarray, count: int) -> pa.Table:
     """Each language's centroids, sorted by ``lang``. A task clusters one language's sample."""
 
