@@ -41,6 +41,8 @@ _VERSIONS = "_versions"
 _RANGE = "key_range"
 # A lookup that touches more ranges than this reads all those between its first and its last.
 _LISTED_RANGES = 4096
+# A batch's changes of up to this size are not worth cutting into ranges.
+_PLAIN_BYTES = 32 << 20
 _PART = re.compile(r".+/(\d{8})-[0-9a-f]{8}")
 
 
@@ -154,8 +156,8 @@ class OutputFolder:
     def declare(self, layout: str | None = None, **schemas: StructType | str) -> None:
         """Let tables that have no rows yet be read as empty. The next commit records them.
 
-        ``layout`` is an SQL expression that numbers ranges of a key, such as days. Whenever these
-        tables are written whole or merged, they are partitioned by it and sorted.
+        ``layout`` is an SQL expression that numbers ranges of a key, such as days. These tables
+        are partitioned by it and sorted, all but the small changes that await their next merge.
         """
         for name, schema in schemas.items():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -232,7 +234,10 @@ class OutputFolder:
         table = self._tables.get(name) or _Table(schema.jsonValue())
         if table.recent and list(table.keys) != keys:
             raise ValueError(f"Table {name} is keyed by {list(table.keys)}, not by {keys}.")
-        return replace(table, recent=[*table.recent, self._write(name, rows)], keys=keys)
+        part = self._write(name, rows)
+        if table.layout and self._size([part]) > _PLAIN_BYTES:
+            table, part = self._lay_out(name, table, self.spark.read.parquet(self.path(part)))
+        return replace(table, recent=[*table.recent, part], keys=keys)
 
     def _new_part(self, home: str) -> str:
         return f"{home}/{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -250,7 +255,7 @@ class OutputFolder:
         ranged = rows.withColumn(_RANGE, F.expr(table.layout)).hint("rebalance", _RANGE)
         in_order = ranged.sortWithinPartitions(_RANGE, rows.columns[0])
         in_order.write.parquet(self._folder.path(part), partitionBy=_RANGE)
-        earlier = [other for other in table.laid_out if other in table.settled]
+        earlier = [other for other in table.laid_out if other in (*table.settled, *table.recent)]
         return replace(table, laid_out=[*earlier, part]), part
 
     def _current_rows(

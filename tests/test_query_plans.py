@@ -100,9 +100,10 @@ def test_looking_up_a_few_keys_does_not_shuffle_the_stored_table(spark, tmp_path
     assert sum("BroadcastHashJoin" in line for line in lines) >= len(above_scans)
 
 
-def test_a_batch_reads_only_the_id_ranges_that_it_touches(spark, tmp_path, plan_of):
+def test_a_batch_reads_only_the_id_ranges_that_it_touches(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr("tallypress.sources.outputs._PLAIN_BYTES", 0)
     article = spark.range(0, 5 << 20, 1 << 18).selectExpr("id AS id_article", "'ana' AS username")
-    live = LiveTables(OutputFolder(spark, tmp_path, merge_every=1))
+    live = LiveTables(OutputFolder(spark, tmp_path))
     live.start_from(article, article.selectExpr("*", "1 AS like_status"), last_id=0)
     wanted = spark.range(1 << 20, 4 << 20, 2 << 20).toDF("id_article")
     live.folder.commit({"article": Upsert(article.limit(1), ["id_article"])})
