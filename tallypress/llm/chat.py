@@ -77,7 +77,7 @@ def format_conversations(
 ) -> DataFrame:
     """Each of the :func:`~tallypress.llm.reply_trees.best_paths` as one conversation.
 
-    Returns ``tree_id``, ``branch``, ``path_score``, ``part``, ``n_turns``, ``formatted`` and
+    Returns ``tree_id``, ``branch``, ``path_score``, ``part``, ``parts``, ``formatted`` and
     ``loss_spans``: the ``start`` and exclusive ``end``, in code points from 0, of each text of the
     ``trained_roles``. Null roles and texts are empty.
 
@@ -91,6 +91,7 @@ def format_conversations(
         *_PATH,
         "path_score",
         F.floor(F.col("turn") / turns_per_part).alias("part"),
+        F.ceil(F.col("path_turns") / turns_per_part).alias("parts"),
         "turn",
         F.col("role").isin(*trained_roles).alias("trained"),
         head.alias("head"),
@@ -103,9 +104,8 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct("turn", written.alias("written"))))
     return (
         turns.withColumn("end", F.sum(F.length(written)).over(so_far) - len(tail))
-        .groupBy(*_PATH, "path_score", "part")
+        .groupBy(*_PATH, "path_score", "part", "parts")
         .agg(
-            F.count("*").alias("n_turns"),
             F.array_join(in_order["written"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
         )
@@ -135,12 +135,9 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         for rows in batched((path | _digest(own, template) for path, own in paths), 4096):
             yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-    return (
-        formatted.select(*_PATH, "part", "formatted", "loss_spans")
-        .repartition(*_PATH)
-        .sortWithinPartitions(*_PATH, "part")
-        .mapInArrow(digest_paths, schema)
-    )
+    long = formatted.where("parts > 1").repartition(*_PATH).sortWithinPartitions(*_PATH, "part")
+    whole = formatted.where("parts = 1").mapInArrow(digest_paths, schema)
+    return whole.union(long.mapInArrow(digest_paths, schema))
 
 
 def _digest(parts: Iterable[dict], template: ChatTemplate) -> dict:

@@ -22,7 +22,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
     Paths are ranked by the mean score of their scored messages; those without any come last. Ties go
     to the longer path and then to the smaller leaf id. Returns ``tree_id``, ``branch`` (the rank,
-    from 1), ``path_score``, ``turn`` (from 0 at the root), ``message_id``, ``role`` and ``text``.
+    from 1), ``path_score``, ``path_turns``, ``turn`` (from 0), ``message_id``, ``role`` and ``text``.
 
     A message whose parent is null or absent from its tree is a root. Messages that lead into a cycle
     are on no path. Of the rows that share an id within a tree, the least by parent, score, role and
@@ -30,24 +30,31 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    fields = F.struct(parent_id.alias("parent_id"), score.alias("score"), "role", "text")
-    nodes = materialize(
-        messages.groupBy(_node(F.col("tree_id"), F.col("message_id")).alias("node"))
-        .agg(F.min(fields).alias("fields"))
-        .select("node", "fields.*"),
+    node = _node(F.col("tree_id"), F.col("message_id")).alias("node")
+    rows = materialize(
+        messages.select(node, parent_id.alias("parent_id"), score.alias("score"), "role", "text"),
         "messages",
     )
-    strides, rooted = _climb(nodes)
+
+    def nodes(*more: str) -> DataFrame:
+        least = F.min(F.struct("parent_id", "score", *more)).alias("least")
+        return rows.groupBy("node").agg(least).select("node", "least.*")
+
+    strides, rooted = _climb(nodes())
 
     parents = strides[0].select(F.col("above").alias("node")).distinct()
     leaves = rooted.join(parents, "node", "left_anti").selectExpr(
-        "node.tree_id", "node", "length - 1 AS turn", "try_divide(total, scored) AS path_score"
+        "node.tree_id",
+        "node",
+        "length AS path_turns",
+        "length - 1 AS turn",
+        "try_divide(total, scored) AS path_score",
     )
     order = [F.desc_nulls_last("path_score"), F.desc("turn"), "node"]
     chosen = top_per_group(leaves, ["tree_id"], order, 2**31 - 1 if branches is None else branches)
     steps = _descend(chosen.withColumnRenamed("place", "branch"), strides)
-    return skew_join(steps, nodes.select("node", "role", "text"), ["node"]).select(
-        "tree_id", "branch", "path_score", "turn", "node.message_id", "role", "text"
+    return skew_join(steps, nodes("role", "text"), ["node"]).select(
+        "tree_id", "branch", "path_score", "path_turns", "turn", "node.message_id", "role", "text"
     )
 
 

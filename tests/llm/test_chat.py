@@ -37,7 +37,7 @@ def by_walking(messages, branches):
     for tree, own in paths.items():
         for branch, (*_, mean, path) in enumerate(sorted(own)[:branches], 1):
             for turn, row in enumerate(path):
-                yield tree, branch, mean, turn, row[1], row[3], row[4]
+                yield tree, branch, mean, len(path), turn, row[1], row[3], row[4]
 
 
 def expected_digests(conversations):
