@@ -11,12 +11,13 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallypress.llm.batches import text_blocks, utf8
 from tallypress.llm.joins import NARROW_ROW_BYTES, look_up
 from tallypress.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from tallypress.support.frames import spread_by
 from tallypress.support.scratch import materialize, materialize_counted
 from tallypress.support.skew import skew_join
 
@@ -140,57 +141,67 @@ def _has_cue(text: str) -> bool:
     return any(map(text.lower().__contains__, _CUES))
 
 
-def _term_counts(texts: DataFrame, key: str, text: str) -> DataFrame:
+def _term_counts(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """A damped count ``tf`` of each word and each pair of words, as a hashed ``term``."""
     # A version such as 2.0 is one word.
     words = rf"regexp_extract_all(lower({text}), r'[0-9]+(\.[0-9]+)*+|\p{{L}}+', 0)"
     return (
-        texts.selectExpr(key, f"{words} AS words")
-        .selectExpr(key, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
-        .selectExpr(key, "explode(array(word, concat(word, ' ', next))) AS term")
+        texts.selectExpr(*keys, f"{words} AS words")
+        .selectExpr(*keys, "inline(arrays_zip(words, slice(words, 2, size(words)))) (word, next)")
+        .selectExpr(*keys, "explode(array(word, concat(word, ' ', next))) AS term")
         .where("term IS NOT NULL")
-        .groupBy(key, F.xxhash64(F.replace("term", F.lit("licenc"), F.lit("licens"))).alias("term"))
+        .groupBy(*keys, F.expr("xxhash64(replace(term, 'licenc', 'licens')) AS term"))
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
 
 
-def _match(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> DataFrame:
-    """By ``digest``: the nearest ``license``, its ``similarity``, and the weight of the ``overlap``.
-
-    Terms are weighed by how few licences use them, so a verdict does not depend on the other files.
-    A term that none uses weighs as much as one that a single licence does.
-    """
-    listed = passages.sparkSession.createDataFrame(
+def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each ``term`` of each ``template``, with its ``idf`` and its part of the ``unit`` vector."""
+    listed = spark.createDataFrame(
         pa.table(
             [range(len(templates)), *zip(*templates)] if templates else [[], [], []],
             schema=pa.schema({"template": pa.int64(), "license": pa.string(), "text": pa.string()}),
         )
     )
-    licenses = len(dict(templates))
-    counts = _term_counts(listed, "template", "text").join(listed.drop("text"), "template")
+    # The templates came as a list, so one task can take them, and nothing needs shuffling.
+    counts = _term_counts(listed.coalesce(1), ["template", "license"], "text")
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
-    postings, count = materialize_counted(
-        counts.withColumn("idf", F.log(1 + licenses / users))
+    return (
+        counts.withColumn("idf", F.log(1 + len(dict(templates)) / users))
         .withColumn("unit", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
-        .drop("tf"),
-        "templates",
-    )
-    size = 2 * count * NARROW_ROW_BYTES
-    by_term = postings.groupBy("term", "idf").agg(
-        F.collect_list(F.struct("template", "license", "unit")).alias("postings")
+        .drop("tf")
     )
 
+
+def _match(
+    passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
+) -> DataFrame:
+    """By ``digest``: the nearest ``license``, its ``similarity``, and the weight they ``overlap``.
+
+    Terms are weighed by how few licences use them, so a verdict does not depend on the other files.
+    A term that none uses weighs as much as one that a single licence does.
+    """
+    postings, count = materialize_counted(_postings(passages.sparkSession, templates), "templates")
+    size = 2 * count * NARROW_ROW_BYTES
     # From here on everything is grouped by passage, so the terms are shuffled no further.
-    terms = _term_counts(passages.repartition("digest"), "digest", "passage")
-    weight = F.col("tf") * F.coalesce("idf", F.log(F.lit(1 + licenses)))
-    return (
-        look_up(terms, by_term, size, ["term"], "left")
+    terms = _term_counts(spread_by(passages, ["digest"]), ["digest"], "passage")
+    weight = F.col("tf") * F.coalesce("idf", F.log(F.lit(1 + len(dict(templates)))))
+    known_terms = (
+        look_up(terms, postings.select("term", "idf").distinct(), size, ["term"], "left")
         .withColumn("weight", weight)
-        .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("digest"))))
-        .select("digest", "weight", "norm", F.inline("postings"))
+        .groupBy("digest")
+        .agg(
+            F.expr("sqrt(sum(weight * weight)) AS norm"),
+            F.expr("sqrt(sum(weight * weight) FILTER (WHERE idf IS NOT NULL)) AS known_norm"),
+            F.expr("collect_list((term, weight)) FILTER (WHERE idf IS NOT NULL) AS known"),
+        )
+        # No cosine exceeds the share of a passage's length that lies in the templates' terms.
+        .where(F.col("known_norm") >= (min_similarity - 1e-9) * F.col("norm"))
+        .select("digest", "norm", F.inline("known"))
+    )
+    return (
+        look_up(known_terms, postings, size, ["term"])
         .groupBy("digest", "norm", "template", "license")
         .agg(F.sum(F.col("weight") * F.col("unit")).alias("overlap"))
         # Rounding lets ties be ties in whatever order the sums were taken.
