@@ -36,12 +36,13 @@ _CUES = (
     "rights reserved",
     "public domain",
     "creative commons",
+    "cc0 1.0",
     "permission",
     "redistribut",
     "warrant",
 )
 _COMMENT = re.compile(r"\s*(#|//|/\*|\*|--|;|%|<!--|\.\.\s)")
-_RESERVATION = re.compile("all rights reserved", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"[.!?;]\s+(?![0-9])")
 
 
 def scan_licenses(
@@ -51,19 +52,19 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each row of ``files`` (``doc_id``, ``path``, ``text``).
 
-    ``templates`` are pairs of a licence and its wording. The whole text is searched for lines,
-    paragraphs and comments that speak of licensing, and a licence file (LICENSE, COPYING and the like)
-    is also compared as a whole. A passage matches its nearest template if their cosine reaches
-    ``min_similarity``. Of a file's matches the one that shares most wording counts; a bare reservation
-    of rights only if there is no other. Ties go to the licence that sorts first.
+    ``templates`` are pairs of a licence and its wording. The whole text is searched for sentences,
+    lines, paragraphs and comments that speak of licensing, and a licence file (LICENSE, COPYING and
+    the like) is also compared as a whole. A passage matches its nearest template if their cosine
+    reaches ``min_similarity``. Of a file's matches the one that shares most wording counts; a bare
+    reservation of rights only if there is no other. Ties go to the licence that sorts first.
 
     Returns ``doc_id``, ``path``, ``license``, ``similarity``, ``origin`` and ``license_dir``. The
-    origin is ``own``, ``inherited`` from the licence files in ``license_dir``, or ``none``, with nulls
-    elsewhere. Several licences in one directory are joined by ``AND``. A licence file that matches
-    nothing counts as ``NOASSERTION``, and hides the directories above it like any other.
+    origin is ``own``, ``inherited`` from the licence files in ``license_dir``, or ``none``, with
+    nulls elsewhere. Several licences in one directory are joined by ``AND``. A licence file that
+    matches nothing counts as ``NOASSERTION``, and hides the directories above it like any other.
 
-    Empty steps and ``.`` in a path are ignored. A file without a path inherits nothing, and a null or
-    empty text has no notice. Rows that share an id or a path are each judged by their own text.
+    Empty steps and ``.`` in a path are ignored. A file without a path inherits nothing, and a null
+    or empty text has no notice. Rows that share an id or a path are each judged by their own text.
     """
     key = F.struct("doc_id", "path", F.xxhash64("text").alias("text_hash")).alias("key")
     is_license = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license")
@@ -76,9 +77,8 @@ def scan_licenses(
     passages = scanned.select("key", F.explode("passages").alias("passage")).withColumn(
         "digest", F.unhex(F.sha2("passage", 256))
     )
-    matches, count = materialize_counted(
-        _match(passages.select("digest", "passage").distinct(), templates, min_similarity), "matches"
-    )
+    distinct = passages.select("digest", "passage").distinct()
+    matches, count = materialize_counted(_match(distinct, templates, min_similarity), "matches")
     preference = F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("overlap"), "license")
     notices = (
         look_up(passages.drop("passage"), matches, 2 * count * NARROW_ROW_BYTES, ["digest"])
@@ -129,8 +129,9 @@ def _passages(text: str, whole: bool) -> Iterator[str]:
     if not _has_cue(text):
         return
     lines = text.splitlines()
-    yield from filter(_has_cue, lines)
-    yield from _RESERVATION.findall(text)
+    for line in filter(_has_cue, lines):
+        yield line
+        yield from filter(_has_cue, _SENTENCE_END.split(line))
     for belongs in (_COMMENT.match, str.strip):
         for inside, block in groupby(lines, lambda line: bool(belongs(line))):
             if inside and _has_cue(passage := "\n".join(block)):

@@ -41,8 +41,9 @@ TREE = [
     ("b/LICENSE-MIT", "MIT Licence", "MIT", "own", None),
     ("b/LICENSE-APACHE-2.0.txt", FULL_TEXT["Apache-2.0"], "Apache-2.0", "own", None),
     ("b/src/lib.rs", "fn f() {}", "Apache-2.0 AND MIT", "inherited", "b"),
-    ("c/story.txt", "She lost her driving licence and asked permission to walk.", None, "none", None),
+    ("c/story.txt", "They lost a driving licence and asked permission to go.", None, "none", None),
     ("c/essay.txt", "Words.\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own", None),
+    ("c/in.txt", "Prose before. Licensed under CC BY 4.0. And after.", "CC-BY-4.0", "own", None),
     ("top.txt", "Nothing.", None, "none", None),
     (None, "Released under the MIT License.", "MIT", "own", None),
 ]
@@ -59,7 +60,8 @@ def test_odd_rows_under_a_licence_at_the_top(spark):
     notice = "This work is licensed under the GNU General Public License, version 3."
     files = [(doc_id, "same/path", text) for doc_id, text in odd_documents(notice)]
     expected = [(row[0], "GPL-3.0" if notice in (row[2] or "") else "ISC") for row in files]
-    found = scan_licenses(frame(spark, FILES, [*files, (1, "LICENSE", FULL_TEXT["ISC"]), (2, None, "")]))
+    files += [(1, "LICENSE", FULL_TEXT["ISC"]), (2, None, "")]
+    found = scan_licenses(frame(spark, FILES, files))
     assert_rows(found.select("doc_id", "license"), [*expected, (1, "ISC"), (2, None)])
 
 
