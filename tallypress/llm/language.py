@@ -57,7 +57,7 @@ class LanguageModel:
         def judge(text: bytes) -> tuple[str, float, int, bool]:
             counts, letters = grams.count(text)
             if not letters or not self.languages:
-                return UNDETERMINED, 0.0, 0, True
+                return UNDETERMINED, 0.0, 0, not letters
             cosines = self.centroids @ _unit_vector(counts, self.idf)
             best, length_class = cosines.argmax(), letters.bit_length()
             score = min(1.0, float(cosines[best]))
@@ -80,7 +80,7 @@ def fit_languages(
     sample: up to ``examples_per_language`` distinct texts, drawn by their hash. A text is rejected
     if its cosine is below ``min_closeness`` times the median of texts of its language and length.
 
-    Without such rows the model knows no language, and calls every text undetermined.
+    Without such rows the model calls every text undetermined, and rejects none that has a letter.
     """
     labelled = docs.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
     idf = _inverse_frequencies(labelled, 1 << hash_bits)
@@ -238,7 +238,7 @@ def _median_cosines(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
     )
     result = np.zeros((len(model.languages), _LENGTH_CLASSES))
     for language, own in medians.groupby("lang"):
-        # Classes that training lacks are filled in; towards no letters at all, the cosine falls to 0.
+        # Classes that training lacks are filled in, falling to 0 towards no letters at all.
         filled = np.interp(range(_LENGTH_CLASSES), [0, *own.length_class], [0, *own.cosine])
         result[np.equal(model.languages, language)] = filled
     return result

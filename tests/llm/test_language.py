@@ -37,7 +37,8 @@ def model(spark):
 def test_held_out_texts_are_recognised_in_every_script(spark, model):
     assert model.languages == ["first"] * 4 + ["second"] * 4
     unseen = texts(1, 150)
-    found = identify_languages(documents(spark, [(n, text, "wrong") for n, text, _ in unseen]), model)
+    mislabelled = documents(spark, [(n, text, "wrong") for n, text, _ in unseen])
+    found = identify_languages(mislabelled, model)
     assert_rows(found.drop("score"), [(n, lang, False) for n, _, lang in unseen])
 
 
@@ -57,7 +58,8 @@ def test_odd_rows(spark, model):
     assert len(found) == len(docs)
     letterless = [(doc_id, "und", 0.0, True) for doc_id in (-1, -2, -3, -7, None)]
     assert_rows([row for row in found if row.lang_pred == "und"], letterless)
-    assert [(row.lang_pred, row.rejected) for row in found if row.doc_id == -5] == [("first", False)]
+    [long] = [row for row in found if row.doc_id == -5]
+    assert (long.lang_pred, long.rejected) == ("first", False)
 
 
 def test_counting_a_text_in_pieces_changes_no_count(monkeypatch):
@@ -70,5 +72,6 @@ def test_counting_a_text_in_pieces_changes_no_count(monkeypatch):
 
 def test_an_empty_corpus_knows_no_language(spark):
     empty = fit_languages(documents(spark, []))
-    assert_rows(identify_languages(documents(spark, [(1, "kaki")]), empty), [(1, "und", 0.0, True)])
+    found = identify_languages(documents(spark, [(1, "kaki"), (2, "?")]), empty)
+    assert_rows(found, [(1, "und", 0.0, False), (2, "und", 0.0, True)])
     assert_rows(identify_languages(documents(spark, []), empty), [])
