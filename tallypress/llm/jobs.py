@@ -1,8 +1,8 @@
 """Jobs that apply the operators to the tables of a corpus folder and report on every row.
 
-The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` or ``conversations`` as
-``<name>.parquet``. Jobs that learn set a fold of the documents aside and mark it ``held_out``, so
-that their results show how well the model does on text it has not seen.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``conversations`` or
+``files`` as ``<name>.parquet``. Jobs that learn set a fold of the documents aside and mark it
+``held_out``, so that their results show how well the model does on text it has not seen.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallypress.llm.chat import format_conversations, read_back
 from tallypress.llm.decontamination import find_contamination
 from tallypress.llm.language import fit_languages, identify_languages
+from tallypress.llm.licenses import scan_licenses
 from tallypress.llm.neighbours import build_index, nearest_neighbours
 from tallypress.llm.pieces import encode_pieces
 from tallypress.llm.reply_trees import chains_of
@@ -23,13 +24,16 @@ from tallypress.llm.simhash import near_copy_groups
 from tallypress.llm.suffix_tree import fit_suffix_tree, score_texts
 from tallypress.llm.token_counts import Vocabulary, count_tokens
 from tallypress.llm.toxicity import fit_toxicity, score_toxicity
+from tallypress.sources.outputs import OutputFolder
+from tallypress.sources.tables import Source, find_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
+def read_corpus(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    holder = find_table(spark, source, name)
+    return holder.read(name) if isinstance(holder, OutputFolder) else spark.read.parquet(holder)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -45,7 +49,7 @@ def held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
-def contamination_report(spark: SparkSession, source: str) -> DataFrame:
+def contamination_report(spark: SparkSession, source: Source) -> DataFrame:
     """How many words of each document lie in 13-word windows of the benchmark, and whose."""
     docs, benchmark = (read_corpus(spark, source, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
@@ -58,7 +62,7 @@ def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def text_probabilities(spark: SparkSession, source: str) -> DataFrame:
+def text_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's log10 probability under a suffix tree learned from six sevenths of them."""
     docs, is_held_out = read_corpus(spark, source, "documents"), held_out(7, 2)
     tree = fit_suffix_tree(docs.where(~is_held_out))
@@ -73,33 +77,43 @@ def text_probabilities(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, source: Source) -> DataFrame:
     """How likely each document is toxic, learned from the labels of three quarters of them."""
     docs, is_held_out = read_corpus(spark, source, "documents"), held_out(4, 2)
     model = fit_toxicity(docs, read_corpus(spark, source, "labels").where(~is_held_out))
     return score_toxicity(docs, model).select("doc_id", is_held_out, "score", "predicted")
 
 
-def document_languages(spark: SparkSession, source: str) -> DataFrame:
+def document_languages(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's language, learned from the stated languages of two thirds of them."""
     docs, is_held_out = read_corpus(spark, source, "documents"), held_out(3, 1)
     identified = identify_languages(docs, fit_languages(docs.where(~is_held_out)))
     return identified.select("doc_id", is_held_out, "lang_pred", "score", "rejected")
 
 
+def formatted_chats(spark: SparkSession, source: Source) -> DataFrame:
+    """Each conversation as one text with marked turns, and the spans to train on."""
+    return format_conversations(chains_of(read_corpus(spark, source, "conversations")))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format flat conversations, and digest the turns and the loss mask found in the result."""
     digests = read_back(format_conversations(chains_of(conversations)))
     return digests.withColumnRenamed("tree_id", "conv_id").drop("branch")
 
 
-def near_copies(spark: SparkSession, source: str) -> DataFrame:
+def file_licenses(spark: SparkSession, source: Source) -> DataFrame:
+    """The licence of each file, by its own notice or by the nearest licence file above it."""
+    return scan_licenses(read_corpus(spark, source, "files"))
+
+
+def near_copies(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the first document of its group."""
     groups = near_copy_groups(read_corpus(spark, source, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def similar_embeddings(spark: SparkSession, source: str, query_every: int = 100) -> DataFrame:
+def similar_embeddings(spark: SparkSession, source: Source, query_every: int = 100) -> DataFrame:
     """The ten nearest neighbours of each vector whose id is a multiple of ``query_every``."""
     vectors = read_corpus(spark, source, "embeddings")
     queries = vectors.where(F.col("vec_id") % query_every == 0)
@@ -108,7 +122,7 @@ def similar_embeddings(spark: SparkSession, source: str, query_every: int = 100)
 
 def document_lengths(
     spark: SparkSession,
-    source: str,
+    source: Source,
     tokenizers: str | None = None,
     cache: str | None = None,
     limit: int = 1024,
@@ -133,8 +147,8 @@ def encode_and_decode(docs: DataFrame, tokenizers: str | None = None) -> DataFra
     )
 
 
-def piece_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """The digests of :func:`encode_and_decode`, and how many source bytes the pieces span."""
+def piece_digests(spark: SparkSession, source: Source, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's pieces and of their decoding, and the source bytes they span."""
     encoded = encode_and_decode(read_corpus(spark, source, "documents"), tokenizers)
     spanned = F.element_at("offsets", -1) - F.element_at("offsets", 1)
     return encoded.withColumn("spanned_bytes", spanned.cast("long")).drop("ids", "offsets")
