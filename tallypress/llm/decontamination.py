@@ -1,9 +1,10 @@
 """Find benchmark passages in a corpus with a prefix-filtered set join.
 
-Each window of a benchmark item is a set of shingles, each tied to its place in the window. A stretch
-of a document that contains ``needed`` of the window's ``m`` shingles must contain one of any
-``m - needed + 1`` of them. So only that many, the rarest in the corpus, are joined (Chaudhuri, Ganti
-and Kaushik, 2006). Length and position rule out most of what is joined, and the words decide the rest.
+Each window of a benchmark item is a set of shingles, each tied to its place in the window. A
+stretch of a document that contains ``needed`` of the window's ``m`` shingles must contain one of
+any ``m - needed + 1`` of them. So only that many, the rarest in the corpus, are joined (Chaudhuri,
+Ganti and Kaushik, 2006). Length and position rule out most of what is joined, and the words decide
+the rest.
 
 Texts are read twice and never shuffled: once to count shingles, once to find the rare ones.
 """

@@ -138,8 +138,8 @@ class Normaliser:
 
 def without_normalisation(model: bytes) -> bytes:
     """The model for text that is already normalised. In a protocol buffer, later fields win."""
-    switched_off = bytes([_CHARACTER_MAP << 3 | 2, 0, _DUMMY_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
-    return model + bytes([_NORMALISER << 3 | 2, len(switched_off)]) + switched_off
+    cleared = bytes([_CHARACTER_MAP << 3 | 2, 0, _DUMMY_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
+    return model + bytes([_NORMALISER << 3 | 2, len(cleared)]) + cleared
 
 
 def _check_user_pieces(rules: CharacterMap, pieces: list[bytes]) -> None:

@@ -5,10 +5,10 @@ that differ by ``k`` at most. So a table of distances to many pivots discards a
 coordinate differs by more, and only the survivors are compared bit by bit.
 
 Pivot distances also decide which fingerprints meet at all. Of ``k + 2`` groups of bits, two linked
-fingerprints agree in at least two. Take pivots that differ from each other only in those two groups:
-both fingerprints then have the same distances to them, but for a constant. These relative distances
-name a cell, and only a cell's members are compared. A crowded cell is divided again in the same way
-on its other bits, so no link is lost and no task compares a large group with itself.
+fingerprints agree in at least two. Take pivots that differ from each other only in those two
+groups: both fingerprints then have the same distances to them, but for a constant. These relative
+distances name a cell, and only a cell's members are compared. A crowded cell is divided again in
+the same way on its other bits, so no link is lost and no task compares a large group with itself.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ _SHINGLES_AT_ONCE = 1 << 15
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The 64 bits, as a ``long``, that are set in the XXH64 of over half of a text's shingles.
 
-    Words lie between ASCII white space, with A-Z lower-cased, and repeated shingles count each time.
-    A text with too few words is one shingle. A null text, or one without words, gives zero.
+    Words lie between ASCII white space, with A-Z lower-cased, and repeated shingles count each
+    time. A text with too few words is one shingle. A null text, or one without words, gives zero.
     """
 
     def read(texts: list[bytes]) -> pa.Array:

@@ -1,8 +1,8 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A node of the tree is a context: the last few tokens, newest first. Contexts that are frequent enough
-are candidates, and a candidate stays if its next-token distribution diverges from its parent's. Each
-token is predicted from the longest context that stayed.
+A node of the tree is a context: the last few tokens, newest first. Contexts that are frequent
+enough are candidates, and a candidate stays if its next-token distribution diverges from its
+parent's. Each token is predicted from the longest context that stayed.
 
 A frequency bound keeps the tree itself small. The distributions are not bounded, so they remain a
 table. Tokens and contexts are identified by 64-bit hashes.
@@ -37,9 +37,9 @@ class SuffixTree:
     """A fitted model.
 
     ``nodes`` has the ``parent``, ``depth``, ``total`` count, ``backoff`` mass and ``divergence`` of
-    each context but the root. ``weights`` has a ``weight`` for each ``context`` and ``token`` with a
-    probability of its own. A token's log10 probability is :attr:`unknown_score` plus, for each suffix
-    of its context, that suffix's log10 backoff and its weight for the token, if any.
+    each context but the root. ``weights`` has a ``weight`` for each ``context`` and ``token`` with
+    a probability of its own. A token's log10 probability is :attr:`unknown_score` plus, for each
+    suffix of its context, that suffix's log10 backoff and its weight for the token, if any.
     """
 
     nodes: pd.DataFrame
@@ -63,10 +63,11 @@ def fit_suffix_tree(
     """Learn from all texts of ``docs``, repeated ones as often as they occur.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token; a
-    null or empty text has only that. A candidate context has up to ``max_depth`` tokens and precedes
-    ``min_share`` of all tokens, and two at least. It stays, with its suffixes, if its Kullback-Leibler
-    divergence from its parent reaches ``min_divergence`` nats. That is estimated by leaving out each
-    occurrence in turn, since on plain counts every sparse context seems to diverge.
+    null or empty text has only that. A candidate context has up to ``max_depth`` tokens and
+    precedes ``min_share`` of all tokens, and two at least. It stays, with its suffixes, if its
+    Kullback-Leibler divergence from its parent reaches ``min_divergence`` nats. That is estimated
+    by leaving out each occurrence in turn, since on plain counts every sparse context seems to
+    diverge.
 
     The root adds one to each count. Other nodes take ``discount`` from each count and share it out
     by their parent's distribution. An empty table gives a tree that knows no token.
@@ -129,7 +130,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) ->
                 entry, text = context ^ stream.tokens[at], stream.owner[at]
                 slot = head_entries.get_indexer(entry)
                 found = slot >= 0
-                np.add.at(sums["gain" if depth else "base"], text[found], head["weight"][slot[found]])
+                weight = head["weight"][slot[found]]
+                np.add.at(sums["gain" if depth else "base"], text[found], weight)
                 if depth:
                     np.add.at(sums["gain"], text, backoffs[node])
                 else:
@@ -142,12 +144,12 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) ->
             ids = block.select(["doc_id", "text_hash"])
             yield ids.append_column("entry", block["spread"]).append_column("settled", settled)
             asking = ids.take(np.concatenate(open_texts))
-            yield asking.append_column("entry", pa.array(np.concatenate(open_entries))).append_column(
-                "settled", pa.nulls(len(asking), settled.type)
-            )
+            asking = asking.append_column("entry", pa.array(np.concatenate(open_entries)))
+            yield asking.append_column("settled", pa.nulls(len(asking), settled.type))
 
     identity = ["doc_id", F.hash("text").alias("text_hash")]
-    lookups = docs.select(*identity, F.xxhash64("doc_id", "text").alias("spread"), utf8()).mapInArrow(
+    spread = F.xxhash64("doc_id", "text").alias("spread")
+    lookups = docs.select(*identity, spread, utf8()).mapInArrow(
         look_up_head,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash int, entry long, "
         "settled struct<tokens long, known double, base double, gain double>",
@@ -220,13 +222,14 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> p
     Each block reports only what its counts exceed a small share of the block by. The sums then fall
     short by no more than that share of the corpus, and rare contexts are never shuffled.
     """
+    names = ["context", "parent", "depth", "n"]
 
     def report_frequent(batches):
         for _, block in text_blocks(batches, LARGE_BLOCK):
             stream = _Stream(block)
             size = len(stream.tokens)
             ignored = int(_SLACK * min_share * size)
-            yield pa.record_batch({"context": [_ROOT], "parent": [_ROOT], "depth": [0], "n": [size]})
+            yield pa.record_batch([[_ROOT], [_ROOT], [0], [size]], names)
             at, context = stream.start()
             for depth in range(1, max_depth + 1):
                 at, parents, context = stream.deepen(at, context, depth)
@@ -234,18 +237,12 @@ def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> p
                 excess, parent = np.bincount(codes) - ignored, np.empty_like(distinct)
                 parent[codes] = parents
                 frequent = excess > 0
-                yield pa.record_batch(
-                    {
-                        "context": distinct[frequent],
-                        "parent": parent[frequent],
-                        "depth": np.full(frequent.sum(), depth),
-                        "n": excess[frequent],
-                    }
-                )
+                columns = distinct, parent, np.full(len(distinct), depth), excess
+                yield pa.record_batch([column[frequent] for column in columns], names)
                 at, context = at[frequent[codes]], context[frequent[codes]]
 
     reported, measured = materialize_measured(
-        texts.mapInArrow(report_frequent, "context long, parent long, depth long, n long"),
+        texts.mapInArrow(report_frequent, ", ".join(f"{name} long" for name in names)),
         "contexts",
         tokens=F.sum(F.when(F.col("depth") == 0, F.col("n"))),
     )

@@ -87,7 +87,7 @@ def count_tokens(
     cache: str | None = None,
     normalise: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``cached`` (counted by an earlier run) for each row.
+    """Each row's ``doc_id``, ``n_bytes``, ``n_tokens`` and ``cached`` (counted by an earlier run).
 
     A text is normalised first: null becomes empty, broken UTF-8 is repaired, and ``normalise`` is
     applied if given. Both counts are those of the result. Rows with null or repeated ids are each
@@ -159,7 +159,7 @@ def _splits_before_spaces(config: dict) -> bool:
 
 
 def _remembering(count: Counter) -> Counter:
-    """Like ``count``, but the first words met, which include all frequent ones, are encoded once."""
+    """Like ``count``, but the first words met, frequent ones among them, are encoded once."""
     known: dict[bytes, int] = {}
 
     def count_new(words: Sequence[bytes]) -> list[int]:

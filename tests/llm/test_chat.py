@@ -56,9 +56,9 @@ def random_trees():
     draw = random.Random(0)
     for tree in [None, *range(7)]:
         for n in range(draw.randint(1, 30)):
-            parent = draw.choice([n - 1, n - 1, draw.randrange(n)]) if n else draw.choice([None, 99])
+            parent = draw.choice([n - 1, n - 1, draw.randrange(n)] if n else [None, 99])
             yield tree, n, parent, "user", f"message {n}", draw.choice([None, 0.0, 1.0, 2.0])
-    yield from [(7, 0, None, None, None, None), (7, 1, 0, "user", "", None), (7, 2, 0, "", "", -1.0)]
+    yield from [(7, 0, None, None, None, None), (7, 1, 0, "", "", None), (7, 2, 0, "", "", -1.0)]
 
 
 @pytest.mark.parametrize("branches", [2, None])
@@ -106,7 +106,7 @@ def test_no_text_can_forge_a_marker_and_every_text_comes_back(spark, template):
         assert list(template.parse(turn * 2)) == [(text, text)] * 2
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>", "<b>"), ("<", "[b]", "[c]"), ("##", "[b]", "[c]")])
+@pytest.mark.parametrize("markers", [("<a", "<a", "<b"), ("<", "[b", "[c"), ("##", "[b", "[c")])
 def test_markers_that_could_be_confused_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

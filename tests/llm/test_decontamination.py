@@ -23,7 +23,8 @@ def occurs(window, stretch, containment):
     if containment == 1:
         return window == stretch
     size = min(3, len(window))
-    same = [window[at : at + size] == stretch[at : at + size] for at in range(len(window) - size + 1)]
+    starts = range(len(window) - size + 1)
+    same = [window[at : at + size] == stretch[at : at + size] for at in starts]
     return sum(same) >= math.ceil(containment * len(same))
 
 
@@ -52,7 +53,8 @@ def planted():
     draw = random.Random(0)
     first, second = prose(draw, 20).split(), prose(draw, 15).split()
     items = [(2, " ".join(first)), (10, " ".join(first[3:])), (3, " ".join(second))]
-    items += [(3, " ".join(second)), (4, "Zèbre"), (5, "two words"), (6, "just these five short words")]
+    items += [(3, " ".join(second)), (4, "Zèbre"), (5, "two words")]
+    items += [(6, "just these five short words")]
     items += [(None, "nameless item here"), (7, None), (8, "?!"), (9, "ha " * 14)]
     texts = [
         " ".join(first),
@@ -76,7 +78,8 @@ def test_exact_occurrences_match_sliding_windows(spark):
     found = find_contamination(documents(spark, docs), frame(spark, BENCHMARK, items))
     expected = list(by_sliding(docs, items))
     assert [row[-1] for row in expected[5:7]] == [True, False]
-    assert_rows([(*row[:3], list(map(tuple, row.spans)), *row[4:]) for row in found.collect()], expected)
+    rows = [(*row[:3], list(map(tuple, row.spans)), *row[4:]) for row in found.collect()]
+    assert_rows(rows, expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -101,5 +104,6 @@ def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
 
 def test_empty_tables(spark):
     nothing, one = frame(spark, BENCHMARK, []), frame(spark, BENCHMARK, [(1, "a b")])
-    assert_rows(find_contamination(documents(spark, [(1, "a b")]), nothing), [(1, 2, 0, [], [], False)])
+    clean = find_contamination(documents(spark, [(1, "a b")]), nothing)
+    assert_rows(clean, [(1, 2, 0, [], [], False)])
     assert_rows(find_contamination(documents(spark, []), one), [])

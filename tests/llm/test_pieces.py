@@ -56,7 +56,8 @@ def test_ids_and_spans_under_every_kind_of_normalisation(model, name, add, squee
 def hand_written_model(*more):
     """A few pieces without byte fallback. Kind 1 is ordinary, 2 unknown and 4 user-defined."""
     listed = [("<unk>", 2), ("▁", 1), ("word", 1), ("e", 1), *more]
-    return b"".join(field(1, field(1, text.encode()) + bytes([3 << 3, kind])) for text, kind in listed)
+    entries = (field(1, text.encode()) + bytes([3 << 3, kind]) for text, kind in listed)
+    return b"".join(field(1, entry) for entry in entries)
 
 
 @pytest.mark.parametrize("space_is_suffix", [0, 1])

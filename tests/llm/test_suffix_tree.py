@@ -36,8 +36,8 @@ class PlainTree:
         for context, total in self.totals.items():
             if context and total >= max(2, min_share * self.totals[()]):
                 ratios = (
-                    n * math.log(self.chance(context, token, 1) / self.chance(context[:-1], token, 1))
-                    for token, n in self.counts[context].items()
+                    n * math.log(self.chance(context, t, 1) / self.chance(context[:-1], t, 1))
+                    for t, n in self.counts[context].items()
                 )
                 if sum(ratios) / total >= min_divergence:
                     self.retained.update(context[:depth] for depth in range(len(context) + 1))
