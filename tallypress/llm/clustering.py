@@ -25,7 +25,7 @@ def nearest_centres(rows: np.ndarray, centres: np.ndarray, count: int = 1) -> np
     tiles = (squared_distances(rows[at : at + step], centres) for at in range(0, len(rows), step))
     if count == 1:
         return np.concatenate([tile.argmin(1, keepdims=True) for tile in tiles])
-    return np.concatenate([tile.argsort(1, kind="stable")[:, :count] for tile in tiles])
+    return np.concatenate([tile.argsort(1)[:, :count].copy() for tile in tiles])
 
 
 def k_means(rows: np.ndarray, count: int, steps: int, on_sphere: bool = False) -> np.ndarray:

@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallypress.llm.batches import as_matrix, lists_of, places_within
+from tallypress.llm.batches import as_lists, as_matrix, places_within
 from tallypress.llm.clustering import k_means, nearest_centres, squared_distances, squared_norms
 from tallypress.support.frames import spread_by, top_per_group
 from tallypress.support.scratch import materialize
@@ -25,15 +27,18 @@ from tallypress.support.scratch import materialize
 _TILE_ROWS = 256
 _TRIAL_QUERIES = 500
 _SAMPLE_ROWS_PER_LIST = 16
-# Distances in the rotated space are this much, times the vectors' squared norms, from being exact.
-_ROUNDING = 1e-12
+# Rotated vectors have single precision. This, times their squared norms, covers what that loses.
+_ROUNDING = 1e-6
 _FOUND = "query_id long, vec_id long, score double"
 _CELL = ["list", "shard", "batch"]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` has each ``vec_id``, its ``vector``, that vector ``rotated``, and its ``list``."""
+    """``rows`` has each ``vec_id``, its ``vector``, its ``list`` and its ``blocks``.
+
+    Those are the column blocks of the vector's rotated offset from the centroid of its list.
+    """
 
     rows: DataFrame
     centroids: np.ndarray
@@ -42,7 +47,11 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, sample_size: int = 32_768, k: int = 10, target_recall: float = 0.98
+    vectors: DataFrame,
+    sample_size: int = 32_768,
+    k: int = 10,
+    target_recall: float = 0.98,
+    block_columns: int = 16,
 ) -> VectorIndex:
     """Index every usable row of ``vectors`` (``vec_id``, ``embedding``).
 
@@ -56,7 +65,7 @@ def build_index(
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("vector") == dimensions).distinct()
+    usable = usable.where(F.size("vector") == dimensions)
 
     sample = _sample(usable, sample_size) if count else np.ones((1, dimensions))
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
@@ -65,15 +74,16 @@ def build_index(
     centroids = k_means(sample[trials:], lists, steps=10)
     probes = _probes_needed(sample, trials, centroids, k, target_recall)
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))[0]
-    placed = _place(usable, centroids, rotation, 1).withColumn("list", F.col("lists")[0])
-    return VectorIndex(materialize(placed.drop("lists"), "index"), centroids, rotation, probes)
+    starts = range(1, dimensions + 1, block_columns)
+    blocks = [F.slice("rotated", start, block_columns) for start in starts]
+    rows = _file_and_rotate(usable, centroids, rotation).withColumn("blocks", F.array(blocks))
+    return VectorIndex(materialize(rows.drop("rotated"), "index"), centroids, rotation, probes)
 
 
 def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,
     k: int = 10,
-    block_columns: int = 16,
     confidence: float = 2.1,
     task_rows: int = 4096,
 ) -> DataFrame:
@@ -90,15 +100,15 @@ def nearest_neighbours(
     meets about ``task_rows`` vectors and as many queries at most.
     """
     asking = _usable(queries).where(F.size("vector") == len(index.rotation)).distinct()
-    placed = materialize(_place(asking, index.centroids, index.rotation, index.probes), "queries")
+    placed = materialize(_choose_lists(asking, index.centroids, index.probes), "queries")
+    centroids, rotation = index.centroids, index.rotation
+
+    def scan_shard(rows: pa.Table, batch: pa.Table) -> pa.Table:
+        rotated = (_vectors(batch) - centroids[rows["list"][0].as_py()]) @ rotation
+        return _adaptive_scan(rows, batch, rotated, k, confidence)
 
     def scan(probes: DataFrame) -> DataFrame:
-        return _meet(
-            index.rows,
-            probes,
-            lambda rows, batch: _adaptive_scan(rows, batch, k, block_columns, confidence),
-            task_rows,
-        )
+        return _meet(index.rows, probes, scan_shard, task_rows)
 
     own_list = placed.withColumns({"list": F.col("lists")[0], "bound": F.lit(math.inf)})
     nearby = materialize(_best(scan(own_list.drop("lists")), k), "nearby")
@@ -109,7 +119,6 @@ def nearest_neighbours(
     others = placed.join(bounds, "vec_id", "left").select(
         "vec_id",
         "vector",
-        "rotated",
         F.coalesce("bound", F.lit(math.inf)).alias("bound"),
         F.explode(F.array_except(lists, F.slice("lists", 1, 1))).alias("list"),
     )
@@ -142,16 +151,20 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    return vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    ).where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Vectors travel in their own precision, and are widened only to compute with."""
+    return as_matrix(rows["vector"]).astype(float)
 
 
 def _sample(usable: DataFrame, size: int) -> np.ndarray:
     ticket = F.pmod(F.xxhash64("vector"), F.lit(1 << 52)) / (1 << 52)
     count = usable.select(ticket).distinct().count()
     thinned = usable.where(ticket < (2 * size + 100) / count).select("vector").distinct()
-    return as_matrix(thinned.orderBy(ticket).limit(size).toArrow()["vector"])
+    return _vectors(thinned.orderBy(ticket).limit(size).toArrow())
 
 
 def _probes_needed(
@@ -167,21 +180,31 @@ def _probes_needed(
     return 1 + int(np.quantile(turns, target_recall, method="higher"))
 
 
-def _place(rows: DataFrame, centroids: np.ndarray, rotation: np.ndarray, lists: int) -> DataFrame:
-    """Add each vector ``rotated``, and its nearest ``lists`` in order."""
+def _file_and_rotate(rows: DataFrame, centroids: np.ndarray, rotation: np.ndarray) -> DataFrame:
+    """Add each vector's nearest ``list``, and its ``rotated`` offset from that list's centroid."""
 
-    def place(batches):
+    def file_batches(batches):
         for batch in filter(len, batches):
-            vectors = as_matrix(batch["vector"])
-            nearest = nearest_centres(vectors, centroids, lists).astype(np.int32)
-            for name, matrix in (("rotated", vectors @ rotation), ("lists", nearest)):
-                widths = np.full(len(matrix), matrix.shape[1])
-                batch = batch.append_column(name, lists_of(matrix.ravel(), widths))
-            yield batch
-
-    return rows.mapInArrow(
-        place, "vec_id long, vector array<double>, rotated array<double>, lists array<int>"
-    )
+            vectors = _vectors(batch)
+            nearest = nearest_centres(vectors, centroids)[:, 0]
+            rotated = ((vectors - centroids[nearest]) @ rotation).astype(np.float32)
+            batch = batch.append_column("list", pa.array(nearest, pa.int32()))
+            yield batch.append_column("rotated", as_lists(rotated))
+
+    added = StructType.fromDDL("list int, rotated array<float>")
+    return rows.mapInArrow(file_batches, StructType([*rows.schema, *added]))
+
+
+def _choose_lists(queries: DataFrame, centroids: np.ndarray, count: int) -> DataFrame:
+    """Add each query's ``count`` nearest ``lists``, nearest first."""
+
+    def choose(batches):
+        for batch in filter(len, batches):
+            nearest = nearest_centres(_vectors(batch), centroids, count).astype(np.int32)
+            yield batch.append_column("lists", as_lists(nearest))
+
+    added = StructType.fromDDL("lists array<int>")
+    return queries.mapInArrow(choose, StructType([*queries.schema, *added]))
 
 
 def _meet(rows: DataFrame, probes: DataFrame, scan, task_rows: int) -> DataFrame:
@@ -220,17 +243,18 @@ def _meet(rows: DataFrame, probes: DataFrame, scan, task_rows: int) -> DataFrame
 
 
 def _adaptive_scan(
-    rows: pa.Table, batch: pa.Table, k: int, block_columns: int, confidence: float
+    rows: pa.Table, batch: pa.Table, rotated: np.ndarray, k: int, confidence: float
 ) -> pa.Table:
     best = _Best(rows, batch, k)
     best.bounds[:] = batch["bound"].to_numpy()
-    stored, asked = as_matrix(rows["rotated"]), as_matrix(batch["rotated"])
-    dimensions = stored.shape[1]
-    slack = _ROUNDING * (squared_norms(asked) + squared_norms(stored).max())
+    dimensions, block_columns = rotated.shape[1], len(rows["blocks"][0][0])
+    values = pc.list_flatten(rows["blocks"], recursive=True).to_numpy()
+    stored = values.astype(float).reshape(len(rows), dimensions)
+    slack = _ROUNDING * (squared_norms(rotated) + squared_norms(stored).max())
     cuts = list(range(block_columns, dimensions, block_columns))
     stored, asked = (
         [np.ascontiguousarray(block) for block in np.hsplit(matrix, cuts)]
-        for matrix in (stored, asked)
+        for matrix in (stored, rotated)
     )
     # How much of the squared bound a candidate may have used up after each block.
     allowed = [seen / dimensions * (1 + confidence / math.sqrt(seen)) ** 2 for seen in cuts] + [1]
@@ -253,8 +277,8 @@ class _Best:
 
     def __init__(self, rows: pa.Table, batch: pa.Table, k: int):
         self._k = k
-        self._row_ids, self._rows = rows["vec_id"].to_numpy(), as_matrix(rows["vector"])
-        self._query_ids, self._queries = batch["vec_id"].to_numpy(), as_matrix(batch["vector"])
+        self._row_ids, self._rows = rows["vec_id"].to_numpy(), _vectors(rows)
+        self._query_ids, self._queries = batch["vec_id"].to_numpy(), _vectors(batch)
         self._held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         self._ids_repeat = len(np.unique(self._row_ids)) < len(rows)
         self.bounds = np.full(len(batch), math.inf)

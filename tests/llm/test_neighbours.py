@@ -43,8 +43,9 @@ def test_recall_on_clustered_and_on_even_vectors(spark, spread):
 
 
 def test_most_candidates_are_abandoned_before_being_measured(monkeypatch):
-    vectors = pa.array(clustered(4000, 128, 0.3).tolist())
-    rows = pa.table({"vec_id": range(4000), "vector": vectors, "rotated": vectors})
+    points = clustered(4000, 128, 0.3)
+    blocks = points.reshape(4000, 8, 16).tolist()
+    rows = pa.table({"vec_id": range(4000), "vector": points.tolist(), "blocks": blocks})
     measured, offer = [], neighbours._Best.offer
 
     def counting(best, queries, candidates):
@@ -53,12 +54,13 @@ def test_most_candidates_are_abandoned_before_being_measured(monkeypatch):
 
     monkeypatch.setattr(neighbours._Best, "offer", counting)
     queries = rows[:10].append_column("bound", pa.array([math.inf] * 10))
-    found = neighbours._adaptive_scan(rows, queries, 5, 16, 2.1)
+    found = neighbours._adaptive_scan(rows, queries, points[:10], 5, 2.1)
     assert sum(measured) < 0.15 * 10 * 4000
-    exact = [row[2] for row in by_brute_force(enumerate(vectors.to_pylist()), range(10), 5)]
+    exact = [row[2] for row in by_brute_force(enumerate(points), range(10), 5)]
     # Each test may err, rarely. With tests that never reject, the scan is exact.
     assert np.isin(exact, found["vec_id"]).mean() >= 0.95
-    assert neighbours._adaptive_scan(rows, queries, 5, 16, 50)["vec_id"].to_pylist() == exact
+    cautious = neighbours._adaptive_scan(rows, queries, points[:10], 5, 50)
+    assert cautious["vec_id"].to_pylist() == exact
 
 
 @pytest.mark.usefixtures("as_if_large")
