@@ -15,14 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallypress.llm.batches import as_lists, as_matrix, places_within
 from tallypress.llm.clustering import k_means, nearest_centres, squared_distances, squared_norms
-from tallypress.support.frames import spread_by, top_per_group
-from tallypress.support.scratch import materialize
+from tallypress.llm.joins import NARROW_ROW_BYTES, look_up
+from tallypress.support.frames import spread_by, stack, top_per_group
+from tallypress.support.scratch import materialize, materialize_counted
 
 _TILE_ROWS = 256
 _TRIAL_QUERIES = 500
@@ -58,9 +59,9 @@ def build_index(
     Rows whose id is null, or whose vector is null, zero, or holds a null or non-finite component,
     take no part. Nor do vectors whose length is not the most common one. Repeated rows count once.
 
-    The centroids are fitted on up to ``sample_size`` distinct vectors, drawn by their hash. Searches
-    probe as many lists as it takes, in that sample, to reach ``target_recall`` of the true ``k``
-    nearest. Clustered vectors need a few lists, and evenly spread ones most of them.
+    The centroids are fitted on up to ``sample_size`` distinct vectors, drawn by their hash.
+    Searches probe as many lists as it takes, in that sample, to reach ``target_recall`` of the true
+    ``k`` nearest. Clustered vectors need a few lists, and evenly spread ones most of them.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -101,14 +102,14 @@ def nearest_neighbours(
     """
     asking = _usable(queries).where(F.size("vector") == len(index.rotation)).distinct()
     placed = materialize(_choose_lists(asking, index.centroids, index.probes), "queries")
-    centroids, rotation = index.centroids, index.rotation
+    centroids, rotation, eligible = index.centroids, index.rotation, _eligible(index.rows, k)
 
     def scan_shard(rows: pa.Table, batch: pa.Table) -> pa.Table:
         rotated = (_vectors(batch) - centroids[rows["list"][0].as_py()]) @ rotation
         return _adaptive_scan(rows, batch, rotated, k, confidence)
 
     def scan(probes: DataFrame) -> DataFrame:
-        return _meet(index.rows, probes, scan_shard, task_rows)
+        return _meet(eligible, probes, scan_shard, task_rows)
 
     own_list = placed.withColumns({"list": F.col("lists")[0], "bound": F.lit(math.inf)})
     nearby = materialize(_best(scan(own_list.drop("lists")), k), "nearby")
@@ -207,6 +208,27 @@ def _choose_lists(queries: DataFrame, centroids: np.ndarray, count: int) -> Data
     return queries.mapInArrow(choose, StructType([*queries.schema, *added]))
 
 
+def _eligible(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among anybody's ``k`` nearest.
+
+    Copies of a vector tie, and ties go to the smaller id. Since one copy may be the query itself,
+    the first ``k + 1`` give exactly the results that all of them would.
+    """
+    hashed = rows.withColumn("content", F.xxhash64("vector"))
+    copied, count = materialize_counted(
+        hashed.groupBy("content").count().where(F.col("count") > k + 1).drop("count"), "copied"
+    )
+    if not count:
+        return rows
+    others, copies = (
+        look_up(hashed, copied, count * NARROW_ROW_BYTES, ["content"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    firsts = materialize(copies.withColumn("place", place).where(F.col("place") <= k + 1), "firsts")
+    return stack(others, firsts).select(rows.columns)
+
+
 def _meet(rows: DataFrame, probes: DataFrame, scan, task_rows: int) -> DataFrame:
     """Apply ``scan`` to each shard of a list with each batch of the queries that probe the list."""
 
