@@ -20,13 +20,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on the best ``branches`` root-to-leaf paths of each tree (None: on all paths).
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-    Paths are ranked by the mean score of their scored messages; those without any come last. Ties go
-    to the longer path and then to the smaller leaf id. Returns ``tree_id``, ``branch`` (the rank,
-    from 1), ``path_score``, ``path_turns``, ``turn`` (from 0), ``message_id``, ``role`` and ``text``.
-
-    A message whose parent is null or absent from its tree is a root. Messages that lead into a cycle
-    are on no path. Of the rows that share an id within a tree, the least by parent, score, role and
-    text counts. A null tree id or message id is an id like any other, and NaN is no score.
+    Paths are ranked by the mean score of their scored messages; those without any come last. Ties
+    go to the longer path and then to the smaller leaf id. Returns ``tree_id``, ``branch`` (the
+    rank, from 1), ``path_score``, ``path_turns``, ``turn`` (from 0), ``message_id``, ``role`` and
+    ``text``.
+
+    A message whose parent is null or absent from its tree is a root. Messages that lead into a
+    cycle are on no path. Of the rows that share an id within a tree, the least by parent, score,
+    role and text counts. A null tree id or message id is an id like any other, and NaN is no score.
     """
     parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
@@ -94,13 +95,13 @@ def _node(tree_id: Column, message_id: Column) -> Column:
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Tables of who is ``above`` whom by 1, 2, 4, ... steps, and each node's sums up to its root."""
-    named = _node(F.col("node.tree_id"), F.col("parent_id"))
-    replies = nodes.select("node", "score", F.when(F.isnotnull("parent_id"), named).alias("above"))
+    """Who is ``above`` whom by 1, 2, 4, ... steps, and each node's sums up to its root."""
+    # A message without a parent looks itself up, or all roots would meet under one key.
+    named = _node(F.col("node.tree_id"), F.coalesce("parent_id", "node.message_id"))
     present = nodes.selectExpr("node AS above", "true AS present")
-    moved = skew_join(replies, present, ["above"], "left").selectExpr(
+    moved = skew_join(nodes.withColumn("above", named), present, ["above"], "left").selectExpr(
         "node",
-        "if(present, above, NULL) AS above",
+        "if(present AND parent_id IS NOT NULL, above, NULL) AS above",
         "1L AS length",
         "coalesce(score, 0) AS total",
         "bigint(score IS NOT NULL) AS scored",
@@ -129,7 +130,7 @@ def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 
 def _descend(leaves: DataFrame, strides: list[DataFrame]) -> DataFrame:
-    """A row for each node on the path to each leaf. Each stride fills in the longer ones' halves."""
+    """A row for each node on the path to each leaf. Each stride halves the gaps that are left."""
     found = [materialize(leaves, "paths")]
     for power in reversed(range(len(strides))):
         reaching = stack(*found).where(F.col("turn") >= 1 << power)
