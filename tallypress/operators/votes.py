@@ -197,12 +197,13 @@ def cast_votes(liker: DataFrame, votes: DataFrame, name_key: NameKey | None = No
         "voted-pairs",
     )
     updates = outcomes.where("stored_rows = 1").select(*keys, "_status")
+    piled = skew_join(votes, outcomes.where("stored_rows > 1").select(keys), keys, "left_semi")
     return stack(
         skew_join(stored, updates, keys, "left")
         .withColumn("like_status", F.coalesce("_status", "like_status"))
         .select(liker.columns),
         outcomes.where("stored_rows = 0").selectExpr(*PAIR, "_status AS like_status"),
-        keep_matching(votes, outcomes.where("stored_rows > 1"), keys).distinct().select(columns),
+        piled.distinct().select(columns),
     )
 
 
