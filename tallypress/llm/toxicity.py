@@ -12,6 +12,7 @@ text is thus not blamed for the odd innocent word with a suspect stem.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -232,7 +233,7 @@ def _collect_examples(examples: DataFrame, rates: pd.Series) -> tuple[np.ndarray
 
     def measure(batches):
         for block, texts in text_blocks(batches):
-            steps = [row.tobytes() for row in _strengths(texts, rates)]
+            steps = [zlib.compress(row) for row in _strengths(texts, rates)]
             yield block.drop_columns("text").append_column("steps", pa.array(steps, pa.binary()))
 
     table = examples.mapInArrow(measure, "text_hash long, toxic boolean, steps binary").toArrow()
@@ -240,7 +241,7 @@ def _collect_examples(examples: DataFrame, rates: pd.Series) -> tuple[np.ndarray
     order = np.lexsort([toxic, table["text_hash"].to_numpy()])
     steps = np.empty((len(table), len(rates)), np.uint8)
     for place, row in zip(order.argsort(), table["steps"]):
-        steps[place] = np.frombuffer(row.as_py(), np.uint8)
+        steps[place] = np.frombuffer(zlib.decompress(row.as_py()), np.uint8)
     return steps, toxic[order]
 
 
