@@ -77,8 +77,9 @@ def fit_toxicity(
     the label and, since some terms only matter in company, the ``common_terms`` most frequent
     ones. Fitting needs a byte per example and term, and zeroes the terms it has no use for.
 
-    Other labels, null ids and labels without a document are ignored. Without examples every text
-    scores one half; with only one class, that class's smoothed share.
+    Other labels, null ids and labels without a document are ignored. Without examples of both kinds
+    every text scores the smoothed share of toxic ones. That is 0.1 if there are none at all, so
+    that missing labels do not empty a corpus.
     """
     examples, counted = materialize_measured(
         _examples(docs, labels, max_examples),
@@ -86,7 +87,7 @@ def fit_toxicity(
         n=F.count("*"),
         toxic=F.count_if("toxic"),
     )
-    bias = math.log((counted["toxic"] + 1) / (counted["n"] - counted["toxic"] + 1))
+    bias = math.log((counted["toxic"] + 0.1) / (counted["n"] - counted["toxic"] + 0.9))
     if not 0 < counted["toxic"] < counted["n"]:
         return ToxicityModel(pd.Series(dtype=float), np.zeros(0), np.zeros((0, rank)), bias)
 

@@ -61,10 +61,10 @@ def test_a_sample_suffices_and_odd_rows_are_scored_whole(spark):
 
 @pytest.mark.parametrize(
     ("rows", "score"),
-    [([], 0.5), ([(n, f"text {n}", 0) for n in range(8)], 0.1), ([(1, None, 0), (2, "", 1)], 0.5)],
+    [([], 0.1), ([(n, f"text {n}", 0) for n in range(9)], 0.01), ([(1, None, 0), (2, "", 1)], 0.5)],
 )
 def test_too_little_to_learn_from_gives_the_smoothed_share(spark, rows, score):
     model = fit(spark, rows)
     scored = score_toxicity(documents(spark, [(1, "any text"), (2, None)]), model)
-    assert [row.score for row in scored.collect()] == pytest.approx([score, score])
+    assert [row.score for row in scored.collect()] == pytest.approx([score, score], abs=1e-4)
     assert_rows(score_toxicity(documents(spark, []), model), [])
