@@ -41,6 +41,8 @@ _VERSIONS = "_versions"
 _RANGE = "key_range"
 # A lookup that touches more ranges than this reads all those between its first and its last.
 _LISTED_RANGES = 4096
+# In a table with about this many ranges, picking among them costs more than it saves.
+_FEW_RANGES = 3
 # A batch's changes of up to this size are not worth cutting into ranges.
 _PLAIN_BYTES = 32 << 20
 _PART = re.compile(r".+/(\d{8})-[0-9a-f]{8}")
@@ -150,7 +152,8 @@ class OutputFolder:
         all from the first of them.
         """
         table, pick = self._tables[name], partial(keep_matching, wanted=wanted, keys=keys)
-        ranges = _ranges_of(wanted, table.layout, onward) if table.laid_out else None
+        is_wide = sum(map(self._folder.count_entries, table.laid_out)) > _FEW_RANGES
+        ranges = _ranges_of(wanted, table.layout, onward) if is_wide else None
         return self._current_rows(table, pick, ranges)
 
     def declare(self, layout: str | None = None, **schemas: StructType | str) -> None:

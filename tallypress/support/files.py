@@ -27,6 +27,10 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._resolve(name)).getLength()
 
+    def count_entries(self, name: str) -> int:
+        """How many files and folders lie directly in a folder."""
+        return len(self._system.listStatus(self._resolve(name)))
+
     def subfolders(self, name: str) -> list[str]:
         found = self._system.listStatus(self._resolve(name)) if self.holds(name) else []
         return [f"{name}/{entry.getPath().getName()}" for entry in found if entry.isDirectory()]
