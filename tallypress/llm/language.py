@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -200,23 +201,26 @@ def _examples(labelled: DataFrame, size: int) -> DataFrame:
 def _cluster(examples: DataFrame, idf: np.ndarray, count: int) -> pa.Table:
     """Each language's centroids, sorted by ``lang``. A task clusters one language's sample."""
 
-    def vectorise(batches):
+    def count_grams(batches):
         grams = _Grams(len(idf))
         for block, texts in text_blocks(batches):
-            for row, text in enumerate(texts):
-                counts, letters = grams.count(text)
-                if letters:
-                    vector = as_lists([_unit_vector(counts, idf)])
-                    yield block.drop_columns("text").slice(row, 1).append_column("vector", vector)
+            packed = [
+                zlib.compress(counts.astype(np.uint32), 1) if letters else None
+                for counts, letters in map(grams.count, texts)
+            ]
+            rows = block.drop_columns("text").append_column("counts", pa.array(packed, pa.binary()))
+            yield rows.drop_null()
 
     def find_centroids(sample: pa.Table) -> pa.Table:
-        vectors = as_matrix(sample["vector"])[sample["place"].to_numpy().argsort()]
+        vectors = np.empty((len(sample), len(idf)), np.float32)
+        for vector, packed in zip(vectors, sample.sort_by("place")["counts"].to_pylist()):
+            vector[:] = _unit_vector(np.frombuffer(zlib.decompress(packed), np.uint32), idf)
         centroids = k_means(vectors, count, steps=20, on_sphere=True)
         return pa.table({"lang": sample["lang"][: len(centroids)], "centroid": as_lists(centroids)})
 
     return (
         examples.select("lang", "place", utf8())
-        .mapInArrow(vectorise, "lang string, place int, vector array<float>")
+        .mapInArrow(count_grams, "lang string, place int, counts binary")
         .groupBy("lang")
         .applyInArrow(find_centroids, "lang string, centroid array<float>")
         .toArrow()

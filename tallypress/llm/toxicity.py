@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.llm.batches import SMALL_BLOCK, text_blocks, text_function, utf8
+from tallypress.llm.batches import text_blocks, text_function, utf8
 from tallypress.llm.joins import with_texts
 from tallypress.llm.words import ALPHANUMERIC, Words, extend
 from tallypress.support.scratch import materialize, materialize_counted, materialize_measured
@@ -208,7 +208,7 @@ def _count_terms(examples: DataFrame) -> DataFrame:
     sums = ["once", "toxic_once", "twice", "toxic_twice", "harmless"]
 
     def count_block(batches):
-        for block, texts in text_blocks(batches, 4 * SMALL_BLOCK):
+        for block, texts in text_blocks(batches):
             owners, hashes, sizes = _terms(texts)
             codes, terms = pd.factorize(hashes)
             pairs, counts = np.unique(codes * len(texts) + owners, return_counts=True)
