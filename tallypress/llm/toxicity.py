@@ -7,6 +7,10 @@ toxic together though each is harmless alone, which a sum of weights cannot alwa
 The terms of a text are its words and their stems. No word counts more than twice, and a term's
 strength is its count measured against what a harmless text of the same length would have. A long
 text is thus not blamed for the odd innocent word with a suspect stem.
+
+With few examples, chance pairs of common words fit the labels as well as insults do. A weight
+therefore costs less the more its term leans to one label (the adaptive lasso; Zou, 2006), which
+leaves to the pairs what single terms cannot explain.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ _MIN_EVIDENCE = 10.83
 _STRENGTH_STEP = np.float32(1 / 32)
 # A strong penalty picks the terms. A weak one then fits them, without shrinking what was picked.
 _PENALTIES = (0.25, 0.06)
+# A pair's effect grows with the square of its factors, so their squares are penalised as well.
+_FACTOR_DECAY = 8
 _BATCH_ROWS, _STEP_SIZE = 512, 0.05
 
 
@@ -246,10 +252,19 @@ def _collect_examples(examples: DataFrame, rates: pd.Series) -> tuple[np.ndarray
     return steps, toxic[order]
 
 
+def _weight_costs(examples: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Each term's share of the penalty on weights, from the log ratio of its mean strengths."""
+    in_toxic, in_harmless = (
+        examples.sum(0, where=rows[:, None]) * _STRENGTH_STEP for rows in (toxic, ~toxic)
+    )
+    expected = in_harmless * toxic.sum() / (~toxic).sum()
+    return 1 / (0.25 + np.abs(np.log((1 + in_toxic) / (1 + expected))))
+
+
 def _train(
     examples: np.ndarray, toxic: np.ndarray, bias: float, rank: int, steps: int, penalty: float
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Minimise log loss plus the lengths of all weights and factor vectors, by proximal Adam.
+    """Minimise log loss plus penalties on the lengths of weights and factors, by proximal Adam.
 
     Column 0 of ``values`` holds the weights and the others the factors. Its last row is the bias.
     """
@@ -259,6 +274,7 @@ def _train(
     weights, factors = values[:-1, 0], values[:-1, 1:]
     slope, drift, spread = np.zeros_like(values), np.zeros_like(values), np.zeros((terms + 1, 2))
     full_penalty = penalty / rows**0.75
+    sides = [(slice(0, 1), 1, _weight_costs(examples, toxic)[:, None]), (slice(1, None), 0.2, 1)]
     for step in range(1, steps + 1):
         batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
         strengths = examples[batch] * _STRENGTH_STEP
@@ -268,15 +284,16 @@ def _train(
         slope[:-1, 1:] -= (errors @ strengths**2)[:, None] * factors
         slope[-1, 0] = errors.sum()
 
-        drift += 0.1 * (slope - drift)
         # Factors start near zero, where they have no slope, so the penalty sets in gradually.
         pull = full_penalty * min(1, 5 * step / steps)
+        slope[:-1, 1:] += _FACTOR_DECAY * pull * factors
+        drift += 0.1 * (slope - drift)
         pace = _STEP_SIZE * min(step / 50, 1, 2 * (1 - step / (steps + 1)))
-        for side, (columns, share) in enumerate([(slice(0, 1), 1), (slice(1, None), 0.2)]):
+        for side, (columns, share, costs) in enumerate(sides):
             spread[:, side] += 0.01 * ((slope[:, columns] ** 2).sum(1) - spread[:, side])
             scale = np.sqrt(spread[:, side, None] / (1 - 0.99**step)) + full_penalty
             rate = share * pace / scale
             values[:, columns] -= rate * drift[:, columns]
             lengths = np.linalg.norm(values[:-1, columns], axis=1, keepdims=True)
-            values[:-1, columns] *= np.maximum(0, 1 - rate[:-1] * pull / (lengths + 1e-12))
+            values[:-1, columns] *= np.maximum(0, 1 - rate[:-1] * pull * costs / (lengths + 1e-12))
     return float(values[-1, 0]), weights.astype(float), factors.astype(float)
