@@ -10,7 +10,8 @@ Fewer still need comparing. Rank users by their number of likes, and let ``u`` b
 common liker of articles A and B. Their other common likers all rank above ``u``. Any other
 article that ``u`` likes, and that has the same higher-ranked likers as B, shares at least as many
 with A; if it also comes before B by (number of likers, id), it is the better neighbour. So among
-such look-alikes only the first few can be anybody's neighbour by way of ``u``.
+such look-alikes only the first few can be anybody's neighbour by way of ``u``. A task then takes
+the rest in bands of rising size, and skips a band for each article whose best so far it can't reach.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from tallypress.support.timeline import Timeline, total, with_grand_total
 MIN_SHARED = 2
 _SIMILARITY = "shared / (likers_of_both - shared)"
 _NEIGHBOUR = ["id_article", "related_id", "shared", "likers_of_both"]
-_TILE_ROWS = 128
+_TILE_ROWS, _TILE_COLUMNS = 512, 1024
 
 
 def related_articles(
@@ -172,26 +173,51 @@ def _block_search(size: int):
         groups = np.split(order, np.flatnonzero(np.diff(words[order])) + 1)
         return {words[group[0]]: (rows[group], bits[group].view(np.uint64)) for group in groups}
 
+    def busy_likers(block: pa.Table) -> np.ndarray:
+        counts = np.zeros(len(block), np.int64)
+        for rows, bits in by_word(block).values():
+            counts[rows] += np.bitwise_count(bits)
+        return counts
+
+    def ceilings(busy: np.ndarray, likers: np.ndarray, offers: pa.Table) -> np.ndarray:
+        """The greatest similarity that sizes allow each seeker with any of the offers."""
+        shared = np.minimum(busy, busy_likers(offers).max())
+        return shared / (likers + np.maximum(pc.min(offers["likers"]).as_py() - shared, 0))
+
+    def compare(tile: pa.Table, offers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """By seeker and place: the similarity, 0 if there is no partner, and the pair's columns."""
+        shared, offered = np.zeros((len(tile), len(offers)), np.int32), by_word(offers)
+        for word, (rows, bits) in by_word(tile).items():
+            if word in offered:
+                columns, others = offered[word]
+                shared[np.ix_(rows, columns)] += np.bitwise_count(bits[:, None] & others)
+        own, related = tile["id_article"].to_numpy(), offers["id_article"].to_numpy()
+        both = tile["likers"].to_numpy()[:, None] + offers["likers"].to_numpy()
+        allowed = (shared >= MIN_SHARED) & (own[:, None] != related)
+        similarity, rows = allowed * shared / (both - shared), np.arange(len(tile))
+        scores, pairs = [], []
+        for _ in range(size):
+            best = similarity.argmax(1)
+            scores.append(similarity[rows, best])
+            pairs.append([own, related[best], shared[rows, best], both[rows, best]])
+            similarity[rows, best] = 0
+        return np.stack(scores, -1), np.stack(pairs, -1)
+
     def search(seekers: pa.Table, offers: pa.Table) -> pa.Table:
         found = [np.zeros((len(_NEIGHBOUR), 0), np.int64)]
-        offers = offers.sort_by("id_article")
-        offered = by_word(offers) if len(offers) else {}
-        for start in range(0, len(seekers) if offered else 0, _TILE_ROWS):
-            tile = seekers.take(np.arange(start, min(start + _TILE_ROWS, len(seekers))))
-            shared = np.zeros((len(tile), len(offers)), np.int32)
-            for word, (rows, bits) in by_word(tile).items():
-                if word in offered:
-                    columns, others = offered[word]
-                    shared[np.ix_(rows, columns)] += np.bitwise_count(bits[:, None] & others)
-            own, related = tile["id_article"].to_numpy(), offers["id_article"].to_numpy()
-            both = tile["likers"].to_numpy()[:, None] + offers["likers"].to_numpy()
-            allowed = (shared >= MIN_SHARED) & (own[:, None] != related)
-            similarity, rows = allowed * shared / (both - shared), np.arange(len(tile))
-            for _ in range(size):
-                best = similarity.argmax(1)
-                picked = np.stack([own, related[best], shared[rows, best], both[rows, best]])
-                found.append(picked[:, similarity[rows, best] > 0])
-                similarity[rows, best] = 0
+        if not len(seekers):
+            return pa.table(list(found[0]), _NEIGHBOUR)
+        busy, likers = busy_likers(seekers), seekers["likers"].to_numpy()
+        # Each seeker's best similarities so far, ascending, so that column 0 is the one to reach.
+        held, offers = np.zeros((len(seekers), size)), offers.sort_by("likers")
+        for first in range(0, len(offers), _TILE_COLUMNS):
+            band = offers.slice(first, _TILE_COLUMNS).sort_by("id_article")
+            hopeful = np.flatnonzero(ceilings(busy, likers, band) >= held[:, 0])
+            for start in range(0, len(hopeful), _TILE_ROWS):
+                rows = hopeful[start : start + _TILE_ROWS]
+                scores, pairs = compare(seekers.take(rows), band)
+                held[rows] = np.sort(np.hstack([held[rows], scores]))[:, size:]
+                found.append(pairs[:, (scores > 0) & (scores >= held[rows, :1])])
         return pa.table(list(np.hstack(found)), _NEIGHBOUR)
 
     return search

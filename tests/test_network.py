@@ -31,6 +31,18 @@ def test_comparing_busy_users_in_blocks_loses_no_neighbour(spark, tmp_path, busy
     assert_matches_sql(found, network_sql.RELATED_ARTICLES, source, at_least=1000)
 
 
+def test_skipping_bands_of_hopeless_sizes_loses_no_neighbour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(related, "_TILE_ROWS", 50)
+    monkeypatch.setattr(related, "_TILE_COLUMNS", 8)
+    draw = random.Random(3)
+    appeal = [draw.random() for _ in range(300)]
+    likes = [(n, f"u{u}", 1) for n, p in enumerate(appeal) for u in range(12) if draw.random() < p]
+    likes += [(n, f"fan{n}-{u}", 1) for n in range(300) for u in range(draw.choice([0, 0, 1, 9]))]
+    source = write_tables(tmp_path, article=articles(300), liker=likes)
+    found = related.related_articles(*read_tables(spark, source, "liker", "article"), busy_above=9)
+    assert_matches_sql(found, network_sql.RELATED_ARTICLES, source, at_least=1000)
+
+
 def test_accounts_that_like_everything_do_not_pair_everything(spark):
     count = 100_000
     article = spark.range(count).selectExpr("id AS id_article")
