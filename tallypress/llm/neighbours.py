@@ -225,7 +225,9 @@ def _eligible(rows: DataFrame, k: int) -> DataFrame:
         for how in ("left_anti", "left_semi")
     )
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
-    firsts = materialize(copies.withColumn("place", place).where(F.col("place") <= k + 1), "firsts")
+    # Repeated rows would share a place, so they are merged first, within each task to begin with.
+    placed = copies.dropDuplicates(["vec_id", "vector"]).withColumn("place", place)
+    firsts = materialize(placed.where(F.col("place") <= k + 1), "firsts")
     return stack(others, firsts).select(rows.columns)
 
 
@@ -236,7 +238,7 @@ def _meet(rows: DataFrame, probes: DataFrame, scan, task_rows: int) -> DataFrame
         return table.groupBy("list").agg(F.ceil(F.count("*") / task_rows).cast("int").alias(name))
 
     def one_of(count: str) -> Column:
-        return F.pmod(F.hash("vec_id"), F.col(count))
+        return F.pmod(F.hash("vec_id", "vector"), F.col(count))
 
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

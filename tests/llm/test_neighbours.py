@@ -75,6 +75,21 @@ def test_a_third_of_the_rows_are_one_vector(spark):
     assert_rows(found, by_brute_force(rows, range(0, 300, 4)))
 
 
+def test_repeated_rows_and_ids_do_not_gather_in_one_task(spark):
+    rows = list(enumerate(clustered(400, 8, 0.3).tolist()))
+    one_id = [(7, vector) for _, vector in rows[200:]]
+    index = build_index(frame(spark, EMBEDDINGS, rows[:200] + one_id + rows[:1] * 200))
+    listed = neighbours._eligible(index.rows, 10).selectExpr("vec_id", "vector", "0 AS list")
+
+    def report_size(shard, batch):
+        return neighbours._found([0], [len(shard)], [0.0])
+
+    query = spark.sql("SELECT 1L AS vec_id, array(1D) AS vector, 0 AS list")
+    met = neighbours._meet(listed, query, report_size, task_rows=40)
+    sizes = [row.vec_id for row in met.collect()]
+    assert sum(sizes) == 400 and max(sizes) < 80
+
+
 def test_unusable_rows_take_no_part_and_short_lists_are_whole(spark):
     usable = [(0, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, -1.0]), (-100, [1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
