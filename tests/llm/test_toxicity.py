@@ -39,6 +39,18 @@ def test_pairs_of_terms_teach_what_single_terms_cannot(spark):
     assert accuracy(spark, replace(model, factors=0 * model.factors), unseen) <= 0.65
 
 
+def test_a_few_partly_wrong_labels_teach_the_insults_and_not_common_words(spark):
+    draw = random.Random(4)
+    insults = ["grub", "slur", "fnob", "wrex", "plog", "drek"]
+    rows = [
+        (n, " ".join([prose(draw, 150), *draw.sample(insults, 2 * (n % 8 == 0))]), int(n % 8 == 0))
+        for n in range(1100)
+    ]
+    model = fit(spark, [(n, text, toxic or int(n % 100 == 1)) for n, text, toxic in rows[800:]])
+    assert accuracy(spark, model, rows[:800]) >= 0.98
+    assert accuracy(spark, replace(model, factors=0 * model.factors), rows[:800]) >= 0.98
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_sample_suffices_and_odd_rows_are_scored_whole(spark):
     draw = random.Random(2)
