@@ -14,8 +14,8 @@ from tallypress.functions.times import floor_time
 from tallypress.operators.screening import decode_vote
 from tallypress.operators.votes import PAIR, cast_votes, live_votes
 from tallypress.support.frames import each_once, stack
-from tallypress.support.scratch import materialize
-from tallypress.support.timeline import with_grand_total
+from tallypress.support.scratch import materialize_counted
+from tallypress.support.timeline import with_row_numbers
 
 
 def greatest_id(article: DataFrame, liker: DataFrame, recorded: int | None = None) -> int:
@@ -31,10 +31,9 @@ def is_accepted_post() -> Column:
     return sent_by(PUBLISHER, "POST") & content_ok()
 
 
-def number_articles(posts: DataFrame, last_id: int) -> tuple[DataFrame, int]:
-    """Distinct accepted posts as articles with consecutive ids by ``seq``, and the new last id."""
-    numbered, count = with_grand_total(posts, "position", F.lit(1), "seq")
-    articles = numbered.select(
+def number_articles(posts: DataFrame, count: int, last_id: int) -> tuple[DataFrame, int]:
+    """``count`` distinct posts as articles with consecutive ids by ``seq``, and the new last id."""
+    articles = with_row_numbers(posts, "position", "seq", count).select(
         (F.col("position") + last_id).alias("id_article"),
         floor_time("ts").alias("date_publication"),
         "contenu",
@@ -47,7 +46,7 @@ def number_articles(posts: DataFrame, last_id: int) -> tuple[DataFrame, int]:
 def insert_articles(article: DataFrame, requests: DataFrame, last_id: int) -> tuple[DataFrame, int]:
     """The article table with the posted articles appended, and the new last id."""
     posts = each_once(requests.where(is_accepted_post()), "ts", "contenu", "username")
-    created, last_id = number_articles(materialize(posts, "posts"), last_id)
+    created, last_id = number_articles(*materialize_counted(posts, "posts"), last_id)
     return stack(article, created.drop("seq")), last_id
 
 

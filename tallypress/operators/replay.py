@@ -22,7 +22,7 @@ from tallypress.operators.changes import is_accepted_post, number_articles
 from tallypress.operators.screening import decode_vote
 from tallypress.operators.votes import PAIR, NameKey, latest_votes, merge_votes
 from tallypress.support.frames import each_once, stack
-from tallypress.support.scratch import materialize, materialize_measured
+from tallypress.support.scratch import materialize_measured
 from tallypress.support.skew import HotKeys, skew_join
 from tallypress.support.timeline import with_grand_total
 
@@ -59,8 +59,14 @@ class Replay:
         self.article, self.liker, self.requests = article, liker, requests
         may_delete = F.expr("method = 'DELETE' AND id_article IS NOT NULL") & rules.role_ok()
         # Creates and deletes are a small part of the log and are read several times.
-        shaping = materialize(each_once(requests.where(is_accepted_post() | may_delete)), "shaping")
-        self.created, self.last_id = number_articles(shaping.where("method = 'POST'"), last_id)
+        is_post = F.expr("method = 'POST'")
+        shaping, sizes = materialize_measured(
+            each_once(requests.where(is_accepted_post() | may_delete)),
+            "shaping",
+            posts=F.count_if(is_post),
+        )
+        posts = shaping.where(is_post)
+        self.created, self.last_id = number_articles(posts, sizes["posts"], last_id)
         if voided is not None:
             kept = self.created.join(voided.select("seq"), "seq", "left_anti")
             self.created = kept.select(self.created.columns)

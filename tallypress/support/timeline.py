@@ -175,3 +175,12 @@ def with_grand_total(
     start = F.from_json(F.lit(str(starts)), "array<long>")[F.col("_slice")]
     running = total(name).within(Window.partitionBy("_slice").orderBy(order))
     return sliced.withColumn(name, start + running).drop("_slice"), starts[-1]
+
+
+def with_row_numbers(rows: DataFrame, name: str, order: str, count: int) -> DataFrame:
+    """Number ``count`` rows from 1 along a non-null ``order``. One task's worth isn't sliced."""
+    if count > task_rows(rows):
+        return with_grand_total(rows, name, F.lit(1), order)[0]
+    # The key is constant. Without one Spark warns of a large shuffle, however few the rows.
+    in_order = Window.partitionBy(F.isnull(order)).orderBy(order)
+    return rows.coalesce(1).withColumn(name, F.row_number().over(in_order).cast("long"))

@@ -13,6 +13,7 @@ from tallypress.support.timeline import (
     smallest,
     total,
     with_grand_total,
+    with_row_numbers,
 )
 from tests.helpers import assert_rows
 
@@ -79,3 +80,10 @@ def test_slices_of_a_hot_key_stay_near_the_task_size(spark):
     with using_settings(spark, {TASK_ROWS_SETTING: "2000"}):
         slices = rows.groupBy("key", Timeline(rows, ["key"], ["position"]).slice_number()).count()
     assert slices.agg(F.max("count")).first()[0] < 2 * 2000
+
+
+@pytest.mark.parametrize("count", [0, 3, 900])
+def test_row_numbers_follow_the_order_with_and_without_slices(spark, count):
+    rows = spark.range(count, numPartitions=3).selectExpr("-id AS position")
+    numbered = with_row_numbers(rows, "number", "position", count)
+    assert_rows(numbered, [(-n, count - n) for n in range(count)])
