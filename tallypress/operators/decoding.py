@@ -60,12 +60,12 @@ def with_body(raw_log: DataFrame) -> DataFrame:
 def with_claims(raw_log: DataFrame) -> DataFrame:
     """Add ``has_header``, ``token``, its ``segments`` and what it claims, all unverified."""
     header, claims = F.col("_header"), F.col("_claims")
-    payload = tokens.base64url_text(F.get("segments", 1))
-    parsed = json_text.parse_object(payload, USER_CLAIM, ROLE_CLAIM, EXPIRY_CLAIM)
+    parsed = json_text.parse_object(F.col("_payload"), USER_CLAIM, ROLE_CLAIM, EXPIRY_CLAIM)
     return (
         raw_log.withColumn("_header", tokens.header_value("headers", "authorization"))
         .withColumns({"has_header": tokens.is_filled(header), "token": tokens.bearer_token(header)})
         .withColumn("segments", F.split("token", r"\."))
+        .withColumn("_payload", tokens.base64url_text(F.get("segments", 1)))
         .withColumn("_claims", parsed)
         .withColumns(
             {
@@ -74,7 +74,7 @@ def with_claims(raw_log: DataFrame) -> DataFrame:
                 "claimed_exp": json_text.integer_member(claims, EXPIRY_CLAIM),
             }
         )
-        .drop("_header", "_claims")
+        .drop("_header", "_payload", "_claims")
     )
 
 
