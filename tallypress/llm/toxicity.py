@@ -4,9 +4,9 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 of their vectors to its score. So the model can learn that an insult and the name of a group are
 toxic together though each is harmless alone, which a sum of weights cannot always express.
 
-The terms of a text are its words and their stems. No word counts more than twice, and a term's
-strength is its count measured against what a harmless text of the same length would have. A long
-text is thus not blamed for the odd innocent word with a suspect stem.
+The terms of a text are its words and their stems, with case folded in every script. No word counts
+more than twice, and a term's strength is its count measured against what an equally long harmless
+text would have. A long text is thus not blamed for the odd innocent word with a suspect stem.
 
 With few examples, chance pairs of common words fit the labels as well as insults do. A weight
 therefore costs less the more its term leans to one label (the adaptive lasso; Zou, 2006), which
@@ -126,7 +126,8 @@ def drop_toxic(
 
 def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the hash of each term of each counted word, and each text's counted words."""
-    words = Words(texts, ALPHANUMERIC)
+    folded = [text.decode(errors="replace").casefold().encode() for text in texts]
+    words = Words(folded, ALPHANUMERIC)
     owner, whole = np.repeat(np.arange(len(texts)), words.counts), words.hashes()
     uses = pd.Series(extend(whole, owner))
     counted = np.flatnonzero(~(uses.duplicated("first") & uses.duplicated("last")))

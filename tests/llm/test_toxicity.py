@@ -51,6 +51,14 @@ def test_a_few_partly_wrong_labels_teach_the_insults_and_not_common_words(spark)
     assert accuracy(spark, replace(model, factors=0 * model.factors), rows[:800]) >= 0.98
 
 
+def test_shouting_hides_no_insult_whatever_its_letters(spark):
+    draw = random.Random(5)
+    endings = [" grüßlich", " жубрый", "", "", "", ""]
+    rows = [(n, prose(draw, 20) + endings[n % 6], int(n % 6 < 2)) for n in range(300)]
+    shouted = [(n, text.upper(), toxic) for n, text, toxic in rows[:60]]
+    assert accuracy(spark, fit(spark, rows[60:]), shouted) == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_sample_suffices_and_odd_rows_are_scored_whole(spark):
     draw = random.Random(2)
