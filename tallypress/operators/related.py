@@ -11,7 +11,7 @@ common liker of articles A and B. Their other common likers all rank above ``u``
 article that ``u`` likes, and that has the same higher-ranked likers as B, shares at least as many
 with A; if it also comes before B by (number of likers, id), it is the better neighbour. So among
 such look-alikes only the first few can be anybody's neighbour by way of ``u``. A task then takes
-the rest in bands of rising size, and skips a band for each article whose best so far it can't reach.
+the rest in bands of rising size, and skips a band for articles whose best so far it can't reach.
 """
 
 from __future__ import annotations
