@@ -1,35 +1,53 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A node of the tree is a context: the last few tokens, newest first. Contexts that are frequent
-enough are candidates, and a candidate stays if its next-token distribution diverges from its
-parent's. Each token is predicted from the longest context that stayed.
+A node of the tree is a context: the last few tokens. Its parent lacks the oldest of them. Contexts
+that occur a few times are candidates, and a candidate stays if its next-token distribution diverges
+from its parent's. Each token is predicted from the longest context that stayed.
 
-A frequency bound keeps the tree itself small. The distributions are not bounded, so they remain a
-table. Tokens and contexts are identified by 64-bit hashes.
+The tree grows with the corpus, so its nodes and their distributions are tables, which are counted
+and tested depth by depth. Tokens and contexts are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.llm.batches import LARGE_BLOCK, places_within, text_blocks, utf8
+from tallypress.llm.batches import LARGE_BLOCK, lists_of, places_within, text_blocks, utf8
+from tallypress.llm.joins import NARROW_ROW_BYTES, look_up
 from tallypress.llm.words import SPACED, Words, extend
-from tallypress.support.frames import stack
-from tallypress.support.scratch import materialize, materialize_measured
+from tallypress.support.frames import shuffle_partitions, stack
+from tallypress.support.scratch import (
+    LoopState,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_folder,
+    scratch_scope,
+)
+from tallypress.support.session import using_settings
 
 _ROOT = 0
 # Ends every text, and stands before its first word.
 _END = 0x0E0D0E0D0E0D0E0D
-# The share of the frequency bound by which the search for candidates may undercount.
-_SLACK = 0.25
+# Stands in for the token in the row of weights that holds a context's log10 backoff.
+_BACKOFF = 0x0BAC0FF00BAC0FF0
+# Every step of fitting ends in a written table, so Spark need not keep the step's shuffle files.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_NODES = "context long, parent long, depth int, total long, backoff double, divergence double"
+_WEIGHTS = ["context", "token", "count", "weight"]
+# Counting takes a dozen arrays as long as a block's tokens.
+_COUNTING_BLOCK = LARGE_BLOCK // 4
+# Pairs are summed in buckets, of which there is one for every so many tokens.
+_BUCKET_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -37,12 +55,12 @@ class SuffixTree:
     """A fitted model.
 
     ``nodes`` has the ``parent``, ``depth``, ``total`` count, ``backoff`` mass and ``divergence`` of
-    each context but the root. ``weights`` has a ``weight`` for each ``context`` and ``token`` with
-    a probability of its own. A token's log10 probability is :attr:`unknown_score` plus, for each
-    suffix of its context, that suffix's log10 backoff and its weight for the token, if any.
+    each ``context`` but the root. ``weights`` has a ``weight`` for each ``context`` and ``token``
+    with a probability of its own. A token's log10 probability is :attr:`unknown_score` plus, for
+    each suffix of its context, that suffix's log10 backoff and its weight for the token, if any.
     """
 
-    nodes: pd.DataFrame
+    nodes: DataFrame
     weights: DataFrame
     train_tokens: int
     vocabulary: int
@@ -56,54 +74,58 @@ class SuffixTree:
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 4,
-    min_share: float = 1e-4,
+    min_count: int = 5,
     min_divergence: float = 0.02,
     discount: float = 1.0,
+    sieve_size: int = 1 << 21,
 ) -> SuffixTree:
     """Learn from all texts of ``docs``, repeated ones as often as they occur.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token; a
     null or empty text has only that. A candidate context has up to ``max_depth`` tokens and
-    precedes ``min_share`` of all tokens, and two at least. It stays, with its suffixes, if its
-    Kullback-Leibler divergence from its parent reaches ``min_divergence`` nats. That is estimated
-    by leaving out each occurrence in turn, since on plain counts every sparse context seems to
-    diverge.
+    occurs ``min_count`` times or more, however large the corpus. It stays, with its suffixes, if
+    its Kullback-Leibler divergence from its parent reaches ``min_divergence`` nats. That is
+    estimated by leaving out each occurrence in turn, since on plain counts every sparse context
+    seems to diverge.
 
     The root adds one to each count. Other nodes take ``discount`` from each count and share it out
     by their parent's distribution. An empty table gives a tree that knows no token.
+
+    Tasks skip rare contexts with a Bloom filter of up to ``sieve_size`` 64-bit words. Its size
+    changes the amount of work and not the tree.
     """
-    if not (0 < discount <= 1 and 0 < min_share <= 1):
-        raise ValueError("The discount and the least share must lie in (0, 1].")
-    texts = docs.select(utf8())
-    candidates = _candidate_contexts(texts, max_depth, min_share)
-    counts = materialize(_count_followers(texts, candidates.index, max_depth), "followers")
-    totals = (
-        counts.groupBy("context")
-        .agg(
-            F.sum("count").alias("total"),
-            F.count("*").alias("kinds"),
-            F.count_if(F.col("count") == 1).alias("singles"),
+    if not (0 < discount <= 1 and min_count >= 2):
+        raise ValueError("The discount must lie in (0, 1], and the least count be 2 or more.")
+    spark, texts = docs.sparkSession, docs.select(utf8())
+    folder = scratch_folder(spark, "tree")
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(folder.path(name))
+        return spark.read.schema(rows.schema).parquet(folder.path(name))
+
+    with scratch_scope(), using_settings(spark, _RELEASE_SHUFFLES):
+        counts, measured = materialize_measured(
+            _count_tokens(texts), "tokens", total=F.sum("count"), kinds=F.count("*")
         )
-        .toArrow()
-        .to_pandas()
-        .set_index("context")
-    )
-    train_tokens, vocabulary = (int(totals[name].get(_ROOT, 0)) for name in ("total", "kinds"))
-
-    nodes = candidates.join(totals, how="inner")
-    nodes = nodes[nodes.total >= max(2, min_share * train_tokens)]
-    nodes = nodes.assign(backoff=discount * nodes.kinds / nodes.total)
-    smoothed = _smooth(counts, nodes, train_tokens + vocabulary, discount)
-    nodes = _prune(nodes.assign(divergence=_divergence(smoothed, nodes, discount)), min_divergence)
-
-    retained = docs.sparkSession.createDataFrame(pa.table({"context": [_ROOT, *nodes.index]}))
-    weights = smoothed.join(F.broadcast(retained), "context", "left_semi")
-    return SuffixTree(
-        nodes[["parent", "depth", "total", "backoff", "divergence"]],
-        weights.select("context", "token", "count", "weight"),
-        train_tokens,
-        vocabulary,
-    )
+        train_tokens, vocabulary = measured["total"] or 0, measured["kinds"]
+        root = level = _smooth_root(counts, train_tokens + vocabulary)
+        tiers, contexts, followers = [], LoopState("contexts"), LoopState("followers")
+        for depth in range(1, max_depth + 1):
+            candidates, found = contexts.advance(
+                _candidate_contexts(level, depth, min_count), n=F.count("*")
+            )
+            if not found["n"]:
+                break
+            sieve = _Sieve(candidates.select("context"), min(found["n"], sieve_size))
+            counts, _ = followers.advance(
+                _count_followers(texts, train_tokens, depth, sieve, discount)
+            )
+            nodes = materialize(_describe(candidates, counts, discount), "nodes")
+            level = materialize(_smooth(counts, nodes, found["n"], level, discount), "smoothed")
+            tiers.append((_with_divergence(nodes, level, discount), level))
+        nodes, weights = _prune(root, tiers, min_divergence)
+        nodes, weights = store(nodes, "nodes"), store(weights, "weights")
+    return SuffixTree(nodes, weights, train_tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) -> DataFrame:
@@ -113,31 +135,43 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) ->
     alone, and ``n_known`` counts the tokens that training saw. A null text scores as an empty one.
     Rows with null or repeated ids are each scored by their own text.
 
-    Tasks hold the most frequent weights, ``head_size`` at most, which settles most tokens and all
-    hot ones on the spot. The remaining lookups are joined to the rest of the table.
+    Tasks hold the most frequent contexts and weights, ``head_size`` at most, which settles most
+    tokens and all hot ones on the spot. The remaining lookups are joined to the rest of the tree,
+    except those that a Bloom filter of as many words shows to have no partner there.
     """
-    head, tail = _split_weights(tree.weights, head_size)
-    contexts, backoffs = tree.nodes.index, np.log10(tree.nodes.backoff.to_numpy(float))
-    max_depth = int(tree.nodes.depth.to_numpy().max(initial=0))
+    backoffs = tree.nodes.selectExpr(
+        "context", f"{_BACKOFF}L AS token", "total AS count", "log10(backoff) AS weight"
+    )
+    head, tail, in_tail = _split_weights(stack(tree.weights, backoffs), head_size)
+    max_depth = tree.nodes.agg(F.max("depth")).first()[0] or 0
 
     def look_up_head(batches):
         head_entries = pd.Index(head["entry"])
+
+        def add(name, entry, text):
+            """Add the head's weights and note open lookups. Return which entries may exist."""
+            slot = head_entries.get_indexer(entry)
+            found = slot >= 0
+            np.add.at(sums[name], text[found], head["weight"][slot[found]])
+            if name == "base":
+                np.add.at(sums["known"], text[found], 1.0)
+            asked = np.flatnonzero(~found)
+            asked = asked[in_tail.passes(entry[asked])]
+            open_texts.append(text[asked])
+            open_entries.append(entry[asked])
+            found[asked] = True
+            return found
+
         for block, texts in text_blocks(batches):
             stream = _Stream(texts)
             sums = {name: np.zeros(len(texts)) for name in ("known", "base", "gain")}
             open_texts, open_entries = [], []
-            for depth, (at, context, node) in enumerate(stream.walk(contexts, max_depth)):
-                entry, text = context ^ stream.tokens[at], stream.owner[at]
-                slot = head_entries.get_indexer(entry)
-                found = slot >= 0
-                weight = head["weight"][slot[found]]
-                np.add.at(sums["gain" if depth else "base"], text[found], weight)
-                if depth:
-                    np.add.at(sums["gain"], text, backoffs[node])
-                else:
-                    np.add.at(sums["known"], text[found], 1.0)
-                open_texts.append(text[~found])
-                open_entries.append(entry[~found])
+            at = np.arange(len(stream.tokens))
+            add("base", _ROOT ^ stream.tokens, stream.owner)
+            for _ in range(max_depth):
+                at = stream.deepen(at)
+                at = at[add("gain", stream.contexts[at] ^ _BACKOFF, stream.owner[at])]
+                add("gain", stream.contexts[at] ^ stream.tokens[at], stream.owner[at])
 
             # A text's own sums ride along as one more row. Its entry only spreads such rows out.
             settled = pa.record_batch({"tokens": stream.lengths, **sums}).to_struct_array()
@@ -183,7 +217,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) ->
 
 
 class _Stream:
-    """The tokens of a block of texts in one array."""
+    """The tokens of a block of texts in one array, and their contexts, which start out empty."""
 
     def __init__(self, texts: Sequence[bytes]):
         words = Words(texts, SPACED)
@@ -191,167 +225,223 @@ class _Stream:
         self.lengths = words.counts + 1
         self.owner = np.repeat(np.arange(len(texts), dtype=np.int32), self.lengths)
         self._place = places_within(self.lengths)
+        self.contexts, self._depth = np.full(len(self.tokens), _ROOT), 0
+
+    def deepen(self, at: np.ndarray) -> np.ndarray:
+        """Lengthen the contexts by a token; return the positions in ``at`` with one so long."""
+        # The block's last token rolls round to before its first, and is an end token as it must be.
+        self.contexts = np.roll(extend(self.contexts, self.tokens), 1)
+        self._depth += 1
+        return at[self._place[at] >= self._depth - 1]
+
+
+class _Sieve:
+    """A Bloom filter of ``size`` words. It passes every hash in a column, and some others."""
+
+    # The low 18 bits of a hash pick three bits of a word, and its other bits pick the word.
+    _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
+
+    def __init__(self, hashes: DataFrame, size: int):
+        self._words = np.zeros(max(1, size), np.int64)
+        bits = [f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in self._BIT_SHIFTS]
+        filled = (
+            hashes.toDF("key")
+            .groupBy(F.pmod(F.shiftright("key", self._WORD_SHIFT), len(self._words)).alias("word"))
+            .agg(F.bit_or(F.expr(" | ".join(bits))).alias("bits"))
+            .toArrow()
+        )
+        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
 
-    def start(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every position, each with the empty context."""
-        return np.arange(len(self.tokens)), np.full(len(self.tokens), _ROOT)
-
-    def deepen(
-        self, at: np.ndarray, parents: np.ndarray, depth: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions that have a context of ``depth`` tokens, its parent, and that context."""
-        far_enough = self._place[at] >= depth - 1
-        at, parents = at[far_enough], parents[far_enough]
-        # Before the block's first token lies index -1, which is an end token as it should be.
-        return at, parents, extend(parents, self.tokens[at - depth])
-
-    def walk(self, contexts: pd.Index, max_depth: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Depth by depth from the root: the positions with a listed context, it, and its number."""
-        at, context = self.start()
-        yield at, context, None
-        for depth in range(1, max_depth + 1):
-            at, _, context = self.deepen(at, context, depth)
-            node = contexts.get_indexer(context)
-            at, context, node = at[node >= 0], context[node >= 0], node[node >= 0]
-            yield at, context, node
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        words, hits = self._words[(hashes >> self._WORD_SHIFT) % len(self._words)], 1
+        for shift in self._BIT_SHIFTS:
+            hits &= words >> (hashes >> shift & 63)
+        return hits.astype(bool)
 
 
-def _candidate_contexts(texts: DataFrame, max_depth: int, min_share: float) -> pd.DataFrame:
-    """All contexts that may reach ``min_share``: at most ``4 / (3 * min_share)`` for each depth.
+def _candidate_contexts(above: DataFrame, depth: int, min_count: int) -> DataFrame:
+    """Every context of ``depth`` tokens that occurs ``min_count`` times, from the level above.
 
-    Each block reports only what its counts exceed a small share of the block by. The sums then fall
-    short by no more than that share of the corpus, and rare contexts are never shuffled.
+    A context and the token after it are together the context of the next position, so the counts
+    of one depth are the totals of the next. Only the shortest context ends in an end token.
     """
-    names = ["context", "parent", "depth", "n"]
 
-    def report_frequent(batches):
-        for _, block in text_blocks(batches, LARGE_BLOCK):
-            stream = _Stream(block)
-            size = len(stream.tokens)
-            ignored = int(_SLACK * min_share * size)
-            yield pa.record_batch([[_ROOT], [_ROOT], [0], [size]], names)
-            at, context = stream.start()
-            for depth in range(1, max_depth + 1):
-                at, parents, context = stream.deepen(at, context, depth)
-                codes, distinct = pd.factorize(context)
-                excess, parent = np.bincount(codes) - ignored, np.empty_like(distinct)
-                parent[codes] = parents
-                frequent = excess > 0
-                columns = distinct, parent, np.full(len(distinct), depth), excess
-                yield pa.record_batch([column[frequent] for column in columns], names)
-                at, context = at[frequent[codes]], context[frequent[codes]]
-
-    reported, measured = materialize_measured(
-        texts.mapInArrow(report_frequent, ", ".join(f"{name} long" for name in names)),
-        "contexts",
-        tokens=F.sum(F.when(F.col("depth") == 0, F.col("n"))),
-    )
+    def lengthen(batches):
+        for batch in batches:
+            context, parent, token, total = (column.to_numpy() for column in batch.columns)
+            parent = extend(parent, token) if depth > 1 else parent
+            columns = [extend(context, token), parent, total]
+            yield pa.record_batch(columns, ["context", "parent", "total"])
+
     return (
-        reported.where("depth > 0")
-        .groupBy("context", "parent", "depth")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= (1 - _SLACK) * min_share * (measured["tokens"] or 0))
-        .drop("n")
-        .toArrow()
-        .to_pandas()
-        .set_index("context")
+        above.where((F.col("count") >= min_count) & ((F.col("token") != _END) | F.lit(depth == 1)))
+        .select("context", "parent", "token", "count")
+        .mapInArrow(lengthen, "context long, parent long, total long")
+        .withColumn("depth", F.lit(depth))
     )
 
 
-def _count_followers(texts: DataFrame, contexts: pd.Index, max_depth: int) -> DataFrame:
-    """Exactly how often each ``token`` follows the root and each candidate ``context``."""
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """How often each ``token`` follows the root."""
 
     def count_block(batches):
-        for _, block in text_blocks(batches, LARGE_BLOCK):
-            stream = _Stream(block)
-            codes, tokens = pd.factorize(stream.tokens)
-            for at, _, node in stream.walk(contexts, max_depth):
-                if node is None:
-                    context, token, count = np.full(len(tokens), _ROOT), tokens, np.bincount(codes)
-                else:
-                    pairs, count = np.unique(node * len(tokens) + codes[at], return_counts=True)
-                    context, token = contexts[pairs // len(tokens)], tokens[pairs % len(tokens)]
-                yield pa.record_batch({"context": context, "token": token, "count": count})
+        for _, block in text_blocks(batches, _COUNTING_BLOCK):
+            codes, tokens = pd.factorize(_Stream(block).tokens)
+            yield pa.record_batch({"token": tokens, "count": np.bincount(codes)})
 
     return (
-        texts.mapInArrow(count_block, "context long, token long, count long")
-        .groupBy("context", "token")
+        texts.mapInArrow(count_block, "token long, count long")
+        .groupBy("token")
         .agg(F.sum("count").alias("count"))
+        .withColumn("context", F.lit(_ROOT).cast("long"))
     )
 
 
-def _smooth(counts: DataFrame, nodes: pd.DataFrame, root_mass: int, discount: float) -> DataFrame:
-    """Each count's ``weight``, and the ``evidence`` it gives that its node beats the parent.
+def _count_followers(
+    texts: DataFrame, size: int, depth: int, sieve: _Sieve, discount: float
+) -> DataFrame:
+    """Each exact count above ``discount`` of a ``token`` after a ``context`` that the sieve passes.
 
-    ``chance`` is the token's smoothed probability, and ``unseen_chance`` what that would be without
-    one of its occurrences. A token meets a parent once per child, so no join key is hot.
+    Most pairs among the ``size`` tokens occur once, so they travel in arrays and not as rows. A
+    block sends each of its pairs once, which keeps frequent ones from filling a bucket.
     """
-    level = counts.where(F.col("context") == _ROOT).selectExpr(
-        "*",
-        f"(count + 1) / {root_mass + 1}D AS chance",
-        f"count / {root_mass}D AS unseen_chance",
-        "log10(count + 1) AS weight",
+    buckets = max(8 * shuffle_partitions(texts), size // _BUCKET_TOKENS)
+    names = ["context", "token", "count"]
+
+    def summed(context, token, count):
+        codes, pairs = pd.factorize(context ^ token)
+        example = np.empty(len(pairs), np.int64)
+        example[codes] = np.arange(len(codes))
+        return context[example], token[example], np.bincount(codes, count).astype(np.int64)
+
+    def count_block(batches):
+        for _, block in text_blocks(batches, _COUNTING_BLOCK):
+            stream = _Stream(block)
+            at = np.arange(len(stream.tokens))
+            for _ in range(depth):
+                at = stream.deepen(at)
+            at = at[sieve.passes(stream.contexts[at])]
+            columns = summed(stream.contexts[at], stream.tokens[at], None)
+            bucket = (columns[0] ^ columns[1]) % buckets
+            order = bucket.argsort()
+            filled, lengths = np.unique(bucket, return_counts=True)
+            lists = [lists_of(column[order], lengths) for column in columns]
+            yield pa.record_batch([filled, *lists], ["bucket", *names])
+
+    def sum_bucket(parts: pa.Table) -> pa.Table:
+        columns = summed(*(pc.list_flatten(parts[name]).to_numpy() for name in names))
+        return pa.table(list(columns), names).filter(columns[-1] > discount)
+
+    arrays = ", ".join(f"{name} array<long>" for name in names)
+    return (
+        texts.mapInArrow(count_block, f"bucket long, {arrays}")
+        .groupBy("bucket")
+        .applyInArrow(sum_bucket, "context long, token long, count long")
     )
-    levels = [level]
-    for _, tier in nodes.groupby("depth"):
-        facts = counts.sparkSession.createDataFrame(pa.Table.from_pandas(tier.reset_index()))
-        above = level.selectExpr(
-            "context AS parent", "token", "chance AS above", "unseen_chance AS unseen_above"
-        )
-        unseen_chance = f"""(greatest(count - 1 - {discount}D, 0)
-            + {discount}D * (kinds - int(count = 1)) * unseen_above) / (total - 1)"""
-        level = materialize(
-            counts.where(F.col("count") > discount)
-            .join(F.broadcast(facts), "context")
-            .join(above, ["parent", "token"])
-            .selectExpr(
-                "context",
-                "token",
-                "count",
-                f"(count - {discount}D) / total + backoff * above AS chance",
-                f"{unseen_chance} AS unseen_chance",
-                "log10(chance / (backoff * above)) AS weight",
-                "if(count > 1, count * ln(unseen_chance / unseen_above), 0) AS evidence",
-            ),
-            "smoothed",
-        )
-        levels.append(level)
-    return stack(levels[0].withColumn("evidence", F.lit(0.0)), *levels[1:])
 
 
-def _divergence(smoothed: DataFrame, nodes: pd.DataFrame, discount: float) -> pd.Series:
-    """Each node's mean log ratio to its parent, over occurrences that are left out one by one."""
+def _describe(candidates: DataFrame, counts: DataFrame, discount: float) -> DataFrame:
+    """Add each candidate's ``kinds`` of followers, the ``singles`` among them and its ``backoff``.
+
+    Singles are what repeated followers leave of the total, so ``counts`` need not list them.
+    """
     repeated = (
-        smoothed.where("evidence <> 0")
+        counts.where("count > 1")
         .groupBy("context")
-        .agg(F.sum("evidence").alias("evidence"))
-        .toArrow()
-        .to_pandas()
-        .set_index("context")
-        .evidence.reindex(nodes.index, fill_value=0.0)
+        .agg(F.sum("count").alias("repeats"), F.count("*").alias("repeated"))
+    )
+    return candidates.join(repeated, "context", "left").selectExpr(
+        *candidates.columns,
+        "total - coalesce(repeats, 0) AS singles",
+        "singles + coalesce(repeated, 0) AS kinds",
+        f"{discount}D * kinds / total AS backoff",
     )
-    # Without its only occurrence, a token has just its share of the backoff mass.
-    backoff = discount * (nodes.kinds - 1).clip(lower=1) / (nodes.total - 1)
-    return (repeated + nodes.singles * np.log(backoff)) / nodes.total
 
 
-def _prune(nodes: pd.DataFrame, min_divergence: float) -> pd.DataFrame:
-    stays = nodes.divergence >= min_divergence
-    for _ in nodes.depth.unique():
-        stays |= nodes.index.isin(nodes.parent[stays])
-    return nodes[stays]
+def _smooth_root(counts: DataFrame, mass: int) -> DataFrame:
+    return counts.selectExpr(
+        "*",
+        f"{_ROOT}L AS parent",
+        f"(count + 1) / {mass + 1}D AS chance",
+        f"count / {mass}D AS unseen_chance",
+        "log10(count + 1) AS weight",
+    )
+
+
+def _smooth(
+    counts: DataFrame, nodes: DataFrame, size: int, above: DataFrame, discount: float
+) -> DataFrame:
+    """Each count's ``weight``, and the ``evidence`` it gives that its node beats the parent.
+
+    ``chance`` is the token's smoothed probability, and ``unseen_chance`` what that would be without
+    one of its occurrences. Counts of contexts that are not among the ``size`` nodes drop out.
+    """
+    above = above.selectExpr(
+        "context AS parent", "token", "chance AS above", "unseen_chance AS unseen_above"
+    )
+    unseen_chance = f"""(greatest(count - 1 - {discount}D, 0)
+        + {discount}D * (kinds - int(count = 1)) * unseen_above) / (total - 1)"""
+    facts = nodes.select("context", "parent", "total", "kinds")
+    return (
+        look_up(counts, facts, 2 * size * NARROW_ROW_BYTES, ["context"])
+        .join(above, ["parent", "token"])
+        .withColumn("shared", F.expr(f"{discount}D * kinds / total * above"))
+        .selectExpr(
+            "context",
+            "parent",
+            "token",
+            "count",
+            f"(count - {discount}D) / total + shared AS chance",
+            f"{unseen_chance} AS unseen_chance",
+            "log10(chance / shared) AS weight",
+            "if(count > 1, count * ln(unseen_chance / unseen_above), 0) AS evidence",
+        )
+    )
+
+
+def _with_divergence(nodes: DataFrame, smoothed: DataFrame, discount: float) -> DataFrame:
+    """Add each node's mean log ratio to its parent, over occurrences left out one by one."""
+    repeated = smoothed.groupBy("context").agg(F.sum("evidence").alias("evidence"))
+    # Without its only occurrence, a token has just its share of the backoff mass.
+    backoff = f"{discount}D * greatest(kinds - 1, 1) / (total - 1)"
+    divergence = F.expr(f"(coalesce(evidence, 0) + singles * ln({backoff})) / total")
+    return nodes.join(repeated, "context", "left").withColumn("divergence", divergence)
+
+
+def _prune(
+    root: DataFrame, tiers: Sequence[tuple[DataFrame, DataFrame]], min_divergence: float
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes that diverge or have a descendant that does, and their weights with the root's."""
+    stays = root.sparkSession.createDataFrame([], _NODES).limit(0)
+    kept, weights = [stays], [root.select(_WEIGHTS)]
+    for nodes, smoothed in reversed(tiers):
+        needed = stays.selectExpr("parent AS context", "true AS needed").distinct()
+        stays, size = materialize_counted(
+            nodes.join(needed, "context", "left")
+            .where((F.col("divergence") >= min_divergence) | F.col("needed"))
+            .select(stays.columns),
+            "retained",
+        )
+        kept.append(stays)
+        level, contexts = smoothed.select(_WEIGHTS), stays.select("context")
+        weights.append(look_up(level, contexts, size * NARROW_ROW_BYTES, ["context"]))
+    return stack(*kept), stack(*weights)
 
 
-def _split_weights(weights: DataFrame, head_size: int) -> tuple[dict[str, np.ndarray], DataFrame]:
-    """Up to ``head_size`` of the most frequent weights as arrays, and the others as a table."""
+def _split_weights(
+    weights: DataFrame, head_size: int
+) -> tuple[dict[str, np.ndarray], DataFrame, _Sieve]:
+    """Up to ``head_size`` of the most frequent weights as arrays; the others as table and sieve."""
     entries = weights.selectExpr(
         "context ^ token AS entry", "weight", "context", "int(2 * log2(count)) AS tier"
     )
-    held, lowest = 0, math.inf
+    held, left, lowest = 0, 0, math.inf
     for tier, size in sorted(entries.groupBy("tier").count().collect(), reverse=True):
         held += size
         if held <= head_size:
             lowest = tier
+        else:
+            left += size
     head = entries.where(F.col("tier") >= lowest).select("entry", "weight").toArrow()
     at_root = (F.col("context") == _ROOT).cast("double")
     fetched = F.struct(
@@ -361,4 +451,5 @@ def _split_weights(weights: DataFrame, head_size: int) -> tuple[dict[str, np.nda
         ((1 - at_root) * F.col("weight")).alias("gain"),
     )
     tail = entries.where(F.col("tier") < lowest).select("entry", fetched.alias("fetched"))
-    return {name: head[name].to_numpy() for name in head.column_names}, tail
+    in_tail = _Sieve(tail.select("entry"), min(left, head_size))
+    return {name: head[name].to_numpy() for name in head.column_names}, tail, in_tail

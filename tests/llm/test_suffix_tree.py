@@ -24,7 +24,7 @@ def histories(text, max_depth):
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth, min_share, min_divergence, discount):
+    def __init__(self, texts, max_depth, min_count, min_divergence, discount):
         self.max_depth, self.discount = max_depth, discount
         self.counts = defaultdict(Counter)
         for text in texts:
@@ -34,7 +34,7 @@ class PlainTree:
         self.totals = {context: counts.total() for context, counts in self.counts.items()}
         self.retained = {()}
         for context, total in self.totals.items():
-            if context and total >= max(2, min_share * self.totals[()]):
+            if context and total >= min_count:
                 ratios = (
                     n * math.log(self.chance(context, t, 1) / self.chance(context[:-1], t, 1))
                     for t, n in self.counts[context].items()
@@ -69,14 +69,19 @@ def sentences(seed, count):
     return [" ".join(draw.choices(phrases, weights, k=draw.randint(0, 9))) for _ in range(count)]
 
 
+def depths(tree):
+    return Counter(node.depth for node in tree.nodes.collect())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_scores_equal_those_of_a_plain_tree(spark):
     training = sentences(0, 300) + [None]
-    settings = {"max_depth": 3, "min_share": 0.01, "min_divergence": 0.03, "discount": 0.75}
+    hundredth = math.ceil(0.01 * sum(len(tokens_of(text)) for text in training))
+    settings = {"max_depth": 3, "min_count": hundredth, "min_divergence": 0.03, "discount": 0.75}
     plain = PlainTree(training, **settings)
     tree = fit_suffix_tree(documents(spark, list(enumerate(training))), **settings)
     assert (b"york", b"new") in plain.retained and (b"the", b"the") not in plain.retained
-    assert Counter(tree.nodes.depth) == Counter(map(len, plain.retained - {()}))
+    assert depths(tree) == Counter(map(len, plain.retained - {()}))
     for context in plain.retained:
         assert sum(plain.chance(context, t) for t in [*plain.counts[()], "new"]) == pytest.approx(1)
 
@@ -86,9 +91,25 @@ def test_scores_equal_those_of_a_plain_tree(spark):
         assert_rows(score_texts(documents(spark, scored), tree, head_size), expected)
 
 
+def test_a_rare_telling_context_stays_however_much_other_text_there_is(spark):
+    rare = ["north gate of the castle", "south gate of the garden"]
+    training = rare * 6 + ["a b " * 500] * 100 + sentences(3, 300)
+    plain = PlainTree(training, 4, 5, 0.02, 1.0)
+    assert (b"the", b"of", b"gate", b"north") in plain.retained and plain.totals[()] > 100_000
+    scored = list(enumerate([*rare, "north gate of the garden", *sentences(4, 20)]))
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in scored]
+
+    docs = documents(spark, list(enumerate(training)))
+    assert_rows(score_texts(documents(spark, scored), fit_suffix_tree(docs)), expected)
+    # With no head and overfull filters, the joins alone give the same tree and scores.
+    tree = fit_suffix_tree(docs, sieve_size=1)
+    assert depths(tree) == Counter(map(len, plain.retained - {()}))
+    assert_rows(score_texts(documents(spark, scored), tree, head_size=0), expected)
+
+
 def test_odd_rows_are_each_scored_by_their_own_text(spark):
     docs = odd_documents("new york city") + list(enumerate(sentences(2, 50)))
-    plain = PlainTree([text for _, text in docs], 2, 1e-4, 0.02, 1.0)
+    plain = PlainTree([text for _, text in docs], 2, 5, 0.02, 1.0)
     tree = fit_suffix_tree(documents(spark, docs), max_depth=2)
     assert tree.train_tokens == plain.totals[()]
     expected = [(doc_id, *plain.score(text)) for doc_id, text in docs]
