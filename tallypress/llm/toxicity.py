@@ -8,6 +8,9 @@ The terms of a text are its words and their stems, with case folded in every scr
 more than twice, and a term's strength is its count measured against what an equally long harmless
 text would have. A long text is thus not blamed for the odd innocent word with a suspect stem.
 
+Every term that says something about the label is a feature of its own, as are the commonest terms.
+All others are hashed into shared features, so that any term can be part of a pair.
+
 With few examples, chance pairs of common words fit the labels as well as insults do. A weight
 therefore costs less the more its term leans to one label (the adaptive lasso; Zou, 2006), which
 leaves to the pairs what single terms cannot explain.
@@ -18,7 +21,8 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -47,13 +51,48 @@ _BATCH_ROWS, _STEP_SIZE = 512, 0.05
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """``rates`` gives, by the hash of each term, its count per counted word of harmless text.
+class Features:
+    """Features are numbered: first the hashes of ``own`` terms, then ``shared`` ones for the rest.
 
-    ``weights`` and ``factors`` have a row for each of those terms.
+    ``rates`` gives, by the number of each feature in use, its count per counted harmless word.
     """
 
+    own: pd.Index
+    shared: int
     rates: pd.Series
+
+    def columns(self, terms: np.ndarray) -> np.ndarray:
+        """Where in ``rates`` the feature of each term stands, or -1 if it is not in use."""
+        numbers = self.own.get_indexer(terms)
+        numbers = np.where(numbers >= 0, numbers, len(self.own) + terms % self.shared)
+        return self.rates.index.get_indexer(numbers)
+
+
+@dataclass(frozen=True)
+class _Rows:
+    """A sparse matrix of strengths: its rows' ``lengths``, and each entry's column and steps."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    steps: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Sequence[np.ndarray]) -> _Rows:
+        """Put together rows that :meth:`packed` made."""
+        entries = np.concatenate(rows)
+        lengths = np.array([len(row) for row in rows])
+        return cls(lengths, (entries >> 8).astype(np.intp), entries.astype(np.uint8))
+
+    def packed(self) -> list[np.ndarray]:
+        """Each row as an array of its columns, with the steps appended as the lowest byte."""
+        return np.split(self.columns << 8 | self.steps, np.cumsum(self.lengths)[:-1])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``weights`` and ``factors`` have a row for each of the ``features`` in use."""
+
+    features: Features
     weights: np.ndarray
     factors: np.ndarray
     bias: float
@@ -63,7 +102,7 @@ class ToxicityModel:
         return text_function("double", lambda: self._score_block, text)
 
     def _score_block(self, texts: list[bytes]) -> pa.Array:
-        strengths = _strengths(texts, self.rates) * float(_STRENGTH_STEP)
+        strengths = _strengths(texts, self.features)
         return pa.array(_probabilities(strengths, self.bias, self.weights, self.factors)[0])
 
 
@@ -71,7 +110,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    telling_terms: int = 1024,
+    shared_features: int = 1 << 14,
     common_terms: int = 256,
     rank: int = 8,
     steps: int = 700,
@@ -79,9 +118,9 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     The examples are the distinct pairs of text and label; of more than ``max_examples``, that many
-    are drawn by the hash of the text. The model takes the ``telling_terms`` that say most about
-    the label and, since some terms only matter in company, the ``common_terms`` most frequent
-    ones. Fitting needs a byte per example and term, and zeroes the terms it has no use for.
+    are drawn by the hash of the text. All terms that are significantly tied to the label and the
+    ``common_terms`` most frequent ones get a feature each; the rest go to ``shared_features``.
+    Fitting holds only the features that each example has, and zeroes those it has no use for.
 
     Other labels, null ids and labels without a document are ignored. Without examples of both kinds
     every text scores the smoothed share of toxic ones. That is 0.1 if there are none at all, so
@@ -95,15 +134,19 @@ def fit_toxicity(
     )
     bias = math.log((counted["toxic"] + 0.1) / (counted["n"] - counted["toxic"] + 0.9))
     if not 0 < counted["toxic"] < counted["n"]:
-        return ToxicityModel(pd.Series(dtype=float), np.zeros(0), np.zeros((0, rank)), bias)
+        none = Features(pd.Index([], np.int64), shared_features, pd.Series(dtype=float))
+        return ToxicityModel(none, np.zeros(0), np.zeros((0, rank)), bias)
 
-    rates = _choose_terms(examples, counted["n"], counted["toxic"], telling_terms, common_terms)
-    strengths, toxic = _collect_examples(examples, rates)
+    features = _choose_features(
+        examples, counted["n"], counted["toxic"], common_terms, shared_features
+    )
+    rows, toxic = _collect_examples(examples, features)
     for penalty in _PENALTIES:
-        bias, weights, factors = _train(strengths, toxic, bias, rank, steps, penalty)
+        width = len(features.rates)
+        bias, weights, factors = _train(rows, toxic, width, bias, rank, steps, penalty)
         used = (weights != 0) | factors.any(1)
-        strengths, rates = strengths.compress(used, axis=1), rates[used]
-    return ToxicityModel(rates, weights[used], factors[used], bias)
+        features, rows = replace(features, rates=features.rates[used]), _narrow(rows, used)
+    return ToxicityModel(features, weights[used], factors[used], bias)
 
 
 def score_toxicity(
@@ -140,26 +183,39 @@ def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes), sizes
 
 
-def _strengths(texts: Sequence[bytes], rates: pd.Series) -> np.ndarray:
-    """A row for each text and a column for each term, in steps."""
+def _strengths(texts: Sequence[bytes], features: Features) -> _Rows:
+    """A row for each text and a column for each feature in use."""
     owners, hashes, sizes = _terms(texts)
-    columns = rates.index.get_indexer(hashes)
-    pairs, counts = np.unique((columns * len(texts) + owners)[columns >= 0], return_counts=True)
-    column, text = np.divmod(pairs, len(texts))
-    strength = np.log2(1 + counts / (1 + rates.to_numpy()[column] * sizes[text]))
-    steps = np.zeros((len(texts), len(rates)), np.uint8)
-    steps[text, column] = np.minimum(np.rint(strength / _STRENGTH_STEP), 255)
-    return steps
+    columns, rates = features.columns(hashes), features.rates.to_numpy()
+    pairs, counts = np.unique((owners * len(rates) + columns)[columns >= 0], return_counts=True)
+    text, column = np.divmod(pairs, len(rates))
+    strength = np.log2(1 + counts / (1 + rates[column] * sizes[text]))
+    steps = np.minimum(np.rint(strength / _STRENGTH_STEP), 255).astype(np.uint8)
+    return _Rows(np.bincount(text, minlength=len(texts)), column, steps)
+
+
+def _narrow(rows: Sequence[np.ndarray], used: np.ndarray) -> list[np.ndarray]:
+    """Packed rows with only the ``used`` columns, which are numbered anew."""
+    gaps = (np.cumsum(~used) << 8).astype(rows[0].dtype)
+    kept = (row[used[row >> 8]] for row in rows)
+    return [row - gaps[row >> 8] for row in kept]
 
 
 def _probabilities(
-    strengths: np.ndarray, bias: float, weights: np.ndarray, factors: np.ndarray
+    rows: _Rows, bias: float, weights: np.ndarray, factors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's probability, and the sum of its terms' factors."""
-    summed = strengths @ factors
-    # The square of that sum holds every pair twice, and every term once with itself.
-    pairs = ((summed**2).sum(1) - strengths**2 @ (factors**2).sum(1)) / 2
-    return (1 + np.tanh((bias + strengths @ weights + pairs) / 2)) / 2, summed
+    """Each row's probability, and the sum of its features' factors."""
+    squares, ends = (factors**2).sum(1), np.cumsum(rows.lengths).tolist()
+    values = np.column_stack([weights, squares, factors])
+    strengths = rows.steps.astype(values.dtype) * _STRENGTH_STEP
+    powers = np.stack([strengths, strengths**2])
+    sums = np.empty((len(ends), 2, values.shape[1]))
+    for row, (start, end) in enumerate(pairwise([0, *ends])):
+        sums[row] = powers[:, start:end] @ values.take(rows.columns[start:end], 0)
+    linear, summed, with_itself = sums[:, 0, 0], sums[:, 0, 2:], sums[:, 1, 1]
+    # The square of that sum holds every pair twice, and every feature once with itself.
+    pairs = ((summed**2).sum(1) - with_itself) / 2
+    return (1 + np.tanh((bias + linear + pairs) / 2)) / 2, summed
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -179,10 +235,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return with_texts(labelled, docs).select("text_hash", "toxic", utf8())
 
 
-def _choose_terms(
-    examples: DataFrame, rows: int, toxic_rows: int, telling: int, common: int
-) -> pd.Series:
-    """The rate in harmless text of each chosen term, by its hash."""
+def _choose_features(
+    examples: DataFrame, rows: int, toxic_rows: int, common: int, shared: int
+) -> Features:
+    """A feature for every term, with its rate in harmless text."""
 
     def fit(hits: Column, total: Column) -> Column:
         """The log likelihood of labels under their own share."""
@@ -193,18 +249,18 @@ def _choose_terms(
         apart = fit(toxic, seen) + fit(toxic_rows - toxic, rows - seen)
         return 2 * (apart - fit(F.lit(toxic_rows), F.lit(rows)))
 
-    counts = materialize(
-        _count_terms(examples)
-        .where("once > 1 OR term IS NULL")
-        .withColumn("evidence", F.greatest(evidence("once"), evidence("twice"))),
-        "terms",
-    )
-    best = counts.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    usual = counts.dropna().orderBy(F.desc("once"), "term")
-    chosen = best.limit(telling).union(usual.limit(common)).union(counts.where("term IS NULL"))
-    harmless = dict(chosen.select("term", "harmless").collect())
-    words = max(1, harmless.pop(None))
-    return pd.Series(harmless, dtype=float).sort_index() / words
+    counts = materialize(_count_terms(examples), "terms")
+    repeated = counts.where("once > 1")
+    telling = repeated.where(F.greatest(evidence("once"), evidence("twice")) >= _MIN_EVIDENCE)
+    usual = repeated.orderBy(F.desc("once"), "term").limit(common)
+    chosen = dict(telling.union(usual).select("term", "harmless").collect())
+    own = pd.Series(chosen, pd.Index(sorted(chosen), np.int64), float)
+
+    by_bucket = dict(counts.groupBy(F.pmod("term", F.lit(shared))).sum("harmless").collect())
+    words = max(1, by_bucket.pop(None))
+    rest = np.array([by_bucket.get(bucket, 0) for bucket in range(shared)], float)
+    rest -= np.bincount(own.index % shared, own, shared)
+    return Features(own.index, shared, pd.Series(np.concatenate([own, rest]) / words))
 
 
 def _count_terms(examples: DataFrame) -> DataFrame:
@@ -236,53 +292,66 @@ def _count_terms(examples: DataFrame) -> DataFrame:
     )
 
 
-def _collect_examples(examples: DataFrame, rates: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The strengths and labels of the examples, in an order that their texts alone decide."""
+def _collect_examples(
+    examples: DataFrame, features: Features
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The packed rows and labels of the examples, in an order that their texts alone decide."""
+    entry = np.min_scalar_type(len(features.rates) << 8)
 
     def measure(batches):
         for block, texts in text_blocks(batches):
-            steps = [zlib.compress(row) for row in _strengths(texts, rates)]
+            rows = _strengths(texts, features).packed()
+            steps = [zlib.compress(row.astype(entry), 1) for row in rows]
             yield block.drop_columns("text").append_column("steps", pa.array(steps, pa.binary()))
 
     table = examples.mapInArrow(measure, "text_hash long, toxic boolean, steps binary").toArrow()
     toxic = table["toxic"].to_numpy()
     order = np.lexsort([toxic, table["text_hash"].to_numpy()])
-    steps = np.empty((len(table), len(rates)), np.uint8)
-    for place, row in zip(order.argsort(), table["steps"]):
-        steps[place] = np.frombuffer(zlib.decompress(row.as_py()), np.uint8)
-    return steps, toxic[order]
+    rows = [np.frombuffer(zlib.decompress(row.as_py()), entry) for row in table["steps"]]
+    return [rows[number] for number in order], toxic[order]
 
 
-def _weight_costs(examples: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Each term's share of the penalty on weights, from the log ratio of its mean strengths."""
-    in_toxic, in_harmless = (
-        examples.sum(0, where=rows[:, None]) * _STRENGTH_STEP for rows in (toxic, ~toxic)
-    )
+def _weight_costs(examples: Sequence[np.ndarray], toxic: np.ndarray, width: int) -> np.ndarray:
+    """Each feature's share of the penalty on weights, from the log ratio of its mean strengths."""
+    in_toxic, in_harmless = np.zeros((2, width))
+    for row, is_toxic in zip(examples, toxic):
+        (in_toxic if is_toxic else in_harmless)[row >> 8] += (row & 255) * _STRENGTH_STEP
     expected = in_harmless * toxic.sum() / (~toxic).sum()
     return 1 / (0.25 + np.abs(np.log((1 + in_toxic) / (1 + expected))))
 
 
 def _train(
-    examples: np.ndarray, toxic: np.ndarray, bias: float, rank: int, steps: int, penalty: float
+    examples: Sequence[np.ndarray],
+    toxic: np.ndarray,
+    terms: int,
+    bias: float,
+    rank: int,
+    steps: int,
+    penalty: float,
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimise log loss plus penalties on the lengths of weights and factors, by proximal Adam.
 
     Column 0 of ``values`` holds the weights and the others the factors. Its last row is the bias.
     """
-    random, (rows, terms) = np.random.default_rng(0), examples.shape
+    random, rows = np.random.default_rng(0), len(examples)
     values = random.normal(0, 0.01, (terms + 1, 1 + rank)).astype(np.float32)
     values[:, 0], values[-1] = 0, [bias] + [0] * rank
     weights, factors = values[:-1, 0], values[:-1, 1:]
     slope, drift, spread = np.zeros_like(values), np.zeros_like(values), np.zeros((terms + 1, 2))
     full_penalty = penalty / rows**0.75
-    sides = [(slice(0, 1), 1, _weight_costs(examples, toxic)[:, None]), (slice(1, None), 0.2, 1)]
+    weight_costs = _weight_costs(examples, toxic, terms)[:, None]
+    sides = [(slice(0, 1), 1, weight_costs), (slice(1, None), 0.2, 1)]
     for step in range(1, steps + 1):
         batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
-        strengths = examples[batch] * _STRENGTH_STEP
-        chances, summed = _probabilities(strengths, values[-1, 0], weights, factors)
+        drawn = _Rows.of([examples[number] for number in batch])
+        chances, summed = _probabilities(drawn, values[-1, 0], weights, factors)
         errors = (chances - toxic[batch]) / len(batch)
-        slope[:-1] = strengths.T @ np.column_stack([errors, errors[:, None] * summed])
-        slope[:-1, 1:] -= (errors @ strengths**2)[:, None] * factors
+        strengths = drawn.steps * float(_STRENGTH_STEP)
+        for column, blame in enumerate([errors, *(errors * summed.T)]):
+            blame = strengths * np.repeat(blame, drawn.lengths)
+            slope[:-1, column] = np.bincount(drawn.columns, blame, terms)
+        with_itself = strengths**2 * np.repeat(errors, drawn.lengths)
+        slope[:-1, 1:] -= np.bincount(drawn.columns, with_itself, terms)[:, None] * factors
         slope[-1, 0] = errors.sum()
 
         # Factors start near zero, where they have no slope, so the penalty sets in gradually.

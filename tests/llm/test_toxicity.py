@@ -39,6 +39,24 @@ def test_pairs_of_terms_teach_what_single_terms_cannot(spark):
     assert accuracy(spark, replace(model, factors=0 * model.factors), unseen) <= 0.65
 
 
+def test_terms_that_are_neither_telling_nor_common_form_pairs(spark):
+    preamble = " ".join(f"w{n}" for n in range(300))
+    seen, unseen = (
+        [(n, f"{preamble} {text}", toxic) for n, text, toxic in remarks(seed, count)]
+        for seed, count in [(0, 800), (1, 200)]
+    )
+    assert accuracy(spark, fit(spark, seen), unseen) >= 0.97
+
+
+def test_every_telling_term_is_learned_however_many_there_are(spark):
+    draw = random.Random(6)
+    insults = ["".join(draw.choices("bcdfghjlpqrsvwxz", k=9)) for _ in range(300)]
+    rows = [
+        (n, f"{prose(draw, 6)} {insults[n // 2 % 300] * (n % 2)}", n % 2) for n in range(7800)
+    ]
+    assert accuracy(spark, fit(spark, rows[600:]), rows[:600]) >= 0.98
+
+
 def test_a_few_partly_wrong_labels_teach_the_insults_and_not_common_words(spark):
     draw = random.Random(4)
     insults = ["grub", "slur", "fnob", "wrex", "plog", "drek"]
