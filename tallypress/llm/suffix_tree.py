@@ -11,43 +11,50 @@ and tested depth by depth. Tokens and contexts are identified by 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.llm.batches import LARGE_BLOCK, lists_of, places_within, text_blocks, utf8
-from tallypress.llm.joins import NARROW_ROW_BYTES, look_up
 from tallypress.llm.words import SPACED, Words, extend
+from tallypress.support.files import TemporaryFolder
 from tallypress.support.frames import shuffle_partitions, stack
 from tallypress.support.scratch import (
     LoopState,
     materialize,
-    materialize_counted,
     materialize_measured,
     scratch_folder,
     scratch_scope,
 )
 from tallypress.support.session import using_settings
+from tallypress.support.skew import skew_join
 
 _ROOT = 0
 # Ends every text, and stands before its first word.
 _END = 0x0E0D0E0D0E0D0E0D
-# Stands in for the token in the row of weights that holds a context's log10 backoff.
-_BACKOFF = 0x0BAC0FF00BAC0FF0
-# Every step of fitting ends in a written table, so Spark need not keep the step's shuffle files.
+# Every step ends in a written table, so Spark need not keep the step's shuffle files.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_NODES = "context long, parent long, depth int, total long, backoff double, divergence double"
+_NODES = (
+    "context long, parent long, depth int, total long, backoff double, divergence double, "
+    "entry long"
+)
 _WEIGHTS = ["context", "token", "count", "weight"]
 # Counting takes a dozen arrays as long as a block's tokens.
 _COUNTING_BLOCK = LARGE_BLOCK // 4
 # Pairs are summed in buckets, of which there is one for every so many tokens.
 _BUCKET_TOKENS = 1 << 18
+# With more entries than this for each of its words, a Bloom filter passes many strangers.
+_ENTRIES_PER_WORD = 4
+# Each text of a block has two sums, which are numbered in 16 bits.
+_BLOCK_TEXTS = 1 << 15
+_SUMS = ["known", "base", "gain"]
+_TEXT_SUMS = "key long, tokens long, known double, base double, gain double"
 
 
 @dataclass(frozen=True)
@@ -58,6 +65,7 @@ class SuffixTree:
     each ``context`` but the root. ``weights`` has a ``weight`` for each ``context`` and ``token``
     with a probability of its own. A token's log10 probability is :attr:`unknown_score` plus, for
     each suffix of its context, that suffix's log10 backoff and its weight for the token, if any.
+    A node's ``entry`` is the hash by which scoring looks up its backoff.
     """
 
     nodes: DataFrame
@@ -99,10 +107,6 @@ def fit_suffix_tree(
     spark, texts = docs.sparkSession, docs.select(utf8())
     folder = scratch_folder(spark, "tree")
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(folder.path(name))
-        return spark.read.schema(rows.schema).parquet(folder.path(name))
-
     with scratch_scope(), using_settings(spark, _RELEASE_SHUFFLES):
         counts, measured = materialize_measured(
             _count_tokens(texts), "tokens", total=F.sum("count"), kinds=F.count("*")
@@ -121,10 +125,11 @@ def fit_suffix_tree(
                 _count_followers(texts, train_tokens, depth, sieve, discount)
             )
             nodes = materialize(_describe(candidates, counts, discount), "nodes")
-            level = materialize(_smooth(counts, nodes, found["n"], level, discount), "smoothed")
-            tiers.append((_with_divergence(nodes, level, discount), level))
-        nodes, weights = _prune(root, tiers, min_divergence)
-        nodes, weights = store(nodes, "nodes"), store(weights, "weights")
+            stored = LoopState("level")
+            level = _smooth(stored.advance(_with_parents(counts, nodes, level))[0], discount)
+            followers.release()
+            tiers.append((_with_divergence(nodes, level, discount), level, stored))
+        nodes, weights = _prune(root, tiers, min_divergence, folder)
     return SuffixTree(nodes, weights, train_tokens, vocabulary)
 
 
@@ -135,77 +140,44 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) ->
     alone, and ``n_known`` counts the tokens that training saw. A null text scores as an empty one.
     Rows with null or repeated ids are each scored by their own text.
 
-    Tasks hold the most frequent contexts and weights, ``head_size`` at most, which settles most
-    tokens and all hot ones on the spot. The remaining lookups are joined to the rest of the tree,
-    except those that a Bloom filter of as many words shows to have no partner there.
+    Tasks hold the most frequent contexts and weights, ``head_size`` at most, which settles all hot
+    tokens on the spot. The remaining lookups are joined to the rest of the tree, except those that
+    a Bloom filter of as many words shows to have no partner there.
+
+    A large tree is applied in slices, each with its own filter, and a slice's shuffle files go
+    before the next one starts. However large the tree, the disk thus holds about one lookup of ten
+    bytes per token at most.
     """
-    backoffs = tree.nodes.selectExpr(
-        "context", f"{_BACKOFF}L AS token", "total AS count", "log10(backoff) AS weight"
-    )
-    head, tail, in_tail = _split_weights(stack(tree.weights, backoffs), head_size)
+    entries = stack(
+        tree.weights.selectExpr("context ^ token AS entry", "weight", "count"),
+        tree.nodes.selectExpr("entry", "log10(backoff) AS weight", "total AS count"),
+    ).selectExpr("entry", "weight", "int(2 * log2(count)) AS tier")
+    in_head, tail_size = _choose_head(entries, head_size)
     max_depth = tree.nodes.agg(F.max("depth")).first()[0] or 0
-
-    def look_up_head(batches):
-        head_entries = pd.Index(head["entry"])
-
-        def add(name, entry, text):
-            """Add the head's weights and note open lookups. Return which entries may exist."""
-            slot = head_entries.get_indexer(entry)
-            found = slot >= 0
-            np.add.at(sums[name], text[found], head["weight"][slot[found]])
-            if name == "base":
-                np.add.at(sums["known"], text[found], 1.0)
-            asked = np.flatnonzero(~found)
-            asked = asked[in_tail.passes(entry[asked])]
-            open_texts.append(text[asked])
-            open_entries.append(entry[asked])
-            found[asked] = True
-            return found
-
-        for block, texts in text_blocks(batches):
-            stream = _Stream(texts)
-            sums = {name: np.zeros(len(texts)) for name in ("known", "base", "gain")}
-            open_texts, open_entries = [], []
-            at = np.arange(len(stream.tokens))
-            add("base", _ROOT ^ stream.tokens, stream.owner)
-            for _ in range(max_depth):
-                at = stream.deepen(at)
-                at = at[add("gain", stream.contexts[at] ^ _BACKOFF, stream.owner[at])]
-                add("gain", stream.contexts[at] ^ stream.tokens[at], stream.owner[at])
-
-            # A text's own sums ride along as one more row. Its entry only spreads such rows out.
-            settled = pa.record_batch({"tokens": stream.lengths, **sums}).to_struct_array()
-            ids = block.select(["doc_id", "text_hash"])
-            yield ids.append_column("entry", block["spread"]).append_column("settled", settled)
-            asking = ids.take(np.concatenate(open_texts))
-            asking = asking.append_column("entry", pa.array(np.concatenate(open_entries)))
-            yield asking.append_column("settled", pa.nulls(len(asking), settled.type))
-
-    identity = ["doc_id", F.hash("text").alias("text_hash")]
-    spread = F.xxhash64("doc_id", "text").alias("spread")
-    lookups = docs.select(*identity, spread, utf8()).mapInArrow(
-        look_up_head,
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash int, entry long, "
-        "settled struct<tokens long, known double, base double, gain double>",
-    )
+    slices = min(max_depth + 1, 1 + tail_size // (_ENTRIES_PER_WORD * head_size + 1))
+
+    # A null would leave the hash as it is, so ids are marked as present or not.
+    key = F.xxhash64(F.isnull("doc_id"), "doc_id", utf8()).alias("key")
+    texts, parts = docs.select(key, utf8()), []
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = _buckets(texts, (text_bytes // 4 + tail_size) // slices)
+    with using_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        for number in range(slices):
+            own = entries.where(F.pmod("entry", F.lit(slices)) == number)
+            head, tail = (own.where(side).drop("tier") for side in (in_head, ~in_head))
+            in_tail = _Sieve(tail.select("entry"), min(tail_size // slices, head_size))
+            asked = _look_up_head(texts, max_depth, (number, slices), head, in_tail, buckets)
+            tail = tail.withColumn("bucket", F.pmod(F.shiftright("entry", 32), F.lit(buckets)))
+            parts.append(materialize(_look_up_tail(asked, tail), "text-sums"))
     per_text = (
-        lookups.join(tail, "entry", "left")
-        .select("doc_id", "text_hash", F.coalesce("settled", "fetched").alias("part"))
-        .where("part IS NOT NULL")
-        .groupBy("doc_id", "text_hash")
-        .agg(
-            F.max("part.tokens").alias("n_tokens"),
-            # Equal rows fall into one group, and each has added the same.
-            *[
-                (F.sum(f"part.{name}") / F.count("part.tokens")).alias(name)
-                for name in ("known", "base", "gain")
-            ],
-        )
+        stack(*parts)
+        .groupBy("key")
+        .agg(F.max("tokens").alias("n_tokens"), *[F.sum(name).alias(name) for name in _SUMS])
     )
     base_score = F.col("base") + F.col("n_tokens") * tree.unknown_score
     return (
-        docs.select(F.struct(*identity).alias("key"))
-        .join(per_text.withColumn("key", F.struct("doc_id", "text_hash")), "key")
+        docs.select("doc_id", key)
+        .join(per_text, "key")
         .select(
             "doc_id",
             "n_tokens",
@@ -234,23 +206,59 @@ class _Stream:
         self._depth += 1
         return at[self._place[at] >= self._depth - 1]
 
+    def lookups(
+        self, max_depth: int, number: int, slices: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The entries of one slice that the texts call for, and the ``slot`` that each adds to.
+
+        Text ``i`` has its root weights in slot ``2 * i``, and all else in the next. A context and
+        its token are the context of the next position, so one entry finds weight and backoff.
+        """
+
+        def in_slice(entries, least_place, side):
+            at = np.flatnonzero(entries - entries // slices * slices == number)
+            at = at[self._place[at] >= least_place] if least_place else at
+            return entries[at], (2 * self.owner[at] + side).astype(np.uint16)
+
+        yield in_slice(_ROOT ^ self.tokens, 0, 0)
+        for depth in range(1, max_depth + 1):
+            self.deepen(np.arange(0))
+            if depth == 1:
+                yield in_slice(self.contexts, 0, 1)
+            yield in_slice(self.contexts ^ self.tokens, depth - 1, 1)
+
 
 class _Sieve:
     """A Bloom filter of ``size`` words. It passes every hash in a column, and some others."""
 
     # The low 18 bits of a hash pick three bits of a word, and its other bits pick the word.
     _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
+    # Tasks fill the filter in segments of this many words.
+    _SEGMENT = 1 << 15
 
     def __init__(self, hashes: DataFrame, size: int):
-        self._words = np.zeros(max(1, size), np.int64)
-        bits = [f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in self._BIT_SHIFTS]
-        filled = (
-            hashes.toDF("key")
-            .groupBy(F.pmod(F.shiftright("key", self._WORD_SHIFT), len(self._words)).alias("word"))
-            .agg(F.bit_or(F.expr(" | ".join(bits))).alias("bits"))
-            .toArrow()
-        )
-        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        size, width = max(1, size), self._SEGMENT
+
+        def deal(batches):
+            for batch in batches:
+                keys = batch[0].to_numpy()
+                yield _deal((keys >> _Sieve._WORD_SHIFT) % size // width, keys=keys)
+
+        def fill(batches):
+            words, segments = np.zeros(size, np.int64), set()
+            for batch in batches:
+                keys = _unpack(batch["keys"])
+                bits = np.bitwise_or.reduce([1 << (keys >> by & 63) for by in _Sieve._BIT_SHIFTS])
+                np.bitwise_or.at(words, (keys >> _Sieve._WORD_SHIFT) % size, bits)
+                segments.update(batch["bucket"].to_pylist())
+            for start in (segment * width for segment in segments):
+                filled = words[start : start + width].tobytes()
+                yield pa.record_batch({"start": [start], "words": [filled]})
+
+        dealt = hashes.mapInArrow(deal, "bucket long, keys binary").repartition("bucket")
+        self._words = np.zeros(size, np.int64)
+        for start, words in dealt.mapInArrow(fill, "start long, words binary").collect():
+            self._words[start : start + width] = np.frombuffer(words, np.int64)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         words, hits = self._words[(hashes >> self._WORD_SHIFT) % len(self._words)], 1
@@ -259,6 +267,27 @@ class _Sieve:
         return hits.astype(bool)
 
 
+def _buckets(rows: DataFrame, size: int) -> int:
+    return max(8 * shuffle_partitions(rows), size // _BUCKET_TOKENS)
+
+
+def _deal(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each ``bucket``, with the bytes of its values. A row each would cost far more."""
+    order = bucket.astype(np.min_scalar_type(bucket.max(initial=0))).argsort(kind="stable")
+    lengths = np.bincount(bucket)
+    dealt = {"bucket": np.flatnonzero(lengths)}
+    ends = np.concatenate([[0], np.cumsum(lengths[dealt["bucket"]])])
+    for name, values in columns.items():
+        buffers = map(pa.py_buffer, [(ends * values.itemsize).astype(np.int32), values[order]])
+        dealt[name] = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, *buffers])
+    return pa.record_batch(dealt)
+
+
+def _unpack(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """All values in a column that :func:`_deal` made."""
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind)
+
+
 def _candidate_contexts(above: DataFrame, depth: int, min_count: int) -> DataFrame:
     """Every context of ``depth`` tokens that occurs ``min_count`` times, from the level above.
 
@@ -270,13 +299,14 @@ def _candidate_contexts(above: DataFrame, depth: int, min_count: int) -> DataFra
         for batch in batches:
             context, parent, token, total = (column.to_numpy() for column in batch.columns)
             parent = extend(parent, token) if depth > 1 else parent
-            columns = [extend(context, token), parent, total]
-            yield pa.record_batch(columns, ["context", "parent", "total"])
+            longer = extend(context, token)
+            columns = [longer, parent, total, context ^ token if depth > 1 else longer]
+            yield pa.record_batch(columns, ["context", "parent", "total", "entry"])
 
     return (
         above.where((F.col("count") >= min_count) & ((F.col("token") != _END) | F.lit(depth == 1)))
         .select("context", "parent", "token", "count")
-        .mapInArrow(lengthen, "context long, parent long, total long")
+        .mapInArrow(lengthen, "context long, parent long, total long, entry long")
         .withColumn("depth", F.lit(depth))
     )
 
@@ -303,9 +333,10 @@ def _count_followers(
     """Each exact count above ``discount`` of a ``token`` after a ``context`` that the sieve passes.
 
     Most pairs among the ``size`` tokens occur once, so they travel in arrays and not as rows. A
-    block sends each of its pairs once, which keeps frequent ones from filling a bucket.
+    block sends each of its pairs once, which keeps frequent ones from filling a bucket. Buckets
+    form a grid of contexts and tokens, so that both repeat within a bucket and compress.
     """
-    buckets = max(8 * shuffle_partitions(texts), size // _BUCKET_TOKENS)
+    side = math.isqrt(_buckets(texts, size)) + 1
     names = ["context", "token", "count"]
 
     def summed(context, token, count):
@@ -321,18 +352,16 @@ def _count_followers(
             for _ in range(depth):
                 at = stream.deepen(at)
             at = at[sieve.passes(stream.contexts[at])]
-            columns = summed(stream.contexts[at], stream.tokens[at], None)
-            bucket = (columns[0] ^ columns[1]) % buckets
-            order = bucket.argsort()
-            filled, lengths = np.unique(bucket, return_counts=True)
-            lists = [lists_of(column[order], lengths) for column in columns]
-            yield pa.record_batch([filled, *lists], ["bucket", *names])
+            context, token, count = summed(stream.contexts[at], stream.tokens[at], None)
+            bucket = context % side * side + token % side
+            yield _deal(bucket, context=context, token=token, count=count.astype(np.int32))
 
     def sum_bucket(parts: pa.Table) -> pa.Table:
-        columns = summed(*(pc.list_flatten(parts[name]).to_numpy() for name in names))
-        return pa.table(list(columns), names).filter(columns[-1] > discount)
+        count = _unpack(parts["count"], np.int32)
+        columns = summed(_unpack(parts["context"]), _unpack(parts["token"]), count)
+        return pa.table(list(columns), names).filter(columns[-1] > discount).sort_by("context")
 
-    arrays = ", ".join(f"{name} array<long>" for name in names)
+    arrays = ", ".join(f"{name} binary" for name in names)
     return (
         texts.mapInArrow(count_block, f"bucket long, {arrays}")
         .groupBy("bucket")
@@ -368,34 +397,33 @@ def _smooth_root(counts: DataFrame, mass: int) -> DataFrame:
     )
 
 
-def _smooth(
-    counts: DataFrame, nodes: DataFrame, size: int, above: DataFrame, discount: float
-) -> DataFrame:
+def _with_parents(counts: DataFrame, nodes: DataFrame, above: DataFrame) -> DataFrame:
+    """Add to each count its node's facts and its parent's chances. Other contexts drop out."""
+    above = above.selectExpr(
+        "context ^ token AS pair", "chance AS above", "unseen_chance AS unseen_above"
+    )
+    facts = nodes.select("context", "parent", "total", "kinds").hint("shuffle_hash")
+    described = skew_join(counts, facts, ["context"])
+    return described.join(above, F.expr("(parent ^ token) = pair")).drop("pair")
+
+
+def _smooth(counts: DataFrame, discount: float) -> DataFrame:
     """Each count's ``weight``, and the ``evidence`` it gives that its node beats the parent.
 
     ``chance`` is the token's smoothed probability, and ``unseen_chance`` what that would be without
-    one of its occurrences. Counts of contexts that are not among the ``size`` nodes drop out.
+    one of its occurrences. These hardly compress, so they are derived on reading and not stored.
     """
-    above = above.selectExpr(
-        "context AS parent", "token", "chance AS above", "unseen_chance AS unseen_above"
-    )
     unseen_chance = f"""(greatest(count - 1 - {discount}D, 0)
         + {discount}D * (kinds - int(count = 1)) * unseen_above) / (total - 1)"""
-    facts = nodes.select("context", "parent", "total", "kinds")
-    return (
-        look_up(counts, facts, 2 * size * NARROW_ROW_BYTES, ["context"])
-        .join(above, ["parent", "token"])
-        .withColumn("shared", F.expr(f"{discount}D * kinds / total * above"))
-        .selectExpr(
-            "context",
-            "parent",
-            "token",
-            "count",
-            f"(count - {discount}D) / total + shared AS chance",
-            f"{unseen_chance} AS unseen_chance",
-            "log10(chance / shared) AS weight",
-            "if(count > 1, count * ln(unseen_chance / unseen_above), 0) AS evidence",
-        )
+    return counts.withColumn("shared", F.expr(f"{discount}D * kinds / total * above")).selectExpr(
+        "context",
+        "parent",
+        "token",
+        "count",
+        f"(count - {discount}D) / total + shared AS chance",
+        f"{unseen_chance} AS unseen_chance",
+        "log10(chance / shared) AS weight",
+        "if(count > 1, count * ln(unseen_chance / unseen_above), 0) AS evidence",
     )
 
 
@@ -409,32 +437,40 @@ def _with_divergence(nodes: DataFrame, smoothed: DataFrame, discount: float) ->
 
 
 def _prune(
-    root: DataFrame, tiers: Sequence[tuple[DataFrame, DataFrame]], min_divergence: float
+    root: DataFrame,
+    tiers: Sequence[tuple[DataFrame, DataFrame, LoopState]],
+    min_divergence: float,
+    folder: TemporaryFolder,
 ) -> tuple[DataFrame, DataFrame]:
-    """The nodes that diverge or have a descendant that does, and their weights with the root's."""
-    stays = root.sparkSession.createDataFrame([], _NODES).limit(0)
-    kept, weights = [stays], [root.select(_WEIGHTS)]
-    for nodes, smoothed in reversed(tiers):
+    """Store the nodes that diverge or have a descendant that does, and the weights that stay.
+
+    A level's table goes as soon as its weights are stored, so the tree is never on disk twice.
+    """
+    spark = root.sparkSession
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(folder.path(name))
+        return spark.read.schema(rows.schema).parquet(folder.path(name))
+
+    stays = spark.createDataFrame([], _NODES).limit(0)
+    kept, weights = [stays], [store(root.select(_WEIGHTS), "weights-0")]
+    for depth, (nodes, smoothed, stored) in reversed(list(enumerate(tiers, 1))):
         needed = stays.selectExpr("parent AS context", "true AS needed").distinct()
-        stays, size = materialize_counted(
+        stays = store(
             nodes.join(needed, "context", "left")
             .where((F.col("divergence") >= min_divergence) | F.col("needed"))
             .select(stays.columns),
-            "retained",
+            f"nodes-{depth}",
         )
         kept.append(stays)
-        level, contexts = smoothed.select(_WEIGHTS), stays.select("context")
-        weights.append(look_up(level, contexts, size * NARROW_ROW_BYTES, ["context"]))
+        level, contexts = smoothed.select(_WEIGHTS), stays.select("context").hint("shuffle_hash")
+        weights.append(store(skew_join(level, contexts, ["context"]), f"weights-{depth}"))
+        stored.release()
     return stack(*kept), stack(*weights)
 
 
-def _split_weights(
-    weights: DataFrame, head_size: int
-) -> tuple[dict[str, np.ndarray], DataFrame, _Sieve]:
-    """Up to ``head_size`` of the most frequent weights as arrays; the others as table and sieve."""
-    entries = weights.selectExpr(
-        "context ^ token AS entry", "weight", "context", "int(2 * log2(count)) AS tier"
-    )
+def _choose_head(entries: DataFrame, head_size: int) -> tuple[Column, int]:
+    """A condition for up to ``head_size`` of the most frequent entries, and how many it leaves."""
     held, left, lowest = 0, 0, math.inf
     for tier, size in sorted(entries.groupBy("tier").count().collect(), reverse=True):
         held += size
@@ -442,14 +478,95 @@ def _split_weights(
             lowest = tier
         else:
             left += size
-    head = entries.where(F.col("tier") >= lowest).select("entry", "weight").toArrow()
-    at_root = (F.col("context") == _ROOT).cast("double")
-    fetched = F.struct(
-        F.lit(None).cast("long").alias("tokens"),
-        at_root.alias("known"),
-        (at_root * F.col("weight")).alias("base"),
-        ((1 - at_root) * F.col("weight")).alias("gain"),
+    return F.col("tier") >= lowest, left
+
+
+def _by_entry(entries: pa.Table) -> tuple[pd.Index, np.ndarray]:
+    """The distinct entries of a table, and the sum of each one's weights."""
+    codes, distinct = pd.factorize(entries["entry"].to_numpy())
+    return pd.Index(distinct), np.bincount(codes, entries["weight"].to_numpy()).astype(float)
+
+
+def _add(sums: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> None:
+    """Add weights to ``sums``, which has a row for each of ``_SUMS`` and a column for each text."""
+    size = 2 * sums.shape[1]
+    sums[0] += np.bincount(slots, minlength=size)[::2]
+    sums[1:] += np.bincount(slots, weights, size).reshape(-1, 2).T
+
+
+def _look_up_head(
+    texts: DataFrame,
+    max_depth: int,
+    part: tuple[int, int],
+    head: DataFrame,
+    in_tail: _Sieve,
+    buckets: int,
+) -> DataFrame:
+    """For each ``block`` of texts, its open lookups by ``bucket`` and the sums ``settled`` so far.
+
+    The sums ride along as one more row, which has no lookups. A block is named after its texts.
+    """
+    held = head.toArrow()
+
+    def look_up(batches):
+        known, weights = _by_entry(held)
+        cuts = (b.slice(at, _BLOCK_TEXTS) for b in batches for at in range(0, len(b), _BLOCK_TEXTS))
+        for block, block_texts in text_blocks(cuts, _COUNTING_BLOCK):
+            stream, keys = _Stream(block_texts), block["key"].to_numpy()
+            sums, unsettled = np.zeros((len(_SUMS), len(keys))), []
+            for entries, slots in stream.lookups(max_depth, *part):
+                found = known.get_indexer(entries)
+                hit, asked = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+                _add(sums, slots[hit], weights[found[hit]])
+                asked = asked[in_tail.passes(entries[asked])]
+                unsettled.append((entries[asked], slots[asked]))
+
+            name = int(extend(keys, np.arange(len(keys))).sum())
+            own = pa.record_batch([keys, stream.lengths, *sums], ["key", "tokens", *_SUMS])
+            settled = lists_of(own.to_struct_array(), [len(keys)])
+            entries, slots = map(np.concatenate, zip(*unsettled))
+            rows = _deal((entries >> 32) % buckets, entries=entries, slots=slots)
+            rows = rows.append_column("block", pa.array(np.full(len(rows), name)))
+            rows = rows.append_column("settled", pa.nulls(len(rows), settled.type))
+            yield rows
+            yield pa.record_batch([[name % buckets], [b""], [b""], [name], settled], rows.schema)
+
+    lookups = "bucket long, entries binary, slots binary"
+    return texts.mapInArrow(look_up, f"{lookups}, block long, settled array<struct<{_TEXT_SUMS}>>")
+
+
+def _look_up_tail(asked: DataFrame, tail: DataFrame) -> DataFrame:
+    """Join open lookups to the ``tail`` bucket by bucket, and add what they find to their texts."""
+
+    def answer(lookups: pa.Table, entries: pa.Table) -> pa.Table:
+        known, weights = _by_entry(entries)
+        found = known.get_indexer(_unpack(lookups["entries"]))
+        hit, slots = np.flatnonzero(found >= 0), _unpack(lookups["slots"], np.uint16)
+        lengths = pc.binary_length(lookups["slots"]).to_numpy() // slots.itemsize
+        rows = np.repeat(np.arange(len(lookups)), lengths)
+        answers = _deal(rows[hit], slots=slots[hit], weights=weights[found[hit]])
+        blocks = lookups.select(["block", "settled"])
+        answered, riders = blocks.take(answers["bucket"]), blocks.drop_null()
+        for name in ("slots", "weights"):
+            answered = answered.append_column(name, answers[name])
+            riders = riders.append_column(name, pa.repeat(b"", len(riders)))
+        return pa.concat_tables([answered, riders])
+
+    def total(answers: pa.Table) -> pa.Table:
+        # Equal blocks share a name, and each has asked the same.
+        copies = answers["settled"].drop_null()
+        keys, tokens, *settled = copies[0].values.flatten()
+        fetched = np.zeros((len(_SUMS), len(keys)))
+        _add(fetched, _unpack(answers["slots"], np.uint16), _unpack(answers["weights"], float))
+        sums = np.array([column.to_numpy() for column in settled]) + fetched / len(copies)
+        return pa.table([keys, tokens, *sums], ["key", "tokens", *_SUMS])
+
+    answers = f"block long, settled array<struct<{_TEXT_SUMS}>>, slots binary, weights binary"
+    return (
+        asked.groupBy("bucket")
+        .cogroup(tail.groupBy("bucket"))
+        .applyInArrow(answer, answers)
+        .groupBy("block")
+        .applyInArrow(total, _TEXT_SUMS)
+        .dropDuplicates(["key"])
     )
-    tail = entries.where(F.col("tier") < lowest).select("entry", fetched.alias("fetched"))
-    in_tail = _Sieve(tail.select("entry"), min(left, head_size))
-    return {name: head[name].to_numpy() for name in head.column_names}, tail, in_tail

@@ -90,6 +90,12 @@ class LoopState:
             earlier.remove()
         return stored
 
+    def release(self) -> None:
+        """Remove the table of the last step, which must not be read afterwards."""
+        if self._folder:
+            self._folder.remove()
+        self._folder = None
+
 
 def _store(
     spark: SparkSession, rows: DataFrame, folder: TemporaryFolder, measures: dict[str, Column]

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallypress.support.scratch import SHARED_FOLDER_SETTING, scratch_scope
 from tallypress.support.session import build_session, using_settings
@@ -43,6 +44,19 @@ def split_hot_keys(spark):
         yield
 
 
+@pytest.fixture
+def scratch_writes(monkeypatch):
+    """A function that lists the DataFrames written so far to scratch tables with a given label."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, *args, **options):
+        written.append((path, writer._df))
+        parquet(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return lambda label: [rows for path, rows in written if f"/tallypress-{label}-" in path]
+
+
 def data_folder(scale: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)

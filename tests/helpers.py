@@ -7,6 +7,7 @@ import hashlib
 import hmac
 import json
 import math
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -99,6 +100,16 @@ def assert_rows(result, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_text(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_keys(rows) -> list[list[str]]:
+    """The columns of each hash shuffle in the plan of ``rows``."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_text(rows))
+    return [re.findall(r"(\w+)#", keys) for keys in shuffles]
+
+
 def run_sql(sql: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallypress.llm.suffix_tree import fit_suffix_tree, score_texts
-from tests.helpers import assert_rows
+from tallypress.support.session import using_settings
+from tests.helpers import assert_rows, plan_text
 from tests.llm.corpus import documents, odd_documents
 
 END = None
@@ -116,6 +117,20 @@ def test_odd_rows_are_each_scored_by_their_own_text(spark):
     assert_rows(score_texts(documents(spark, docs), tree, head_size=100), expected)
 
 
+def test_a_large_tree_is_applied_in_slices_and_never_broadcast(spark, scratch_writes):
+    training = sentences(5, 200)
+    plain = PlainTree(training, 2, 5, 0.02, 1.0)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tree = fit_suffix_tree(documents(spark, list(enumerate(training))), max_depth=2)
+        assert not any("Broadcast" in plan_text(rows) for rows in scratch_writes("tree"))
+
+    scored = list(enumerate(sentences(6, 30)))
+    docs = documents(spark, scored)
+    scores = score_texts(docs.union(docs), tree, head_size=4)
+    assert len(scratch_writes("text-sums")) == 3 and "Arrow" not in plan_text(scores)
+    assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in scored] * 2)
+
+
 def test_an_empty_corpus_knows_no_token(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_rows(score_texts(documents(spark, [(1, "a b")]), tree), [(1, 3, 0, 0.0, 0.0)])
