@@ -19,8 +19,9 @@ leaves to the pairs what single terms cannot explain.
 from __future__ import annotations
 
 import math
+import tempfile
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -33,7 +34,12 @@ from pyspark.sql import functions as F
 from tallypress.llm.batches import text_blocks, text_function, utf8
 from tallypress.llm.joins import with_texts
 from tallypress.llm.words import ALPHANUMERIC, Words, extend
-from tallypress.support.scratch import materialize, materialize_counted, materialize_measured
+from tallypress.support.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_scope,
+)
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -198,7 +204,17 @@ def _narrow(rows: Sequence[np.ndarray], used: np.ndarray) -> list[np.ndarray]:
     """Packed rows with only the ``used`` columns, which are numbered anew."""
     gaps = (np.cumsum(~used) << 8).astype(rows[0].dtype)
     kept = (row[used[row >> 8]] for row in rows)
-    return [row - gaps[row >> 8] for row in kept]
+    return _spool((row - gaps[row >> 8] for row in kept), gaps.dtype)
+
+
+def _spool(rows: Iterable[np.ndarray], entry: np.dtype) -> list[np.ndarray]:
+    """The rows, as views of a temporary file that goes with them. A step reads only a few."""
+    with tempfile.TemporaryFile() as file:
+        ends = np.cumsum([file.write(row.tobytes()) for row in rows]) // entry.itemsize
+        # An empty file cannot be mapped.
+        file.write(bytes(entry.itemsize))
+        file.flush()
+        return np.split(np.asarray(np.memmap(file, entry, "r")), ends)[:-1]
 
 
 def _probabilities(
@@ -304,11 +320,18 @@ def _collect_examples(
             steps = [zlib.compress(row.astype(entry), 1) for row in rows]
             yield block.drop_columns("text").append_column("steps", pa.array(steps, pa.binary()))
 
-    table = examples.mapInArrow(measure, "text_hash long, toxic boolean, steps binary").toArrow()
-    toxic = table["toxic"].to_numpy()
-    order = np.lexsort([toxic, table["text_hash"].to_numpy()])
-    rows = [np.frombuffer(zlib.decompress(row.as_py()), entry) for row in table["steps"]]
-    return [rows[number] for number in order], toxic[order]
+    measured = examples.mapInArrow(measure, "text_hash long, toxic boolean, steps binary")
+    keys = []
+
+    def fetch():
+        for text_hash, toxic, steps in materialize(measured, "strengths").toLocalIterator():
+            keys.append((text_hash, toxic))
+            yield np.frombuffer(zlib.decompress(steps), entry)
+
+    with scratch_scope():
+        rows = _spool(fetch(), entry)
+    order = sorted(range(len(rows)), key=keys.__getitem__)
+    return [rows[number] for number in order], np.array([keys[number][1] for number in order])
 
 
 def _weight_costs(examples: Sequence[np.ndarray], toxic: np.ndarray, width: int) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Toxicity models on held-out texts. The insults and the names of groups are made up."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import pyarrow as pa
 import pytest
 
+from tallypress.llm import toxicity
 from tallypress.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import assert_rows
 from tests.llm.corpus import documents, frame, odd_documents, prose
@@ -106,3 +108,23 @@ def test_too_little_to_learn_from_gives_the_smoothed_share(spark, rows, score):
     scored = score_toxicity(documents(spark, [(1, "any text"), (2, None)]), model)
     assert [row.score for row in scored.collect()] == pytest.approx([score, score], abs=1e-4)
     assert_rows(score_toxicity(documents(spark, []), model), [])
+
+
+def test_the_examples_are_not_held_in_memory_while_fitting(spark, monkeypatch):
+    preamble = " ".join(f"w{n}" for n in range(3000))
+    rows = [(n, f"{preamble} {text}", toxic) for n, text, toxic in remarks(0, 400)]
+    train, shares = toxicity._train, []
+
+    def measured_train(examples, *settings):
+        shares.append(tracemalloc.get_traced_memory()[0] / (1 + sum(r.nbytes for r in examples)))
+        return train(examples, *settings)
+
+    monkeypatch.setattr(toxicity, "_train", measured_train)
+    docs = documents(spark, [row[:2] for row in rows])
+    labels = frame(spark, LABELS, [(row[0], row[2]) for row in rows])
+    tracemalloc.start()
+    try:
+        fit_toxicity(docs, labels, steps=2)
+    finally:
+        tracemalloc.stop()
+    assert shares[0] < 0.5
