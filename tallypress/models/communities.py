@@ -8,7 +8,8 @@ one article that everybody votes on pull all voters into a single camp.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -61,12 +62,35 @@ class Camps:
 
         items = votes.groupBy(*item_keys).agg(F.count("*").alias("votes"))
         self.items = items.withColumn("label", F.xxhash64(*item_keys))
+        with (
+            self._edges_by(self._item_side) as by_item,
+            self._edges_by(self._voter_side) as by_voter,
+        ):
+            self._propagate(by_item, by_voter, tolerance)
+
+    def labelled_votes(self) -> DataFrame:
+        """Each vote with the ``label`` of its item."""
+        return self._item_side.hot.join(self._edges, self.items.drop("votes"))
+
+    @contextmanager
+    def _edges_by(self, side: _Side) -> Iterator[DataFrame]:
+        """The edges, held in the partitions where they meet a side's labels in every pass."""
+        keys, edges = side.hot.join_keys, side.hot.scatter(self._edges.drop(side.degree))
+        edges = spread_by(edges, keys).sortWithinPartitions(keys).persist()
+        try:
+            # Spark relies on a cache's partitioning only once it is filled.
+            edges.count()
+            yield edges
+        finally:
+            edges.unpersist()
+
+    def _propagate(self, by_item: DataFrame, by_voter: DataFrame, tolerance: float) -> None:
         voter_state, item_state = LoopState("voter-labels"), LoopState("item-labels")
         self.passes, reached, stalled = 0, -math.inf, 0
         while stalled < _PATIENCE:
-            adopted = self._adopt(self._voter_side, self._item_side, self.items)
+            adopted = self._adopt(self._voter_side, self._item_side, by_item, self.items)
             self.voters, _ = voter_state.advance(adopted.drop("excess"))
-            adopted = self._adopt(self._item_side, self._voter_side, self.voters)
+            adopted = self._adopt(self._item_side, self._voter_side, by_voter, self.voters)
             items, measured = item_state.advance(adopted, excess=F.sum("excess"))
             self.items, self.passes = items.drop("excess"), self.passes + 1
             modularity = (measured["excess"] or 0) / max(self.vote_count, 1)
@@ -75,11 +99,9 @@ class Camps:
             else:
                 stalled += 1
 
-    def labelled_votes(self) -> DataFrame:
-        """Each vote with the ``label`` of its item."""
-        return self._item_side.hot.join(self._edges, self.items.drop("votes"))
-
-    def _adopt(self, side: _Side, other: _Side, other_labels: DataFrame) -> DataFrame:
+    def _adopt(
+        self, side: _Side, other: _Side, edges: DataFrame, other_labels: DataFrame
+    ) -> DataFrame:
         """New labels for one side, from the labels of its neighbours on the other.
 
         ``excess`` is how many more of a member's votes stay within its camp than chance would have.
@@ -90,14 +112,19 @@ class Camps:
         by_chance = F.col("votes") * (F.col("volume") / all_votes)
         excess = (F.col("count") - by_chance).alias("excess")
         appeal = excess + F.log("volume") * _SPREAD_BONUS / math.log(all_votes)
-        return (
-            other.hot.join(self._edges, spread_by(offers, other.keys))
-            .groupBy(*side.keys, F.col(side.degree).alias("votes"), "label", "volume")
-            .count()
-            .groupBy(*side.keys, "votes")
-            .agg(F.max(F.struct(appeal, "label", excess)).alias("best"))
-            .select(*side.keys, "votes", "best.label", "best.excess")
-        )
+
+        def choose(offered: DataFrame) -> DataFrame:
+            return (
+                offered.groupBy(*side.keys, "votes", "label", "volume")
+                .count()
+                .groupBy(*side.keys, "votes")
+                .agg(F.max(F.struct(appeal, "label", excess)).alias("best"))
+                .select(*side.keys, "votes", "best.label", "best.excess")
+            )
+
+        keys = other.hot.join_keys
+        offered = edges.join(spread_by(other.hot.replicate(offers), keys), keys)
+        return side.hot.per_key(offered.withColumnRenamed(side.degree, "votes").drop(*keys), choose)
 
 
 def voter_communities(

@@ -131,6 +131,15 @@ class HotKeys:
             raise ValueError(f"A salted {how} join would repeat unmatched right rows.")
         return self.scatter(left).join(self.replicate(right), self.join_keys, how).drop("_part")
 
+    def per_key(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``steps`` that group rows several times, always within a key.
+
+        Ordinary keys are shuffled once for all steps. Hot ones shrink before each step's shuffle.
+        """
+        ordinary = rows.where(~self.is_hot()) if self else rows
+        done = steps(ordinary.repartition(*[field.name for field in self.fields]))
+        return done.unionByName(steps(rows.where(self.is_hot()))) if self else done
+
     def _is_among(self, hashes: Iterable[int]) -> Column:
         listed = ", ".join(f"{key_hash}L" for key_hash in hashes)
         return F.expr(f"{_key_hash(self.fields)} IN ({listed})")

@@ -11,8 +11,10 @@ import pytest
 from tallypress.models.communities import Camps
 from tallypress.plans import learning
 from tallypress.sources.outputs import OutputFolder
+from tallypress.support.session import using_settings
+from tallypress.support.skew import TASK_ROWS_SETTING
 from tests.awkward_tables import awkward_rows
-from tests.helpers import at, read_rows, request, table, write_tables
+from tests.helpers import assert_rows, at, read_rows, request, shuffle_keys, table, write_tables
 
 DAY = 86_400
 
@@ -237,3 +239,13 @@ def test_anomaly_scores_are_defined_on_awkward_tables(spark, awkward_tables):
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
+
+
+def test_a_pass_groups_votes_in_one_shuffle_and_hot_keys_change_no_camp(spark, scratch_writes):
+    rows = [(id_, f"u{n}", 1) for n in range(12) for id_ in (0, 1 + n % 3, 11 + n % 3)]
+    votes = table(spark, "liker", rows + [(id_, "busy", 1) for id_ in range(20)])
+    camps = Camps(votes, ["id_article"])
+    for adopted in scratch_writes("voter-labels") + scratch_writes("item-labels"):
+        assert max(map(len, shuffle_keys(adopted))) == 1
+    with using_settings(spark, {TASK_ROWS_SETTING: "6"}):
+        assert_rows(Camps(votes, ["id_article"]).voters, camps.voters.collect())
