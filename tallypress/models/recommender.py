@@ -20,7 +20,7 @@ from tallypress.operators.votes import PAIR
 from tallypress.support.frames import spread_by, stack, top_per_group
 from tallypress.support.parallel import side_by_side
 from tallypress.support.scratch import materialize
-from tallypress.support.skew import skew_join
+from tallypress.support.skew import HotKeys, skew_join
 from tallypress.support.timeline import Timeline, total
 
 _TOPIC = ["site_wide", "label"]
@@ -38,7 +38,7 @@ class Recommender:
     """Learns from ``votes``: one row per (``id_article``, ``username``) with its status."""
 
     def __init__(self, votes: DataFrame, article: DataFrame):
-        self._votes = votes
+        self._votes, self._busy_voters = votes, HotKeys.find(votes, ["username"])
         topics = Camps(votes, ["id_article"])
         self._rankings, self._tastes = side_by_side(
             votes.sparkSession,
@@ -63,13 +63,17 @@ class Recommender:
         )
         offers = skew_join(wanted.drop("top", "seen"), self._rankings, [*_TOPIC, "rank"])
         score = "topic_weight * topic_chance + site_weight * site_chance AS score"
-        unseen = (
-            stack(offers.selectExpr(*PAIR, score), self._votes.select(PAIR))
-            .groupBy(PAIR)
-            .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS voted"))
-            .where("NOT voted")
-        )
-        best = top_per_group(unseen, ["username"], [F.desc("score"), "id_article"], size)
+
+        def choose(offered: DataFrame) -> DataFrame:
+            unseen = (
+                offered.groupBy(PAIR)
+                .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS voted"))
+                .where("NOT voted")
+            )
+            return top_per_group(unseen, ["username"], [F.desc("score"), "id_article"], size)
+
+        offered = stack(offers.selectExpr(*PAIR, score), self._votes.select(PAIR))
+        best = self._busy_voters.per_key(offered, choose)
         return best.select("username", "place", "id_article", "score")
 
 

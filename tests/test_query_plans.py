@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallypress.models.recommender import Recommender
 from tallypress.operators import views
 from tallypress.operators.traffic import audit_sample
 from tallypress.plans import changes, engagement, history, logins, sample_logs, traffic, votes
@@ -11,6 +12,7 @@ from tallypress.sources.outputs import OutputFolder, Upsert
 from tallypress.sources.tables import read_tables
 from tallypress.streaming.live_tables import LiveTables
 from tallypress.support.session import using_settings
+from tests.helpers import assert_rows, at, shuffle_keys, table
 
 
 @pytest.fixture
@@ -112,3 +114,12 @@ def test_a_batch_reads_only_the_id_ranges_that_it_touches(spark, tmp_path, plan_
         filters = re.findall(r"PartitionFilters: .*", plan_of(found))
         assert filters and all(re.search(r"key_range#\w+ IN \((1,3|3,1)\)", f) for f in filters)
         assert found.count() == 2 and live.folder.read(name).count() == 20
+
+
+def test_offers_are_merged_and_ranked_in_one_shuffle(spark):
+    article = table(spark, "article", [(id_, at(0), "", "ana") for id_ in (1, 2, 3)])
+    votes = table(spark, "liker", [(1, "ana", 1), (1, "bo", 1), (2, "bo", 1)])
+    lists = Recommender(votes, article).recommend()
+    by_voter = [keys for keys in shuffle_keys(lists) if "username" in keys and "top" not in keys]
+    assert by_voter == [["username"]]
+    assert_rows(lists.drop("score"), [("ana", 1, 2), ("ana", 2, 3), ("bo", 1, 3)])
