@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallypress.support.files import Folder
-from tallypress.support.frames import stack
+from tallypress.support.frames import shuffle_partitions, stack
 from tallypress.support.parallel import side_by_side
 from tallypress.support.scratch import scratch_folder
-from tallypress.support.skew import drop_matching, keep_matching
+from tallypress.support.skew import MAX_PARTS, is_small, skew_join
 
 DELETED = "_deleted"
 # Upserts are folded into their table once they are this large compared with it.
@@ -45,6 +45,8 @@ _LISTED_RANGES = 4096
 _FEW_RANGES = 3
 # A batch's changes of up to this size are not worth cutting into ranges.
 _PLAIN_BYTES = 32 << 20
+# A large lookup has a task for every so many stored bytes, which swell many times when sorted.
+_LOOKUP_TASK_BYTES = 2 << 20
 _PART = re.compile(r".+/(\d{8})-[0-9a-f]{8}")
 
 
@@ -149,9 +151,16 @@ class OutputFolder:
 
         Rows are picked before upserts are resolved, so a few wanted keys never shuffle the table.
         If it has a layout, only the ranges that ``wanted`` falls in are read, or with ``onward``
-        all from the first of them.
+        all from the first of them. A large lookup gets more tasks as the table grows, so that no
+        task has more to hold.
         """
-        table, pick = self._tables[name], partial(keep_matching, wanted=wanted, keys=keys)
+        table, distinct = self._tables[name], wanted.select(*keys).distinct()
+        if not is_small(wanted):
+            tasks = self._size([*table.settled, *table.recent]) // _LOOKUP_TASK_BYTES
+            if tasks > min(shuffle_partitions(wanted), self.spark.sparkContext.defaultParallelism):
+                tasks = max(min(tasks, MAX_PARTS), shuffle_partitions(wanted))
+                distinct = distinct.repartition(tasks, *keys)
+        pick = partial(skew_join, right=distinct, keys=keys, how="left_semi")
         is_wide = sum(map(self._folder.count_entries, table.laid_out)) > _FEW_RANGES
         ranges = _ranges_of(wanted, table.layout, onward) if is_wide else None
         return self._current_rows(table, pick, ranges)
@@ -269,13 +278,17 @@ class OutputFolder:
     ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.keys:
-            return pick(self._scan(table, [*table.settled, *table.recent], schema, ranges))
+            rows = self._scan(table, [*table.settled, *table.recent], schema, ranges)
+            return pick(rows).select(schema.names)
         upserts = pick(self._upserts(table, ranges))
         newest = _newest(upserts, table.keys).where(f"{DELETED} IS NOT TRUE").select(schema.names)
         if not table.settled:
             return newest
-        settled = pick(self._scan(table, table.settled, schema, ranges))
-        return drop_matching(settled, upserts, table.keys).unionByName(newest)
+        # A key occurs once in each change at most, so the replaced keys need not be made distinct.
+        replaced = upserts.select(*table.keys)
+        stored = self._scan(table, table.settled, schema, ranges)
+        standing = skew_join(pick(stored), replaced, table.keys, "left_anti", like=stored)
+        return standing.select(schema.names).unionByName(newest)
 
     def _upserts(self, table: _Table, ranges: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(DELETED, "boolean").add("_change", "integer")

@@ -149,3 +149,15 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
+
+
+@pytest.mark.usefixtures("split_hot_keys")
+def test_a_large_lookup_gets_more_tasks_as_its_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallypress.sources.outputs._LOOKUP_TASK_BYTES", 8000, raising=False)
+    for size in (10_000, 40_000):
+        folder = OutputFolder(spark, tmp_path / str(size))
+        rows = spark.range(size).selectExpr("id AS k", "id AS v")
+        folder.commit({"t": rows})
+        found = folder.read_matching("t", rows, ["k"]).selectExpr("spark_partition_id() AS task")
+        per_task = [count for _, count in found.groupBy("task").count().collect()]
+        assert sum(per_task) == size and max(per_task) < 1500
