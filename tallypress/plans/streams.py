@@ -137,7 +137,7 @@ def stream_apply_changes(
     arrivals = f"{inbox}/request_log" if inbox else live.folder.path("request_log_inbox/*")
 
     def catch_up() -> None:
-        live.follow(read_inbox(spark, arrivals, "request_log")).awaitTermination()
+        live.follow(read_inbox(spark, arrivals, "request_log"), stateless=True).awaitTermination()
 
     if inbox:
         catch_up()

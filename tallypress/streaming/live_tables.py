@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallypress.functions.rules import is_write
+from tallypress.functions.rules import is_write, role_ok
 from tallypress.operators.replay import Replay
 from tallypress.operators.votes import DETAIL_COUNT_NAMES, attach_counts, vote_counts, with_voter
 from tallypress.sources.outputs import DELETED, Append, OutputFolder, Upsert
@@ -89,11 +87,18 @@ class LiveTables:
             with scratch_scope():
                 self.folder.commit(**self._write_batch(requests, batch), taken=taken)
 
-    def follow(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Apply a stream whose batches cover ascending ranges of ``seq``."""
-        return commit_each_batch(
-            requests, self.folder, lambda rows: self._write_batch(rows, self.next_batch), every
-        )
+    def follow(
+        self, requests: DataFrame, every: str | None = None, stateless: bool = False
+    ) -> StreamingQuery:
+        """Apply a stream whose batches cover ascending ranges of ``seq``.
+
+        The batches of a ``stateless`` stream are read where they lie instead of being copied.
+        """
+
+        def write(rows: DataFrame) -> dict[str, int]:
+            return self._write_batch(rows, self.next_batch)
+
+        return commit_each_batch(requests, self.folder, write, every, stateless=stateless)
 
     def articles_with_counts(self) -> DataFrame:
         """Every existing article, counted as in a publisher's view of a single article."""
@@ -103,17 +108,14 @@ class LiveTables:
     def _write_batch(self, requests: DataFrame, batch: int) -> dict[str, int]:
         """Write all that a batch changes, and return its ledger entry if it has new requests."""
         is_late = (F.col("seq") <= self.folder.facts["last_seq"]).eqNullSafe(True)
-        writes = requests.where(~is_late & is_write())
-        look_up = partial(self.folder.read_matching, "article", writes, ["id_article"])
-        arrived, writes, named = side_by_side(
+        arrived, (writes, named) = side_by_side(
             self.folder.spark,
             requests.agg(
                 F.count_distinct(F.when(~is_late, F.col("seq"))).alias("requests"),
                 F.max("seq").alias("last_seq"),
                 F.count_if(is_late).alias("late"),
             ).first,
-            partial(materialize, writes.distinct(), "writes"),
-            lambda: materialize(look_up(), "named-articles"),
+            lambda: self._stage(requests.where(~is_late & is_write() & role_ok())),
         )
         if arrived.late:
             self.folder.write({"late_requests": Append(requests.where(is_late))})
@@ -127,6 +129,17 @@ class LiveTables:
         self.folder.write({"ledger": Append(ledger_row)})
         return entry
 
+    def _stage(self, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The distinct writes, and the stored articles that they name, with a null text.
+
+        A write replaces or removes a stored text but never reads it, so those are not moved.
+        """
+        writes = materialize(writes.distinct(), "writes", self.folder.spark)
+        stored = self.folder.read_matching("article", writes, ["id_article"])
+        named = materialize(stored.drop("contenu"), "named-articles")
+        named = named.withColumn("contenu", F.lit(None).cast("string"))
+        return writes, named.select(stored.columns)
+
     def _write_effects(self, writes: DataFrame, named: DataFrame) -> dict[str, int]:
         """Store what distinct writes change, given the articles they name; return new totals."""
         before, liker = self.folder.facts, self.folder.read("liker")
@@ -135,7 +148,7 @@ class LiveTables:
         touched = (
             replay.fates()
             .observe(edits, F.sum("_edits").alias("n"))
-            .where("_created OR _edited OR _deleted")
+            .where("_created OR _edits IS NOT NULL")
             .select(*named.columns, F.col("_deleted").alias(DELETED))
         )
         _, added_vote_rows = side_by_side(

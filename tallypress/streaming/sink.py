@@ -44,6 +44,7 @@ def commit_each_batch(
     write: Callable[[DataFrame], Mapping[str, Any] | None],
     every: str | None = None,
     reads_once: bool = False,
+    stateless: bool = False,
 ) -> StreamingQuery:
     """Start a query that hands each batch's new or updated rows to ``write``.
 
@@ -51,7 +52,8 @@ def commit_each_batch(
     batch's number, so a batch that Spark delivers again after a stop is skipped. The query runs
     ``every`` so often (say ``"1 minute"``), or by default until it has caught up.
 
-    The rows are first stored in a scratch table, unless ``write`` promises that it ``reads_once``.
+    The rows are first stored in a scratch table, unless ``write`` promises that it ``reads_once``
+    or the stream is ``stateless``, so that its source can simply be read again.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
@@ -65,8 +67,10 @@ def commit_each_batch(
             return
         folder.discard_uncommitted()
         with scratch_scope():
-            # Read back in the folder's session: a stateful stream's has no adaptive execution.
-            facts = write(rows if reads_once else materialize(rows, "batch", folder.spark)) or {}
+            if not (reads_once or stateless):
+                # Read back in the folder's session: a stateful stream's has no adaptive execution.
+                rows = materialize(rows, "batch", folder.spark)
+            facts = write(rows) or {}
         folder.commit(**facts, **{STREAM_BATCHES: batch_id + 1}, stream_id=stream_id)
 
     checkpoint = folder.path("_checkpoint")

@@ -203,3 +203,20 @@ def test_tables_that_are_laid_out_by_day_give_the_same_result(
         for part in (rows[::2], rows[-41::2], rows[1::2]):
             deliver(tmp_path, f"{name}.parquet", part)
     assert_matches_sql(job(spark, [tmp_path, awkward_tables], batches=9), sql, awkward_tables)
+
+
+def test_a_request_batch_is_not_copied_and_moves_no_stored_text(spark, tmp_path, scratch_writes):
+    log = [
+        request(1, "PUT", "ana", id=1, text="new"),
+        request(2, "PUT", "ana", id=2, text="old"),
+        request(3, "PATCH", "bo", id=3, vote=1),
+        request(4, "PUT", "bo", id=3, text="not the author's"),
+        request(5, "DELETE", "ana", id=4),
+    ]
+    stored = [(id_, at(0), "old", "ana") for id_ in (1, 2, 3, 4)]
+    source = write_tables(tmp_path, article=stored, request_log=log)
+    articles = streams.stream_apply_changes(spark, source, batches=1)
+    expected = [(1, "new", 0), (2, "old", 0), (3, "old", 1)]
+    assert_rows(articles.select("id_article", "contenu", "nb_likes"), expected)
+    [named] = scratch_writes("named-articles")
+    assert "contenu" not in named.columns and not scratch_writes("batch")
