@@ -110,11 +110,13 @@ class LiveTables:
         is_late = (F.col("seq") <= self.folder.facts["last_seq"]).eqNullSafe(True)
         arrived, (writes, named) = side_by_side(
             self.folder.spark,
-            requests.agg(
-                F.count_distinct(F.when(~is_late, F.col("seq"))).alias("requests"),
-                F.max("seq").alias("last_seq"),
-                F.count_if(is_late).alias("late"),
-            ).first,
+            _seq_words(requests.withColumn("late", is_late), "late")
+            .agg(
+                F.expr("sum(if(late, 0, bit_count(seen))) AS requests"),
+                F.max("last_seq").alias("last_seq"),
+                F.bool_or("late").alias("late"),
+            )
+            .first,
             lambda: self._stage(requests.where(~is_late & is_write() & role_ok())),
         )
         if arrived.late:
@@ -170,11 +172,26 @@ def seq_ranges(requests: DataFrame, batches: int) -> list[Row]:
 
     The digest stands for the batch's set of ``seq`` values, wherever the log is read from.
     """
-    seqs = materialize(requests.select("seq").distinct(), "seqs")
-    numbered, count = with_grand_total(seqs, "position", F.lit(1), "seq")
+    words = materialize(_seq_words(requests).drop("last_seq"), "seqs")
+    words, count = with_grand_total(words, "through", F.bit_count("seen"), "word")
+    numbered = (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(seen, bit) = 1")
+        .selectExpr(
+            "shiftleft(word, 6) + bit AS seq",
+            "through - bit_count(shiftrightunsigned(seen, bit)) + 1 AS position",
+        )
+    )
     ranges = numbered.groupBy(F.expr(f"{batches} * (position - 1) div {count} + 1 AS batch")).agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.expr("concat(max(seq), '-', hex(bit_xor(xxhash64(seq)))) AS digest"),
     )
     return sorted(ranges.collect()) if count else []
+
+
+def _seq_words(requests: DataFrame, *keys: str) -> DataFrame:
+    """The values of ``seq`` that are ``seen``, as the bits of one ``word`` for each sixty-four."""
+    return requests.groupBy(*keys, F.shiftright("seq", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(seq & 63))) AS seen"), F.max("seq").alias("last_seq")
+    )

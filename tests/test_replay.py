@@ -12,7 +12,7 @@ from tallypress.operators.replay import Replay, audit_requests, response_message
 from tallypress.plans import changes, changes_sql, quality, streams
 from tallypress.plans.sample_logs import SAMPLE_KEY
 from tallypress.sources.outputs import OutputFolder
-from tallypress.streaming.live_tables import LiveTables
+from tallypress.streaming.live_tables import LiveTables, seq_ranges
 from tests.awkward_tables import awkward_rows
 from tests.helpers import assert_matches_sql, assert_rows, at, request, table, write_tables
 from tests.one_by_one import OneByOne
@@ -273,3 +273,13 @@ def test_deletes_report_how_many_articles_went(spark, tmp_path):
     source = write_tables(tmp_path / "in", article=ARTICLES, request_log=log)
     changes.delete_as_moderator(spark, source, tmp_path / "out")
     assert OutputFolder(spark, tmp_path / "out").facts == {"removed": 2, "last_id": 4}
+
+
+def test_batches_are_cut_without_sorting_each_request(spark, scratch_writes):
+    seqs = [-(2**63), *range(-70, 500), *range(1000, 9000, 777), 2**63 - 1]
+    log = table(spark, "request_log", [request(seq, "GET") for seq in seqs + seqs[::7]])
+    batches = [[seq for i, seq in enumerate(seqs) if 4 * i // len(seqs) == n] for n in range(4)]
+    expected = [(number, batch[0], batch[-1]) for number, batch in enumerate(batches, 1)]
+    assert [row[:3] for row in seq_ranges(log, 4)] == expected
+    [sorted_rows] = scratch_writes("seqs")
+    assert sorted_rows.count() == len({seq // 64 for seq in seqs})
