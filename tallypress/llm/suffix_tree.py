@@ -13,66 +13,102 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.llm.batches import LARGE_BLOCK, lists_of, places_within, text_blocks, utf8
+from tallypress.llm.batches import LARGE_BLOCK, lists_of, text_blocks, utf8
+from tallypress.llm.records import (
+    LONG_ROW_SETTINGS,
+    Records,
+    Sieve,
+    bucket_of,
+    by_bucket,
+    distinct,
+    find,
+    lent,
+    schema_of,
+    together,
+)
 from tallypress.llm.words import SPACED, Words, extend
 from tallypress.support.files import TemporaryFolder
 from tallypress.support.frames import shuffle_partitions, stack
-from tallypress.support.scratch import (
-    LoopState,
-    materialize,
-    materialize_measured,
-    scratch_folder,
-    scratch_scope,
-)
+from tallypress.support.scratch import LoopState, materialize, scratch_folder, scratch_scope
 from tallypress.support.session import using_settings
-from tallypress.support.skew import skew_join
+from tallypress.support.skew import task_rows
 
 _ROOT = 0
 # Ends every text, and stands before its first word.
 _END = 0x0E0D0E0D0E0D0E0D
 # Every step ends in a written table, so Spark need not keep the step's shuffle files.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_NODES = (
-    "context long, parent long, depth int, total long, backoff double, divergence double, "
-    "entry long"
-)
-_WEIGHTS = ["context", "token", "count", "weight"]
+_SETTINGS = LONG_ROW_SETTINGS | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Counting takes a dozen arrays as long as a block's tokens.
 _COUNTING_BLOCK = LARGE_BLOCK // 4
-# Pairs are summed in buckets, of which there is one for every so many tokens.
-_BUCKET_TOKENS = 1 << 18
+# A block is hashed in so many parts, whose arrays stay in the processor's cache.
+_BLOCK_PARTS = 16
+# Pairs are summed in buckets, of which there is one for every so many tokens. Each bucket sends a
+# row to each other one, so small buckets would mean very many short rows.
+_BUCKET_TOKENS = 1 << 20
 # With more entries than this for each of its words, a Bloom filter passes many strangers.
 _ENTRIES_PER_WORD = 4
 # Each text of a block has two sums, which are numbered in 16 bits.
 _BLOCK_TEXTS = 1 << 15
 _SUMS = ["known", "base", "gain"]
 _TEXT_SUMS = "key long, tokens long, known double, base double, gain double"
+# What one bucket adds to a sum over all followers of a hot context.
+_SHARES = "context long, share double"
+
+# Fields that repeat together stand side by side, which lets them compress.
+_PAIR = {"context": "i8", "total": "i8", "kinds": "i8", "count": "i8", "token": "i8"}
+_NODE = {"context": "i8", "entry": "i8", "parent": "i8", "token": "i8", "total": "i8"}
+_SEEN = Records("seen", count="i4", context="i8", token="i8")
+_COUNTED = Records("counted", parent="i8", **_PAIR)
+_PAIRS = Records("pairs", **_PAIR, above="f8", unseen_above="f8")
+_HOT_PAIRS = Records("hot_pairs", **_PAIR, above="f8", unseen_above="f8")
+_CANDIDATES = Records("candidates", **_NODE)
+_HOT_CANDIDATES = Records("hot_candidates", **_NODE)
+_NEEDED = Records("needed", context="i8")
+_NODES = Records("nodes", **_NODE, depth="i4", backoff="f8", divergence="f8")
+_WEIGHTS = Records("weights", context="i8", token="i8", count="i8", weight="f8")
+_HEAD = Records("head", entry="i8", weight="f8")
+_TAIL = Records("tail", entry="i8", weight="f8")
+_LOOKUPS = Records("lookups", entry="i8", slot="u2")
+_ANSWERS = Records("answers", weight="f8", slot="u2")
+_LEVEL = schema_of(_PAIRS, _HOT_PAIRS, _CANDIDATES, _HOT_CANDIDATES)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model.
+    """A fitted model, whose :attr:`nodes` and :attr:`weights` are packed in the table ``records``.
 
-    ``nodes`` has the ``parent``, ``depth``, ``total`` count, ``backoff`` mass and ``divergence`` of
-    each ``context`` but the root. ``weights`` has a ``weight`` for each ``context`` and ``token``
-    with a probability of its own. A token's log10 probability is :attr:`unknown_score` plus, for
-    each suffix of its context, that suffix's log10 backoff and its weight for the token, if any.
-    A node's ``entry`` is the hash by which scoring looks up its backoff.
+    A token's log10 probability is :attr:`unknown_score` plus, for each suffix of its context, that
+    suffix's log10 backoff and its weight for the token, if any.
     """
 
-    nodes: DataFrame
-    weights: DataFrame
+    records: DataFrame
     train_tokens: int
     vocabulary: int
 
+    @property
+    def nodes(self) -> DataFrame:
+        """Each ``context`` but the root, with its ``total`` count and its ``backoff`` mass.
+
+        A node's ``entry`` is the hash by which scoring looks up its backoff.
+        """
+        columns = ["context", "parent", "depth", "total", "backoff", "divergence", "entry"]
+        return _NODES.unpacked(self.records).select(columns)
+
+    @property
+    def weights(self) -> DataFrame:
+        """A ``weight`` for each ``context`` and ``token`` with a probability of its own."""
+        return _WEIGHTS.unpacked(self.records)
+
     @property
     def unknown_score(self) -> float:
         """The root's log10 probability of a token that training did not see."""
@@ -99,38 +135,43 @@ def fit_suffix_tree(
     The root adds one to each count. Other nodes take ``discount`` from each count and share it out
     by their parent's distribution. An empty table gives a tree that knows no token.
 
-    Tasks skip rare contexts with a Bloom filter of up to ``sieve_size`` 64-bit words. Its size
-    changes the amount of work and not the tree.
+    Tasks skip rare contexts with a Bloom filter of about ``sieve_size`` 64-bit words at most. Its
+    size changes the amount of work and not the tree.
     """
     if not (0 < discount <= 1 and min_count >= 2):
         raise ValueError("The discount must lie in (0, 1], and the least count be 2 or more.")
     spark, texts = docs.sparkSession, docs.select(utf8())
     folder = scratch_folder(spark, "tree")
+    candidates = F.sum(F.length(_CANDIDATES.name)) / _CANDIDATES.dtype.itemsize
 
-    with scratch_scope(), using_settings(spark, _RELEASE_SHUFFLES):
-        counts, measured = materialize_measured(
-            _count_tokens(texts), "tokens", total=F.sum("count"), kinds=F.count("*")
+    with scratch_scope(), using_settings(spark, _SETTINGS):
+        followers, stored = LoopState("followers"), LoopState("level")
+        counts, measured = followers.advance(
+            _count_tokens(texts), total=F.sum("count"), kinds=F.count("*")
         )
         train_tokens, vocabulary = measured["total"] or 0, measured["kinds"]
-        root = level = _smooth_root(counts, train_tokens + vocabulary)
-        tiers, contexts, followers = [], LoopState("contexts"), LoopState("followers")
-        for depth in range(1, max_depth + 1):
-            candidates, found = contexts.advance(
-                _candidate_contexts(level, depth, min_count), n=F.count("*")
-            )
-            if not found["n"]:
-                break
-            sieve = _Sieve(candidates.select("context"), min(found["n"], sieve_size))
-            counts, _ = followers.advance(
-                _count_followers(texts, train_tokens, depth, sieve, discount)
-            )
-            nodes = materialize(_describe(candidates, counts, discount), "nodes")
+        buckets = _buckets(texts, train_tokens)
+        rules = _Rules(max_depth, min_count, min_divergence, discount, buckets, task_rows(texts))
+        level = _Level(rules, 0, _CANDIDATES.make(context=[_ROOT], total=train_tokens))
+        table, found = stored.advance(_root_level(counts, level, vocabulary), n=candidates)
+        tiers = [(level, table, stored)]
+        while found["n"]:
+            above, hot_parents = level, _HOT_PAIRS.collect(table)
+            level = _Level(rules, above.depth + 1, _HOT_CANDIDATES.collect(table))
+            size = min(int(found["n"]), sieve_size)
+            with lent(spark, Sieve(table, _CANDIDATES, "context", buckets, size)) as sieve:
+                seen = _seen_pairs(texts, level, sieve)
+                counts, _ = followers.advance(_sum_pairs(seen, table, level, above, hot_parents))
+            level.add_up("repeats", counts)
             stored = LoopState("level")
-            level = _smooth(stored.advance(_with_parents(counts, nodes, level))[0], discount)
+            table, found = stored.advance(
+                _with_parents(counts, table, level, hot_parents), n=candidates
+            )
+            level.add_up("evidence", table)
             followers.release()
-            tiers.append((_with_divergence(nodes, level, discount), level, stored))
-        nodes, weights = _prune(root, tiers, min_divergence, folder)
-    return SuffixTree(nodes, weights, train_tokens, vocabulary)
+            tiers.append((level, table, stored))
+        records = _prune(tiers, folder)
+    return SuffixTree(records, train_tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) -> DataFrame:
@@ -144,31 +185,31 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) ->
     tokens on the spot. The remaining lookups are joined to the rest of the tree, except those that
     a Bloom filter of as many words shows to have no partner there.
 
-    A large tree is applied in slices, each with its own filter, and a slice's shuffle files go
+    A large tree is applied in slices of the vocabulary. A slice's head, filter and shuffle files go
     before the next one starts. However large the tree, the disk thus holds about one lookup of ten
     bytes per token at most.
     """
-    entries = stack(
-        tree.weights.selectExpr("context ^ token AS entry", "weight", "count"),
-        tree.nodes.selectExpr("entry", "log10(backoff) AS weight", "total AS count"),
-    ).selectExpr("entry", "weight", "int(2 * log2(count)) AS tier")
-    in_head, tail_size = _choose_head(entries, head_size)
-    max_depth = tree.nodes.agg(F.max("depth")).first()[0] or 0
-    slices = min(max_depth + 1, 1 + tail_size // (_ENTRIES_PER_WORD * head_size + 1))
-
+    spark, stored = docs.sparkSession, LoopState("entries")
     # A null would leave the hash as it is, so ids are marked as present or not.
     key = F.xxhash64(F.isnull("doc_id"), "doc_id", utf8()).alias("key")
     texts, parts = docs.select(key, utf8()), []
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = _buckets(texts, (text_bytes // 4 + tail_size) // slices)
-    with using_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+    with using_settings(spark, _SETTINGS):
+        tier_sizes, max_depth = _measure(tree)
+        lowest_tier, tail_size = _choose_head(tier_sizes, head_size)
+        slices = min(max_depth + 1, 1 + tail_size // (_ENTRIES_PER_WORD * head_size + 1))
+        buckets = _buckets(texts, (text_bytes // 4 + tail_size) // slices)
+        size = min(tail_size // slices, head_size)
+        entries, _ = stored.advance(_deal_entries(tree, lowest_tier, slices, buckets))
         for number in range(slices):
-            own = entries.where(F.pmod("entry", F.lit(slices)) == number)
-            head, tail = (own.where(side).drop("tier") for side in (in_head, ~in_head))
-            in_tail = _Sieve(tail.select("entry"), min(tail_size // slices, head_size))
-            asked = _look_up_head(texts, max_depth, (number, slices), head, in_tail, buckets)
-            tail = tail.withColumn("bucket", F.pmod(F.shiftright("entry", 32), F.lit(buckets)))
-            parts.append(materialize(_look_up_tail(asked, tail), "text-sums"))
+            own = entries.where(F.col("slice") == number)
+            with (
+                lent(spark, _HEAD.collect(own)) as head,
+                lent(spark, Sieve(own, _TAIL, "entry", buckets, size)) as in_tail,
+            ):
+                asked = _look_up_head(texts, max_depth, (number, slices), head, in_tail, buckets)
+                parts.append(materialize(_look_up_tail(asked, _TAIL.of(own)), "text-sums"))
+        stored.release()
     per_text = (
         stack(*parts)
         .groupBy("key")
@@ -188,307 +229,390 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_size: int = 1 << 21) ->
     )
 
 
-class _Stream:
-    """The tokens of a block of texts in one array, and their contexts, which start out empty."""
-
-    def __init__(self, texts: Sequence[bytes]):
-        words = Words(texts, SPACED)
-        self.tokens = np.insert(words.hashes(), words.first[1:], _END)
-        self.lengths = words.counts + 1
-        self.owner = np.repeat(np.arange(len(texts), dtype=np.int32), self.lengths)
-        self._place = places_within(self.lengths)
-        self.contexts, self._depth = np.full(len(self.tokens), _ROOT), 0
+@dataclass(frozen=True)
+class _Rules:
+    """The settings of a fit. What occurs more than ``hot_count`` times is hot."""
 
-    def deepen(self, at: np.ndarray) -> np.ndarray:
-        """Lengthen the contexts by a token; return the positions in ``at`` with one so long."""
-        # The block's last token rolls round to before its first, and is an end token as it must be.
-        self.contexts = np.roll(extend(self.contexts, self.tokens), 1)
-        self._depth += 1
-        return at[self._place[at] >= self._depth - 1]
+    max_depth: int
+    min_count: int
+    min_divergence: float
+    discount: float
+    buckets: int
+    hot_count: int
 
-    def lookups(
-        self, max_depth: int, number: int, slices: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The entries of one slice that the texts call for, and the ``slot`` that each adds to.
 
-        Text ``i`` has its root weights in slot ``2 * i``, and all else in the next. A context and
-        its token are the context of the next position, so one entry finds weight and backoff.
-        """
+class _Level:
+    """Where the contexts of one depth and their followers meet.
 
-        def in_slice(entries, least_place, side):
-            at = np.flatnonzero(entries - entries // slices * slices == number)
-            at = at[self._place[at] >= least_place] if least_place else at
-            return entries[at], (2 * self.owner[at] + side).astype(np.uint16)
+    A context has all its followers in its own bucket. Only the few ``hot`` ones spread theirs over
+    the next buckets too; every task knows these contexts, and Spark adds up their sums.
+    """
 
-        yield in_slice(_ROOT ^ self.tokens, 0, 0)
-        for depth in range(1, max_depth + 1):
-            self.deepen(np.arange(0))
-            if depth == 1:
-                yield in_slice(self.contexts, 0, 1)
-            yield in_slice(self.contexts ^ self.tokens, depth - 1, 1)
-
-
-class _Sieve:
-    """A Bloom filter of ``size`` words. It passes every hash in a column, and some others."""
-
-    # The low 18 bits of a hash pick three bits of a word, and its other bits pick the word.
-    _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
-    # Tasks fill the filter in segments of this many words.
-    _SEGMENT = 1 << 15
-
-    def __init__(self, hashes: DataFrame, size: int):
-        size, width = max(1, size), self._SEGMENT
-
-        def deal(batches):
-            for batch in batches:
-                keys = batch[0].to_numpy()
-                yield _deal((keys >> _Sieve._WORD_SHIFT) % size // width, keys=keys)
-
-        def fill(batches):
-            words, segments = np.zeros(size, np.int64), set()
-            for batch in batches:
-                keys = _unpack(batch["keys"])
-                bits = np.bitwise_or.reduce([1 << (keys >> by & 63) for by in _Sieve._BIT_SHIFTS])
-                np.bitwise_or.at(words, (keys >> _Sieve._WORD_SHIFT) % size, bits)
-                segments.update(batch["bucket"].to_pylist())
-            for start in (segment * width for segment in segments):
-                filled = words[start : start + width].tobytes()
-                yield pa.record_batch({"start": [start], "words": [filled]})
-
-        dealt = hashes.mapInArrow(deal, "bucket long, keys binary").repartition("bucket")
-        self._words = np.zeros(size, np.int64)
-        for start, words in dealt.mapInArrow(fill, "start long, words binary").collect():
-            self._words[start : start + width] = np.frombuffer(words, np.int64)
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        words, hits = self._words[(hashes >> self._WORD_SHIFT) % len(self._words)], 1
-        for shift in self._BIT_SHIFTS:
-            hits &= words >> (hashes >> shift & 63)
-        return hits.astype(bool)
+    def __init__(self, rules: _Rules, depth: int, hot: np.ndarray):
+        self.rules, self.depth, self.hot = rules, depth, hot
+        self.sums = {"children": np.zeros(len(hot))}
+
+    def hot_place(self, contexts: np.ndarray) -> np.ndarray:
+        return find(contexts, self.hot["context"])
+
+    def home(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The bucket of each pair of a context and a token."""
+        bucket, place = bucket_of(contexts, self.rules.buckets), self.hot_place(contexts)
+        at, parts = np.flatnonzero(place >= 0), self.hot["total"] // self.rules.hot_count + 1
+        bucket[at] = (bucket[at] + tokens[at] % parts[place[at]]) % self.rules.buckets
+        return bucket
+
+    def nodes_in(self, rows: pa.Table) -> np.ndarray:
+        """All hot candidates, and then the other ones of a bucket."""
+        own = _CANDIDATES.read(rows)
+        return np.concatenate([self.hot, own.compress(own["total"] <= self.rules.hot_count)])
+
+    def shares(self, contexts: np.ndarray, values: np.ndarray | None = None) -> pa.Table:
+        """What a bucket's ``values`` add to a sum for each hot context."""
+        sums = np.bincount(self.hot_place(contexts) + 1, values, len(self.hot) + 1)[1:]
+        at = np.flatnonzero(sums)
+        return pa.table({"context": self.hot["context"][at], "share": sums[at].astype(float)})
+
+    def add_up(self, name: str, table: DataFrame) -> None:
+        """Sum the shares in a table, for the steps that follow."""
+        shares = table.where("share IS NOT NULL").groupBy("context").sum("share")
+        sums = dict(shares.collect()) if len(self.hot) else {}
+        self.sums[name] = np.array([sums.get(context, 0.0) for context in self.hot["context"]])
+
+    def summed(self, name: str, size: int, at: np.ndarray, values: np.ndarray | None) -> np.ndarray:
+        """A whole sum for each of the ``size`` nodes that :meth:`nodes_in` gave."""
+        return np.concatenate([self.sums[name], np.bincount(at, values, size)[len(self.hot) :]])
+
+    def rows(self, pairs: np.ndarray, parents: np.ndarray) -> pa.Table:
+        """Finished pairs, and the candidates of the next depth, each bound for its own bucket.
+
+        A context and the token after it are together the context of the next position, so the
+        counts of one depth are the totals of the next. Only the shortest ends in an end token.
+        """
+        rules, is_root = self.rules, not self.depth
+        grows = (pairs["count"] >= rules.min_count) & ((pairs["token"] != _END) | is_root)
+        at = np.flatnonzero(grows & (self.depth < rules.max_depth))
+        context, token = pairs["context"][at], pairs["token"][at]
+        longer = extend(context, token)
+        candidates = _CANDIDATES.make(
+            context=longer,
+            entry=longer if is_root else context ^ token,
+            parent=_ROOT if is_root else extend(parents[at], token),
+            token=token,
+            total=pairs["count"][at],
+        )
+        return together(
+            _PAIRS.deal(pairs, self.home(pairs["context"], pairs["token"])),
+            _HOT_PAIRS.deal(pairs.compress(pairs["count"] > rules.hot_count)),
+            _CANDIDATES.deal(candidates, bucket_of(longer, rules.buckets)),
+            _HOT_CANDIDATES.deal(candidates.compress(candidates["total"] > rules.hot_count)),
+        )
 
 
 def _buckets(rows: DataFrame, size: int) -> int:
-    return max(8 * shuffle_partitions(rows), size // _BUCKET_TOKENS)
-
+    evenly = min(2 * shuffle_partitions(rows), size // task_rows(rows) + 1)
+    return max(evenly, size // _BUCKET_TOKENS)
 
-def _deal(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each ``bucket``, with the bytes of its values. A row each would cost far more."""
-    order = bucket.astype(np.min_scalar_type(bucket.max(initial=0))).argsort(kind="stable")
-    lengths = np.bincount(bucket)
-    dealt = {"bucket": np.flatnonzero(lengths)}
-    ends = np.concatenate([[0], np.cumsum(lengths[dealt["bucket"]])])
-    for name, values in columns.items():
-        buffers = map(pa.py_buffer, [(ends * values.itemsize).astype(np.int32), values[order]])
-        dealt[name] = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, *buffers])
-    return pa.record_batch(dealt)
 
+def _token_parts(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each part of a block, the tokens of its texts in one array and how many each text has."""
+    for part in batched(texts, len(texts) // _BLOCK_PARTS + 1):
+        words = Words(part, SPACED)
+        yield np.insert(words.hashes(), words.first[1:], _END), words.counts + 1
 
-def _unpack(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
-    """All values in a column that :func:`_deal` made."""
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind)
 
+def _contexts(tokens: np.ndarray, depth: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The hash of the ``depth`` tokens before each position in ``at``.
 
-def _candidate_contexts(above: DataFrame, depth: int, min_count: int) -> DataFrame:
-    """Every context of ``depth`` tokens that occurs ``min_count`` times, from the level above.
-
-    A context and the token after it are together the context of the next position, so the counts
-    of one depth are the totals of the next. Only the shortest context ends in an end token.
+    The last token rolls round to before the first, and is an end token as it must be. A context
+    that reaches back past an end token is never a candidate, so it matches nothing.
     """
-
-    def lengthen(batches):
-        for batch in batches:
-            context, parent, token, total = (column.to_numpy() for column in batch.columns)
-            parent = extend(parent, token) if depth > 1 else parent
-            longer = extend(context, token)
-            columns = [longer, parent, total, context ^ token if depth > 1 else longer]
-            yield pa.record_batch(columns, ["context", "parent", "total", "entry"])
-
-    return (
-        above.where((F.col("count") >= min_count) & ((F.col("token") != _END) | F.lit(depth == 1)))
-        .select("context", "parent", "token", "count")
-        .mapInArrow(lengthen, "context long, parent long, total long, entry long")
-        .withColumn("depth", F.lit(depth))
-    )
+    padded = np.concatenate([tokens.take(np.arange(-depth, 0), mode="wrap"), tokens])
+    contexts = np.full(1, _ROOT)
+    for start in range(depth):
+        contexts = extend(contexts, padded[start : start + len(tokens)][at])
+    return contexts
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     """How often each ``token`` follows the root."""
 
     def count_block(batches):
-        for _, block in text_blocks(batches, _COUNTING_BLOCK):
-            codes, tokens = pd.factorize(_Stream(block).tokens)
-            yield pa.record_batch({"token": tokens, "count": np.bincount(codes)})
+        for _, block in text_blocks(batches, LARGE_BLOCK):
+            tokens = np.concatenate([tokens for tokens, _ in _token_parts(block)])
+            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
 
     return (
         texts.mapInArrow(count_block, "token long, count long")
         .groupBy("token")
         .agg(F.sum("count").alias("count"))
-        .withColumn("context", F.lit(_ROOT).cast("long"))
     )
 
 
-def _count_followers(
-    texts: DataFrame, size: int, depth: int, sieve: _Sieve, discount: float
-) -> DataFrame:
-    """Each exact count above ``discount`` of a ``token`` after a ``context`` that the sieve passes.
+def _root_level(counts: DataFrame, level: _Level, vocabulary: int) -> DataFrame:
+    def deal(batches):
+        for batch in batches:
+            token, count = (column.to_numpy() for column in batch.columns)
+            pairs = _PAIRS.make(
+                token=token, count=count, context=_ROOT, total=level.hot["total"], kinds=vocabulary
+            )
+            yield from level.rows(pairs, pairs["context"]).to_batches()
+
+    return counts.mapInArrow(deal, _LEVEL)
+
 
-    Most pairs among the ``size`` tokens occur once, so they travel in arrays and not as rows. A
-    block sends each of its pairs once, which keeps frequent ones from filling a bucket. Buckets
-    form a grid of contexts and tokens, so that both repeat within a bucket and compress.
+def _seen_pairs(texts: DataFrame, level: _Level, sieve: Broadcast) -> DataFrame:
+    """The occurrences of a ``token`` after a ``context`` that the sieve passes.
+
+    A block sends each pair with a hot context once, which keeps it from filling a bucket.
     """
-    side = math.isqrt(_buckets(texts, size)) + 1
-    names = ["context", "token", "count"]
 
-    def summed(context, token, count):
-        codes, pairs = pd.factorize(context ^ token)
-        example = np.empty(len(pairs), np.int64)
-        example[codes] = np.arange(len(codes))
-        return context[example], token[example], np.bincount(codes, count).astype(np.int64)
+    def passing(tokens):
+        contexts = _contexts(tokens, level.depth)
+        at = np.flatnonzero(sieve.value.passes(contexts))
+        return contexts[at], tokens[at]
 
     def count_block(batches):
         for _, block in text_blocks(batches, _COUNTING_BLOCK):
-            stream = _Stream(block)
-            at = np.arange(len(stream.tokens))
-            for _ in range(depth):
-                at = stream.deepen(at)
-            at = at[sieve.passes(stream.contexts[at])]
-            context, token, count = summed(stream.contexts[at], stream.tokens[at], None)
-            bucket = context % side * side + token % side
-            yield _deal(bucket, context=context, token=token, count=count.astype(np.int32))
-
-    def sum_bucket(parts: pa.Table) -> pa.Table:
-        count = _unpack(parts["count"], np.int32)
-        columns = summed(_unpack(parts["context"]), _unpack(parts["token"]), count)
-        return pa.table(list(columns), names).filter(columns[-1] > discount).sort_by("context")
-
-    arrays = ", ".join(f"{name} binary" for name in names)
-    return (
-        texts.mapInArrow(count_block, f"bucket long, {arrays}")
-        .groupBy("bucket")
-        .applyInArrow(sum_bucket, "context long, token long, count long")
-    )
-
-
-def _describe(candidates: DataFrame, counts: DataFrame, discount: float) -> DataFrame:
-    """Add each candidate's ``kinds`` of followers, the ``singles`` among them and its ``backoff``.
+            parts = [passing(tokens) for tokens, _ in _token_parts(block)]
+            context, token = map(np.concatenate, zip(*parts))
+            is_hot = level.hot_place(context) >= 0
+            hot, cold = np.flatnonzero(is_hot), np.flatnonzero(~is_hot)
+            codes, example = distinct(context[hot] ^ token[hot])
+            sent = np.concatenate([hot[example], cold])
+            context, token, summed = context[sent], token[sent], slice(len(example))
+            seen = _SEEN.make(context=context, token=token, count=1)
+            seen["count"][summed] = np.bincount(codes)
+            bucket = bucket_of(context, level.rules.buckets)
+            bucket[summed] = level.home(context[summed], token[summed])
+            yield from _SEEN.deal(seen, bucket).to_batches()
+
+    return texts.mapInArrow(count_block, schema_of(_SEEN))
+
+
+def _sum_pairs(
+    seen: DataFrame, table: DataFrame, level: _Level, above: _Level, hot_parents: np.ndarray
+) -> DataFrame:
+    """Each exact count above the discount of a token after one of the candidates in ``table``.
 
-    Singles are what repeated followers leave of the total, so ``counts`` need not list them.
+    A count is bound for the bucket of its parent's count, unless that is hot and known everywhere.
+    A context has as many ``kinds`` of followers as its total exceeds their repeats.
     """
-    repeated = (
-        counts.where("count > 1")
-        .groupBy("context")
-        .agg(F.sum("count").alias("repeats"), F.count("*").alias("repeated"))
-    )
-    return candidates.join(repeated, "context", "left").selectExpr(
-        *candidates.columns,
-        "total - coalesce(repeats, 0) AS singles",
-        "singles + coalesce(repeated, 0) AS kinds",
-        f"{discount}D * kinds / total AS backoff",
-    )
 
+    def sum_bucket(rows: pa.Table) -> pa.Table:
+        nodes, seen = level.nodes_in(rows), _SEEN.read(rows)
+        codes, example = distinct(seen["context"] ^ seen["token"])
+        count = np.bincount(codes, seen["count"])
+        listed = np.flatnonzero(count > level.rules.discount)
+        at = find(seen["context"][example[listed]], nodes["context"])
+        listed, at = listed[at >= 0], at[at >= 0]
+        token, count = seen["token"][example[listed]], count[listed]
+        kinds = nodes["total"] - np.bincount(at, count - 1, len(nodes))
+        pairs = _COUNTED.make(nodes.take(at), token=token, count=count, kinds=kinds[at])
+        known = find(pairs["parent"] ^ token, hot_parents["context"] ^ hot_parents["token"]) >= 0
+        bucket = np.where(known, rows["bucket"][0].as_py(), above.home(pairs["parent"], token))
+        return together(_COUNTED.deal(pairs, bucket), level.shares(pairs["context"], count - 1))
+
+    return by_bucket(sum_bucket, f"{schema_of(_COUNTED)}, {_SHARES}", seen, _CANDIDATES.of(table))
+
+
+def _with_parents(
+    counts: DataFrame, table: DataFrame, level: _Level, hot_parents: np.ndarray
+) -> DataFrame:
+    """Add to each count the chances of its token under its parent, which is in ``table``."""
+    discount = level.rules.discount
 
-def _smooth_root(counts: DataFrame, mass: int) -> DataFrame:
-    return counts.selectExpr(
-        "*",
-        f"{_ROOT}L AS parent",
-        f"(count + 1) / {mass + 1}D AS chance",
-        f"count / {mass}D AS unseen_chance",
-        "log10(count + 1) AS weight",
-    )
+    def join_bucket(rows: pa.Table) -> pa.Table:
+        counted, parents = _COUNTED.read(rows), np.concatenate([hot_parents, _PAIRS.read(rows)])
+        at = find(counted["parent"] ^ counted["token"], parents["context"] ^ parents["token"])
+        parents = parents.take(at)
+        above, unseen = _chances(parents, discount) if level.depth > 1 else _root_chances(parents)
+        pairs = _PAIRS.make(counted, above=above, unseen_above=unseen)
+        place = level.hot_place(pairs["context"])
+        hot = np.flatnonzero(place >= 0)
+        pairs["kinds"][hot] = (level.hot["total"] - level.sums["repeats"])[place[hot]]
+        evidence = level.shares(pairs["context"][hot], _evidence(pairs.take(hot), discount))
+        return together(level.rows(pairs, counted["parent"]), evidence)
 
+    return by_bucket(join_bucket, f"{_LEVEL}, {_SHARES}", _COUNTED.of(counts), _PAIRS.of(table))
 
-def _with_parents(counts: DataFrame, nodes: DataFrame, above: DataFrame) -> DataFrame:
-    """Add to each count its node's facts and its parent's chances. Other contexts drop out."""
-    above = above.selectExpr(
-        "context ^ token AS pair", "chance AS above", "unseen_chance AS unseen_above"
-    )
-    facts = nodes.select("context", "parent", "total", "kinds").hint("shuffle_hash")
-    described = skew_join(counts, facts, ["context"])
-    return described.join(above, F.expr("(parent ^ token) = pair")).drop("pair")
 
+def _root_chances(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    mass = pairs["total"] + pairs["kinds"]
+    return (pairs["count"] + 1) / (mass + 1), pairs["count"] / mass
 
-def _smooth(counts: DataFrame, discount: float) -> DataFrame:
-    """Each count's ``weight``, and the ``evidence`` it gives that its node beats the parent.
 
-    ``chance`` is the token's smoothed probability, and ``unseen_chance`` what that would be without
-    one of its occurrences. These hardly compress, so they are derived on reading and not stored.
+def _chances(pairs: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's smoothed probability, and what that would be without one of its occurrences.
+
+    These hardly compress, so they are derived on reading and not stored.
     """
-    unseen_chance = f"""(greatest(count - 1 - {discount}D, 0)
-        + {discount}D * (kinds - int(count = 1)) * unseen_above) / (total - 1)"""
-    return counts.withColumn("shared", F.expr(f"{discount}D * kinds / total * above")).selectExpr(
-        "context",
-        "parent",
-        "token",
-        "count",
-        f"(count - {discount}D) / total + shared AS chance",
-        f"{unseen_chance} AS unseen_chance",
-        "log10(chance / shared) AS weight",
-        "if(count > 1, count * ln(unseen_chance / unseen_above), 0) AS evidence",
+    count, total, kinds = pairs["count"], pairs["total"], pairs["kinds"]
+    unseen_shared = discount * (kinds - (count == 1)) * pairs["unseen_above"]
+    return (
+        (count - discount) / total + _shared(pairs, discount),
+        (np.maximum(count - 1 - discount, 0) + unseen_shared) / (total - 1),
     )
 
 
-def _with_divergence(nodes: DataFrame, smoothed: DataFrame, discount: float) -> DataFrame:
-    """Add each node's mean log ratio to its parent, over occurrences left out one by one."""
-    repeated = smoothed.groupBy("context").agg(F.sum("evidence").alias("evidence"))
-    # Without its only occurrence, a token has just its share of the backoff mass.
-    backoff = f"{discount}D * greatest(kinds - 1, 1) / (total - 1)"
-    divergence = F.expr(f"(coalesce(evidence, 0) + singles * ln({backoff})) / total")
-    return nodes.join(repeated, "context", "left").withColumn("divergence", divergence)
+def _shared(pairs: np.ndarray, discount: float) -> np.ndarray:
+    """Each token's part of its node's backoff mass."""
+    return discount * pairs["kinds"] / pairs["total"] * pairs["above"]
+
+
+def _single_ratio(kinds: np.ndarray, total: np.ndarray, discount: float) -> np.ndarray:
+    """A node's log ratio to its parent for a token whose only occurrence is left out."""
+    return np.log(discount * np.maximum(kinds - 1, 1) / (total - 1))
+
+
+def _evidence(pairs: np.ndarray, discount: float) -> np.ndarray:
+    """How much more each count speaks for its node than as many single followers would."""
+    ratio = np.log(_chances(pairs, discount)[1] / pairs["unseen_above"])
+    gain = ratio - _single_ratio(pairs["kinds"], pairs["total"], discount)
+    return np.where(pairs["count"] > 1, pairs["count"] * gain, 0)
 
 
 def _prune(
-    root: DataFrame,
-    tiers: Sequence[tuple[DataFrame, DataFrame, LoopState]],
-    min_divergence: float,
-    folder: TemporaryFolder,
-) -> tuple[DataFrame, DataFrame]:
+    tiers: Sequence[tuple[_Level, DataFrame, LoopState]], folder: TemporaryFolder
+) -> DataFrame:
     """Store the nodes that diverge or have a descendant that does, and the weights that stay.
 
     A level's table goes as soon as its weights are stored, so the tree is never on disk twice.
     """
-    spark = root.sparkSession
-
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(folder.path(name))
-        return spark.read.schema(rows.schema).parquet(folder.path(name))
-
-    stays = spark.createDataFrame([], _NODES).limit(0)
-    kept, weights = [stays], [store(root.select(_WEIGHTS), "weights-0")]
-    for depth, (nodes, smoothed, stored) in reversed(list(enumerate(tiers, 1))):
-        needed = stays.selectExpr("parent AS context", "true AS needed").distinct()
-        stays = store(
-            nodes.join(needed, "context", "left")
-            .where((F.col("divergence") >= min_divergence) | F.col("needed"))
-            .select(stays.columns),
-            f"nodes-{depth}",
-        )
-        kept.append(stays)
-        level, contexts = smoothed.select(_WEIGHTS), stays.select("context").hint("shuffle_hash")
-        weights.append(store(skew_join(level, contexts, ["context"]), f"weights-{depth}"))
+
+    def store(rows: DataFrame, depth: int) -> DataFrame:
+        rows.write.parquet(folder.path(f"depth-{depth}"))
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path(f"depth-{depth}"))
+
+    def weigh_root(batches):
+        for pairs in map(_PAIRS.read, batches):
+            weights = _WEIGHTS.make(pairs, weight=np.log10(pairs["count"] + 1))
+            yield from _WEIGHTS.deal(weights).to_batches()
+
+    kept = []
+    for (level, table, stored), (above, candidates, _) in reversed(list(zip(tiers[1:], tiers))):
+        inputs = [_PAIRS.of(table), _CANDIDATES.of(candidates)]
+        if kept:
+            level.add_up("children", kept[-1])
+            inputs.append(_NEEDED.of(kept[-1]))
+        kept.append(store(_staying(inputs, level, above), level.depth))
         stored.release()
-    return stack(*kept), stack(*weights)
+    root = _PAIRS.of(tiers[0][1]).mapInArrow(weigh_root, schema_of(_WEIGHTS))
+    kept.append(store(root.withColumn(_NODES.name, F.lit(None).cast("binary")), 0))
+    return stack(*[table.select("bucket", _NODES.name, _WEIGHTS.name) for table in kept])
+
+
+def _staying(inputs: Sequence[DataFrame], level: _Level, above: _Level) -> DataFrame:
+    """The nodes of a level that stay, their weights, and the parents that they need.
+
+    A node's divergence is its mean log ratio to its parent, over occurrences left out one by one.
+    """
+    rules, discount = level.rules, level.rules.discount
+
+    def prune_bucket(rows: pa.Table) -> pa.Table:
+        nodes, pairs = level.nodes_in(rows), _PAIRS.read(rows)
+        at, total = find(pairs["context"], nodes["context"]), nodes["total"]
+        kinds = total - level.summed("repeats", len(nodes), at, pairs["count"] - 1)
+        evidence = level.summed("evidence", len(nodes), at, _evidence(pairs, discount))
+        divergence = _single_ratio(kinds, total, discount) + evidence / total
+        needed = find(_NEEDED.read(rows)["context"], nodes["context"])
+        children = level.summed("children", len(nodes), needed, None)
+        stays = (divergence >= rules.min_divergence) | (children > 0)
+
+        pairs = pairs.compress(stays[at])
+        weight = np.log10(_chances(pairs, discount)[0] / _shared(pairs, discount))
+        is_own = bucket_of(nodes["context"], rules.buckets) == rows["bucket"][0].as_py()
+        nodes = _NODES.make(
+            nodes, depth=level.depth, backoff=discount * kinds / total, divergence=divergence
+        ).compress(stays & is_own)
+        parents = np.unique(nodes["parent"])
+        return together(
+            _NODES.deal(nodes),
+            _WEIGHTS.deal(_WEIGHTS.make(pairs, weight=weight)),
+            _NEEDED.deal(_NEEDED.make(context=parents), bucket_of(parents, rules.buckets)),
+            above.shares(parents),
+        )
+
+    return by_bucket(prune_bucket, f"{schema_of(_NODES, _WEIGHTS, _NEEDED)}, {_SHARES}", *inputs)
 
 
-def _choose_head(entries: DataFrame, head_size: int) -> tuple[Column, int]:
-    """A condition for up to ``head_size`` of the most frequent entries, and how many it leaves."""
+def _tiers(weights: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """How frequent the weights and then the nodes are, in steps of half a doubling."""
+    return (2 * np.log2(np.concatenate([weights["count"], nodes["total"]]))).astype(np.int64)
+
+
+def _measure(tree: SuffixTree) -> tuple[dict[int, int], int]:
+    """How many entries each tier of the tree has, and how deep the tree is."""
+
+    def count_tiers(batches):
+        for batch in batches:
+            nodes = _NODES.read(batch)
+            sizes = np.bincount(_tiers(_WEIGHTS.read(batch), nodes))
+            depth = np.full(len(sizes), nodes["depth"].max(initial=0))
+            yield pa.record_batch({"tier": np.arange(len(sizes)), "size": sizes, "depth": depth})
+
+    tiers = (
+        tree.records.mapInArrow(count_tiers, "tier long, size long, depth int")
+        .groupBy("tier")
+        .agg(F.sum("size"), F.max("depth"))
+        .collect()
+    )
+    return {tier: size for tier, size, _ in tiers}, max((depth for *_, depth in tiers), default=0)
+
+
+def _choose_head(tier_sizes: dict[int, int], head_size: int) -> tuple[float, int]:
+    """The lowest tier that fits in ``head_size`` entries, and how many entries that leaves."""
     held, left, lowest = 0, 0, math.inf
-    for tier, size in sorted(entries.groupBy("tier").count().collect(), reverse=True):
+    for tier, size in sorted(tier_sizes.items(), reverse=True):
         held += size
         if held <= head_size:
             lowest = tier
         else:
             left += size
-    return F.col("tier") >= lowest, left
+    return lowest, left
+
+
+def _slice_of(tokens: np.ndarray, slices: int) -> np.ndarray:
+    """Only the highest bits decide, so that a slice's tokens spread over all buckets."""
+    return bucket_of(tokens >> 30, slices)
+
 
+def _deal_entries(tree: SuffixTree, lowest_tier: float, slices: int, buckets: int) -> DataFrame:
+    """The head and the tail of each ``slice``: all weights and backoffs, under their hashes."""
 
-def _by_entry(entries: pa.Table) -> tuple[pd.Index, np.ndarray]:
-    """The distinct entries of a table, and the sum of each one's weights."""
-    codes, distinct = pd.factorize(entries["entry"].to_numpy())
-    return pd.Index(distinct), np.bincount(codes, entries["weight"].to_numpy()).astype(float)
+    def deal(batches):
+        for batch in batches:
+            weights, nodes = _WEIGHTS.read(batch), _NODES.read(batch)
+            entries = _TAIL.make(
+                entry=np.concatenate([weights["context"] ^ weights["token"], nodes["entry"]]),
+                weight=np.concatenate([weights["weight"], np.log10(nodes["backoff"])]),
+            )
+            in_head = _tiers(weights, nodes) >= lowest_tier
+            numbers = _slice_of(np.concatenate([weights["token"], nodes["token"]]), slices)
+            for number in range(slices):
+                own = numbers == number
+                head, tail = entries.compress(own & in_head), entries.compress(own & ~in_head)
+                tail = _TAIL.deal(tail, bucket_of(tail["entry"], buckets))
+                rows = together(_HEAD.deal(head), tail)
+                yield from rows.append_column("slice", pa.repeat(number, len(rows))).to_batches()
+
+    return tree.records.mapInArrow(deal, f"{schema_of(_HEAD, _TAIL)}, slice long")
+
+
+def _by_entry(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The distinct entries, and the sum of each one's weights."""
+    known = pd.Index(entries["entry"].copy())
+    if known.is_unique:
+        return known, entries["weight"]
+    codes, known = known.factorize()
+    return known, np.bincount(codes, entries["weight"])
 
 
 def _add(sums: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> None:
-    """Add weights to ``sums``, which has a row for each of ``_SUMS`` and a column for each text."""
+    """Add weights to ``sums``, which has a row for each of ``_SUMS`` and a column for each text.
+
+    Text ``i`` has its root weights in slot ``2 * i``, and all else in the next.
+    """
     size = 2 * sums.shape[1]
     sums[0] += np.bincount(slots, minlength=size)[::2]
     sums[1:] += np.bincount(slots, weights, size).reshape(-1, 2).T
@@ -498,74 +622,88 @@ def _look_up_head(
     texts: DataFrame,
     max_depth: int,
     part: tuple[int, int],
-    head: DataFrame,
-    in_tail: _Sieve,
+    head: Broadcast,
+    in_tail: Broadcast,
     buckets: int,
 ) -> DataFrame:
     """For each ``block`` of texts, its open lookups by ``bucket`` and the sums ``settled`` so far.
 
     The sums ride along as one more row, which has no lookups. A block is named after its texts.
+
+    A context and its token are the context of the next position, so one entry finds weight and
+    backoff. A token with no entry after some context has none after a longer one.
     """
-    held = head.toArrow()
+    number, slices = part
+
+    def look_up_block(tokens, lengths, known, weights):
+        sums, unsettled = np.zeros((len(_SUMS), len(lengths))), []
+        slots = np.repeat(np.arange(0, 2 * len(lengths), 2, dtype=np.uint16), lengths)
+
+        def ask(entries, at, side):
+            found, slot = known.get_indexer(entries), slots[at] + side
+            may_exist = found >= 0
+            hit, asked = np.flatnonzero(may_exist), np.flatnonzero(~may_exist)
+            _add(sums, slot[hit], weights[found[hit]])
+            asked = asked[in_tail.value.passes(entries[asked])]
+            unsettled.append(_LOOKUPS.make(entry=entries[asked], slot=slot[asked]))
+            may_exist[asked] = True
+            return at.compress(may_exist)
+
+        at = np.flatnonzero(_slice_of(tokens, slices) == number)
+        at = ask(_ROOT ^ tokens[at], at, 0)
+        # A text's contexts of one token are its tokens, since it has an end token on either side.
+        ask(extend(np.full(1, _ROOT), tokens[at]), at, 1)
+        for depth in range(1, max_depth + 1):
+            at = ask(_contexts(tokens, depth, at) ^ tokens[at], at, 1)
+        return sums, np.concatenate(unsettled)
 
     def look_up(batches):
-        known, weights = _by_entry(held)
+        known, weights = _by_entry(head.value)
         cuts = (b.slice(at, _BLOCK_TEXTS) for b in batches for at in range(0, len(b), _BLOCK_TEXTS))
         for block, block_texts in text_blocks(cuts, _COUNTING_BLOCK):
-            stream, keys = _Stream(block_texts), block["key"].to_numpy()
-            sums, unsettled = np.zeros((len(_SUMS), len(keys))), []
-            for entries, slots in stream.lookups(max_depth, *part):
-                found = known.get_indexer(entries)
-                hit, asked = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
-                _add(sums, slots[hit], weights[found[hit]])
-                asked = asked[in_tail.passes(entries[asked])]
-                unsettled.append((entries[asked], slots[asked]))
-
+            tokens, lengths = map(np.concatenate, zip(*_token_parts(block_texts)))
+            sums, lookups = look_up_block(tokens, lengths, known, weights)
+            keys = block["key"].to_numpy()
             name = int(extend(keys, np.arange(len(keys))).sum())
-            own = pa.record_batch([keys, stream.lengths, *sums], ["key", "tokens", *_SUMS])
+            own = pa.record_batch([keys, lengths, *sums], ["key", "tokens", *_SUMS])
             settled = lists_of(own.to_struct_array(), [len(keys)])
-            entries, slots = map(np.concatenate, zip(*unsettled))
-            rows = _deal((entries >> 32) % buckets, entries=entries, slots=slots)
+            rows = _LOOKUPS.deal(lookups, bucket_of(lookups["entry"], buckets))
             rows = rows.append_column("block", pa.array(np.full(len(rows), name)))
             rows = rows.append_column("settled", pa.nulls(len(rows), settled.type))
-            yield rows
-            yield pa.record_batch([[name % buckets], [b""], [b""], [name], settled], rows.schema)
+            yield from rows.to_batches()
+            yield pa.record_batch([[name % buckets], [b""], [name], settled], rows.schema)
 
-    lookups = "bucket long, entries binary, slots binary"
-    return texts.mapInArrow(look_up, f"{lookups}, block long, settled array<struct<{_TEXT_SUMS}>>")
+    schema = f"{schema_of(_LOOKUPS)}, block long, settled array<struct<{_TEXT_SUMS}>>"
+    return texts.mapInArrow(look_up, schema)
 
 
 def _look_up_tail(asked: DataFrame, tail: DataFrame) -> DataFrame:
     """Join open lookups to the ``tail`` bucket by bucket, and add what they find to their texts."""
 
-    def answer(lookups: pa.Table, entries: pa.Table) -> pa.Table:
-        known, weights = _by_entry(entries)
-        found = known.get_indexer(_unpack(lookups["entries"]))
-        hit, slots = np.flatnonzero(found >= 0), _unpack(lookups["slots"], np.uint16)
-        lengths = pc.binary_length(lookups["slots"]).to_numpy() // slots.itemsize
-        rows = np.repeat(np.arange(len(lookups)), lengths)
-        answers = _deal(rows[hit], slots=slots[hit], weights=weights[found[hit]])
-        blocks = lookups.select(["block", "settled"])
-        answered, riders = blocks.take(answers["bucket"]), blocks.drop_null()
-        for name in ("slots", "weights"):
-            answered = answered.append_column(name, answers[name])
-            riders = riders.append_column(name, pa.repeat(b"", len(riders)))
-        return pa.concat_tables([answered, riders])
-
-    def total(answers: pa.Table) -> pa.Table:
+    def answer(rows: pa.Table) -> pa.Table:
+        (known, weights), lookups = _by_entry(_TAIL.read(rows)), _LOOKUPS.read(rows)
+        found = known.get_indexer(lookups["entry"].copy())
+        hit = np.flatnonzero(found >= 0)
+        lengths = pc.binary_length(rows[_LOOKUPS.name]).fill_null(0).to_numpy() // lookups.itemsize
+        askers = np.repeat(np.arange(len(rows)), lengths)
+        answers = _ANSWERS.make(weight=weights[found[hit]], slot=lookups["slot"][hit])
+        answers = _ANSWERS.deal(answers, askers[hit])
+        blocks = rows.select(["block", "settled"])
+        answered = blocks.take(answers["bucket"]).append_column(_ANSWERS.name, answers[1])
+        return together(answered, blocks.drop_null())
+
+    def total(rows: pa.Table) -> pa.Table:
         # Equal blocks share a name, and each has asked the same.
-        copies = answers["settled"].drop_null()
+        copies, answers = rows["settled"].drop_null(), _ANSWERS.read(rows)
         keys, tokens, *settled = copies[0].values.flatten()
         fetched = np.zeros((len(_SUMS), len(keys)))
-        _add(fetched, _unpack(answers["slots"], np.uint16), _unpack(answers["weights"], float))
+        _add(fetched, answers["slot"], answers["weight"])
         sums = np.array([column.to_numpy() for column in settled]) + fetched / len(copies)
         return pa.table([keys, tokens, *sums], ["key", "tokens", *_SUMS])
 
-    answers = f"block long, settled array<struct<{_TEXT_SUMS}>>, slots binary, weights binary"
+    answers = f"block long, settled array<struct<{_TEXT_SUMS}>>, {_ANSWERS.name} binary"
     return (
-        asked.groupBy("bucket")
-        .cogroup(tail.groupBy("bucket"))
-        .applyInArrow(answer, answers)
+        by_bucket(answer, answers, asked, tail)
         .groupBy("block")
         .applyInArrow(total, _TEXT_SUMS)
         .dropDuplicates(["key"])

@@ -5,9 +5,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import Broadcast, SparkContext, cloudpickle
 
 from tallypress.llm.suffix_tree import fit_suffix_tree, score_texts
 from tallypress.support.session import using_settings
+from tallypress.support.skew import TASK_ROWS_SETTING
 from tests.helpers import assert_rows, plan_text
 from tests.llm.corpus import documents, odd_documents
 
@@ -131,6 +133,47 @@ def test_a_large_tree_is_applied_in_slices_and_never_broadcast(spark, scratch_wr
     assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in scored] * 2)
 
 
+def test_no_filter_or_head_stays_in_memory_after_its_step(spark, monkeypatch):
+    docs = documents(spark, [(1, " ".join(f"word{n}" for n in [*range(10_000)] * 5))])
+    function_bytes, held = [], set()
+    apply, broadcast, destroy = type(docs).mapInArrow, SparkContext.broadcast, Broadcast.destroy
+
+    def measure(rows, function, schema):
+        function_bytes.append(len(cloudpickle.dumps(function)))
+        return apply(rows, function, schema)
+
+    def hold(context, value):
+        held.add(shared := broadcast(context, value))
+        assert len(held) <= 2
+        return shared
+
+    def release(shared):
+        held.remove(shared)
+        destroy(shared)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", measure)
+    monkeypatch.setattr(SparkContext, "broadcast", hold)
+    monkeypatch.setattr(Broadcast, "destroy", release)
+    [scored] = score_texts(docs, fit_suffix_tree(docs, max_depth=1)).collect()
+    assert scored.n_known == 50_001 and scored.score > scored.base_score
+    # The filter alone has eight bytes for each of the 10,000 contexts.
+    assert max(function_bytes) < 8 * 10_000 and not held
+
+
+def test_contexts_spread_over_buckets_score_like_those_in_one(spark):
+    training = sentences(7, 300)
+    plain = PlainTree(training, 3, 5, 0.02, 1.0)
+    assert plain.totals[(b"b", b"a")] > 100 > plain.totals[(b"b", b"a", b"the")] >= 5
+    docs = documents(spark, list(enumerate(training)))
+    with using_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        tree = fit_suffix_tree(docs, max_depth=3)
+        scores = score_texts(docs, tree, head_size=200)
+    assert depths(tree) == Counter(map(len, plain.retained - {()}))
+    listed = [n for c in plain.retained for n in plain.counts[c].values() if n > 1 or not c]
+    assert_rows(tree.weights.select("count"), [(n,) for n in listed])
+    assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in enumerate(training)])
+
+
 def test_an_empty_corpus_knows_no_token(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_rows(score_texts(documents(spark, [(1, "a b")]), tree), [(1, 3, 0, 0.0, 0.0)])
